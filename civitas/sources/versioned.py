@@ -1,0 +1,78 @@
+"""Keyed current-state tables kept as numbered parquet versions.
+
+Without a transactional table format on the classpath, a keyed upsert is done
+copy-on-write: each commit writes a complete new version folder
+``v=<number>`` and the readable state is the highest version whose write
+finished (Spark's ``_SUCCESS`` marker).  A failed or repeated commit with the
+same number simply rewrites that folder, which makes commits idempotent - the
+property a streaming ``foreachBatch`` sink needs to be exactly-once across
+restarts.  Folders are listed through the Hadoop FileSystem API, so the table
+can live on any storage the cluster mounts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from civitas.operators.latest import latest_by, merge_latest
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the fully written versions of the table, ascending."""
+    fs, jpath, jvm = _fs(spark, table_dir)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[len(_PREFIX):]))
+    return sorted(out)
+
+
+def version_path(table_dir: str, version: int) -> str:
+    return f"{table_dir.rstrip('/')}/{_PREFIX}{version:012d}"
+
+
+def read_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The latest committed version (below ``before`` when given), or None for an empty table."""
+    versions = [v for v in committed_versions(spark, table_dir) if before is None or v < before]
+    if not versions:
+        return None
+    return spark.read.parquet(version_path(table_dir, versions[-1]))
+
+
+def commit_version(df: DataFrame, table_dir: str, version: int) -> str:
+    """Write ``df`` as version ``version``, replacing a partial or repeated earlier attempt."""
+    path = version_path(table_dir, version)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def upsert_latest(spark: SparkSession, table_dir: str, updates: DataFrame, keys: Sequence[str],
+                  order: str, version: int | None = None) -> DataFrame:
+    """Merge ``updates`` into the keyed table so a row is replaced only by a strictly newer one.
+
+    Commits a new version (the next number unless ``version`` is given, as a
+    streaming batch id would be) and returns it as read back from storage.
+    """
+    previous = read_version(spark, table_dir, before=version)
+    merged = merge_latest(previous, updates, keys, order) if previous is not None else \
+        latest_by(updates, keys, order)
+    if version is None:
+        existing = committed_versions(spark, table_dir)
+        version = (existing[-1] + 1) if existing else 0
+    commit_version(merged, table_dir, version)
+    return spark.read.parquet(version_path(table_dir, version))
