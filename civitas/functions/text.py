@@ -31,8 +31,8 @@ def clean_text(text: Column) -> Column:
 def tokens(text: Column, stopwords=SNOWBALL_ENGLISH_STOPWORDS) -> Column:
     """Cleaned text split on white space runs, stop words removed; empty for null or empty text.
 
-    Filtering keeps repeats and text order (unlike ``array_except``).
+    Filtering keeps repeats and text order (unlike ``array_except``); the
+    membership test compiles to a hash-set lookup.
     """
     words = F.split(F.trim(clean_text(F.coalesce(text, F.lit("")))), r"\s+")
-    stop = F.array(*[F.lit(w) for w in stopwords])
-    return F.filter(words, lambda w: (w != "") & ~F.array_contains(stop, w))
+    return F.filter(words, lambda w: (w != "") & ~w.isin(*stopwords))

@@ -39,15 +39,33 @@ def bank_counts(bank: DataFrame, extra_tokens: DataFrame | None = None) -> DataF
     return R.term_counts(toks, BANK_ID, vocab)
 
 
-def answer_batch(bank: DataFrame, bank_answers: DataFrame, generic: DataFrame, asked: DataFrame) -> DataFrame:
-    """Answer sets (ask_id, position, source, answer) for every row of ``asked`` (ask_id, text)."""
+def term_index(bank: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Written term counts of the bank and of the incoming questions.
+
+    Each distinct token is stemmed once (the only Python step) and the bank
+    postings are written as a table, so the several joins that read them do
+    not re-run the tokenizer or the stemmer.
+    """
+    spark = bank.sparkSession
     bank_toks = R.tokenize(bank, BANK_ID)
     ask_toks = R.tokenize(asked, ASK_ID)
-    vocab = R.stem_vocabulary(bank_toks, ask_toks)
-    bc = R.term_counts(bank_toks, BANK_ID, vocab)
-    qc = R.term_counts(ask_toks, ASK_ID, vocab)
-    dist = R.cosine_distances(bc, qc, _n(bank), BANK_ID, ASK_ID, MIN_DF, MAX_DF)
-    near = R.nearest(dist, ASK_ID, BANK_ID)
+    vocab = materialize(spark, R.stem_vocabulary(bank_toks, ask_toks), "stem_vocabulary")
+    bc = materialize(spark, R.term_counts(bank_toks, BANK_ID, vocab), "bank_term_counts")
+    qc = materialize(spark, R.term_counts(ask_toks, ASK_ID, vocab), "asked_term_counts")
+    return bc, qc
+
+
+def distances(bank: DataFrame, asked: DataFrame) -> DataFrame:
+    bc, qc = term_index(bank, asked)
+    return R.cosine_distances(bc, qc, _n(bank), BANK_ID, ASK_ID, MIN_DF, MAX_DF)
+
+
+def answer_batch(bank: DataFrame, bank_answers: DataFrame, generic: DataFrame, asked: DataFrame) -> DataFrame:
+    """Answer sets (ask_id, position, source, answer) for every row of ``asked`` (ask_id, text)."""
+    dist = distances(bank, asked)
+    # The nearest table feeds four branches of the answer assembly: write it
+    # once so the distance join (and the stemming UDF) runs a single time.
+    near = materialize(bank.sparkSession, R.nearest(dist, ASK_ID, BANK_ID), "nearest_questions")
     return R.answers(asked, near, bank_answers, generic, ASK_ID, BANK_ID)
 
 
@@ -83,11 +101,7 @@ def question_tfidf(spark: SparkSession, base: str) -> DataFrame:
 
 def question_cosine_distances(spark: SparkSession, base: str) -> DataFrame:
     """Distance from each incoming question to every bank question sharing a kept term."""
-    bank, asked = _bank(spark, base), _asked(spark, base)
-    bank_toks, ask_toks = R.tokenize(bank, BANK_ID), R.tokenize(asked, ASK_ID)
-    vocab = R.stem_vocabulary(bank_toks, ask_toks)
-    return R.cosine_distances(R.term_counts(bank_toks, BANK_ID, vocab), R.term_counts(ask_toks, ASK_ID, vocab),
-                              _n(bank), BANK_ID, ASK_ID, MIN_DF, MAX_DF)
+    return distances(_bank(spark, base), _asked(spark, base))
 
 
 def nearest_questions(spark: SparkSession, base: str) -> DataFrame:
