@@ -17,9 +17,12 @@ N_FIELDS = 22
 REPORT_SCHEMA = "report string, grp string, value double"
 
 
-def parsed(lines: DataFrame) -> DataFrame:
-    """Each non-header, non-blank line with its typed fields and the first failed check (null when valid)."""
-    body = drop_header(lines).filter(F.trim(F.col("line")) != "")
+def parsed(lines: DataFrame, header: DataFrame | None = None) -> DataFrame:
+    """Each non-header, non-blank line with its typed fields and the first failed check (null when valid).
+
+    ``header`` (a one-row ``_header`` frame) defaults to the first line of ``lines``.
+    """
+    body = drop_header(lines, header=header).filter(F.trim(F.col("line")) != "")
     f = body.select("line_id", csv_fields(F.col("line")).alias("f"))
     id_text = field(F.col("f"), 0)
     ts = export_timestamp(field(F.col("f"), 2))

@@ -14,12 +14,17 @@ def read_lines(spark, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def drop_header(lines: DataFrame, line: str = "line", order: str = "line_id") -> DataFrame:
-    """Drop every line equal to the first line by ``order`` (repeated headers included).
+def first_line(lines: DataFrame, line: str = "line", order: str = "line_id") -> DataFrame:
+    """One-row frame with the first line by ``order`` as ``_header``."""
+    return lines.agg(F.min_by(F.col(line), F.col(order)).alias("_header"))
 
-    The header is a one-row aggregate broadcast to every partition.
+
+def drop_header(lines: DataFrame, line: str = "line", order: str = "line_id", header: DataFrame | None = None) -> DataFrame:
+    """Drop every line equal to the header (by default the first line by ``order``), repeats included.
+
+    The header is a one-row frame broadcast to every partition.
     """
-    header = lines.agg(F.min_by(F.col(line), F.col(order)).alias("_header"))
+    header = first_line(lines, line, order) if header is None else header
     return lines.crossJoin(F.broadcast(header)).filter(F.col(line) != F.col("_header")).drop("_header")
 
 
