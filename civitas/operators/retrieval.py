@@ -133,3 +133,43 @@ def answers(queries: DataFrame, near: DataFrame, bank_answers: DataFrame, generi
         query_id, F.lit(1).alias("position"), F.lit(None).cast("string").alias("source"),
         F.lit(None).cast("string").alias("answer"))
     return stored.unionByName(generic_rows).unionByName(no_topic).unionByName(unmatched)
+
+
+def unit_tfidf(counts: DataFrame, id_col: str, n_docs: DataFrame) -> DataFrame:
+    """(id, term, df, w): TF-IDF over every term (no frequency bounds), scaled to unit length per document.
+
+    Terms in every document weigh 0 and are dropped; documents left with no
+    weight have no rows.
+    """
+    dfs = document_frequency(counts, id_col)
+    raw = counts.join(dfs, "term").crossJoin(F.broadcast(n_docs)).select(
+        id_col, "term", "df", (F.col("count") / F.sum("count").over(Window.partitionBy(id_col))
+                               * F.log2(F.col("n") / F.col("df"))).alias("w"))
+    raw = raw.filter(F.col("w") > 0)
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(id_col)))
+    return raw.select(id_col, "term", "df", (F.col("w") / norm).alias("w"))
+
+
+def near_duplicates(vectors: DataFrame, id_col: str, threshold: float = 0.9) -> DataFrame:
+    """Pairs (a < b) of unit vectors with cosine >= threshold, and their exact cosine.
+
+    Candidates come from prefix filtering: terms are ordered globally rarest
+    first, and a document's prefix is its leading terms up to the point where
+    the remaining squared weight falls below (threshold / 2)^2.  Two vectors
+    whose prefixes share no term have cosine below the threshold (each
+    suffix contributes less than threshold / 2 by Cauchy-Schwarz), so joining
+    prefixes on the term finds every qualifying pair; rare terms keep those
+    posting lists short.  Candidates are then scored exactly.
+    """
+    bound = (threshold / 2.0) ** 2
+    order = Window.partitionBy(id_col).orderBy("df", "term").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    prefix = vectors.withColumn("_rest", F.sum(F.col("w") * F.col("w")).over(order)) \
+        .filter(F.col("_rest") >= bound - 1e-12).select(id_col, "term")
+    a = prefix.select(F.col(id_col).alias("a"), "term")
+    b = prefix.select(F.col(id_col).alias("b"), "term")
+    cand = a.join(b, "term").filter(F.col("a") < F.col("b")).select("a", "b").distinct()
+    va = vectors.select(F.col(id_col).alias("a"), "term", F.col("w").alias("wa"))
+    vb = vectors.select(F.col(id_col).alias("b"), "term", F.col("w").alias("wb"))
+    scored = cand.join(va, "a").join(vb, ["b", "term"]).groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("s"))
+    return scored.filter(F.col("s") >= threshold - 1e-12).select(
+        F.col("a").alias(f"{id_col}_a"), F.col("b").alias(f"{id_col}_b"), F.least(F.col("s"), F.lit(1.0)).alias("similarity"))

@@ -147,6 +147,20 @@ def qa_holdout_accuracy(spark: SparkSession, base: str, cutoff: int = 1149) -> D
         .withColumn("accuracy", F.when(F.col("n_test") > 0, F.col("hits") / F.col("n_test")))
 
 
+def near_duplicate_questions_approx(spark: SparkSession, base: str, threshold: float = 0.9) -> DataFrame:
+    """Pairs of bank questions whose TF-IDF vectors have cosine similarity of at least ``threshold``.
+
+    Every term counts (no frequency bounds), so the bank can be cleaned of
+    repeated questions; the candidate search finds every qualifying pair.
+    """
+    bank = _bank(spark, base)
+    toks = R.tokenize(bank, BANK_ID)
+    vocab = materialize(spark, R.stem_vocabulary(toks), "stem_vocabulary")
+    counts = materialize(spark, R.term_counts(toks, BANK_ID, vocab), "bank_term_counts")
+    vectors = materialize(spark, R.unit_tfidf(counts, BANK_ID, _n(bank)), "bank_unit_vectors")
+    return R.near_duplicates(vectors, BANK_ID, threshold)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 NORMALIZE_QUESTION_TEXT_SQL = ("""

@@ -139,3 +139,28 @@ def test_jobs_run_on_tables(spark, sf001):
     assert acc.n_test >= 0 and (acc.accuracy is None or 0 <= acc.accuracy <= 1)
     tf = qs.question_tfidf(spark, sf001)
     assert tf.filter("weight < 0").count() == 0
+
+
+def test_near_duplicates_match_brute_force(spark, sf001):
+    """Every pair at or above the threshold, compared with an all-pairs calculation."""
+    import numpy as np
+    got = {(r.question_id_a, r.question_id_b): r.similarity for r in qs.near_duplicate_questions_approx(spark, sf001).collect()}
+    counts = qs.question_term_counts(spark, sf001).collect()
+    n = spark.read.parquet(f"{sf001}/bank_questions.parquet").count()
+    ids = sorted({r.question_id for r in counts})
+    terms = sorted({r.term for r in counts})
+    ix, tx = {q: i for i, q in enumerate(ids)}, {t: i for i, t in enumerate(terms)}
+    m = np.zeros((len(ids), len(terms)))
+    for r in counts:
+        m[ix[r.question_id], tx[r.term]] = r["count"]
+    df = (m > 0).sum(axis=0)
+    w = m / m.sum(axis=1, keepdims=True) * np.log2(n / df)
+    norms = np.linalg.norm(w, axis=1)
+    ok = norms > 0
+    u = np.where(ok[:, None], w / np.where(norms == 0, 1, norms)[:, None], 0)
+    sim = u @ u.T
+    want = {(ids[i], ids[j]): sim[i, j] for i in range(len(ids)) for j in range(i + 1, len(ids))
+            if ok[i] and ok[j] and sim[i, j] >= 0.9 - 1e-12}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(min(v, 1.0), abs=1e-9)
