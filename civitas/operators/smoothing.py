@@ -201,6 +201,19 @@ def interval_halfwidth(state: dict, kind: str, resid: np.ndarray, alpha: float,
 # ---------------------------------------------------------------- Spark wrappers
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` into at least as many partitions as the cluster has cores.
+
+    Series tables are small in bytes but each series costs real CPU, so the
+    partition count is set explicitly (AQE does not merge an explicit count)
+    and the grouped kernels below run on every core.  The grouping that
+    follows reuses this partitioning without another shuffle.
+    """
+    sc = df.sparkSession.sparkContext
+    n = max(sc.defaultParallelism, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "1")))
+    return df.repartition(n, *keys)
+
+
 def _valid(y: np.ndarray, kind: str, p: int) -> bool:
     if len(y) < min_points(kind, p) or np.isnan(y).any():
         return False
@@ -225,7 +238,8 @@ def fit(series: DataFrame, kind: str, alpha: float, beta: float, gamma: float |
             "series_id": pdf["series_id"].iloc[0], "t": pdf["t"].to_numpy()[st:].astype("int32"), "y": y[st:],
             "yhat": r["yhat"][:, 0], "level": r["l"][:, 0], "trend": r["b"][:, 0], "season": r["s"][:, 0]})
 
-    out = series.select("series_id", "t", "y").groupBy("series_id").applyInPandas(per_series, FIT_SCHEMA)
+    out = spread(series.select("series_id", "t", "y"), "series_id").groupBy("series_id").applyInPandas(
+        per_series, FIT_SCHEMA)
     return out if kind != "holt" else out.drop("season")
 
 
@@ -251,7 +265,8 @@ def search_constants(series: DataFrame, kinds=KINDS, p: int = 12, grid: int = 11
                 rows.append((pdf["series_id"].iloc[0], kind, a, b, g, sse))
         return pd.DataFrame(rows, columns=["series_id", "kind", "alpha", "beta", "gamma", "sse"])
 
-    return series.select("series_id", "t", "y").groupBy("series_id").applyInPandas(per_series, SEARCH_SCHEMA)
+    return spread(series.select("series_id", "t", "y"), "series_id").groupBy("series_id").applyInPandas(
+        per_series, SEARCH_SCHEMA)
 
 
 FORECAST_SCHEMA = "series_id string, kind string, h int, fit double, lwr double, upr double"
@@ -282,7 +297,7 @@ def forecast_with_bounds(series: DataFrame, constants: DataFrame, k: int = 24, p
         return pd.DataFrame({"series_id": pdf["series_id"].iloc[0], "kind": kind,
                              "h": np.arange(1, k + 1, dtype="int32"), "fit": fc, "lwr": fc - hw, "upr": fc + hw})
 
-    return joined.groupBy("series_id", "kind").applyInPandas(per_group, FORECAST_SCHEMA)
+    return spread(joined, "series_id", "kind").groupBy("series_id", "kind").applyInPandas(per_group, FORECAST_SCHEMA)
 
 
 def constants_frame(series: DataFrame, kind: str, alpha: float, beta: float, gamma: float | None) -> DataFrame:

@@ -47,6 +47,15 @@ def _sty(spark: SparkSession, base: str) -> DataFrame:
     return _series(spark, base).select("series_id", "t", "y")
 
 
+def _smoothing_input(spark: SparkSession, base: str) -> DataFrame:
+    """The regular series written once, so the CPU-bound smoothing kernels can be spread over every core.
+
+    (Straight out of the window plan the series would stay in the window's
+    few coalesced partitions.)
+    """
+    return materialize(spark, _sty(spark, base), "regular_monthly_series")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -103,27 +112,27 @@ def seasonality_choice(spark: SparkSession, base: str) -> DataFrame:
 
 
 def holt_fit(spark: SparkSession, base: str, alpha: float = 0.3, beta: float = 0.1) -> DataFrame:
-    return SM.fit(_sty(spark, base), "holt", alpha, beta)
+    return SM.fit(_smoothing_input(spark, base), "holt", alpha, beta)
 
 
 def holt_winters_additive_fit(spark: SparkSession, base: str, alpha: float = 0.25, beta: float = 0.035,
                               gamma: float = 1.0) -> DataFrame:
-    return SM.fit(_sty(spark, base), "additive", alpha, beta, gamma, PERIOD)
+    return SM.fit(_smoothing_input(spark, base), "additive", alpha, beta, gamma, PERIOD)
 
 
 def holt_winters_multiplicative_fit(spark: SparkSession, base: str, alpha: float = 0.28, beta: float = 0.033,
                                     gamma: float = 0.87) -> DataFrame:
-    return SM.fit(_sty(spark, base), "multiplicative", alpha, beta, gamma, PERIOD)
+    return SM.fit(_smoothing_input(spark, base), "multiplicative", alpha, beta, gamma, PERIOD)
 
 
 def smoothing_parameter_search(spark: SparkSession, base: str) -> DataFrame:
     """Per route and kind, constants minimising the one-step squared error."""
-    return SM.search_constants(_sty(spark, base), SM.KINDS, PERIOD)
+    return SM.search_constants(_smoothing_input(spark, base), SM.KINDS, PERIOD)
 
 
 def _given(spark, base, kind, constants):
     a, b, g = constants or DEFAULT_CONSTANTS[kind]
-    s = _sty(spark, base)
+    s = _smoothing_input(spark, base)
     return SM.forecast_with_bounds(s, SM.constants_frame(s, kind, a, b, g), 24, PERIOD)
 
 
@@ -146,7 +155,7 @@ def series_forecast_suite(spark: SparkSession, base: str, out_dir: str | None =
     under ``out_dir`` and returns the forecast table.
     """
     out_dir = out_dir or fresh_dir(spark, "series_forecast_suite")
-    s = materialize(spark, _sty(spark, base), "regular_monthly_series")
+    s = _smoothing_input(spark, base)
     add = S.decompose(s, "additive", PERIOD)
     mul = S.decompose(s, "multiplicative", PERIOD)
     write_table(add, f"{out_dir}/decompose_additive")
