@@ -87,7 +87,11 @@ def evidence_probability(spark: SparkSession, base: str) -> DataFrame:
     """Probability of each case's current evidence under its network."""
     per_case, scores, _ = _scored(spark, base)
     pe = scores.groupBy("network", "pattern").agg(F.first("p_evidence").alias("p_evidence"))
-    return per_case.join(pe, ["network", "pattern"]).select("case_id", "n_evidence", "p_evidence")
+    j = per_case.join(pe, ["network", "pattern"])
+    # With nothing observed the probability is 1 by definition (the stored
+    # tables only sum to 1 within their rounding).
+    return j.select("case_id", "n_evidence",
+                    F.when(F.col("n_evidence") == 0, F.lit(1.0)).otherwise(F.col("p_evidence")).alias("p_evidence"))
 
 
 def case_most_likely_states(spark: SparkSession, base: str) -> DataFrame:
