@@ -293,3 +293,90 @@ SELECT series_id, kind, mse, rm = min(rm) OVER (PARTITION BY series_id) AS is_be
 
 DECOMPOSITION_FIT_SQL = _decomposition_fit_sql(REGULAR_MONTHLY_SERIES_SQL)
 SEASONALITY_CHOICE_SQL = _seasonality_choice_sql(REGULAR_MONTHLY_SERIES_SQL)
+
+HOLT_FIT_SQL = f"""
+WITH RECURSIVE s AS ({REGULAR_MONTHLY_SERIES_SQL}),
+ok AS (SELECT series_id FROM s GROUP BY series_id HAVING count(*) >= 3),
+st AS (
+  SELECT a.series_id, 2 AS t, b.y AS lvl, b.y - a.y AS trd, CAST(NULL AS DOUBLE) AS yhat, b.y AS y
+  FROM s a JOIN s b ON a.series_id = b.series_id AND a.t = 1 AND b.t = 2
+  WHERE a.series_id IN (SELECT series_id FROM ok)
+),
+r AS (
+  SELECT * FROM st
+  UNION ALL
+  SELECT s.series_id, s.t,
+         0.3 * s.y + 0.7 * (r.lvl + r.trd),
+         0.1 * ((0.3 * s.y + 0.7 * (r.lvl + r.trd)) - r.lvl) + 0.9 * r.trd,
+         r.lvl + r.trd, s.y
+  FROM r JOIN s ON s.series_id = r.series_id AND s.t = r.t + 1
+)
+SELECT series_id, CAST(t AS INTEGER) AS t, y, yhat, lvl AS level, trd AS trend FROM r WHERE t >= 3
+"""
+
+
+def _holt_winters_sql(kind: str, alpha: float, beta: float, gamma: float, series_sql: str) -> str:
+    """Recursive reference for a seasonal fit; the state carries the last 12 seasons as a list."""
+    mult = kind == "multiplicative"
+    dec = _decompose_sql(kind, f"SELECT series_id, t, y FROM ({series_sql}) WHERE t <= 24")
+    keep = "count(*) >= 24 AND min(y) > 0" if mult else "count(*) >= 24"
+    yhat = "(r.lvl + r.trd) * r.seas[1]" if mult else "r.lvl + r.trd + r.seas[1]"
+    new_l = (f"{alpha} * (s.y / r.seas[1]) + {1 - alpha} * (r.lvl + r.trd)" if mult
+             else f"{alpha} * (s.y - r.seas[1]) + {1 - alpha} * (r.lvl + r.trd)")
+    new_s = (f"{gamma} * (s.y / ({new_l})) + {1 - gamma} * r.seas[1]" if mult
+             else f"{gamma} * (s.y - ({new_l})) + {1 - gamma} * r.seas[1]")
+    return f"""
+WITH RECURSIVE s AS ({series_sql}),
+ok AS (SELECT series_id FROM s GROUP BY series_id HAVING {keep}),
+d AS (SELECT * FROM ({dec}) WHERE series_id IN (SELECT series_id FROM ok)),
+lt AS (
+  SELECT series_id, regr_intercept(trend, rk) AS l0, regr_slope(trend, rk) AS b0
+  FROM (SELECT series_id, trend, row_number() OVER (PARTITION BY series_id ORDER BY t) AS rk
+        FROM d WHERE trend IS NOT NULL)
+  GROUP BY series_id
+),
+fig AS (SELECT series_id, list(seasonal ORDER BY t) AS seas FROM d WHERE t <= 12 GROUP BY series_id),
+r AS (
+  SELECT lt.series_id, 12 AS t, lt.l0 AS lvl, lt.b0 AS trd, fig.seas AS seas,
+         CAST(NULL AS DOUBLE) AS yhat, CAST(NULL AS DOUBLE) AS y, CAST(NULL AS DOUBLE) AS season
+  FROM lt JOIN fig USING (series_id)
+  UNION ALL
+  SELECT s.series_id, s.t,
+         {new_l},
+         {beta} * (({new_l}) - r.lvl) + {1 - beta} * r.trd,
+         list_append(r.seas[2:], {new_s}),
+         {yhat}, s.y, {new_s}
+  FROM r JOIN s ON s.series_id = r.series_id AND s.t = r.t + 1
+)
+"""
+
+
+def _hw_fit_select() -> str:
+    return "SELECT series_id, CAST(t AS INTEGER) AS t, y, yhat, lvl AS level, trd AS trend, season FROM r WHERE t > 12"
+
+
+HOLT_WINTERS_ADDITIVE_FIT_SQL = _holt_winters_sql("additive", 0.25, 0.035, 1.0, REGULAR_MONTHLY_SERIES_SQL) + _hw_fit_select()
+HOLT_WINTERS_MULTIPLICATIVE_FIT_SQL = (_holt_winters_sql("multiplicative", 0.28, 0.033, 0.87, REGULAR_MONTHLY_SERIES_SQL)
+                                       + _hw_fit_select())
+
+SMOOTHING_PREDICTION_INTERVALS_SQL = _holt_winters_sql(
+    "multiplicative", 0.28, 0.033, 0.87, REGULAR_MONTHLY_SERIES_SQL) + """,
+fin AS (SELECT series_id, arg_max(lvl, t) AS ln, arg_max(trd, t) AS bn, arg_max(seas, t) AS seas FROM r GROUP BY series_id),
+sig AS (SELECT series_id, var_samp(y - yhat) AS s2 FROM r WHERE t > 12 GROUP BY series_id),
+hh AS (SELECT series_id, CAST(unnest(range(1, 25)) AS INTEGER) AS h FROM fin),
+v AS (
+  SELECT hh.series_id, hh.h,
+         1 + coalesce(sum(CASE WHEN j IS NULL THEN 0 ELSE
+             power((0.28 * (1 + j * 0.033) + CASE WHEN j % 12 = 0 THEN 0.87 * 0.72 ELSE 0 END)
+                   * fin.seas[((hh.h - 1) % 12) + 1] / fin.seas[((hh.h - j - 1) % 12) + 1], 2) END), 0) AS vh
+  FROM hh JOIN fin USING (series_id)
+  LEFT JOIN (SELECT unnest(range(1, 24)) AS j) js ON js.j < hh.h
+  GROUP BY hh.series_id, hh.h
+)
+SELECT v.series_id, v.h, (fin.ln + v.h * fin.bn) * fin.seas[((v.h - 1) % 12) + 1] AS fit,
+       (fin.ln + v.h * fin.bn) * fin.seas[((v.h - 1) % 12) + 1] - 1.959964 * sqrt(sig.s2 * v.vh) AS lwr,
+       (fin.ln + v.h * fin.bn) * fin.seas[((v.h - 1) % 12) + 1] + 1.959964 * sqrt(sig.s2 * v.vh) AS upr
+FROM v JOIN fin USING (series_id) JOIN sig USING (series_id)
+"""
+
+SMOOTHING_FORECAST_SQL = f"SELECT series_id, h, fit FROM ({SMOOTHING_PREDICTION_INTERVALS_SQL})"

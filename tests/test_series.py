@@ -155,3 +155,15 @@ def test_incident_type_forecast_shape(spark, sf001):
     fc = it.incident_type_forecast(spark, sf001)
     rows = fc.collect()
     assert rows and all(1 <= r.h <= 12 and r.fit == r.fit for r in rows)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (rt.holt_fit, rt.HOLT_FIT_SQL),
+    (rt.holt_winters_additive_fit, rt.HOLT_WINTERS_ADDITIVE_FIT_SQL),
+    (rt.holt_winters_multiplicative_fit, rt.HOLT_WINTERS_MULTIPLICATIVE_FIT_SQL),
+    (rt.smoothing_forecast, rt.SMOOTHING_FORECAST_SQL),
+    (rt.smoothing_prediction_intervals, rt.SMOOTHING_PREDICTION_INTERVALS_SQL),
+], ids=["holt_fit", "hw_additive", "hw_multiplicative", "smoothing_forecast", "smoothing_intervals"])
+def test_smoothing_matches_recursive_sql(spark, sf001, odd, job, sql):
+    for base in (sf001, odd):
+        assert_same(job(spark, base), base, sql, digits=4)
