@@ -80,7 +80,9 @@ def prior_marginals(spark: SparkSession, base: str, network: str = DEFAULT_NETWO
     nets = B.load_networks(_defs(spark, base).filter(F.col("network") == network))
     empty = _defs(spark, base).filter(F.col("network") == network).select("network").distinct() \
         .select("network", F.lit("").alias("pattern"))
-    return B.score_patterns(empty, nets).select("node", "state", "p")
+    # The joint summed over the other variables, not renormalised: the stored
+    # tables sum to 1 only within their rounding.
+    return B.score_patterns(empty, nets).select("node", "state", (F.col("p") * F.col("p_evidence")).alias("p"))
 
 
 def evidence_probability(spark: SparkSession, base: str) -> DataFrame:
@@ -147,3 +149,44 @@ SELECT DISTINCT network, node, seq, problem FROM (
    WHERE parent <> node AND pfirst IS NOT NULL AND pfirst < seq AND NOT coalesce(shape[k + 2] = pstates, false)
 )
 """
+
+NETWORK_FACTORS_SQL = f"""
+WITH bad AS (SELECT DISTINCT network FROM ({VALIDATE_NETWORK_SQL})),
+d AS (SELECT * FROM bn_nodes WHERE network = 'incident_net' AND network NOT IN (SELECT network FROM bad)),
+ns AS (SELECT network, node, arg_min(states, seq) AS states FROM d GROUP BY network, node),
+e AS (SELECT network, node, states, parents, shape, unnest(probabilities) AS p,
+             generate_subscripts(probabilities, 1) - 1 AS pos FROM d),
+ps AS (
+  SELECT e.network, e.node, e.pos, k.k,
+         ns.states[CAST(floor(e.pos / list_reduce(list_prepend(1, e.shape[k.k + 3:]), lambda a, b: a * b))
+                        AS BIGINT) % e.shape[k.k + 2] + 1] AS pstate
+  FROM e CROSS JOIN (SELECT unnest(range(0, 64)) AS k) k
+  JOIN ns ON ns.network = e.network AND ns.node = e.parents[k.k + 1]
+  WHERE k.k < len(e.parents)
+),
+pl AS (SELECT network, node, pos, list(pstate ORDER BY k) AS parent_states FROM ps GROUP BY network, node, pos)
+SELECT e.network, e.node,
+       e.states[CAST(floor(e.pos / list_reduce(list_prepend(1, e.shape[2:]), lambda a, b: a * b)) AS BIGINT)
+                % e.shape[1] + 1] AS state,
+       coalesce(pl.parent_states, []::VARCHAR[]) AS parent_states, e.p
+FROM e LEFT JOIN pl USING (network, node, pos)
+"""
+
+PRIOR_MARGINALS_SQL = f"""
+WITH RECURSIVE f AS ({NETWORK_FACTORS_SQL}),
+d AS (SELECT node, seq, parents FROM bn_nodes WHERE network = 'incident_net'),
+names AS (SELECT list(node ORDER BY seq) AS nl FROM d),
+n AS (SELECT d.node, row_number() OVER (ORDER BY d.seq) AS k,
+             list_transform(d.parents, lambda x: list_position(names.nl, x)) AS ppos
+      FROM d, names),
+j AS (
+  SELECT 1 AS k, [f.state] AS a, f.p AS p FROM f JOIN n ON f.node = n.node AND n.k = 1
+  UNION ALL
+  SELECT j.k + 1, list_append(j.a, f.state), j.p * f.p
+  FROM j JOIN n ON n.k = j.k + 1 JOIN f ON f.node = n.node
+  WHERE f.parent_states = list_transform(n.ppos, lambda i: j.a[i])
+),
+full_j AS (SELECT a, p FROM j WHERE k = (SELECT count(*) FROM n)),
+u AS (SELECT unnest(a) AS state, generate_subscripts(a, 1) AS i, p FROM full_j)
+SELECT names.nl[u.i] AS node, u.state, sum(u.p) AS p FROM u, names GROUP BY names.nl[u.i], u.state
+"""

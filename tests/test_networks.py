@@ -107,3 +107,9 @@ def test_case_jobs_consistent(spark, sf001):
     assert not (free & fixed)
     prior = {(r.node, r.state): r.p for r in nw.prior_marginals(spark, sf001).collect()}
     assert sum(p for (n, _), p in prior.items() if n == "arrest") == pytest.approx(1, abs=1e-5)
+
+
+@pytest.mark.parametrize("job,sql", [(nw.network_factors, nw.NETWORK_FACTORS_SQL), (nw.prior_marginals, nw.PRIOR_MARGINALS_SQL)],
+                         ids=["network_factors", "prior_marginals"])
+def test_factor_and_prior_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql, digits=9)
