@@ -190,3 +190,43 @@ full_j AS (SELECT a, p FROM j WHERE k = (SELECT count(*) FROM n)),
 u AS (SELECT unnest(a) AS state, generate_subscripts(a, 1) AS i, p FROM full_j)
 SELECT names.nl[u.i] AS node, u.state, sum(u.p) AS p FROM u, names GROUP BY names.nl[u.i], u.state
 """
+
+
+def _joint_sql() -> str:
+    """The joint table of incident_net (rid, a = states in declaration order, p) and its long form."""
+    head = PRIOR_MARGINALS_SQL.split("u AS (")[0].rstrip().rstrip(",")
+    return head + """,
+fj AS (SELECT row_number() OVER () AS rid, a, p FROM full_j),
+ju AS (SELECT rid, unnest(a) AS state, unnest(names.nl) AS node FROM fj, names)"""
+
+
+def _pattern_match_sql() -> str:
+    return _joint_sql() + f""",
+ev AS (SELECT * FROM ({CASE_EVIDENCE_SQL})),
+cs AS (SELECT c.case_id, list(ev.node || '=' || ev.state ORDER BY ev.node) AS pat, count(ev.node) AS ne
+       FROM bn_cases c LEFT JOIN ev USING (case_id) WHERE c.network = 'incident_net' GROUP BY c.case_id),
+pats AS (SELECT pat, any_value(ne) AS ne, row_number() OVER () AS pid FROM cs WHERE ne > 0 GROUP BY pat),
+ent AS (SELECT pid, ne, split_part(unnest(pat), '=', 1) AS node, split_part(unnest(pat), '=', 2) AS state FROM pats),
+m AS (SELECT ent.pid, ju.rid FROM ent JOIN ju ON ent.node = ju.node AND ent.state = ju.state
+      GROUP BY ent.pid, ju.rid HAVING count(*) = any_value(ent.ne)),
+pe AS (SELECT pats.pid, coalesce(sum(fj.p), 0) AS pe FROM pats LEFT JOIN m USING (pid) LEFT JOIN fj USING (rid)
+       GROUP BY pats.pid)"""
+
+
+EVIDENCE_PROBABILITY_SQL = _pattern_match_sql() + """
+SELECT cs.case_id, CAST(cs.ne AS INTEGER) AS n_evidence, CASE WHEN cs.ne = 0 THEN 1.0 ELSE pe.pe END AS p_evidence
+FROM cs LEFT JOIN pats USING (pat) LEFT JOIN pe USING (pid)
+"""
+
+POSTERIOR_MARGINAL_SQL = _pattern_match_sql() + """,
+arr AS (SELECT list_position(nl, 'arrest') AS ix, nl FROM names),
+st AS (SELECT unnest(states) AS state FROM bn_nodes WHERE network = 'incident_net' AND node = 'arrest'),
+pm AS (SELECT m.pid, fj.a[arr.ix] AS state, sum(fj.p) AS q FROM m JOIN fj USING (rid), arr GROUP BY m.pid, fj.a[arr.ix]),
+prior AS (SELECT fj.a[arr.ix] AS state, sum(fj.p) AS q FROM fj, arr GROUP BY fj.a[arr.ix]),
+tot AS (SELECT sum(q) AS t FROM prior)
+SELECT cs.case_id, st.state,
+       CASE WHEN cs.ne = 0 THEN (SELECT q FROM prior WHERE prior.state = st.state) / (SELECT t FROM tot)
+            WHEN pe.pe > 0 THEN coalesce(pm.q, 0) / pe.pe END AS p
+FROM cs CROSS JOIN st LEFT JOIN pats USING (pat) LEFT JOIN pe USING (pid)
+LEFT JOIN pm ON pm.pid = pats.pid AND pm.state = st.state
+"""

@@ -113,3 +113,10 @@ def test_case_jobs_consistent(spark, sf001):
                          ids=["network_factors", "prior_marginals"])
 def test_factor_and_prior_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql, digits=9)
+
+
+@pytest.mark.parametrize("job,sql", [(nw.evidence_probability, nw.EVIDENCE_PROBABILITY_SQL),
+                                     (nw.posterior_marginal, nw.POSTERIOR_MARGINAL_SQL)],
+                         ids=["evidence_probability", "posterior_marginal"])
+def test_case_scores_match_joint_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql, digits=9)
