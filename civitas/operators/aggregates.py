@@ -50,3 +50,9 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     rows = [F.struct(F.lit(c).alias("column"), F.col(f"{c}__mean").alias("mean"),
                      F.col(f"{c}__var").alias("variance"), F.col(f"{c}__sd").alias("stddev")) for c in cols]
     return wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+
+
+def distinct_keys(df: DataFrame, key: str, limit: int | None = None) -> DataFrame:
+    """Distinct values of ``key``; with ``limit``, the smallest ``limit`` of them (a top-k, not a sample)."""
+    keys = df.select(key).distinct()
+    return keys if limit is None else keys.orderBy(key).limit(limit)

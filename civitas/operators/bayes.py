@@ -102,6 +102,17 @@ def current_evidence(evidence: DataFrame, cases: DataFrame, defs: DataFrame) ->
     return last.filter(F.col("op.action") == "set").select("case_id", "node", F.col("op.state").alias("state"))
 
 
+def set_evidence(evidence: DataFrame, updates: DataFrame) -> DataFrame:
+    """Fix nodes to states: rows of ``updates`` (case_id, node, state) replace any earlier value."""
+    keep = evidence.join(updates.select("case_id", "node"), ["case_id", "node"], "left_anti")
+    return keep.unionByName(updates.select("case_id", "node", "state"))
+
+
+def clear_evidence(evidence: DataFrame, removals: DataFrame) -> DataFrame:
+    """Forget the nodes listed in ``removals`` (case_id, node), keeping the case's other evidence."""
+    return evidence.join(removals.select("case_id", "node"), ["case_id", "node"], "left_anti")
+
+
 # ---------------------------------------------------------------- factor tables
 
 

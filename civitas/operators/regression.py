@@ -41,6 +41,26 @@ def standardize(df: DataFrame, cols: Sequence[str], stats_wide: DataFrame, names
     return out
 
 
+def time_split(df: DataFrame, order: str, train_end: int = 20, test_at: int = 21) -> DataFrame:
+    """Add ``split``: 'train' up to ``train_end``, 'test' at ``test_at``, null otherwise."""
+    return df.withColumn("split", F.when(F.col(order) <= train_end, F.lit("train"))
+                         .when(F.col(order) == test_at, F.lit("test")))
+
+
+def ordinal_split(df: DataFrame, position: str, cutoff: int) -> DataFrame:
+    """Add ``split``: 'train' for positions up to ``cutoff``, 'test' after it."""
+    return df.withColumn("split", F.when(F.col(position) <= cutoff, F.lit("train")).otherwise(F.lit("test")))
+
+
+def fit_with_intercept(df: DataFrame, key: str, x: str, targets: dict[str, str]) -> DataFrame:
+    """Ordinary least squares with an intercept, per ``key``: key, target, slope, intercept, n_train."""
+    rows = [F.struct(F.lit(name).alias("target"), F.regr_slope(F.col(col), F.col(x)).alias("slope"),
+                     F.regr_intercept(F.col(col), F.col(x)).alias("intercept")) for name, col in targets.items()]
+    fitted = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_train"), F.array(*rows).alias("m"))
+    return fitted.select(key, F.explode("m").alias("m"), "n_train").select(key, "m.target", "m.slope", "m.intercept",
+                                                                          "n_train")
+
+
 def fit_through_origin(df: DataFrame, key: str, x: str, targets: dict[str, str]) -> DataFrame:
     """Least-squares slope of each target on ``x`` with no intercept, per ``key``.
 

@@ -8,10 +8,11 @@ every candidate set of constants at once (candidates are a vector axis, time is
 the only loop).  Series are short (one point per period), so one series always
 fits a task.
 
-Kinds: ``holt`` (level and trend), ``additive`` and ``multiplicative``
-(level, trend and a season of period ``p``).  Formulas, with one-step fit
+Kinds: ``level`` (level only), ``holt`` (level and trend), ``additive`` and
+``multiplicative`` (level, trend and a season of period ``p``).  Formulas, with one-step fit
 yhat[t] and states l, b, s:
 
+* level: start l[1] = y[1], no trend; yhat[t] = l[t-1]
 * holt: start l[2] = y[2], b[2] = y[2] - y[1]; yhat[t] = l[t-1] + b[t-1]
 * seasonal: start from a classical decomposition of the first 2p points
   (intercept and slope of its trend give l[p], b[p]; its seasonal figure gives
@@ -63,7 +64,7 @@ def decomposition_start(y: np.ndarray, p: int, kind: str) -> tuple[float, float,
 
 
 def min_points(kind: str, p: int) -> int:
-    return 3 if kind == "holt" else 2 * p
+    return {"level": 2, "holt": 3}.get(kind, 2 * p)
 
 
 def run(y: np.ndarray, kind: str, alpha, beta, gamma=0.0, p: int = 12, paths: bool = True):
@@ -79,7 +80,13 @@ def run(y: np.ndarray, kind: str, alpha, beta, gamma=0.0, p: int = 12, paths: bo
     alpha, beta, gamma = (np.broadcast_to(v, (k,)) for v in (alpha, beta, gamma))
     n = len(y)
     mult = kind == "multiplicative"
-    if kind == "holt":
+    if kind == "level":
+        lvl = np.full(k, y[0])
+        trd = np.zeros(k)
+        beta = np.zeros(k)
+        start = 1
+        season = None
+    elif kind == "holt":
         lvl = np.full(k, y[1])
         trd = np.full(k, y[1] - y[0])
         start = 2
@@ -133,21 +140,22 @@ def search(y: np.ndarray, kind: str, p: int = 12, grid: int = 11, rounds: int =
     Returns (alpha, beta, gamma or None, sse).  alpha stays above 0.  Ties go
     to the smallest (sse, alpha, beta, gamma).
     """
-    seasonal = kind != "holt"
+    seasonal = kind in ("additive", "multiplicative")
+    n_axes = 1 if kind == "level" else (3 if seasonal else 2)
     centre = np.array([0.5, 0.5, 0.5])
     width = 0.5
     best = None
     lo_alpha = 1e-4
     for _ in range(rounds):
         axes = []
-        for d in range(3 if seasonal else 2):
+        for d in range(n_axes):
             pts = np.clip(centre[d] + np.linspace(-width, width, grid), 0.0, 1.0)
             if d == 0:
                 pts = np.maximum(pts, lo_alpha)
             axes.append(np.unique(pts))
         mesh = np.meshgrid(*axes, indexing="ij")
         a = mesh[0].ravel()
-        b = mesh[1].ravel()
+        b = mesh[1].ravel() if n_axes > 1 else np.zeros_like(a)
         g = mesh[2].ravel() if seasonal else np.zeros_like(a)
         sse = run(y, kind, a, b, g, p, paths=False)["sse"]
         sse = np.where(np.isfinite(sse), sse, np.inf)
@@ -161,14 +169,14 @@ def search(y: np.ndarray, kind: str, p: int = 12, grid: int = 11, rounds: int =
     if best is None or not math.isfinite(best[0]):
         return None
     sse, a, b, g = best
-    return a, b, (g if seasonal else None), sse
+    return a, (b if n_axes > 1 else None), (g if seasonal else None), sse
 
 
 def forecast(state: dict, kind: str, k: int, p: int = 12) -> np.ndarray:
     """fit[h] for h = 1..k from the final state of a single-candidate run."""
     h = np.arange(1, k + 1, dtype=float)
     base = state["level"][0] + h * state["trend"][0]
-    if kind == "holt":
+    if kind in ("level", "holt"):
         return base
     s = state["seasons"][:, 0][(np.arange(k)) % p]
     return base * s if kind == "multiplicative" else base + s
@@ -178,7 +186,8 @@ def interval_halfwidth(state: dict, kind: str, resid: np.ndarray, alpha: float,
                        k: int, p: int = 12, z: float = Z95) -> np.ndarray:
     """z * sqrt(sigma^2 V[h]) for h = 1..k, sigma^2 the sample variance of one-step residuals."""
     sigma2 = float(np.var(resid, ddof=1)) if len(resid) > 1 else float("nan")
-    g = 0.0 if kind == "holt" else gamma
+    g = gamma if kind in ("additive", "multiplicative") else 0.0
+    beta = 0.0 if kind == "level" else beta
     j = np.arange(1, k, dtype=float)
     psi = alpha * (1 + j * beta) + np.where(j % p == 0, g * (1 - alpha), 0.0)
     out = np.empty(k)
@@ -240,7 +249,7 @@ def fit(series: DataFrame, kind: str, alpha: float, beta: float, gamma: float |
 
     out = spread(series.select("series_id", "t", "y"), "series_id").groupBy("series_id").applyInPandas(
         per_series, FIT_SCHEMA)
-    return out if kind != "holt" else out.drop("season")
+    return out if kind in ("additive", "multiplicative") else out.drop("season")
 
 
 FIT_SCHEMA_COLS = ["series_id", "t", "y", "yhat", "level", "trend", "season"]
@@ -285,9 +294,9 @@ def forecast_with_bounds(series: DataFrame, constants: DataFrame, k: int = 24, p
         pdf = pdf.sort_values("t")
         y = pdf["y"].to_numpy(dtype=float)
         kind = pdf["kind"].iloc[0]
-        a, b = float(pdf["alpha"].iloc[0]), float(pdf["beta"].iloc[0])
-        g = pdf["gamma"].iloc[0]
-        g = 0.0 if g is None or (isinstance(g, float) and math.isnan(g)) else float(g)
+        def num(v):
+            return 0.0 if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
+        a, b, g = float(pdf["alpha"].iloc[0]), num(pdf["beta"].iloc[0]), num(pdf["gamma"].iloc[0])
         if not _valid(y, kind, p):
             return pd.DataFrame(columns=["series_id", "kind", "h", "fit", "lwr", "upr"])
         r = run(y, kind, a, b, g, p)

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 _FIELD_SEP = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def read_lines(spark, path: str) -> DataFrame:
-    """Text files as (line) rows, one per line."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def read_lines(spark, path: str, drop_header_lines: bool = False) -> DataFrame:
+    """Text files as (line_id, line) rows; ``line_id`` increases with file and line order.
+
+    With ``drop_header_lines`` every line equal to the first line is dropped.
+    """
+    lines = spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    return drop_header(lines) if drop_header_lines else lines
 
 
 def first_line(lines: DataFrame, line: str = "line", order: str = "line_id") -> DataFrame:
@@ -37,6 +41,12 @@ def csv_fields(line: Column) -> Column:
     ).otherwise(f))
 
 
+def split_fields(df: DataFrame, col: str, positions: dict[str, int], sep: str = ",") -> DataFrame:
+    """Plain split on ``sep`` (quotes not honoured) with fields named by position; short rows give nulls."""
+    parts = F.split(F.col(col), sep, -1)
+    return df.select("*", *[F.try_element_at(parts, F.lit(i + 1)).alias(name) for name, i in positions.items()])
+
+
 def field(fields: Column, i: int) -> Column:
     """Field ``i`` (from 0), null when the line is shorter."""
     return F.try_element_at(fields, F.lit(i + 1))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from civitas.session import fresh_dir
 
@@ -17,6 +19,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def read_csv(spark: SparkSession, path: str, schema=None, string_cols=()) -> DataFrame:
+    """CSV with a header line and double-quoted fields; types inferred unless ``schema`` is given.
+
+    Columns named in ``string_cols`` are kept as text (ids with leading zeros, codes).
+    """
+    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "false")
+    if schema is None:
+        inferred = reader.option("inferSchema", "true").csv(path).schema
+        schema = StructType([StructField(f.name, StringType() if f.name in string_cols else f.dataType, True)
+                             for f in inferred.fields])
+    df = reader.schema(schema).csv(path)
+    return df.select(*[F.col(c).cast("string").alias(c) if c in string_cols else F.col(c) for c in df.columns])
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Make a DataFrame queryable by ``spark.sql`` under ``name``."""
     df.createOrReplaceTempView(name)
