@@ -34,5 +34,5 @@ def tokens(text: Column, stopwords=SNOWBALL_ENGLISH_STOPWORDS) -> Column:
     Filtering keeps repeats and text order (unlike ``array_except``); the
     membership test compiles to a hash-set lookup.
     """
-    words = F.split(F.trim(clean_text(F.coalesce(text, F.lit("")))), r"\s+")
+    words = F.split(clean_text(F.coalesce(text, F.lit(""))), r"(?U)\s+")
     return F.filter(words, lambda w: (w != "") & ~w.isin(*stopwords))
