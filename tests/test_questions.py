@@ -164,3 +164,38 @@ def test_near_duplicates_match_brute_force(spark, sf001):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(min(v, 1.0), abs=1e-9)
+
+
+def test_batched_distances_match_per_query_rebuild(spark, sf001):
+    """On the real tables: rebuild the corpus for each asked question alone and compare every distance."""
+    bank, asked = qs._bank(spark, sf001), qs._asked(spark, sf001)
+    bc, qc = qs.term_index(bank, asked)
+    n_bank = bank.count()
+    docs = {}
+    for r in bc.collect():
+        docs.setdefault(r.question_id, {})[r.term] = r["count"]
+    queries = {}
+    for r in qc.collect():
+        queries.setdefault(r.ask_id, {})[r.term] = r["count"]
+    bank_df = Counter(t for d in docs.values() for t in d)
+    got = {(r.ask_id, r.question_id): r.distance for r in qs.question_cosine_distances(spark, sf001).collect()}
+    want = {}
+    n = n_bank + 1
+    for aid, q in queries.items():
+        df = Counter(bank_df)
+        df.update(q.keys())
+        kept = {t for t, c in df.items() if 3 <= c <= 300}
+        qv = {t: c * math.log2(n / df[t]) for t, c in q.items() if t in kept}
+        if not qv:
+            continue
+        qn = math.sqrt(sum(v * v for v in qv.values()))
+        for qid, d in docs.items():
+            shared = set(qv) & set(d)
+            if not shared:
+                continue
+            dv = {t: c * math.log2(n / df[t]) for t, c in d.items() if t in kept}
+            dn = math.sqrt(sum(v * v for v in dv.values()))
+            want[(aid, qid)] = 1 - sum(qv[t] * dv[t] for t in shared) / (qn * dn)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, abs=1e-9)
