@@ -76,7 +76,10 @@ def validate_evidence(evidence: DataFrame, cases: DataFrame, defs: DataFrame) ->
     ev = evidence.select("evidence_id", "case_id", "node", "state", "action").distinct()
     c = cases.select("case_id", "network")
     j = ev.join(c, "case_id", "left")
-    ns = node_states(defs)
+    # One row per declared node: bounded by the definitions, and with only a
+    # handful of distinct keys a shuffle join would crowd all evidence into a
+    # few tasks, so it is broadcast.
+    ns = F.broadcast(node_states(defs))
     j = j.join(ns, ["network", "node"], "left")
     problems = F.array(
         F.when(F.col("network").isNull(), F.lit("unknown_case")),

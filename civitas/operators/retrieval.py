@@ -43,8 +43,32 @@ def term_counts(token_frame: DataFrame, id_col: str, vocab: DataFrame, min_len:
 
 
 def document_frequency(counts: DataFrame, id_col: str) -> DataFrame:
-    """(term, df): number of documents containing each term."""
-    return counts.groupBy("term").agg(F.countDistinct(id_col).alias("df"))
+    """(term, df): number of documents containing each term.
+
+    ``counts`` has one row per document and term, so a plain count suffices;
+    it combines map-side, so a very common term costs one partial row per
+    partition.
+    """
+    return counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+
+
+HOT_TERMS_BROADCAST_LIMIT = 2_000_000  # most over-frequent terms broadcast as a filter
+
+
+def drop_hot_terms(postings: DataFrame, dfs: DataFrame, max_df: int) -> DataFrame:
+    """Postings of terms whose document frequency is at most ``max_df``.
+
+    Terms above it weigh nothing anywhere, and they are exactly the ones that
+    would skew a term-keyed shuffle; every remaining posting list is bounded
+    by ``max_df``.  Their set is counted first and, when it
+    is within the broadcast bound, removed with a map-side anti-join before any
+    shuffle by term; otherwise the anti-join shuffles and AQE splits skewed
+    partitions.
+    """
+    hot = dfs.filter(F.col("df") > max_df).select("term")
+    if hot.count() <= HOT_TERMS_BROADCAST_LIMIT:
+        hot = F.broadcast(hot)
+    return postings.join(hot, "term", "left_anti")
 
 
 def bounded_vocabulary(counts: DataFrame, id_col: str, min_df: int = 3, max_df: int = 300) -> DataFrame:
@@ -79,8 +103,11 @@ def cosine_distances(bank_counts: DataFrame, query_counts: DataFrame, n_bank: Da
     |d|^2 = sum_d c_d^2 w0^2 + sum_shared c_d^2 (w1^2 - w0^2).
     """
     n = (F.col("n") + F.lit(1)).cast("double")
-    dfs = document_frequency(bank_counts, bank_id).crossJoin(F.broadcast(n_bank))
-    doc_norm0 = bank_counts.join(dfs, "term").groupBy(bank_id).agg(
+    dfs = document_frequency(bank_counts, bank_id)
+    # Terms in more than max_df bank documents weigh 0 in every norm and dot product.
+    postings = drop_hot_terms(bank_counts, dfs, max_df)
+    dfs = dfs.crossJoin(F.broadcast(n_bank))
+    doc_norm0 = postings.join(dfs, "term").groupBy(bank_id).agg(
         F.sum(F.pow(F.col("count"), 2) * F.pow(_w(n, F.col("df"), min_df, max_df), 2)).alias("n0"))
     q = query_counts.join(dfs.drop("n"), "term", "left").crossJoin(F.broadcast(n_bank)).select(
         query_id, "term", F.col("count").alias("cq"),
@@ -88,7 +115,7 @@ def cosine_distances(bank_counts: DataFrame, query_counts: DataFrame, n_bank: Da
         _w(n, F.coalesce(F.col("df"), F.lit(0)), min_df, max_df).alias("w0"))
     q = q.filter(F.col("w1") != 0)
     q_norm = q.groupBy(query_id).agg(F.sum(F.pow(F.col("cq") * F.col("w1"), 2)).alias("nq"))
-    pairs = q.join(bank_counts.select(bank_id, "term", F.col("count").alias("cd")), "term")
+    pairs = q.join(postings.select(bank_id, "term", F.col("count").alias("cd")), "term")
     sums = pairs.groupBy(query_id, bank_id).agg(
         F.sum(F.col("cq") * F.col("cd") * F.col("w1") * F.col("w1")).alias("dot"),
         F.sum(F.pow(F.col("cd"), 2) * (F.pow(F.col("w1"), 2) - F.pow(F.col("w0"), 2))).alias("corr"))

@@ -199,3 +199,21 @@ def test_batched_distances_match_per_query_rebuild(spark, sf001):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_term_at_max_df_keeps_its_weight(spark):
+    """A term in exactly max_df bank documents still counts in a non-sharing document's norm."""
+    bank = spark.createDataFrame([(1, "alpha beta"), (2, "alpha gamma"), (3, "alpha delta"), (4, "beta gamma")],
+                                 "question_id long, text string")
+    asked = spark.createDataFrame([(9, "beta gamma")], "ask_id long, text string")
+    toks_b, toks_q = R.tokenize(bank, "question_id"), R.tokenize(asked, "ask_id")
+    vocab = R.stem_vocabulary(toks_b, toks_q)
+    n = bank.agg({"*": "count"}).withColumnRenamed("count(1)", "n")
+    got = {r.question_id: r.distance for r in R.cosine_distances(
+        R.term_counts(toks_b, "question_id", vocab), R.term_counts(toks_q, "ask_id", vocab), n,
+        min_df=1, max_df=3).collect()}
+    want = _dense([(1, "alpha beta"), (2, "alpha gamma"), (3, "alpha delta"), (4, "beta gamma")],
+                  "beta gamma", min_df=1, max_df=3)
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k] == pytest.approx(want[k], abs=1e-12)
