@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from civitas.functions.dates import iso_week, leading_date, year_text
 from civitas.functions.flags import category_flag
 from civitas.operators.aggregates import column_stats
-from civitas.operators.regression import (as_of_row, fit_through_origin, standardize, stats_row, unscale,
-                                          zscore)
+from civitas.operators.regression import (as_of_row, fit_through_origin, fit_with_intercept, standardize, stats_row,
+                                          unscale, zscore)
 from civitas.plans.incidents import CURRENT_INCIDENTS_SQL, current_versions
 from civitas.sources.tables import materialize, read_table
 
@@ -76,6 +76,22 @@ def forecast(panel: DataFrame, stats: DataFrame, models: DataFrame, rows: DataFr
                     (other + flagged).alias("predicted"))
 
 
+def forecast_with_intercept(panel: DataFrame, stats: DataFrame, train_end: int = TRAIN_END) -> DataFrame:
+    """As :func:`forecast`, with an ordinary least-squares line (slope and intercept) per beat and target."""
+    wide = stats_row(stats, PANEL_COLS)
+    std = standardized(panel, stats).filter(F.col("week") <= train_end)
+    models = fit_with_intercept(std, "key", "z_week", TARGETS)
+    coef = models.groupBy("key").agg(
+        *[F.max(F.when(F.col("target") == t, F.col(c))).alias(f"{c}_{t}")
+          for t in TARGETS for c in ("slope", "intercept")])
+    j = evaluation_rows(panel).join(coef, "key").crossJoin(F.broadcast(wide))
+    zw = zscore(F.col("week_used"), F.col("week__mean"), F.col("week__sd"))
+    parts = [unscale(F.col(f"intercept_{t}") + F.col(f"slope_{t}") * zw, F.col(f"{t}__mean"), F.col(f"{t}__sd"))
+             for t in TARGETS]
+    return j.select("key", "week_used", (F.col("n_other") + F.col("n_flagged")).cast("double").alias("actual"),
+                    (parts[0] + parts[1]).alias("predicted"))
+
+
 def mse(predictions: DataFrame) -> DataFrame:
     ok = predictions.filter(F.col("predicted").isNotNull())
     return ok.agg(F.avg(F.pow(F.col("actual") - F.col("predicted"), 2)).alias("mse"),
@@ -126,6 +142,13 @@ def beat_trend_forecast(spark: SparkSession, base: str) -> DataFrame:
     return materialize(spark, out, "beat_trend_forecast")
 
 
+def beat_trend_forecast_intercept(spark: SparkSession, base: str) -> DataFrame:
+    """The per-beat forecast with an intercept in each beat's lines, to compare with the fit through the origin."""
+    panel = materialize(spark, panel_from(spark, base), "weekly_beat_panel")
+    return materialize(spark, forecast_with_intercept(panel, column_stats(panel, PANEL_COLS)),
+                       "beat_trend_forecast_intercept")
+
+
 def beat_forecast_mse(spark: SparkSession, base: str) -> DataFrame:
     """Mean squared error of the per-beat forecasts and the number of beats averaged."""
     return mse(beat_trend_forecast(spark, base))
@@ -212,3 +235,19 @@ BEAT_FORECAST_MSE_SQL = f"""
 WITH f AS ({BEAT_TREND_FORECAST_SQL})
 SELECT avg((actual - predicted) * (actual - predicted)) AS mse, count(*) AS n FROM f WHERE predicted IS NOT NULL
 """
+
+BEAT_TREND_FORECAST_INTERCEPT_SQL = f"""
+WITH z AS ({STANDARDIZED_PANEL_SQL}),
+p AS ({WEEKLY_BEAT_PANEL_SQL}),
+s AS (SELECT avg(week) mw, stddev_samp(week) sw, avg(n_other) mo, stddev_samp(n_other) so,
+             avg(n_flagged) mf, stddev_samp(n_flagged) sf FROM p),
+m AS (SELECT key, regr_slope(z_other, z_week) AS bo, regr_intercept(z_other, z_week) AS ao,
+             regr_slope(z_flagged, z_week) AS bf, regr_intercept(z_flagged, z_week) AS af
+      FROM z WHERE week <= 20 GROUP BY key),
+e AS ({BEAT_EVALUATION_ROWS_SQL}),
+zz AS (SELECT e.*, m.bo, m.ao, m.bf, m.af, s.*, CASE WHEN s.sw <> 0 THEN (e.week_used - s.mw) / s.sw END AS zw
+       FROM e JOIN m USING (key), s)
+SELECT key, week_used, CAST(n_other + n_flagged AS DOUBLE) AS actual,
+       ((ao + bo * zw) * so + mo) + ((af + bf * zw) * sf + mf) AS predicted
+FROM zz
+"""

@@ -63,6 +63,16 @@ def parse_incident_lines(spark: SparkSession, base: str, out_dir: str | None = N
     return spark.read.parquet(records)
 
 
+def incident_line_quarantine(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Export lines rejected by parsing, with the first failed check (field_count, bad_id, bad_date).
+
+    Written as a table and returned from it, for fixing the export at its source.
+    """
+    out_dir = out_dir or fresh_dir(spark, "incident_line_quarantine")
+    lines = read_table(spark, base, "incident_lines").select("line_id", "line")
+    return spark.read.parquet(write_table(quarantined(parsed(lines)), f"{out_dir}/quarantine"))
+
+
 def line_facts(lines: DataFrame) -> DataFrame:
     """Every non-header line as one incident: arrest flag, crime 1, month text and weekday (null when undated)."""
     body = drop_header(lines)

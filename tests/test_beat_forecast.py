@@ -44,3 +44,8 @@ def test_hand_worked_panel(spark):
     assert pred["0222"].week_used == 20 and pred["0222"].predicted == pytest.approx(5.862595, abs=1e-6)
     m = bf.mse(bf.forecast(panel, stats, models, bf.evaluation_rows(panel))).collect()[0]
     assert (m.n, m.mse) == (2, pytest.approx(5.649001, abs=1e-6))
+
+
+def test_intercept_forecast_matches_sql(spark, sf001, odd):
+    for base in (sf001, odd):
+        assert_same(bf.beat_trend_forecast_intercept(spark, base), base, bf.BEAT_TREND_FORECAST_INTERCEPT_SQL)

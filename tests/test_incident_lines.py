@@ -86,3 +86,10 @@ def test_reports_match_python(spark, data_root, tmp_path):
         assert got[k] == pytest.approx(v)
     with pytest.raises(Exception):
         il.incident_reports(spark, base, str(tmp_path / "rep")).collect()
+
+
+def test_quarantine_query_lists_rejected_lines(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "odd")
+    _, bad = _py_parse(pd.read_parquet(os.path.join(base, "incident_lines.parquet")))
+    got = il.incident_line_quarantine(spark, base, str(tmp_path / "q")).collect()
+    assert {r.line_id for r in got} == bad and all(r.reason in ("field_count", "bad_id", "bad_date") for r in got)
