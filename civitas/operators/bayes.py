@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_NETWORK_ENTRIES = 5_000_000  # largest total CPT size scored per network
+JOINT_TABLE_LIMIT = 4_000_000  # networks whose full joint has at most this many entries score by slicing it
 
 
 # ---------------------------------------------------------------- validation
@@ -152,9 +153,11 @@ class Network:
     Patterns are scored by *signature*, the set of observed nodes.  For a
     signature and a target node Y, one ``einsum`` sums every other variable
     out of the product of the conditional tables (variable elimination in the
-    order NumPy's path optimiser picks; the full joint is never formed).  The
-    result is indexed by the observed states, so every pattern sharing the
-    signature is answered by a lookup.
+    order NumPy's path optimiser picks).  The result is indexed by the
+    observed states, so every pattern sharing the signature is answered by a
+    lookup.  When the whole joint table is small (``JOINT_TABLE_LIMIT``
+    entries) it is built once per task instead and each signature is answered
+    by slicing it, which avoids planning a contraction per signature.
     """
 
     def __init__(self, nodes: list[dict]):
@@ -167,6 +170,35 @@ class Network:
             axes = [self.index[r["node"]]] + [self.index[p] for p in r["parents"]]
             self.operands += [np.asarray(r["probabilities"], dtype=float).reshape([int(s) for s in r["shape"]]), axes]
         self._paths: dict[tuple[int, ...], list] = {}
+        self._joint = None
+        size = 1
+        for n in self.names:
+            size *= len(self.states[n])
+        self.joint_size = size
+
+    def joint(self) -> np.ndarray | None:
+        """The full joint table (axes in declaration order) when within the size limit, else None."""
+        if self._joint is None and self.joint_size <= JOINT_TABLE_LIMIT:
+            self._joint = self._table(list(range(len(self.names))))
+        return self._joint
+
+    def _score_from_joint(self, joint: np.ndarray, observed: list[int], picks: list[np.ndarray], b: int):
+        moved = np.moveaxis(joint, observed, list(range(len(observed)))) if observed else joint[None]
+        sel = moved[tuple(picks)] if observed else moved
+        rest = [i for i in range(len(self.names)) if i not in observed]
+        pe = sel.reshape(sel.shape[0], -1).sum(axis=1)
+        out = {}
+        for yi, y in enumerate(self.names):
+            k = len(self.states[y])
+            if yi in observed:
+                onehot = np.zeros((b, k))
+                onehot[np.arange(b), picks[observed.index(yi)]] = 1.0
+                out[y] = onehot * np.broadcast_to(pe, (b,))[:, None]
+            else:
+                axes = tuple(1 + j for j, ax in enumerate(rest) if ax != yi)
+                m = sel.sum(axis=axes) if axes else sel
+                out[y] = np.broadcast_to(m, (b, k)).copy()
+        return out, np.broadcast_to(pe, (b,)).copy()
 
     def _table(self, out_axes: list[int]) -> np.ndarray:
         key = tuple(out_axes)
@@ -181,6 +213,9 @@ class Network:
         observed = sorted({self.index[n] for n in patterns[0]}) if patterns else []
         picks = [np.array([self.states[self.names[i]].index(p[self.names[i]]) for p in patterns], dtype=np.int64)
                  for i in observed]
+        joint = self.joint()
+        if joint is not None:
+            return self._score_from_joint(joint, observed, picks, b)
         out = {}
         pe = None
         for yi, y in enumerate(self.names):
@@ -228,35 +263,49 @@ def score_patterns(patterns: DataFrame, networks: dict[str, Network], partitions
     """Score distinct (network, pattern) rows; a pattern is ``node<2>state`` items joined by ``<1>``.
 
     Patterns are grouped by network and signature (their observed nodes), so
-    each group's elimination tables are computed once.  Output: one row per
-    pattern, node and state with the normalised posterior ``p`` (null when the
-    evidence is impossible) and ``p_evidence``.
+    each signature's tables are computed once; signatures are hashed into a
+    few buckets per core so each Python call handles many of them.  Output:
+    one row per pattern, node and state with the normalised posterior ``p``
+    (null when the evidence is impossible) and ``p_evidence``.
     """
     nets = networks
+    spark = patterns.sparkSession
+    parts = partitions or max(spark.sparkContext.defaultParallelism,
+                              int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
     sig = F.array_join(F.transform(F.split("pattern", _ITEM), lambda it: F.split(it, _PAIR)[0]), _ITEM)
-    keyed = patterns.select("network", "pattern").withColumn("signature", sig)
-    # The input is small but each group is CPU-bound: spread the groups over
+    keyed = patterns.select("network", "pattern").withColumn("signature", sig) \
+        .withColumn("bucket", F.pmod(F.xxhash64("network", "signature"), F.lit(4 * parts)))
+    # The input is small but each group is CPU-bound: spread the buckets over
     # all cores with an explicit partition count (not merged by AQE).
-    parts = partitions or patterns.sparkSession.sparkContext.defaultParallelism
-    keyed = keyed.repartition(parts, "network", "signature")
+    keyed = keyed.repartition(parts, "network", "bucket")
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        net = nets[pdf["network"].iloc[0]]
-        pats = pdf["pattern"].tolist()
+    def score_signature(net: Network, net_name: str, pats: list[str]):
         marg, p_e = net.score([_decode(p) for p in pats])
-        frames = []
-        for n in net.names:
-            k = len(net.states[n])
-            m = marg[n]
-            with np.errstate(all="ignore"):
-                p = np.where(p_e[:, None] > 0, m / p_e[:, None], np.nan)
-            frames.append(pd.DataFrame({
-                "network": pdf["network"].iloc[0], "pattern": np.repeat(pats, k), "node": n,
-                "state": np.tile(net.states[n], len(pats)), "state_index": np.tile(np.arange(k, dtype="int32"), len(pats)),
-                "p": p.ravel(), "p_evidence": np.repeat(p_e, k)}))
-        return pd.concat(frames, ignore_index=True)
-
-    return keyed.groupBy("network", "signature").applyInPandas(run, PATTERN_SCHEMA)
+        cols = {k: [] for k in ("node", "state", "state_index", "p")}
+        n_pat = len(pats)
+        with np.errstate(all="ignore"):
+            for n in net.names:
+                k = len(net.states[n])
+                p = np.where(p_e[:, None] > 0, marg[n] / p_e[:, None], np.nan)
+                cols["node"].append(np.full(n_pat * k, n, dtype=object))
+                cols["state"].append(np.tile(np.array(net.states[n], dtype=object), n_pat))
+                cols["state_index"].append(np.tile(np.arange(k, dtype="int32"), n_pat))
+                cols["p"].append(p.ravel())
+        width = sum(len(net.states[n]) for n in net.names)
+        pat_col = np.concatenate([np.repeat(np.array(pats, dtype=object), len(net.states[n])) for n in net.names])
+        pe_col = np.concatenate([np.repeat(p_e, len(net.states[n])) for n in net.names])
+        assert len(pat_col) == n_pat * width
+        return pd.DataFrame({"network": net_name, "pattern": pat_col,
+                             **{k: np.concatenate(v) for k, v in cols.items()}, "p_evidence": pe_col})
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        net_name = pdf["network"].iloc[0]
+        net = nets[net_name]
+        frames = [score_signature(net, net_name, grp["pattern"].tolist()) for _, grp in pdf.groupby("signature")]
+        out = pd.concat(frames, ignore_index=True)
+        return out.astype({"state_index": "int32"})
+
+    return keyed.groupBy("network", "bucket").applyInPandas(run, PATTERN_SCHEMA)
 
 
 def case_patterns(cases: DataFrame, evidence: DataFrame) -> DataFrame:

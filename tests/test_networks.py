@@ -120,3 +120,23 @@ def test_factor_and_prior_sql(spark, sf001, job, sql):
                          ids=["evidence_probability", "posterior_marginal"])
 def test_case_scores_match_joint_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql, digits=9)
+
+
+def test_joint_slicing_equals_elimination(spark, sf001):
+    """Both scoring paths give the same numbers for several signatures."""
+    defs = read_table(spark, sf001, "bn_nodes").filter("network = 'incident_net'")
+    net = B.load_networks(defs)["incident_net"]
+    batches = [[{}], [{"arrest": "yes"}, {"arrest": "no"}],
+               [{"weapon": "firearm", "weather": "snow"}, {"weapon": "none", "weather": "rain"}]]
+    for pats in batches:
+        a, pa = net.score(pats)
+        saved, B.JOINT_TABLE_LIMIT = B.JOINT_TABLE_LIMIT, 0
+        try:
+            fresh = B.Network([r.asDict() for r in defs.collect()])
+            b, pb = fresh.score(pats)
+            assert fresh.joint() is None
+        finally:
+            B.JOINT_TABLE_LIMIT = saved
+        assert np.allclose(pa, pb, rtol=1e-12, atol=0)
+        for n in net.names:
+            assert np.allclose(a[n], b[n], rtol=1e-12, atol=1e-18)
