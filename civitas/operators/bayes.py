@@ -6,13 +6,13 @@ flattened row-major over ``shape = [|node|, |parent 1|, ...]``.
 
 Scoring a table of cases works on *evidence patterns*: every case is reduced
 to the sorted list of its fixed ``node=state`` pairs, the distinct patterns are
-scored once each, and the results are joined back to the cases.  Scoring is
-exact: every node carries a likelihood vector (all ones when unobserved,
-one-hot when observed), so all patterns in a batch share operand shapes and
-one ``einsum`` contraction path per node serves the whole batch.  The
-contraction sums variables out in the order NumPy's path optimiser picks, so
-the full joint table is never formed.  Only the network definition (bounded
-and checked in size) is collected to the driver; cases and evidence stay
+scored once each, and the results are joined back to the cases.  Patterns are
+grouped by *signature* (the set of observed nodes): one table per signature
+and node, indexed by the observed states, answers every pattern of that
+signature.  Small networks build their joint table once per task and slice
+it; larger ones use variable elimination (``einsum`` over the conditional
+tables, never forming the joint).  Only the network definition (bounded and
+checked in size) is collected to the driver; cases and evidence stay
 distributed.
 """
 
