@@ -1,0 +1,117 @@
+"""Keyed tables kept as a compacted snapshot plus per-batch change folders (merge-on-read).
+
+A streaming job that keeps a keyed table current must not rewrite the whole
+table on every micro-batch: each batch would then cost as much as the table.
+Here a batch writes only the rows it changes, to ``changes/batch=<id>``.  The
+readable table is the newest snapshot ``snapshots/v=<id>`` overlaid with the
+change folders written after it:
+
+* ``mode="last"`` - per key, the row from the highest batch wins (upserts);
+* ``mode="sum"``  - per key, the numeric columns add up (count deltas).
+
+Every ``compact_every`` batches the overlay is written as a new snapshot, so a
+read merges at most that many change folders.  Both kinds of folder are named
+by the batch id and written with overwrite, so a batch replayed after a failure
+replaces its own output; only folders carrying Spark's ``_SUCCESS`` marker are
+read.  Change folders below the newest snapshot are no longer read; a retention
+job may remove them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civitas.operators.latest import latest_by
+
+CHANGES, SNAPSHOTS = "changes", "snapshots"
+_BATCH, _VERSION = "batch=", "v="
+
+
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the sub-folders ``<prefix><n>`` of ``folder`` whose write finished, ascending."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and \
+                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def change_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir.rstrip('/')}/{CHANGES}/{_BATCH}{batch_id}"
+
+
+def snapshot_path(table_dir: str, version: int) -> str:
+    return f"{table_dir.rstrip('/')}/{SNAPSHOTS}/{_VERSION}{version}"
+
+
+def write_changes(df: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """Write the rows changed by batch ``batch_id`` (replacing a replayed attempt) and return them as stored."""
+    path = change_path(table_dir, batch_id)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def is_empty(spark: SparkSession, table_dir: str, upto: int | None = None) -> bool:
+    """True when no snapshot or change folder at or below ``upto`` (all when None) has been committed."""
+    def below(ns):
+        return [n for n in ns if upto is None or n <= upto]
+    return not below(_committed(spark, f"{table_dir}/{SNAPSHOTS}", _VERSION)) and \
+        not below(_committed(spark, f"{table_dir}/{CHANGES}", _BATCH))
+
+
+def _combine(rows: DataFrame, keys: Sequence[str], mode: str) -> DataFrame:
+    if mode == "last":
+        return latest_by(rows, list(keys), "_batch").drop("_batch")
+    if mode == "sum":
+        values = [c for c in rows.columns if c not in keys and c != "_batch"]
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+    raise ValueError(f"unknown merge mode {mode!r}")
+
+
+def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str], mode: str = "last",
+                 upto: int | None = None) -> DataFrame | None:
+    """The table as of batch ``upto`` (the newest when None), or None when nothing is committed yet.
+
+    Reads the newest snapshot at or below ``upto`` and the change folders after
+    it; the merge is one grouped aggregate on the keys, so a key's repeated
+    versions collapse map-side before the shuffle.
+    """
+    snaps = [v for v in _committed(spark, f"{table_dir}/{SNAPSHOTS}", _VERSION) if upto is None or v <= upto]
+    base = snaps[-1] if snaps else -1
+    batches = [b for b in _committed(spark, f"{table_dir}/{CHANGES}", _BATCH)
+               if b > base and (upto is None or b <= upto)]
+    parts = []
+    if base >= 0:
+        parts.append(spark.read.parquet(snapshot_path(table_dir, base)).withColumn("_batch", F.lit(base).cast("long")))
+    if batches:
+        changes = spark.read.option("basePath", f"{table_dir}/{CHANGES}") \
+            .parquet(*[change_path(table_dir, b) for b in batches])
+        parts.append(changes.withColumn("_batch", F.col("batch").cast("long")).drop("batch"))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if base >= 0 and not batches:
+        return rows.drop("_batch")
+    return _combine(rows, keys, mode)
+
+
+def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], batch_id: int, mode: str = "last",
+            every: int = 10) -> bool:
+    """After every ``every``-th batch, write the table as of ``batch_id`` as a snapshot; True when written."""
+    if every <= 0 or (batch_id + 1) % every:
+        return False
+    current = read_current(spark, table_dir, keys, mode, upto=batch_id)
+    if current is None:
+        return False
+    current.write.mode("overwrite").parquet(snapshot_path(table_dir, batch_id))
+    return True

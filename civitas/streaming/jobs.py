@@ -8,10 +8,14 @@ from two pieces:
   latest figure of a route month, last evidence operation of a case node,
   asked questions already seen) lives in Spark's checkpointed state store, so
   late and out-of-order rows are folded in correctly after any restart;
-* every ``foreachBatch`` commit is keyed by the micro-batch id - either a new
-  table version numbered by it (keyed tables updated in place) or a folder
-  ``batch=<id>`` (append-only tables) - so a batch replayed after a failure
-  overwrites its own output instead of adding to it.
+* every ``foreachBatch`` commit is keyed by the micro-batch id - a folder
+  ``batch=<id>`` holding the rows the batch appends or changes - so a batch
+  replayed after a failure overwrites its own output instead of adding to it.
+
+Keyed tables are merge-on-read (``civitas.sources.changelog``): a batch writes
+only the keys it changes and every ``compact_every`` batches the table is
+compacted into a snapshot, so the cost of a batch follows the batch, not the
+size of the table.
 
 Every job runs with ``trigger(availableNow=True)``: it processes what has
 arrived, commits, and stops; running it again resumes from the checkpoint.
@@ -31,10 +35,11 @@ from civitas.operators.latest import latest_by
 from civitas.plans import incident_lines as IL
 from civitas.plans import questions as QS
 from civitas.session import fresh_dir
+from civitas.sources import changelog as CL
 from civitas.sources.lines import first_line
 from civitas.sources.streams import read_stream
 from civitas.sources.tables import read_table
-from civitas.sources.versioned import commit_version, committed_versions, read_version, version_path
+from civitas.sources.versioned import commit_version, read_version
 
 BatchHook = Callable[[int], None]
 
@@ -50,25 +55,12 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append", on_b
     query.awaitTermination()
 
 
-def replace_keys(spark: SparkSession, table_dir: str, updates: DataFrame, keys: list[str], version: int) -> DataFrame:
-    """Commit version ``version``: the previous version with the rows of ``updates``' keys replaced.
-
-    The batch's updates are first written to a staging folder of that batch
-    (replaced on a replay) and merged from there; the staged rows are returned.
-    """
-    staged = f"{table_dir}/_staging/batch={version}"
-    updates.write.mode("overwrite").parquet(staged)
-    updates = spark.read.parquet(staged)
-    previous = read_version(spark, table_dir, before=version)
-    merged = updates if previous is None else \
-        previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    commit_version(merged, table_dir, version)
-    return updates
-
-
-def _latest_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = committed_versions(spark, table_dir)
-    return spark.read.parquet(version_path(table_dir, versions[-1])) if versions else None
+def upsert_changes(spark: SparkSession, table_dir: str, changes: DataFrame, keys: list[str], batch_id: int,
+                   compact_every: int) -> DataFrame:
+    """Record batch ``batch_id``'s changed rows of a keyed table; return them as stored."""
+    stored = CL.write_changes(changes, table_dir, batch_id)
+    CL.compact(spark, table_dir, keys, batch_id, "last", compact_every)
+    return stored
 
 
 def _dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
@@ -80,7 +72,8 @@ def _dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str
 
 
 def stream_directed_edges(spark: SparkSession, base: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None,
+                          compact_every: int = 10) -> DataFrame:
     """Keep the deduplicated directed edge table current; the smallest edge_seq's weight wins."""
     out_dir, ck = _dirs(spark, "stream_directed_edges", out_dir)
     table = f"{out_dir}/edges"
@@ -88,8 +81,8 @@ def stream_directed_edges(spark: SparkSession, base: str, out_dir: str | None =
     agg = edges.groupBy("src", "dst").agg(
         F.min_by(F.coalesce(F.col("weight"), F.lit(1.0)), "edge_seq").alias("weight"),
         F.min("edge_seq").alias("first_seq"))
-    _run(agg, lambda df, b: replace_keys(spark, table, df, ["src", "dst"], b), ck, "update", on_batch)
-    out = _latest_table(spark, table)
+    _run(agg, lambda df, b: upsert_changes(spark, table, df, ["src", "dst"], b, compact_every), ck, "update", on_batch)
+    out = CL.read_current(spark, table, ["src", "dst"])
     return out if out is not None else spark.createDataFrame([], "src string, dst string, weight double, first_seq long")
 
 
@@ -98,7 +91,7 @@ def stream_directed_edges(spark: SparkSession, base: str, out_dir: str | None =
 
 def stream_latest_series_points(spark: SparkSession, base: str, out_dir: str | None = None,
                                 max_files_per_trigger: int | None = None,
-                                on_batch: BatchHook | None = None) -> DataFrame:
+                                on_batch: BatchHook | None = None, compact_every: int = 10) -> DataFrame:
     """Keep current route figures: the latest recorded non-null count per route and month."""
     out_dir, ck = _dirs(spark, "stream_latest_series_points", out_dir)
     table = f"{out_dir}/figures"
@@ -106,8 +99,9 @@ def stream_latest_series_points(spark: SparkSession, base: str, out_dir: str | N
     agg = pts.groupBy("series_id", "period").agg(
         F.max_by(F.struct("passengers", "recorded_at"), "recorded_at").alias("r"))
     flat = agg.select("series_id", "period", "r.passengers", "r.recorded_at")
-    _run(flat, lambda df, b: replace_keys(spark, table, df, ["series_id", "period"], b), ck, "update", on_batch)
-    out = _latest_table(spark, table)
+    keys = ["series_id", "period"]
+    _run(flat, lambda df, b: upsert_changes(spark, table, df, keys, b, compact_every), ck, "update", on_batch)
+    out = CL.read_current(spark, table, keys)
     return out if out is not None else spark.createDataFrame(
         [], "series_id string, period date, passengers long, recorded_at timestamp_ntz")
 
@@ -154,55 +148,57 @@ def _panel_rows(cur: DataFrame, sign: int, year: int) -> DataFrame:
 
 
 def stream_weekly_beat_panel(spark: SparkSession, base: str, out_dir: str | None = None, year: int = 2015,
-                             max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None,
+                             compact_every: int = 10) -> DataFrame:
     """Keep the weekly beat panel current while incident versions stream in.
 
     Per batch: the newest version of each incident in the batch is compared
-    with the current-versions table; only strictly newer versions count.  Each
-    replaced version withdraws its panel contribution and each new version
-    adds one, so the panel is updated by a small delta rather than rebuilt.
+    with the current version of the same incidents (a semi-join of the batch's
+    ids against the current-versions table); only strictly newer versions
+    count.  Each replaced version withdraws its panel contribution and each new
+    version adds one, and the batch records just these count deltas, so the
+    panel is the sum of its deltas and never rewritten as a whole.
     """
     out_dir, ck = _dirs(spark, "stream_weekly_beat_panel", out_dir)
     cur_dir, panel_dir = f"{out_dir}/current", f"{out_dir}/panel"
     cols = ["incident_id", "updated_on", "beat", "date_text", "primary_type"]
+    panel_keys = ["key", "week"]
 
     def handle(df: DataFrame, batch_id: int) -> None:
         batch = latest_by(df.select(*cols), ["incident_id"], "updated_on")
-        prev = read_version(spark, cur_dir, before=batch_id)
+        prev = CL.read_current(spark, cur_dir, ["incident_id"], upto=batch_id - 1)
         if prev is None:
             newer, replaced = batch, None
-            merged = batch
         else:
-            old = prev.select(*[F.col(c).alias(f"o_{c}") for c in cols])
+            old = prev.join(batch.select("incident_id"), "incident_id", "left_semi") \
+                .select(*[F.col(c).alias(f"o_{c}") for c in cols])
             j = batch.join(old, batch["incident_id"] == old["o_incident_id"], "left")
             changed = j.filter(F.col("o_updated_on").isNull() | (F.col("updated_on") > F.col("o_updated_on")))
+            # Stage the comparison once (replaced on a replay); both outputs read it.
+            staged = f"{out_dir}/_staging/batch={batch_id}"
+            changed.write.mode("overwrite").parquet(staged)
+            changed = spark.read.parquet(staged)
             newer = changed.select(*cols)
             replaced = changed.filter(F.col("o_incident_id").isNotNull()).select(
                 *[F.col(f"o_{c}").alias(c) for c in cols])
-            merged = prev.join(newer.select("incident_id"), "incident_id", "left_anti").unionByName(newer)
+        newer = CL.write_changes(newer, cur_dir, batch_id)
         contrib = _panel_rows(newer, 1, year)
         if replaced is not None:
             contrib = contrib.unionByName(_panel_rows(replaced, -1, year))
-        delta = contrib.groupBy("key", "week").agg(F.sum("d").alias("dt"), F.sum("df").alias("dflag"))
-        prev_panel = read_version(spark, panel_dir, before=batch_id)
-        if prev_panel is None:
-            panel = delta.select("key", "week", F.col("dt").alias("total"), F.col("dflag").alias("n_flagged"))
-        else:
-            p = prev_panel.select("key", "week", "total", "n_flagged")
-            j = p.join(delta, ["key", "week"], "full_outer")
-            panel = j.select("key", "week", (F.coalesce("total", F.lit(0)) + F.coalesce("dt", F.lit(0))).alias("total"),
-                             (F.coalesce("n_flagged", F.lit(0)) + F.coalesce("dflag", F.lit(0))).alias("n_flagged"))
-        panel = panel.filter(F.col("total") > 0).select(
-            "key", "week", F.col("total").cast("long").alias("total"),
-            (F.col("total") - F.col("n_flagged")).cast("long").alias("n_other"),
-            F.col("n_flagged").cast("long").alias("n_flagged"))
-        commit_version(merged, cur_dir, batch_id)
-        commit_version(panel, panel_dir, batch_id)
+        delta = contrib.groupBy(*panel_keys).agg(F.sum("d").cast("long").alias("total"),
+                                                 F.sum("df").cast("long").alias("n_flagged"))
+        CL.write_changes(delta, panel_dir, batch_id)
+        CL.compact(spark, cur_dir, ["incident_id"], batch_id, "last", compact_every)
+        CL.compact(spark, panel_dir, panel_keys, batch_id, "sum", compact_every)
 
     _run(read_stream(spark, base, "incidents", max_files_per_trigger), handle, ck, "append", on_batch)
-    out = _latest_table(spark, panel_dir)
-    return out if out is not None else spark.createDataFrame(
-        [], "key string, week int, total long, n_other long, n_flagged long")
+    panel = CL.read_current(spark, panel_dir, panel_keys, "sum")
+    if panel is None:
+        return spark.createDataFrame([], "key string, week int, total long, n_other long, n_flagged long")
+    return panel.filter(F.col("total") > 0).select(
+        "key", "week", F.col("total").cast("long").alias("total"),
+        (F.col("total") - F.col("n_flagged")).cast("long").alias("n_other"),
+        F.col("n_flagged").cast("long").alias("n_flagged"))
 
 
 # ---------------------------------------------------------------- questions
@@ -230,16 +226,19 @@ def stream_answer_questions(spark: SparkSession, base: str, out_dir: str | None
 
 
 def stream_case_marginals(spark: SparkSession, base: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None,
+                          compact_every: int = 10) -> DataFrame:
     """Keep every case's marginals current as evidence operations stream in.
 
     Valid operations are folded per (case, node) by the largest evidence_id in
     the state store, so late or out-of-order rows land in log order.  Each
-    batch replaces the evidence rows it touched and rescores only the cases it
-    touched; the first batch scores every case.
+    batch records the evidence rows it touched, rescores only the cases it
+    touched and records their marginals as changed keys; the first batch
+    scores every case.
     """
     out_dir, ck = _dirs(spark, "stream_case_marginals", out_dir)
     ev_dir, marg_dir = f"{out_dir}/evidence", f"{out_dir}/marginals"
+    ev_keys, marg_keys = ["case_id", "node"], ["case_id", "node", "state"]
     defs = read_table(spark, base, "bn_nodes")
     cases = read_table(spark, base, "bn_cases").select("case_id", "network")
     nets = B.load_networks(defs)
@@ -256,20 +255,23 @@ def stream_case_marginals(spark: SparkSession, base: str, out_dir: str | None =
         return pats.join(scores, ["network", "pattern"]).select("case_id", "node", "state", "p")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        staged = replace_keys(spark, ev_dir, df, ["case_id", "node"], batch_id)
-        evidence = read_version(spark, ev_dir, before=batch_id + 1)
+        first = CL.is_empty(spark, marg_dir, upto=batch_id - 1)
+        staged = CL.write_changes(df, ev_dir, batch_id)
+        evidence = CL.read_current(spark, ev_dir, ev_keys, upto=batch_id)
         current = evidence.filter(F.col("action") == "set").select("case_id", "node", "state")
-        prev = read_version(spark, marg_dir, before=batch_id)
-        if prev is None:
+        if first:
             marg = score(cases, current)
         else:
+            # Every case's marginals cover all nodes and states of its network,
+            # so rescored rows replace the previous ones key for key.
             touched = staged.select("case_id").distinct()
-            fresh = score(cases.join(touched, "case_id"), current.join(touched, "case_id"))
-            marg = prev.join(touched, "case_id", "left_anti").unionByName(fresh)
-        commit_version(marg, marg_dir, batch_id)
+            marg = score(cases.join(touched, "case_id", "left_semi"), current.join(touched, "case_id", "left_semi"))
+        CL.write_changes(marg, marg_dir, batch_id)
+        CL.compact(spark, ev_dir, ev_keys, batch_id, "last", compact_every)
+        CL.compact(spark, marg_dir, marg_keys, batch_id, "last", compact_every)
 
     _run(last, handle, ck, "update", on_batch)
-    out = _latest_table(spark, marg_dir)
+    out = CL.read_current(spark, marg_dir, marg_keys)
     if out is None:
         empty = spark.createDataFrame([], "case_id long, node string, state string")
         out = score(cases, empty)

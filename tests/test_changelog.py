@@ -1,0 +1,97 @@
+"""Merge-on-read keyed tables: overlays, compaction, replays and unfinished writes."""
+
+from __future__ import annotations
+
+import os
+import random
+
+import pytest
+
+from civitas.sources import changelog as CL
+
+SCHEMA = "k long, g string, v double"
+
+
+def _order(row):
+    return tuple((x is None, x if x is not None else 0) for x in row)
+
+
+def _brute_last(batches):
+    out = {}
+    for rows in batches:
+        for k, g, v in rows:
+            out[(k, g)] = v
+    return sorted(((k, g, v) for (k, g), v in out.items()), key=_order)
+
+
+def _brute_sum(batches):
+    out = {}
+    for rows in batches:
+        for k, g, v in rows:
+            out[(k, g)] = out.get((k, g), 0.0) + v
+    return sorted(((k, g, round(v, 9)) for (k, g), v in out.items()), key=_order)
+
+
+def _batches(seed, n=7):
+    rnd = random.Random(seed)
+    out = []
+    for _ in range(n):
+        keys = {(rnd.randrange(12), rnd.choice(["a", "b", None])) for _ in range(rnd.randrange(0, 9))}
+        out.append([(k, g, float(rnd.randrange(-5, 6))) for k, g in sorted(keys, key=str)])
+    return out
+
+
+def _rows(df, digits=None):
+    return sorted(((r.k, r.g, r.v if digits is None else round(r.v, digits)) for r in df.collect()), key=_order)
+
+
+@pytest.mark.parametrize("every", [0, 1, 2, 3])
+def test_last_mode_matches_replayed_upserts(spark, tmp_path, every):
+    table = str(tmp_path / "t")
+    batches = _batches(every)
+    for b, rows in enumerate(batches):
+        CL.write_changes(spark.createDataFrame(rows, SCHEMA), table, b)
+        CL.compact(spark, table, ["k", "g"], b, "last", every)
+        got = CL.read_current(spark, table, ["k", "g"])
+        assert _rows(got) == _brute_last(batches[:b + 1])
+    for upto in range(len(batches)):
+        assert _rows(CL.read_current(spark, table, ["k", "g"], upto=upto)) == _brute_last(batches[:upto + 1])
+
+
+@pytest.mark.parametrize("every", [0, 2])
+def test_sum_mode_adds_deltas(spark, tmp_path, every):
+    table = str(tmp_path / "t")
+    batches = _batches(10 + every)
+    for b, rows in enumerate(batches):
+        CL.write_changes(spark.createDataFrame(rows, SCHEMA), table, b)
+        CL.compact(spark, table, ["k", "g"], b, "sum", every)
+    assert _rows(CL.read_current(spark, table, ["k", "g"], "sum"), 9) == _brute_sum(batches)
+
+
+def test_replayed_batch_replaces_its_own_rows(spark, tmp_path):
+    table = str(tmp_path / "t")
+    CL.write_changes(spark.createDataFrame([(1, "a", 1.0)], SCHEMA), table, 0)
+    CL.write_changes(spark.createDataFrame([(1, "a", 2.0), (2, "a", 5.0)], SCHEMA), table, 1)
+    CL.write_changes(spark.createDataFrame([(1, "a", 3.0)], SCHEMA), table, 1)
+    assert _rows(CL.read_current(spark, table, ["k", "g"])) == [(1, "a", 3.0)]
+
+
+def test_unfinished_folders_are_not_read(spark, tmp_path):
+    table = str(tmp_path / "t")
+    assert CL.read_current(spark, table, ["k"]) is None
+    assert CL.is_empty(spark, table)
+    CL.write_changes(spark.createDataFrame([(1, "a", 1.0)], SCHEMA), table, 0)
+    CL.write_changes(spark.createDataFrame([(1, "a", 9.0)], SCHEMA), table, 1)
+    os.remove(os.path.join(CL.change_path(table, 1), "_SUCCESS"))
+    assert _rows(CL.read_current(spark, table, ["k", "g"])) == [(1, "a", 1.0)]
+    assert not CL.is_empty(spark, table, upto=0)
+    assert CL.is_empty(spark, table, upto=-1)
+
+
+def test_empty_batches_keep_the_schema(spark, tmp_path):
+    table = str(tmp_path / "t")
+    CL.write_changes(spark.createDataFrame([(1, "a", 1.0)], SCHEMA), table, 0)
+    CL.write_changes(spark.createDataFrame([], SCHEMA), table, 1)
+    CL.compact(spark, table, ["k", "g"], 1, "last", 2)
+    CL.write_changes(spark.createDataFrame([], SCHEMA), table, 2)
+    assert _rows(CL.read_current(spark, table, ["k", "g"])) == [(1, "a", 1.0)]

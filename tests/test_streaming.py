@@ -72,3 +72,29 @@ def test_restart_equals_batch(spark, sf001, tmp_path, table, stream_job, batch_j
     got = stream_job(spark, base, out, max_files_per_trigger=1)
     want = batch_job(spark, sf001)
     assert _rows(got) == _rows(want)
+
+
+KEYED = [c for c in CASES if c[1] in (jobs.stream_directed_edges, jobs.stream_latest_series_points,
+                                      jobs.stream_weekly_beat_panel, jobs.stream_case_marginals)]
+
+
+@pytest.mark.parametrize("table,stream_job,batch_job", KEYED, ids=[c[1].__name__ for c in KEYED])
+def test_compacted_restart_equals_batch(spark, sf001, tmp_path, table, stream_job, batch_job):
+    """With a snapshot after every second batch, a failed and restarted run still ends at the batch result."""
+    base = str(tmp_path / "in")
+    release_rest = _stage(sf001, base, table, parts=5, first=3)
+    out = str(tmp_path / "out")
+    stream_job(spark, base, out, max_files_per_trigger=1, compact_every=2)
+    release_rest()
+    failed = []
+
+    def fail_once(batch_id):
+        if batch_id == 4 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("injected failure")
+    with pytest.raises(Exception):
+        stream_job(spark, base, out, max_files_per_trigger=1, on_batch=fail_once, compact_every=2)
+    got = stream_job(spark, base, out, max_files_per_trigger=1, compact_every=2)
+    assert any(os.path.basename(d) == "snapshots" and subs for d, subs, _ in os.walk(out))
+    want = batch_job(spark, sf001)
+    assert _rows(got) == _rows(want)
