@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from civitas.functions.scalars import with_scalars
 
 
 def rate_by(df: DataFrame, groups: Sequence[str], numerator: str, denominator: str,
@@ -20,14 +21,14 @@ def share_by(df: DataFrame, groups: Sequence[str], value: str, name: str = "shar
     """Per group, its ``sum(value)`` over the sum across all groups.
 
     The grand total is computed from the data unless ``total`` is given.  It is
-    a one-row aggregate of the grouped result, broadcast to every group, so the
-    group sums are shuffled once and the input is scanned once.  A zero total
+    a one-row aggregate of the grouped result, used as a scalar subquery that
+    reuses the grouped shuffle, so the input is scanned and shuffled once.  A zero total
     gives null shares.
     """
     grouped = df.groupBy(*groups).agg(F.sum(value).alias("_part"))
     if total is None:
         tot = grouped.agg(F.sum("_part").alias("_total"))
-        joined = grouped.crossJoin(F.broadcast(tot))
+        joined = with_scalars(grouped, tot)
     else:
         joined = grouped.withColumn("_total", total if isinstance(total, Column) else F.lit(total))
     return joined.select(

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from civitas.functions.scalars import with_scalars
 
 
 def stats_row(stats: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -35,7 +36,7 @@ def unscale(z: Column, mean: Column, sd: Column) -> Column:
 
 def standardize(df: DataFrame, cols: Sequence[str], stats_wide: DataFrame, names: dict[str, str]) -> DataFrame:
     """Add a z-score column ``names[c]`` for every ``c`` in ``cols`` using the one-row ``stats_wide``."""
-    joined = df.crossJoin(F.broadcast(stats_wide))
+    joined = with_scalars(df, stats_wide)
     out = joined.select(*df.columns, *[
         zscore(F.col(c), F.col(f"{c}__mean"), F.col(f"{c}__sd")).alias(names[c]) for c in cols])
     return out

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from civitas.functions.stem import stem_column
 from civitas.functions.text import tokens as token_expr
+from civitas.functions.scalars import with_scalars
 
 
 def tokenize(df: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
@@ -81,7 +82,7 @@ def tfidf(counts: DataFrame, vocab: DataFrame, id_col: str, n_docs: DataFrame) -
 
     ``n_docs`` is a one-row frame with the corpus size ``n``.
     """
-    kept = counts.join(vocab, "term").crossJoin(F.broadcast(n_docs))
+    kept = with_scalars(counts.join(vocab, "term"), n_docs)
     total = F.sum("count").over(Window.partitionBy(id_col))
     return kept.select(id_col, "term", (F.col("count") / total * F.log2(F.col("n") / F.col("df"))).alias("weight"))
 
@@ -106,10 +107,10 @@ def cosine_distances(bank_counts: DataFrame, query_counts: DataFrame, n_bank: Da
     dfs = document_frequency(bank_counts, bank_id)
     # Terms in more than max_df bank documents weigh 0 in every norm and dot product.
     postings = drop_hot_terms(bank_counts, dfs, max_df)
-    dfs = dfs.crossJoin(F.broadcast(n_bank))
+    dfs = with_scalars(dfs, n_bank)
     doc_norm0 = postings.join(dfs, "term").groupBy(bank_id).agg(
         F.sum(F.pow(F.col("count"), 2) * F.pow(_w(n, F.col("df"), min_df, max_df), 2)).alias("n0"))
-    q = query_counts.join(dfs.drop("n"), "term", "left").crossJoin(F.broadcast(n_bank)).select(
+    q = with_scalars(query_counts.join(dfs.drop("n"), "term", "left"), n_bank).select(
         query_id, "term", F.col("count").alias("cq"),
         _w(n, F.coalesce(F.col("df"), F.lit(0)) + 1, min_df, max_df).alias("w1"),
         _w(n, F.coalesce(F.col("df"), F.lit(0)), min_df, max_df).alias("w0"))
@@ -169,7 +170,7 @@ def unit_tfidf(counts: DataFrame, id_col: str, n_docs: DataFrame) -> DataFrame:
     weight have no rows.
     """
     dfs = document_frequency(counts, id_col)
-    raw = counts.join(dfs, "term").crossJoin(F.broadcast(n_docs)).select(
+    raw = with_scalars(counts.join(dfs, "term"), n_docs).select(
         id_col, "term", "df", (F.col("count") / F.sum("count").over(Window.partitionBy(id_col))
                                * F.log2(F.col("n") / F.col("df"))).alias("w"))
     raw = raw.filter(F.col("w") > 0)

@@ -38,8 +38,7 @@ def regular_monthly(points: DataFrame, key: str, period: str, value: str, end: C
     """
     bounds = points.groupBy(key).agg(F.min(period).alias("_first"), F.max(period).alias("_last"))
     if end is not None:
-        bounds = bounds.crossJoin(F.broadcast(points.sparkSession.range(1).select(end.alias("_end")))) \
-            .withColumn("_last", F.col("_end")).drop("_end")
+        bounds = bounds.withColumn("_last", end)
     cal = bounds.select(
         key, F.posexplode(F.sequence(F.col("_first"), F.col("_last"), F.expr("INTERVAL 1 MONTH"))).alias("_pos", period))
     cal = cal.select(key, period, (F.col("_pos") + 1).cast("int").alias("t"))
@@ -107,8 +106,7 @@ def ewma_sweep(series: DataFrame, alphas: Sequence[float] = (0.25, 1.0, 0.2, 0.0
     Only the running level and the error sum are carried through the fold.
     """
     arr = _sorted_values(series, key)
-    grid = series.sparkSession.createDataFrame([(float(a),) for a in alphas], "alpha double")
-    cand = arr.crossJoin(F.broadcast(grid))
+    cand = arr.select("*", F.explode(F.array(*[F.lit(float(a)) for a in alphas])).alias("alpha"))
     init = F.struct(F.element_at("ys", 1).alias("s"), F.lit(0.0).alias("sse"))
     a = F.col("alpha")
     fold = F.aggregate(

@@ -19,6 +19,7 @@ from civitas.operators.regression import (as_of_row, fit_through_origin, fit_wit
                                           unscale, zscore)
 from civitas.plans.incidents import CURRENT_INCIDENTS_SQL, current_versions
 from civitas.sources.tables import materialize, read_table
+from civitas.functions.scalars import with_scalars
 
 PANEL_COLS = ["week", "total", "n_other", "n_flagged"]
 Z_NAMES = {"week": "z_week", "total": "z_total", "n_other": "z_other", "n_flagged": "z_flagged"}
@@ -68,7 +69,7 @@ def forecast(panel: DataFrame, stats: DataFrame, models: DataFrame, rows: DataFr
     slopes = models.groupBy("key").agg(
         F.max(F.when(F.col("target") == "n_other", F.col("slope"))).alias("b_other"),
         F.max(F.when(F.col("target") == "n_flagged", F.col("slope"))).alias("b_flagged"))
-    j = rows.join(slopes, "key").crossJoin(F.broadcast(wide))
+    j = with_scalars(rows.join(slopes, "key"), wide)
     zw = zscore(F.col("week_used"), F.col("week__mean"), F.col("week__sd"))
     other = unscale(F.col("b_other") * zw, F.col("n_other__mean"), F.col("n_other__sd"))
     flagged = unscale(F.col("b_flagged") * zw, F.col("n_flagged__mean"), F.col("n_flagged__sd"))
@@ -84,7 +85,7 @@ def forecast_with_intercept(panel: DataFrame, stats: DataFrame, train_end: int =
     coef = models.groupBy("key").agg(
         *[F.max(F.when(F.col("target") == t, F.col(c))).alias(f"{c}_{t}")
           for t in TARGETS for c in ("slope", "intercept")])
-    j = evaluation_rows(panel).join(coef, "key").crossJoin(F.broadcast(wide))
+    j = with_scalars(evaluation_rows(panel).join(coef, "key"), wide)
     zw = zscore(F.col("week_used"), F.col("week__mean"), F.col("week__sd"))
     parts = [unscale(F.col(f"intercept_{t}") + F.col(f"slope_{t}") * zw, F.col(f"{t}__mean"), F.col(f"{t}__sd"))
              for t in TARGETS]

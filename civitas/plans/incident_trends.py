@@ -11,6 +11,7 @@ from civitas.operators import smoothing as SM
 from civitas.plans.incidents import CURRENT_INCIDENTS_SQL, current_versions
 from civitas.plans.routes import _seasonality_choice_sql
 from civitas.sources.tables import materialize, read_table
+from civitas.functions.scalars import with_scalars
 
 PERIOD = 12
 
@@ -31,7 +32,7 @@ def monthly_counts(current: DataFrame) -> DataFrame:
         .filter(F.col("month").isNotNull())
     counts = dated.groupBy("series_id", "month").agg(F.count(F.lit(1)).alias("n"))
     end = counts.agg(F.max("month").alias("_end"))
-    bounds = counts.groupBy("series_id").agg(F.min("month").alias("_first")).crossJoin(F.broadcast(end))
+    bounds = with_scalars(counts.groupBy("series_id").agg(F.min("month").alias("_first")), end)
     cal = bounds.select("series_id", F.posexplode(F.sequence("_first", "_end", F.expr("INTERVAL 1 MONTH"))).alias("_pos", "month"))
     out = cal.join(counts, ["series_id", "month"], "left")
     return out.select("series_id", "month", (F.col("_pos") + 1).cast("int").alias("t"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from civitas.functions.scalars import with_scalars
 
 # A comma outside double quotes: an even number of quotes follows it to the end of the line.
 _FIELD_SEP = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -26,10 +27,10 @@ def first_line(lines: DataFrame, line: str = "line", order: str = "line_id") ->
 def drop_header(lines: DataFrame, line: str = "line", order: str = "line_id", header: DataFrame | None = None) -> DataFrame:
     """Drop every line equal to the header (by default the first line by ``order``), repeats included.
 
-    The header is a one-row frame broadcast to every partition.
+    The header is a one-row frame, used as a scalar subquery.
     """
     header = first_line(lines, line, order) if header is None else header
-    return lines.crossJoin(F.broadcast(header)).filter(F.col(line) != F.col("_header")).drop("_header")
+    return with_scalars(lines, header).filter(F.col(line) != F.col("_header")).drop("_header")
 
 
 def csv_fields(line: Column) -> Column:
