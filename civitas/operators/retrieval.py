@@ -178,16 +178,16 @@ def unit_tfidf(counts: DataFrame, id_col: str, n_docs: DataFrame) -> DataFrame:
     return raw.select(id_col, "term", "df", (F.col("w") / norm).alias("w"))
 
 
-def near_duplicates(vectors: DataFrame, id_col: str, threshold: float = 0.9) -> DataFrame:
-    """Pairs (a < b) of unit vectors with cosine >= threshold, and their exact cosine.
-
-    Candidates come from prefix filtering: terms are ordered globally rarest
-    first, and a document's prefix is its leading terms up to the point where
-    the remaining squared weight falls below (threshold / 2)^2.  Two vectors
-    whose prefixes share no term have cosine below the threshold (each
-    suffix contributes less than threshold / 2 by Cauchy-Schwarz), so joining
-    prefixes on the term finds every qualifying pair; rare terms keep those
-    posting lists short.  Candidates are then scored exactly.
+def _prefix_pairs(vectors: DataFrame, id_col: str, threshold: float) -> DataFrame:
+    """(a, b, s), a < b: every pair of unit vectors with cosine s >= threshold, by exact prefix filtering.
+
+    Terms are ordered globally rarest first, and a document's prefix is its
+    leading terms up to the point where the remaining squared weight falls
+    below (threshold / 2)^2.  Two vectors whose prefixes share no term have
+    cosine below the threshold (each suffix contributes less than threshold / 2
+    by Cauchy-Schwarz), so joining prefixes on the term finds every qualifying
+    pair; rare terms keep those posting lists short.  Candidates are then
+    scored exactly.
     """
     bound = (threshold / 2.0) ** 2
     order = Window.partitionBy(id_col).orderBy("df", "term").rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -199,5 +199,46 @@ def near_duplicates(vectors: DataFrame, id_col: str, threshold: float = 0.9) ->
     va = vectors.select(F.col(id_col).alias("a"), "term", F.col("w").alias("wa"))
     vb = vectors.select(F.col(id_col).alias("b"), "term", F.col("w").alias("wb"))
     scored = cand.join(va, "a").join(vb, ["b", "term"]).groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("s"))
-    return scored.filter(F.col("s") >= threshold - 1e-12).select(
-        F.col("a").alias(f"{id_col}_a"), F.col("b").alias(f"{id_col}_b"), F.least(F.col("s"), F.lit(1.0)).alias("similarity"))
+    return scored.filter(F.col("s") >= threshold - 1e-12).select("a", "b", F.least(F.col("s"), F.lit(1.0)).alias("s"))
+
+
+def near_duplicates(vectors: DataFrame, id_col: str, threshold: float = 0.9, block: int = 1024) -> DataFrame:
+    """Pairs (a < b) of unit vectors with cosine >= threshold, and their exact cosine.
+
+    Documents with the same vector (copies of one text) collapse to one
+    representative, the smallest id, keyed by a SHA-256 of the rounded vector;
+    the pair search runs over representatives only, so a text repeated many
+    times is searched and scored once.  Pairs are then expanded to the members
+    of both groups (copies pair with each other at similarity 1).  Every group
+    is cut into hash blocks of about ``block`` members and each pair of blocks
+    is joined on its own key, so a group holding a large share of the bank
+    spreads its (necessarily many) output pairs over many tasks instead of one
+    join key.
+    """
+    sig = vectors.groupBy(id_col).agg(F.sha2(F.to_json(F.array_sort(F.collect_list(
+        F.struct("term", F.round("w", 9).alias("w"))))), 256).alias("_sig"))
+    # Group ids and sizes are partial aggregates; joining them back on the hash
+    # is a skewed join for a large group, which AQE splits across tasks.
+    groups = sig.groupBy("_sig").agg(F.min(id_col).alias("rep"), F.count(F.lit(1)).alias("m")) \
+        .withColumn("nblk", F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(block))).cast("int"))
+    members = sig.join(groups, "_sig").select(
+        "rep", F.col(id_col).alias("id"), F.pmod(F.xxhash64(id_col), F.col("nblk")).cast("int").alias("blk"))
+    sizes = groups.select("rep", "m", "nblk")
+    reps = vectors.join(sizes.select(F.col("rep").alias(id_col)), id_col, "left_semi")
+    pairs = _prefix_pairs(reps, id_col, threshold).select(F.col("a").alias("r1"), F.col("b").alias("r2"), "s")
+    within = sizes.filter(F.col("m") > 1).select(F.col("rep").alias("r1"), F.col("rep").alias("r2"), F.lit(1.0).alias("s"))
+    rep_pairs = pairs.unionByName(within)
+    nb = sizes.select("rep", "nblk")
+    blocks = rep_pairs.join(nb.select(F.col("rep").alias("r1"), F.col("nblk").alias("n1")), "r1") \
+        .join(nb.select(F.col("rep").alias("r2"), F.col("nblk").alias("n2")), "r2") \
+        .select("r1", "r2", "s", F.explode(F.sequence(F.lit(0), F.col("n1") - 1)).alias("b1"), "n2") \
+        .select("r1", "r2", "s", "b1", F.explode(F.sequence(F.lit(0), F.col("n2") - 1)).alias("b2")) \
+        .filter((F.col("r1") != F.col("r2")) | (F.col("b1") <= F.col("b2")))
+    side_a = blocks.join(members.select(F.col("rep").alias("r1"), F.col("blk").alias("b1"), F.col("id").alias("a")),
+                         ["r1", "b1"])
+    side_b = blocks.select("r1", "r2", "b1", "b2").join(
+        members.select(F.col("rep").alias("r2"), F.col("blk").alias("b2"), F.col("id").alias("b")), ["r2", "b2"])
+    out = side_a.join(side_b, ["r1", "r2", "b1", "b2"]) \
+        .filter((F.col("r1") != F.col("r2")) | (F.col("b1") != F.col("b2")) | (F.col("a") < F.col("b")))
+    return out.select(F.least("a", "b").alias(f"{id_col}_a"), F.greatest("a", "b").alias(f"{id_col}_b"),
+                      F.col("s").alias("similarity"))

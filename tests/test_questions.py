@@ -217,3 +217,36 @@ def test_term_at_max_df_keeps_its_weight(spark):
     assert set(got) == set(want)
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-12)
+
+
+@pytest.mark.parametrize("block", [1, 3, 1024])
+def test_near_duplicates_with_copy_groups_match_all_pairs(spark, block):
+    """Groups of identical vectors, near copies and lone vectors: every pair above the threshold, once."""
+    import random
+
+    import numpy as np
+    rnd = random.Random(7)
+    base = [{f"t{rnd.randrange(40)}": rnd.randrange(1, 4) for _ in range(rnd.randrange(1, 6))} for _ in range(12)]
+    docs = []
+    for copies, vec in zip([14, 5, 1, 1, 2, 1, 1, 1, 3, 1, 1, 1], base):
+        docs += [dict(vec) for _ in range(copies)]
+    near = dict(base[0])
+    near["t99"] = 1
+    docs += [near, dict(base[1], t98=1)]
+    terms = sorted({t for d in docs for t in d})
+    df = {t: sum(t in d for d in docs) for t in terms}
+    ids = rnd.sample(range(1000, 9000), len(docs))
+    m = np.array([[d.get(t, 0) * np.log2(len(docs) / df[t] + 1.0) for t in terms] for d in docs], dtype=float)
+    u = m / np.linalg.norm(m, axis=1, keepdims=True)
+    rows = [(ids[i], terms[j], df[terms[j]], float(u[i, j])) for i in range(len(docs)) for j in range(len(terms))
+            if u[i, j] > 0]
+    vectors = spark.createDataFrame(rows, "question_id long, term string, df long, w double")
+    got = {(r.question_id_a, r.question_id_b): r.similarity
+           for r in R.near_duplicates(vectors, "question_id", 0.9, block=block).collect()}
+    sim = u @ u.T
+    want = {(min(ids[i], ids[j]), max(ids[i], ids[j])): min(sim[i, j], 1.0)
+            for i in range(len(docs)) for j in range(i + 1, len(docs)) if sim[i, j] >= 0.9 - 1e-12}
+    assert len(want) > 91
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, abs=1e-9)
