@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from civitas.functions.scalars import with_scalars
 
 # A comma outside double quotes: an even number of quotes follows it to the end of the line.
 _FIELD_SEP = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -24,13 +23,23 @@ def first_line(lines: DataFrame, line: str = "line", order: str = "line_id") ->
     return lines.agg(F.min_by(F.col(line), F.col(order)).alias("_header"))
 
 
-def drop_header(lines: DataFrame, line: str = "line", order: str = "line_id", header: DataFrame | None = None) -> DataFrame:
-    """Drop every line equal to the header (by default the first line by ``order``), repeats included.
+def header_text(header: DataFrame) -> str | None:
+    """The header line held by a one-row ``_header`` frame (None when there are no lines).
 
-    The header is a one-row frame, used as a scalar subquery.
+    One short string is fetched once per job and then used as a literal, so
+    the filter on it reaches the file scan and the header is not recomputed
+    for every write of the parsed lines.
     """
-    header = first_line(lines, line, order) if header is None else header
-    return with_scalars(lines, header).filter(F.col(line) != F.col("_header")).drop("_header")
+    row = header.first()
+    return None if row is None else row["_header"]
+
+
+def drop_header(lines: DataFrame, line: str = "line", order: str = "line_id", header: DataFrame | None = None) -> DataFrame:
+    """Drop every line equal to the header (by default the first line by ``order``), repeats included."""
+    text = header_text(first_line(lines, line, order) if header is None else header)
+    if text is None:
+        return lines
+    return lines.filter(F.col(line) != F.lit(text))
 
 
 def csv_fields(line: Column) -> Column:
