@@ -10,17 +10,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "civitas", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "civitas", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     AQE stays on so shuffle partitions coalesce and skewed joins split at run
-    time; the web UI stays off.
+    time; the web UI stays off.  ``shuffle_partitions`` is left to the cluster's
+    own setting unless given: on a large cluster it should be high (a few
+    times the core count, or enough for ~128 MB partitions at the largest
+    shuffle) and AQE merges the partitions that turn out small.
     """
+    builder = SparkSession.builder.master(master).appName(app)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
