@@ -15,7 +15,10 @@ def build_session(master: str = "local[*]", app: str = "civitas", shuffle_partit
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     AQE stays on so shuffle partitions coalesce and skewed joins split at run
-    time; the web UI stays off.  ``shuffle_partitions`` is left to the cluster's
+    time; the web UI stays off.  Streaming state (per-key folds of edges,
+    figures, incident versions and evidence) is kept in RocksDB on the
+    executors' disks with changelog checkpointing, so state can outgrow
+    memory and each batch uploads only the state it changed.  ``shuffle_partitions`` is left to the cluster's
     own setting unless given: on a large cluster it should be high (a few
     times the core count, or enough for ~128 MB partitions at the largest
     shuffle) and AQE merges the partitions that turn out small.
@@ -30,6 +33,9 @@ def build_session(master: str = "local[*]", app: str = "civitas", shuffle_partit
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

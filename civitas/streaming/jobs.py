@@ -25,13 +25,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from civitas.functions.dates import iso_week, leading_date, year_text
 from civitas.functions.flags import category_flag
 from civitas.operators import bayes as B
-from civitas.operators.latest import latest_by
 from civitas.plans import incident_lines as IL
 from civitas.plans import questions as QS
 from civitas.session import fresh_dir
@@ -140,11 +141,33 @@ def stream_incident_ingest(spark: SparkSession, base: str, out_dir: str | None =
 # ---------------------------------------------------------------- incidents panel
 
 
-def _panel_rows(cur: DataFrame, sign: int, year: int) -> DataFrame:
-    day = leading_date(F.col("date_text"))
-    return cur.select(F.col("beat").alias("key"), iso_week(day).alias("week"), year_text(day).alias("_y"),
-                      F.lit(sign).alias("d"), (category_flag(F.col("primary_type")) * sign).alias("df")) \
-        .filter(F.col("key").isNotNull() & (F.col("_y") == f"{year:04d}"))
+PANEL_DELTA_SCHEMA = "key string, week int, d int, dflag int"
+VERSION_STATE_SCHEMA = "ts long, key string, week int, counted boolean, flag int"
+
+
+def _fold_versions(incident, pdfs, state):
+    """Per incident: keep its current version in the state; emit the panel change of a strictly newer one.
+
+    A newer version withdraws the old version's count (when it was counted)
+    and adds its own; an older or equal version changes nothing.  Rows equal
+    in incident and update time are copies, so any newest row will do.
+    """
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    new = pdf.loc[pdf["ts"].idxmax()]
+    old = state.get if state.exists else None
+    if old is not None and not int(new["ts"]) > old[0]:
+        return
+    rows = []
+    if old is not None and old[3]:
+        rows.append((old[1], old[2], -1, -old[4]))
+    counted = bool(new["counted"])
+    if counted:
+        rows.append((new["key"], int(new["week"]), 1, int(new["flag"])))
+    state.update((int(new["ts"]), new["key"] if counted else None, int(new["week"]) if counted else None,
+                  counted, int(new["flag"])))
+    if rows:
+        yield pd.DataFrame(rows, columns=["key", "week", "d", "dflag"]).astype({"week": "int32", "d": "int32",
+                                                                                 "dflag": "int32"})
 
 
 def stream_weekly_beat_panel(spark: SparkSession, base: str, out_dir: str | None = None, year: int = 2015,
@@ -152,46 +175,33 @@ def stream_weekly_beat_panel(spark: SparkSession, base: str, out_dir: str | None
                              compact_every: int = 10) -> DataFrame:
     """Keep the weekly beat panel current while incident versions stream in.
 
-    Per batch: the newest version of each incident in the batch is compared
-    with the current version of the same incidents (a semi-join of the batch's
-    ids against the current-versions table); only strictly newer versions
-    count.  Each replaced version withdraws its panel contribution and each new
-    version adds one, and the batch records just these count deltas, so the
-    panel is the sum of its deltas and never rewritten as a whole.
+    Each incident's current version (update time, beat, week, whether it is
+    counted, violent flag) lives in the state store, partitioned by incident
+    across the cluster; a strictly newer version emits -1 for the replaced
+    version's cell and +1 for its own.  A batch sums these changes per beat
+    and week and records them, so the panel is the sum of its deltas: the
+    work of a batch follows the batch, never the size of the panel or of the
+    incident history.
     """
     out_dir, ck = _dirs(spark, "stream_weekly_beat_panel", out_dir)
-    cur_dir, panel_dir = f"{out_dir}/current", f"{out_dir}/panel"
-    cols = ["incident_id", "updated_on", "beat", "date_text", "primary_type"]
+    panel_dir = f"{out_dir}/panel"
     panel_keys = ["key", "week"]
+    day = leading_date(F.col("date_text"))
+    counted = F.col("beat").isNotNull() & F.coalesce(year_text(day) == f"{year:04d}", F.lit(False))
+    rows = read_stream(spark, base, "incidents", max_files_per_trigger).select(
+        "incident_id", F.unix_micros(F.col("updated_on").cast("timestamp")).alias("ts"),
+        F.col("beat").alias("key"), iso_week(day).alias("week"), counted.alias("counted"),
+        category_flag(F.col("primary_type")).alias("flag"))
+    changes = rows.groupBy("incident_id").applyInPandasWithState(
+        _fold_versions, PANEL_DELTA_SCHEMA, VERSION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        batch = latest_by(df.select(*cols), ["incident_id"], "updated_on")
-        prev = CL.read_current(spark, cur_dir, ["incident_id"], upto=batch_id - 1)
-        if prev is None:
-            newer, replaced = batch, None
-        else:
-            old = prev.join(batch.select("incident_id"), "incident_id", "left_semi") \
-                .select(*[F.col(c).alias(f"o_{c}") for c in cols])
-            j = batch.join(old, batch["incident_id"] == old["o_incident_id"], "left")
-            changed = j.filter(F.col("o_updated_on").isNull() | (F.col("updated_on") > F.col("o_updated_on")))
-            # Stage the comparison once (replaced on a replay); both outputs read it.
-            staged = f"{out_dir}/_staging/batch={batch_id}"
-            changed.write.mode("overwrite").parquet(staged)
-            changed = spark.read.parquet(staged)
-            newer = changed.select(*cols)
-            replaced = changed.filter(F.col("o_incident_id").isNotNull()).select(
-                *[F.col(f"o_{c}").alias(c) for c in cols])
-        newer = CL.write_changes(newer, cur_dir, batch_id)
-        contrib = _panel_rows(newer, 1, year)
-        if replaced is not None:
-            contrib = contrib.unionByName(_panel_rows(replaced, -1, year))
-        delta = contrib.groupBy(*panel_keys).agg(F.sum("d").cast("long").alias("total"),
-                                                 F.sum("df").cast("long").alias("n_flagged"))
+        delta = df.groupBy(*panel_keys).agg(F.sum("d").cast("long").alias("total"),
+                                            F.sum("dflag").cast("long").alias("n_flagged"))
         CL.write_changes(delta, panel_dir, batch_id)
-        CL.compact(spark, cur_dir, ["incident_id"], batch_id, "last", compact_every)
         CL.compact(spark, panel_dir, panel_keys, batch_id, "sum", compact_every)
 
-    _run(read_stream(spark, base, "incidents", max_files_per_trigger), handle, ck, "append", on_batch)
+    _run(changes, handle, ck, "append", on_batch)
     panel = CL.read_current(spark, panel_dir, panel_keys, "sum")
     if panel is None:
         return spark.createDataFrame([], "key string, week int, total long, n_other long, n_flagged long")
