@@ -25,6 +25,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -235,20 +237,51 @@ def stream_answer_questions(spark: SparkSession, base: str, out_dir: str | None
 # ---------------------------------------------------------------- networks
 
 
+EVIDENCE_STATE_SCHEMA = "ops string"
+CASE_EVIDENCE_SCHEMA = "case_id long, node string, state string"
+
+
+def _fold_evidence(case, pdfs, state):
+    """Per case: keep the last valid operation of each node in the state; emit the evidence when it changes.
+
+    The state is the case's ``{node: [evidence_id, action, state]}`` as JSON,
+    at most one entry per network node.  An operation replaces a node's entry
+    only when its evidence_id is larger, so late rows land in log order.  A
+    changed case is emitted as its ``set`` rows, or one row with a null node
+    when no evidence is left.
+    """
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    ops = json.loads(state.get[0]) if state.exists else {}
+
+    def current():
+        return sorted((n, op[2]) for n, op in ops.items() if op[1] == "set")
+    before = current() if state.exists else None
+    for eid, node, action, st in zip(pdf["evidence_id"], pdf["node"], pdf["action"], pdf["state"]):
+        if node not in ops or int(eid) > ops[node][0]:
+            ops[node] = [int(eid), action, st]
+    after = current()
+    state.update((json.dumps(ops, sort_keys=True),))
+    if after != before:
+        cid = int(case[0])
+        rows = [(cid, n, st) for n, st in after] or [(cid, None, None)]
+        yield pd.DataFrame(rows, columns=["case_id", "node", "state"])
+
+
 def stream_case_marginals(spark: SparkSession, base: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None,
                           compact_every: int = 10) -> DataFrame:
     """Keep every case's marginals current as evidence operations stream in.
 
-    Valid operations are folded per (case, node) by the largest evidence_id in
-    the state store, so late or out-of-order rows land in log order.  Each
-    batch records the evidence rows it touched, rescores only the cases it
-    touched and records their marginals as changed keys; the first batch
-    scores every case.
+    Each case's last valid operation per node lives in the state store
+    (partitioned by case across the cluster), so late or out-of-order rows
+    land in log order and a batch emits the full current evidence of just the
+    cases it changed.  The batch rescores those cases and records their
+    marginals as changed keys; the first batch scores every case.  No batch
+    reads the evidence history.
     """
     out_dir, ck = _dirs(spark, "stream_case_marginals", out_dir)
-    ev_dir, marg_dir = f"{out_dir}/evidence", f"{out_dir}/marginals"
-    ev_keys, marg_keys = ["case_id", "node"], ["case_id", "node", "state"]
+    marg_dir = f"{out_dir}/marginals"
+    marg_keys = ["case_id", "node", "state"]
     defs = read_table(spark, base, "bn_nodes")
     cases = read_table(spark, base, "bn_cases").select("case_id", "network")
     nets = B.load_networks(defs)
@@ -256,8 +289,9 @@ def stream_case_marginals(spark: SparkSession, base: str, out_dir: str | None =
     ev = read_stream(spark, base, "bn_evidence", max_files_per_trigger)
     valid = ev.join(cases, "case_id").join(F.broadcast(states), ["network", "node"]).filter(
         (F.col("action") != "set") | F.array_contains("states", F.col("state")))
-    last = valid.groupBy("case_id", "node").agg(F.max_by(F.struct("action", "state"), "evidence_id").alias("op")) \
-        .select("case_id", "node", F.col("op.action").alias("action"), F.col("op.state").alias("state"))
+    changed = valid.select("case_id", "evidence_id", "node", "action", "state").groupBy("case_id") \
+        .applyInPandasWithState(_fold_evidence, CASE_EVIDENCE_SCHEMA, EVIDENCE_STATE_SCHEMA, "append",
+                                GroupStateTimeout.NoTimeout)
 
     def score(case_rows: DataFrame, current: DataFrame) -> DataFrame:
         pats = B.case_patterns(case_rows.filter(F.col("network").isin(list(nets) or [""])), current)
@@ -266,21 +300,21 @@ def stream_case_marginals(spark: SparkSession, base: str, out_dir: str | None =
 
     def handle(df: DataFrame, batch_id: int) -> None:
         first = CL.is_empty(spark, marg_dir, upto=batch_id - 1)
-        staged = CL.write_changes(df, ev_dir, batch_id)
-        evidence = CL.read_current(spark, ev_dir, ev_keys, upto=batch_id)
-        current = evidence.filter(F.col("action") == "set").select("case_id", "node", "state")
+        staged = f"{out_dir}/_staging/batch={batch_id}"
+        df.write.mode("overwrite").parquet(staged)
+        emitted = spark.read.parquet(staged)
+        current = emitted.filter(F.col("node").isNotNull())
         if first:
             marg = score(cases, current)
         else:
             # Every case's marginals cover all nodes and states of its network,
             # so rescored rows replace the previous ones key for key.
-            touched = staged.select("case_id").distinct()
-            marg = score(cases.join(touched, "case_id", "left_semi"), current.join(touched, "case_id", "left_semi"))
+            touched = emitted.select("case_id").distinct()
+            marg = score(cases.join(touched, "case_id", "left_semi"), current)
         CL.write_changes(marg, marg_dir, batch_id)
-        CL.compact(spark, ev_dir, ev_keys, batch_id, "last", compact_every)
         CL.compact(spark, marg_dir, marg_keys, batch_id, "last", compact_every)
 
-    _run(last, handle, ck, "update", on_batch)
+    _run(changed, handle, ck, "append", on_batch)
     out = CL.read_current(spark, marg_dir, marg_keys)
     if out is None:
         empty = spark.createDataFrame([], "case_id long, node string, state string")
