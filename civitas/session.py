@@ -16,7 +16,7 @@ def build_session(master: str = "local[*]", app: str = "civitas", shuffle_partit
 
     AQE stays on so shuffle partitions coalesce and skewed joins split at run
     time; the web UI stays off.  Streaming state (per-key folds of edges,
-    figures, incident versions and evidence) is kept in RocksDB on the
+    route figures and evidence operations) is kept in RocksDB on the
     executors' disks with changelog checkpointing, so state can outgrow
     memory and each batch uploads only the state it changed.  ``shuffle_partitions`` is left to the cluster's
     own setting unless given: on a large cluster it should be high (a few
