@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_NETWORK_ENTRIES = 5_000_000  # largest total CPT size scored per network
+MAX_DEFINITION_ENTRIES = 20_000_000  # largest total CPT size of all networks held on the driver
 JOINT_TABLE_LIMIT = 4_000_000  # networks whose full joint has at most this many entries score by slicing it
 
 
@@ -72,15 +73,24 @@ def node_states(defs: DataFrame) -> DataFrame:
     return defs.groupBy("network", "node").agg(F.min_by("states", "seq").alias("states"))
 
 
+MAX_BROADCAST_NODES = 1_000_000  # declared (network, node) rows broadcast as a lookup
+
+
+def node_lookup(defs: DataFrame) -> DataFrame:
+    """(network, node, states), hinted for broadcast only when its row count is within the bound."""
+    ns = node_states(defs)
+    return F.broadcast(ns) if ns.count() <= MAX_BROADCAST_NODES else ns
+
+
 def validate_evidence(evidence: DataFrame, cases: DataFrame, defs: DataFrame) -> DataFrame:
     """One row per evidence row and problem: unknown_case, unknown_node or unknown_state."""
     ev = evidence.select("evidence_id", "case_id", "node", "state", "action").distinct()
     c = cases.select("case_id", "network")
     j = ev.join(c, "case_id", "left")
-    # One row per declared node: bounded by the definitions, and with only a
-    # handful of distinct keys a shuffle join would crowd all evidence into a
-    # few tasks, so it is broadcast.
-    ns = F.broadcast(node_states(defs))
+    # One row per declared node: with only a handful of distinct keys a
+    # shuffle join would crowd all evidence into a few tasks, so it is
+    # broadcast when its counted size allows.
+    ns = node_lookup(defs)
     j = j.join(ns, ["network", "node"], "left")
     problems = F.array(
         F.when(F.col("network").isNull(), F.lit("unknown_case")),
@@ -234,17 +244,26 @@ class Network:
 
 
 def load_networks(defs: DataFrame) -> dict[str, Network]:
-    """Collect the (valid) definitions of each network; refuses networks over the size bound."""
-    rows = valid_definitions(defs).select("network", "node", "seq", "states", "parents", "shape", "probabilities") \
-        .collect()
+    """Collect the (valid) definitions of each network; refuses networks over the size bound.
+
+    Table sizes are summed in Spark first, so an oversized definition table is
+    refused before anything reaches the driver.
+    """
+    valid = valid_definitions(defs)
+    sizes = valid.groupBy("network").agg(F.sum(F.size("probabilities")).alias("entries"))
+    over = sizes.filter(F.col("entries") > MAX_NETWORK_ENTRIES).limit(1).collect()
+    if over:
+        raise ValueError(f"network {over[0]['network']} has {over[0]['entries']} table entries, "
+                         f"over the {MAX_NETWORK_ENTRIES} bound")
+    total = sizes.agg(F.sum("entries")).first()[0] or 0
+    if total > MAX_DEFINITION_ENTRIES:
+        raise ValueError(f"network definitions hold {total} table entries, over the {MAX_DEFINITION_ENTRIES} bound")
+    rows = valid.select("network", "node", "seq", "states", "parents", "shape", "probabilities").collect()
     by_net: dict[str, list[dict]] = {}
     for r in rows:
         by_net.setdefault(r["network"], []).append(r.asDict())
     nets = {}
     for name, nodes in by_net.items():
-        size = sum(len(n["probabilities"]) for n in nodes)
-        if size > MAX_NETWORK_ENTRIES:
-            raise ValueError(f"network {name} has {size} table entries, over the {MAX_NETWORK_ENTRIES} bound")
         nets[name] = Network(nodes)
     return nets
 

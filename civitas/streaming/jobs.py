@@ -242,9 +242,9 @@ def stream_case_marginals(spark: SparkSession, base: str, out_dir: str | None =
     defs = read_table(spark, base, "bn_nodes")
     cases = read_table(spark, base, "bn_cases").select("case_id", "network")
     nets = B.load_networks(defs)
-    states = B.node_states(B.valid_definitions(defs))
+    states = B.node_lookup(B.valid_definitions(defs))
     ev = read_stream(spark, base, "bn_evidence", max_files_per_trigger)
-    valid = ev.join(cases, "case_id").join(F.broadcast(states), ["network", "node"]).filter(
+    valid = ev.join(cases, "case_id").join(states, ["network", "node"]).filter(
         (F.col("action") != "set") | F.array_contains("states", F.col("state")))
     last = valid.groupBy("case_id", "node").agg(F.max_by(F.struct("action", "state"), "evidence_id").alias("op")) \
         .select("case_id", "node", F.col("op.action").alias("action"), F.col("op.state").alias("state"))

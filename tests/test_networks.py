@@ -140,3 +140,15 @@ def test_joint_slicing_equals_elimination(spark, sf001):
         assert np.allclose(pa, pb, rtol=1e-12, atol=0)
         for n in net.names:
             assert np.allclose(a[n], b[n], rtol=1e-12, atol=1e-18)
+
+
+def test_oversized_definitions_are_refused(spark, monkeypatch):
+    """Table sizes are checked in Spark before any definition is collected."""
+    defs = _toy(spark)
+    monkeypatch.setattr(B, "MAX_NETWORK_ENTRIES", 1)
+    with pytest.raises(ValueError, match="over the 1 bound"):
+        B.load_networks(defs)
+    monkeypatch.setattr(B, "MAX_NETWORK_ENTRIES", 10 ** 9)
+    monkeypatch.setattr(B, "MAX_DEFINITION_ENTRIES", 1)
+    with pytest.raises(ValueError, match="definitions hold"):
+        B.load_networks(defs)
