@@ -249,16 +249,21 @@ def load_networks(defs: DataFrame) -> dict[str, Network]:
     Table sizes are summed in Spark first, so an oversized definition table is
     refused before anything reaches the driver.
     """
-    valid = valid_definitions(defs)
-    sizes = valid.groupBy("network").agg(F.sum(F.size("probabilities")).alias("entries"))
-    over = sizes.filter(F.col("entries") > MAX_NETWORK_ENTRIES).limit(1).collect()
-    if over:
-        raise ValueError(f"network {over[0]['network']} has {over[0]['entries']} table entries, "
+    valid = valid_definitions(defs).select("network", "node", "seq", "states", "parents", "shape",
+                                           "probabilities").persist()
+    check = valid.groupBy("network").agg(F.sum(F.size("probabilities")).alias("entries")).agg(
+        F.max_by("network", "entries").alias("largest"), F.max("entries").alias("most"),
+        F.sum("entries").alias("total")).first()
+    if (check["most"] or 0) > MAX_NETWORK_ENTRIES:
+        valid.unpersist()
+        raise ValueError(f"network {check['largest']} has {check['most']} table entries, "
                          f"over the {MAX_NETWORK_ENTRIES} bound")
-    total = sizes.agg(F.sum("entries")).first()[0] or 0
-    if total > MAX_DEFINITION_ENTRIES:
-        raise ValueError(f"network definitions hold {total} table entries, over the {MAX_DEFINITION_ENTRIES} bound")
-    rows = valid.select("network", "node", "seq", "states", "parents", "shape", "probabilities").collect()
+    if (check["total"] or 0) > MAX_DEFINITION_ENTRIES:
+        valid.unpersist()
+        raise ValueError(f"network definitions hold {check['total']} table entries, "
+                         f"over the {MAX_DEFINITION_ENTRIES} bound")
+    rows = valid.collect()
+    valid.unpersist()
     by_net: dict[str, list[dict]] = {}
     for r in rows:
         by_net.setdefault(r["network"], []).append(r.asDict())
