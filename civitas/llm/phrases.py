@@ -108,7 +108,7 @@ def fingerprints(texts: list[bytes]) -> np.ndarray:
     ordered = np.sort(np.concatenate(cells))
     cell = (ordered >> np.uint64(32)).astype(np.int64)
     least = np.flatnonzero(np.diff(cell, prepend=-1))
-    out.ravel()[cell[least]] = ordered[least] % np.uint64(255) + np.uint64(1)
+    out.ravel()[cell[least]] = (ordered[least] & np.uint64(0xFFFFFFFF)) % np.uint64(255) + np.uint64(1)
     return out
 
 

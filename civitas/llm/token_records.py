@@ -39,6 +39,7 @@ HEAD, WORD = "<Bq", "<I"
 #: Stands between words that are encoded together; words that contain it are encoded alone.
 MARK = "\x01"
 CACHED_WORDS = 400_000
+JOINED_WORDS = 200
 CONTROLS = "\x1c\x1d\x1e\x1f"
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
@@ -96,14 +97,16 @@ class WordEncoder:
         self.pool = np.zeros(0, self.type)
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type)
+    def ids(self, *texts: str) -> np.ndarray:
+        """Ids of all ``texts``, one after the other."""
+        return np.concatenate([np.zeros(0, self.type), *(
+            np.array(e.ids, self.type) for e in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False))])
 
     def learn(self, words: list[str]) -> None:
-        """Encode ``words`` in one call, a mark after each, and keep their ids."""
+        """Encode ``words`` many at a time, a mark after each, and keep their ids."""
         alone = [w for w in words if MARK in w]
         words = [w for w in words if MARK not in w]
-        ids = self.ids("".join(f"{w} {MARK} " for w in words))
+        ids = self.ids(*("".join(f"{w} {MARK} " for w in words[i:i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)))
         ends = np.flatnonzero(ids == self.mark)
         if len(ends) != len(words):
             raise ValueError("the tokenizer does not treat words one by one")
