@@ -211,8 +211,10 @@ def repeats_between_shards(strings: DataFrame) -> DataFrame:
 
 def repeated_runs(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc``, ``start``, ``n``: all starts of ``docs`` (``doc``, ``text``) whose string starts earlier, as runs."""
-    every = find_pieces(docs)
-    again = every.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    every = materialize(spark, find_pieces(docs), "repeat_all_pieces")
+    # Written, so that the join may split the pieces of a frequent anchor over several tasks.
+    again = materialize(spark, every.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"),
+                        "repeat_anchors")
     known = materialize(spark, every.join(again, "anchor"), "repeat_pieces")
     firsts = materialize(spark, known.groupBy("anchor", "piece", "n").agg(F.min(F.struct("doc", "start")).alias("first")), "repeat_firsts")
     copies = known.join(firsts, ["anchor", "piece", "n"]).where(F.struct("doc", "start") > F.col("first")).select("doc", "start", "n")
