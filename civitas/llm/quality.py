@@ -26,13 +26,14 @@ TREES, DEPTH, BINS, RATE, SHRINK, LEAST_WEIGHT = 80, 4, 64, 0.15, 1.0, 2.0
 #: Byte kinds whose shares are statistics; each byte belongs to the first that names it.
 KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\n\r", b".,;:?'\"()-",
          b"!", b"|", b"#$%&*+/<=>@[\\]^_`{}~", bytes(range(128, 256)))
+STATISTICS = len(KINDS) + 10
 KIND_OF = np.stack([np.isin(np.arange(256), np.frombuffer(kind, np.uint8)) for kind in KINDS]).T.astype(np.float64)
 
 
 def statistics(text: bytes) -> list[float]:
     """The statistics of one text; all are 0 for an empty one."""
     if not text:
-        return [0.0] * (len(KINDS) + 10)
+        return [0.0] * STATISTICS
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     shares = counts[counts > 0] / len(text)
     words, lines = text.split(), text.split(b"\n")
@@ -109,7 +110,7 @@ def learn_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, most:
     sample = materialize(spark, known.where(draw < share).dropDuplicates(["doc_id"]), "quality_sample")
     rows = with_statistics(docs.join(sample, "doc_id").select("text", "quality", "doc_id"), ("quality", "doc_id")).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["statistics"]))
-    x = np.array([r["statistics"] for r in rows]).reshape(len(rows), -1)
+    x = np.array([r["statistics"] for r in rows]).reshape(len(rows), STATISTICS)
     return grow(x, np.array([r["quality"] for r in rows], np.float64))
 
 
@@ -123,7 +124,7 @@ def score_quality(docs: DataFrame, trees: Trees) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row of ``docs``; null texts count as empty."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.array([statistics(t or b"") for t in batch.column("text").to_pylist()]).reshape(batch.num_rows, -1)
+            x = np.array([statistics(t or b"") for t in batch.column("text").to_pylist()]).reshape(batch.num_rows, STATISTICS)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(trees.scores(x))], ["doc_id", "score"])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(scored, "doc_id long, score double")
 

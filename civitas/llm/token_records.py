@@ -21,6 +21,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ HEAD, WORD = "<Bq", "<I"
 MARK = "\x01"
 CACHED_WORDS = 400_000
 JOINED_WORDS = 200
+PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
 CONTROLS = "\x1c\x1d\x1e\x1f"
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
@@ -77,7 +79,7 @@ def words_of(text: str) -> list[str]:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that treats white-space-separated words one by one.
+    """Encodes texts with a tokenizer that lower-cases them and treats words and signs one by one.
 
     Each distinct word is encoded once and its ids are kept for later texts, up to a
     bound on the number of words kept.
@@ -102,8 +104,17 @@ class WordEncoder:
         return np.concatenate([np.zeros(0, self.type), *(
             np.array(e.ids, self.type) for e in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False))])
 
+    def unit(self, text: str) -> list[int]:
+        """Ids of a text that the tokenizer would neither clean nor cut."""
+        return [token.id for token in self.tokenizer.model.tokenize(text)]
+
     def learn(self, words: list[str]) -> None:
         """Encode ``words`` many at a time, a mark after each, and keep their ids."""
+        # Words of plain letters, with or without a sign after them, need none of the tokenizer's text cleaning.
+        plain = [m for m in map(PLAIN_WORD.fullmatch, words) if m]
+        signs = {"": []} | {sign: self.unit(sign) for sign in {m[2] for m in plain} if sign}
+        parts = [self.unit(m[1].lower()) + signs[m[2]] for m in plain]
+        words = [w for w in words if not PLAIN_WORD.fullmatch(w)]
         alone = [w for w in words if MARK in w]
         words = [w for w in words if MARK not in w]
         ids = self.ids(*("".join(f"{w} {MARK} " for w in words[i:i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)))
@@ -111,9 +122,9 @@ class WordEncoder:
         if len(ends) != len(words):
             raise ValueError("the tokenizer does not treat words one by one")
         lengths = np.diff(ends, prepend=-1) - 1
-        pieces = [ids[ids != self.mark], *(self.ids(w) for w in alone)]
-        lengths = np.concatenate([lengths, [len(p) for p in pieces[1:]]]).astype(np.int64)
-        self.slots.update(zip([*words, *alone], range(len(self.slots), len(self.slots) + len(lengths))))
+        pieces = [ids[ids != self.mark], *(self.ids(w) for w in alone), np.fromiter(chain.from_iterable(parts), self.type)]
+        lengths = np.concatenate([lengths, [len(p) for p in pieces[1:-1]], [len(p) for p in parts]]).astype(np.int64)
+        self.slots.update(zip([*words, *alone, *(m[0] for m in plain)], range(len(self.slots), len(self.slots) + len(lengths))))
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.pool = np.concatenate([self.pool, *pieces])
