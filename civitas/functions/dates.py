@@ -43,5 +43,5 @@ def export_timestamp(text: Column) -> Column:
 
     ``12 AM`` is hour 0 and ``12 PM`` hour 12.
     """
-    pattern = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
+    pattern = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)\z"
     return F.when(text.rlike(pattern), F.try_to_timestamp(text, F.lit("MM/dd/yyyy hh:mm:ss a")))

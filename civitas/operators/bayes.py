@@ -7,13 +7,11 @@ flattened row-major over ``shape = [|node|, |parent 1|, ...]``.
 Scoring a table of cases works on *evidence patterns*: every case is reduced
 to the sorted list of its fixed ``node=state`` pairs, the distinct patterns are
 scored once each, and the results are joined back to the cases.  Patterns are
-grouped by *signature* (the set of observed nodes): one table per signature
-and node, indexed by the observed states, answers every pattern of that
-signature.  Small networks build their joint table once per task and slice
-it; larger ones use variable elimination (``einsum`` over the conditional
-tables, never forming the joint).  Only the network definition (bounded and
-checked in size) is collected to the driver; cases and evidence stay
-distributed.
+grouped by *signature* (the set of observed nodes).  Small networks build their
+joint table once per task and slice it; for larger ones the observed states
+are picked out of every table first and the other variables are then summed out one at a time.
+Definitions travel to the patterns by a join on the network, so neither the number of networks nor
+their size is bounded by the driver.
 """
 
 from __future__ import annotations
@@ -23,8 +21,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_NETWORK_ENTRIES = 5_000_000  # largest total CPT size scored per network
-MAX_DEFINITION_ENTRIES = 20_000_000  # largest total CPT size of all networks held on the driver
 JOINT_TABLE_LIMIT = 4_000_000  # networks whose full joint has at most this many entries score by slicing it
 
 
@@ -160,14 +156,10 @@ def network_factors(defs: DataFrame) -> DataFrame:
 class Network:
     """A validated network held as NumPy tables.
 
-    Patterns are scored by *signature*, the set of observed nodes.  For a
-    signature and a target node Y, one ``einsum`` sums every other variable
-    out of the product of the conditional tables (variable elimination in the
-    order NumPy's path optimiser picks).  The result is indexed by the
-    observed states, so every pattern sharing the signature is answered by a
-    lookup.  When the whole joint table is small (``JOINT_TABLE_LIMIT``
-    entries) it is built once per task instead and each signature is answered
-    by slicing it, which avoids planning a contraction per signature.
+    Patterns that observe the same nodes are scored together.  When the whole
+    joint table is small (``JOINT_TABLE_LIMIT`` entries) it is built once and
+    sliced; otherwise variables are eliminated one by one, which needs memory for the
+    largest table met on the way, not for the joint.  Both give the same result.
     """
 
     def __init__(self, nodes: list[dict]):
@@ -175,11 +167,10 @@ class Network:
         self.names = [r["node"] for r in nodes]
         self.states = {r["node"]: list(r["states"]) for r in nodes}
         self.index = {n: i for i, n in enumerate(self.names)}
-        self.operands = []
+        self.tables: list[tuple[list[int], np.ndarray]] = []
         for r in nodes:
             axes = [self.index[r["node"]]] + [self.index[p] for p in r["parents"]]
-            self.operands += [np.asarray(r["probabilities"], dtype=float).reshape([int(s) for s in r["shape"]]), axes]
-        self._paths: dict[tuple[int, ...], list] = {}
+            self.tables.append((axes, np.asarray(r["probabilities"], dtype=float).reshape([int(s) for s in r["shape"]])))
         self._joint = None
         size = 1
         for n in self.names:
@@ -189,7 +180,8 @@ class Network:
     def joint(self) -> np.ndarray | None:
         """The full joint table (axes in declaration order) when within the size limit, else None."""
         if self._joint is None and self.joint_size <= JOINT_TABLE_LIMIT:
-            self._joint = self._table(list(range(len(self.names))))
+            everything = list(range(len(self.names)))
+            self._joint = product([(axes, table[None]) for axes, table in self.tables], everything)[0]
         return self._joint
 
     def _score_from_joint(self, joint: np.ndarray, observed: list[int], picks: list[np.ndarray], b: int):
@@ -210,11 +202,25 @@ class Network:
                 out[y] = np.broadcast_to(m, (b, k)).copy()
         return out, np.broadcast_to(pe, (b,)).copy()
 
-    def _table(self, out_axes: list[int]) -> np.ndarray:
-        key = tuple(out_axes)
-        if key not in self._paths:
-            self._paths[key] = np.einsum_path(*self.operands, out_axes, optimize="greedy")[0]
-        return np.einsum(*self.operands, out_axes, optimize=self._paths[key])
+    def _eliminated(self, observed: list[int], picks: list[np.ndarray], target: int) -> np.ndarray:
+        """Weight of each state of ``target`` per pattern: the observed states picked, all other variables summed out."""
+        pick = dict(zip(observed, picks))
+        factors = []
+        for axes, table in self.tables:
+            fixed = [i for i, axis in enumerate(axes) if axis in pick]
+            table = np.moveaxis(table, fixed, range(len(fixed)))
+            table = table[tuple(pick[axes[i]] for i in fixed)] if fixed else table[None]
+            factors.append(([axis for axis in axes if axis not in pick], table))
+        left = {i for i in range(len(self.names)) if i not in pick and i != target}
+        while left:
+            # The variable whose product has the fewest axes goes first.
+            reach = {v: set().union(*(axes for axes, _ in factors if v in axes)) for v in left}
+            variable = min(left, key=lambda v: (len(reach[v]), v))
+            axes = sorted(reach[variable] - {variable})
+            table = product([f for f in factors if variable in f[0]], [*axes, variable]).sum(axis=-1)
+            factors = [f for f in factors if variable not in f[0]] + [(axes, table)]
+            left.remove(variable)
+        return product(factors, [target] if target not in pick else [])
 
     def score(self, patterns: list[dict[str, str]]):
         """Unnormalised marginals per node, shape (B, |X|), and P(evidence) (B,) for patterns
@@ -227,50 +233,23 @@ class Network:
         if joint is not None:
             return self._score_from_joint(joint, observed, picks, b)
         out = {}
-        pe = None
-        for yi, y in enumerate(self.names):
-            k = len(self.states[y])
-            if yi in observed:
-                if pe is None:
-                    pe = self._table(observed)[tuple(picks)]
-                onehot = np.zeros((b, k))
-                onehot[np.arange(b), picks[observed.index(yi)]] = 1.0
-                out[y] = onehot * pe[:, None]
-            else:
-                t = self._table(observed + [yi])
-                out[y] = t[tuple(picks)] if observed else np.broadcast_to(t, (b, k)).copy()
-        p_e = out[self.names[0]].sum(axis=1)
+        free = [i for i in range(len(self.names)) if i not in observed]
+        for i in free:
+            out[self.names[i]] = np.broadcast_to(self._eliminated(observed, picks, i), (b, len(self.states[self.names[i]])))
+        p_e = out[self.names[free[0]]].sum(axis=1) if free else self._eliminated(observed, picks, observed[0])
+        for i, pick in zip(observed, picks):
+            out[self.names[i]] = np.eye(len(self.states[self.names[i]]))[pick] * p_e[:, None]
         return out, p_e
 
 
-def load_networks(defs: DataFrame) -> dict[str, Network]:
-    """Collect the (valid) definitions of each network; refuses networks over the size bound.
-
-    Table sizes are summed in Spark first, so an oversized definition table is
-    refused before anything reaches the driver.
-    """
-    valid = valid_definitions(defs).select("network", "node", "seq", "states", "parents", "shape",
-                                           "probabilities").persist()
-    check = valid.groupBy("network").agg(F.sum(F.size("probabilities")).alias("entries")).agg(
-        F.max_by("network", "entries").alias("largest"), F.max("entries").alias("most"),
-        F.sum("entries").alias("total")).first()
-    if (check["most"] or 0) > MAX_NETWORK_ENTRIES:
-        valid.unpersist()
-        raise ValueError(f"network {check['largest']} has {check['most']} table entries, "
-                         f"over the {MAX_NETWORK_ENTRIES} bound")
-    if (check["total"] or 0) > MAX_DEFINITION_ENTRIES:
-        valid.unpersist()
-        raise ValueError(f"network definitions hold {check['total']} table entries, "
-                         f"over the {MAX_DEFINITION_ENTRIES} bound")
-    rows = valid.collect()
-    valid.unpersist()
-    by_net: dict[str, list[dict]] = {}
-    for r in rows:
-        by_net.setdefault(r["network"], []).append(r.asDict())
-    nets = {}
-    for name, nodes in by_net.items():
-        nets[name] = Network(nodes)
-    return nets
+def product(factors: list[tuple[list[int], np.ndarray]], axes: list[int]) -> np.ndarray:
+    """Product of tables over named ``axes``; the first axis of every table is the pattern."""
+    out = np.ones([1] * (len(axes) + 1))
+    for own, table in factors:
+        order = sorted(range(len(own)), key=lambda i: axes.index(own[i]))
+        shape = [table.shape[1 + own.index(a)] if a in own else 1 for a in axes]
+        out = out * table.transpose([0, *(i + 1 for i in order)]).reshape([len(table), *shape])
+    return out
 
 
 PATTERN_SCHEMA = "network string, pattern string, node string, state string, state_index int, p double, p_evidence double"
@@ -283,21 +262,22 @@ def _decode(pattern: str) -> dict[str, str]:
     return dict(item.split(_PAIR, 1) for item in pattern.split(_ITEM))
 
 
-def score_patterns(patterns: DataFrame, networks: dict[str, Network], partitions: int | None = None) -> DataFrame:
+def score_patterns(patterns: DataFrame, defs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Score distinct (network, pattern) rows; a pattern is ``node<2>state`` items joined by ``<1>``.
 
     Patterns are grouped by network and signature (their observed nodes), so
     each signature's tables are computed once; signatures are hashed into a
-    few buckets per core so each Python call handles many of them.  Output:
+    few buckets per core so each Python call handles many of them, and each bucket gets
+    its network's definition once.  Patterns of unknown or invalid networks have no rows.  Output:
     one row per pattern, node and state with the normalised posterior ``p``
     (null when the evidence is impossible) and ``p_evidence``.
     """
-    nets = networks
     spark = patterns.sparkSession
     parts = partitions or max(spark.sparkContext.defaultParallelism,
                               int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
     sig = F.array_join(F.transform(F.split("pattern", _ITEM), lambda it: F.split(it, _PAIR)[0]), _ITEM)
-    keyed = patterns.select("network", "pattern").withColumn("signature", sig) \
+    known = valid_definitions(defs).select("network").distinct()
+    keyed = patterns.select("network", "pattern").join(known, "network", "left_semi").withColumn("signature", sig) \
         .withColumn("bucket", F.pmod(F.xxhash64("network", "signature"), F.lit(4 * parts)))
     # The input is small but each group is CPU-bound: spread the buckets over
     # all cores with an explicit partition count (not merged by AQE).
@@ -322,14 +302,18 @@ def score_patterns(patterns: DataFrame, networks: dict[str, Network], partitions
         return pd.DataFrame({"network": net_name, "pattern": pat_col,
                              **{k: np.concatenate(v) for k, v in cols.items()}, "p_evidence": pe_col})
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(nodes: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
         net_name = pdf["network"].iloc[0]
-        net = nets[net_name]
+        net = Network(nodes.to_dict("records"))
         frames = [score_signature(net, net_name, grp["pattern"].tolist()) for _, grp in pdf.groupby("signature")]
         out = pd.concat(frames, ignore_index=True)
         return out.astype({"state_index": "int32"})
 
-    return keyed.groupBy("network", "bucket").applyInPandas(run, PATTERN_SCHEMA)
+    wanted = keyed.select(F.col("network").alias("for_network"), F.col("bucket").alias("for_bucket")).distinct()
+    nodes = (valid_definitions(defs).select("network", "node", "seq", "states", "parents", "shape", "probabilities")
+             .join(wanted, F.col("network") == F.col("for_network")).drop("network"))
+    return (nodes.groupBy("for_network", "for_bucket").cogroup(keyed.groupBy("network", "bucket"))
+            .applyInPandas(run, PATTERN_SCHEMA))
 
 
 def case_patterns(cases: DataFrame, evidence: DataFrame) -> DataFrame:

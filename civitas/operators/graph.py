@@ -76,9 +76,12 @@ def neighbor_lists(all_vertices: DataFrame, undirected: DataFrame) -> DataFrame:
     return _ordered_lists(all_vertices, fwd.unionByName(back), "vertex", "neighbors")
 
 
-def lookup(names: DataFrame, all_vertices: DataFrame, parents: DataFrame, name: str = "name") -> DataFrame:
+def lookup(names: DataFrame, all_vertices: DataFrame, directed: DataFrame, name: str = "name") -> DataFrame:
     """For each distinct name: found (exact match) and the number of its parents (null when not found)."""
     distinct = names.select(F.col(name).alias("name")).distinct()
-    known = parents.select(F.col("vertex"), F.size("parents").alias("n_parents"))
+    # Directed edges are distinct, so a vertex has as many parents as incoming edges.
+    incoming = directed.groupBy(F.col("dst").alias("vertex")).agg(F.count("*").alias("n"))
+    known = all_vertices.select("vertex").join(incoming, "vertex", "left").select(
+        "vertex", F.coalesce("n", F.lit(0)).alias("n_parents"))
     j = distinct.join(known, distinct["name"] == known["vertex"], "left")
     return j.select("name", F.col("vertex").isNotNull().alias("found"), F.col("n_parents").cast("int"))

@@ -114,12 +114,14 @@ def cosine_distances(bank_counts: DataFrame, query_counts: DataFrame, n_bank: Da
         query_id, "term", F.col("count").alias("cq"),
         _w(n, F.coalesce(F.col("df"), F.lit(0)) + 1, min_df, max_df).alias("w1"),
         _w(n, F.coalesce(F.col("df"), F.lit(0)), min_df, max_df).alias("w0"))
-    q = q.filter(F.col("w1") != 0)
+    # A term at the upper limit weighs 0 once the query counts too, but still has to leave the document's norm.
+    q = q.filter((F.col("w1") != 0) | (F.col("w0") != 0))
     q_norm = q.groupBy(query_id).agg(F.sum(F.pow(F.col("cq") * F.col("w1"), 2)).alias("nq"))
     pairs = q.join(postings.select(bank_id, "term", F.col("count").alias("cd")), "term")
     sums = pairs.groupBy(query_id, bank_id).agg(
         F.sum(F.col("cq") * F.col("cd") * F.col("w1") * F.col("w1")).alias("dot"),
-        F.sum(F.pow(F.col("cd"), 2) * (F.pow(F.col("w1"), 2) - F.pow(F.col("w0"), 2))).alias("corr"))
+        F.sum(F.pow(F.col("cd"), 2) * (F.pow(F.col("w1"), 2) - F.pow(F.col("w0"), 2))).alias("corr"),
+        F.max(F.abs("w1")).alias("_shared")).filter(F.col("_shared") > 0)
     j = sums.join(q_norm, query_id).join(doc_norm0, bank_id)
     dist = F.lit(1.0) - F.col("dot") / F.sqrt(F.col("nq") * (F.col("n0") + F.col("corr")))
     return j.select(query_id, bank_id, dist.alias("distance"))
@@ -183,13 +185,14 @@ def _prefix_pairs(vectors: DataFrame, id_col: str, threshold: float) -> DataFram
 
     Terms are ordered globally rarest first, and a document's prefix is its
     leading terms up to the point where the remaining squared weight falls
-    below (threshold / 2)^2.  Two vectors whose prefixes share no term have
-    cosine below the threshold (each suffix contributes less than threshold / 2
-    by Cauchy-Schwarz), so joining prefixes on the term finds every qualifying
-    pair; rare terms keep those posting lists short.  Candidates are then
+    below threshold^2.  All terms that two vectors share lie at or after their
+    rarest shared one, so by Cauchy-Schwarz their cosine is at most the length of
+    either vector from that term on.  A pair at the threshold therefore has its rarest
+    shared term in both prefixes, and joining prefixes on the term finds it;
+    rare terms keep those posting lists short.  Candidates are then
     scored exactly.
     """
-    bound = (threshold / 2.0) ** 2
+    bound = threshold ** 2
     order = Window.partitionBy(id_col).orderBy("df", "term").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     prefix = vectors.withColumn("_rest", F.sum(F.col("w") * F.col("w")).over(order)) \
         .filter(F.col("_rest") >= bound - 1e-12).select(id_col, "term")

@@ -134,42 +134,58 @@ def run(y: np.ndarray, kind: str, alpha, beta, gamma=0.0, p: int = 12, paths: bo
     return res
 
 
-def search(y: np.ndarray, kind: str, p: int = 12, grid: int = 11, rounds: int = 6, shrink: float = 0.4):
-    """Constants minimising one-step SSE: a grid over [0, 1] per constant, narrowed around the best.
+def search(y: np.ndarray, kind: str, p: int = 12, grid: int = 11, starts: int = 8, near: int = 5, rounds: int = 20,
+           shrink: float = 0.4):
+    """Constants minimising one-step SSE: a grid over [0, 1] per constant, then finer grids around its best points.
 
+    The error often has several valleys, so the ``starts`` best grid points that
+    lie over two steps apart are all narrowed down, in one run of the recurrence per round.
     Returns (alpha, beta, gamma or None, sse).  alpha stays above 0.  Ties go
     to the smallest (sse, alpha, beta, gamma).
     """
     seasonal = kind in ("additive", "multiplicative")
     n_axes = 1 if kind == "level" else (3 if seasonal else 2)
-    centre = np.array([0.5, 0.5, 0.5])
-    width = 0.5
-    best = None
-    lo_alpha = 1e-4
-    for _ in range(rounds):
-        axes = []
-        for d in range(n_axes):
-            pts = np.clip(centre[d] + np.linspace(-width, width, grid), 0.0, 1.0)
-            if d == 0:
-                pts = np.maximum(pts, lo_alpha)
-            axes.append(np.unique(pts))
-        mesh = np.meshgrid(*axes, indexing="ij")
-        a = mesh[0].ravel()
-        b = mesh[1].ravel() if n_axes > 1 else np.zeros_like(a)
-        g = mesh[2].ravel() if seasonal else np.zeros_like(a)
-        sse = run(y, kind, a, b, g, p, paths=False)["sse"]
+
+    def ordered(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Points (rows of alpha, beta, gamma) and their errors, best first."""
+        points = np.clip(points, 0.0, 1.0)
+        points[:, 0] = np.maximum(points[:, 0], 1e-4)
+        points[:, n_axes:] = 0.0
+        sse = run(y, kind, *points.T, p, paths=False)["sse"]
         sse = np.where(np.isfinite(sse), sse, np.inf)
-        order = np.lexsort((g, b, a, sse))
-        i = order[0]
-        cand = (float(sse[i]), float(a[i]), float(b[i]), float(g[i]))
-        if best is None or cand < best:
-            best = cand
-        centre = np.array(best[1:])
-        width *= shrink
-    if best is None or not math.isfinite(best[0]):
+        order = np.lexsort((points[:, 2], points[:, 1], points[:, 0], sse))
+        return points[order], sse[order]
+
+    def offsets(n: int) -> np.ndarray:
+        """All points of a grid over [-1, 1] in the axes that the model has."""
+        axes = [np.linspace(-1, 1, n)] * n_axes + [np.zeros(1)] * (3 - n_axes)
+        return np.stack(np.meshgrid(*axes, indexing="ij"), axis=-1).reshape(-1, 3)
+
+    points, sse = ordered(0.5 + 0.5 * offsets(grid))
+    step = 1 / (grid - 1)
+    centres: list[np.ndarray] = []
+    for point, error in zip(points, sse):
+        if len(centres) < starts and math.isfinite(error) and all(np.abs(point - c).max() > 2 * step for c in centres):
+            centres.append(point)
+    if not centres:
         return None
-    sse, a, b, g = best
-    return a, (b if n_axes > 1 else None), (g if seasonal else None), sse
+    best = (float(sse[0]), *map(float, points[0]))
+    around, found = offsets(near), np.array(centres)
+    width = np.full((len(found), 1, 1), 1.5 * step)
+    for _ in range(rounds):
+        cloud = np.clip(found[:, None] + width * around, 0.0, 1.0)
+        cloud[..., 0] = np.maximum(cloud[..., 0], 1e-4)
+        errors = run(y, kind, *cloud.reshape(-1, 3).T, p, paths=False)["sse"].reshape(len(found), -1)
+        errors = np.where(np.isfinite(errors), errors, np.inf)
+        moved = cloud[np.arange(len(found)), errors.argmin(axis=1)]
+        # A valley is followed at one width; only around a point that stays the best is the grid made finer.
+        width[np.abs(moved - found).max(axis=1) < 0.6 * width[:, 0, 0]] *= shrink
+        found = moved
+        if width.max() < 3e-4:
+            break
+    points, sse = ordered(found)
+    best = min(best, (float(sse[0]), *map(float, points[0])))
+    return best[1], (best[2] if n_axes > 1 else None), (best[3] if seasonal else None), best[0]
 
 
 def forecast(state: dict, kind: str, k: int, p: int = 12) -> np.ndarray:

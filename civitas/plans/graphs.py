@@ -64,7 +64,7 @@ def lookup_vertices(spark: SparkSession, base: str, names: Iterable[str] | DataF
     else:
         batch = spark.createDataFrame([(n,) for n in names], "name string")
     verts = _vertices(spark, base)
-    return G.lookup(batch, verts, G.parent_lists(verts, G.directed_edges(_edges(spark, base))))
+    return G.lookup(batch, verts, G.directed_edges(_edges(spark, base)))
 
 
 def sorted_edges(spark: SparkSession, base: str) -> DataFrame:

@@ -22,12 +22,12 @@ def parsed(lines: DataFrame, header: DataFrame | None = None) -> DataFrame:
 
     ``header`` (a one-row ``_header`` frame) defaults to the first line of ``lines``.
     """
-    body = drop_header(lines, header=header).filter(F.trim(F.col("line")) != "")
+    body = drop_header(lines, header=header).filter(F.col("line").rlike(r"\S"))
     f = body.select("line_id", csv_fields(F.col("line")).alias("f"))
     id_text = field(F.col("f"), 0)
     ts = export_timestamp(field(F.col("f"), 2))
     reason = F.when(F.size("f") != N_FIELDS, F.lit("field_count")) \
-        .when(~F.coalesce(id_text.rlike(r"^-?[0-9]+$"), F.lit(False)) | id_text.try_cast("long").isNull(),
+        .when(~F.coalesce(id_text.rlike(r"^-?[0-9]+\z"), F.lit(False)) | id_text.try_cast("long").isNull(),
               F.lit("bad_id")) \
         .when(ts.isNull(), F.lit("bad_date"))
     beat = field(F.col("f"), 10)

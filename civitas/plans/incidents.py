@@ -115,7 +115,7 @@ def incident_quarantine(spark: SparkSession, base: str) -> DataFrame:
     checks = F.array(
         F.when(leading_date(F.col("date_text")).isNull(), F.lit("bad_date")),
         F.when(~F.coalesce(F.col("arrest").isin("true", "false"), F.lit(False)), F.lit("bad_arrest")),
-        F.when(~F.coalesce(F.col("beat").rlike("^[0-9]{4}$"), F.lit(False)), F.lit("no_beat")),
+        F.when(~F.coalesce(F.col("beat").rlike(r"^[0-9]{4}\z"), F.lit(False)), F.lit("no_beat")),
     )
     return cur.select(INCIDENT_KEY, F.explode(F.filter(checks, lambda p: p.isNotNull())).alias("problem"))
 

@@ -54,11 +54,10 @@ def _scored(spark: SparkSession, base: str, cases: DataFrame | None = None,
     defs, all_cases, ev = _inputs(spark, base)
     cases = all_cases if cases is None else cases
     current = B.current_evidence(ev, all_cases, defs) if evidence_now is None else evidence_now
-    nets = B.load_networks(defs)
-    per_case = B.case_patterns(cases.filter(F.col("network").isin(list(nets) or [""])), current)
+    per_case = B.case_patterns(cases.join(B.valid_definitions(defs).select("network").distinct(), "network", "left_semi"), current)
     per_case = materialize(spark, per_case, "case_patterns")
     distinct = per_case.select("network", "pattern").distinct()
-    scores = materialize(spark, B.score_patterns(distinct, nets), "pattern_scores")
+    scores = materialize(spark, B.score_patterns(distinct, defs), "pattern_scores")
     return per_case, scores, current
 
 
@@ -77,12 +76,11 @@ def posterior_marginal(spark: SparkSession, base: str, node: str = "arrest") ->
 
 def prior_marginals(spark: SparkSession, base: str, network: str = DEFAULT_NETWORK) -> DataFrame:
     """Marginal distribution of every node of ``network`` with no evidence."""
-    nets = B.load_networks(_defs(spark, base).filter(F.col("network") == network))
     empty = _defs(spark, base).filter(F.col("network") == network).select("network").distinct() \
         .select("network", F.lit("").alias("pattern"))
     # The joint summed over the other variables, not renormalised: the stored
     # tables sum to 1 only within their rounding.
-    return B.score_patterns(empty, nets).select("node", "state", (F.col("p") * F.col("p_evidence")).alias("p"))
+    return B.score_patterns(empty, _defs(spark, base)).select("node", "state", (F.col("p") * F.col("p_evidence")).alias("p"))
 
 
 def evidence_probability(spark: SparkSession, base: str) -> DataFrame:

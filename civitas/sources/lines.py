@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A comma outside double quotes: an even number of quotes follows it to the end of the line.
-_FIELD_SEP = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma: quoted up to the closing quote or, without one, the end of the line; else up to the next comma.
+# Possessive loops never step back, so the time grows with the line's length only.
+_FIELD = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 
 
 def read_lines(spark, path: str, drop_header_lines: bool = False) -> DataFrame:
@@ -19,8 +20,12 @@ def read_lines(spark, path: str, drop_header_lines: bool = False) -> DataFrame:
 
 
 def first_line(lines: DataFrame, line: str = "line", order: str = "line_id") -> DataFrame:
-    """One-row frame with the first line by ``order`` as ``_header``."""
-    return lines.agg(F.min_by(F.col(line), F.col(order)).alias("_header"))
+    """One-row frame with the first line by ``order`` as ``_header`` (no row for no lines).
+
+    Finds the least ``order`` first, so that only the files that may hold it are read for their text.
+    """
+    least = lines.agg(F.min(order)).first()[0]
+    return lines.filter(F.col(order) == F.lit(least)).select(F.col(line).alias("_header")).limit(1)
 
 
 def header_text(header: DataFrame) -> str | None:
@@ -43,12 +48,13 @@ def drop_header(lines: DataFrame, line: str = "line", order: str = "line_id", he
 
 
 def csv_fields(line: Column) -> Column:
-    """The line's CSV fields: split on commas outside quotes, quotes removed, ``""`` read as ``"``."""
-    raw = F.split(line, _FIELD_SEP, -1)
+    """The line's CSV fields: split on commas outside quotes, quotes removed, ``""`` read as ``"``.
+
+    A quote that is never closed reaches to the end of the line.
+    """
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
-        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-        F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
-    ).otherwise(f))
+        f.startswith('"'), F.regexp_replace(F.regexp_replace(f, '^"|"$', ""), '""', '"')).otherwise(f))
 
 
 def split_fields(df: DataFrame, col: str, positions: dict[str, int], sep: str = ",") -> DataFrame:

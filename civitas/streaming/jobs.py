@@ -241,7 +241,7 @@ def stream_case_marginals(spark: SparkSession, base: str, out_dir: str | None =
     ev_keys, marg_keys = ["case_id", "node"], ["case_id", "node", "state"]
     defs = read_table(spark, base, "bn_nodes")
     cases = read_table(spark, base, "bn_cases").select("case_id", "network")
-    nets = B.load_networks(defs)
+    known = B.valid_definitions(defs).select("network").distinct()
     states = B.node_lookup(B.valid_definitions(defs))
     ev = read_stream(spark, base, "bn_evidence", max_files_per_trigger)
     valid = ev.join(cases, "case_id").join(states, ["network", "node"]).filter(
@@ -250,8 +250,8 @@ def stream_case_marginals(spark: SparkSession, base: str, out_dir: str | None =
         .select("case_id", "node", F.col("op.action").alias("action"), F.col("op.state").alias("state"))
 
     def score(case_rows: DataFrame, current: DataFrame) -> DataFrame:
-        pats = B.case_patterns(case_rows.filter(F.col("network").isin(list(nets) or [""])), current)
-        scores = B.score_patterns(pats.select("network", "pattern").distinct(), nets)
+        pats = B.case_patterns(case_rows.join(known, "network", "left_semi"), current)
+        scores = B.score_patterns(pats.select("network", "pattern").distinct(), defs)
         return pats.join(scores, ["network", "pattern"]).select("case_id", "node", "state", "p")
 
     def handle(df: DataFrame, batch_id: int) -> None:

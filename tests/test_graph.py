@@ -65,5 +65,5 @@ def test_lookup_unknown_names(spark, small):
     log, declared = small
     verts = G.vertices(log, declared)
     names = spark.createDataFrame([("b",), ("B",), ("b",), ("z",)], "name string")
-    got = {r.name: (r.found, r.n_parents) for r in G.lookup(names, verts, G.parent_lists(verts, G.directed_edges(log))).collect()}
+    got = {r.name: (r.found, r.n_parents) for r in G.lookup(names, verts, G.directed_edges(log)).collect()}
     assert got == {"b": (True, 2), "B": (False, None), "z": (True, 0)}

@@ -93,3 +93,14 @@ def test_quarantine_query_lists_rejected_lines(spark, data_root, tmp_path):
     _, bad = _py_parse(pd.read_parquet(os.path.join(base, "incident_lines.parquet")))
     got = il.incident_line_quarantine(spark, base, str(tmp_path / "q")).collect()
     assert {r.line_id for r in got} == bad and all(r.reason in ("field_count", "bad_id", "bad_date") for r in got)
+
+
+def test_unclosed_and_many_quotes_parse_like_csv(spark):
+    """Made-up damaged lines: fields cut inside quotes, escaped quotes, and thousands of quoted fields."""
+    import csv
+    from pyspark.sql import functions as F
+    from civitas.sources.lines import csv_fields
+    lines = ['1,"a, b",c', '1,"(41.8, -87', ',,', "", '"x ""y"" z",""', '"",', ",".join(['"a,b"'] * 10_000), '"' + 'a""' * 3 + '"']
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i long, line string").select("i", csv_fields(F.col("line")).alias("f"))
+    for row in got.collect():
+        assert row.f == (next(csv.reader([lines[row.i]]), []) or [""])

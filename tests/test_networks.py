@@ -28,6 +28,10 @@ def test_incident_net_is_valid(spark, sf001):
     assert probs == {"draft_net"}
 
 
+def _network(defs):
+    return B.Network([r.asDict() for r in defs.collect()])
+
+
 def _toy(spark):
     bcpt = np.array([[[0.2, 0.1, 0.01, 0.2], [0.33, 0.3, 0.2, 0.9]],
                      [[0.4, 0.5, 0.01, 0.1], [0.33, 0.1, 0.7, 0.05]],
@@ -46,8 +50,7 @@ def _toy(spark):
     ({"C": "c4"}, {"A": [0.9, 0.1], "B": [0.27, 0.095, 0.635], "C": [0, 0, 0, 1]}),
 ])
 def test_worked_example(spark, evidence, expect):
-    nets = B.load_networks(_toy(spark))
-    marg, pe = nets["toy"].score([evidence])
+    marg, pe = _network(_toy(spark)).score([evidence])
     for node, vals in expect.items():
         got = marg[node][0] / pe[0]
         assert got == pytest.approx(vals, abs=1e-6)
@@ -83,8 +86,7 @@ def _enumerate(defs_rows, evidence):
 def test_incident_net_against_enumeration(spark, sf001):
     defs = read_table(spark, sf001, "bn_nodes").filter("network = 'incident_net'")
     rows = [r.asDict() for r in defs.collect()]
-    nets = B.load_networks(defs)
-    net = nets["incident_net"]
+    net = _network(defs)
     cases = [{}, {"arrest": "yes"}, {"weapon": "firearm", "weather": "snow"}]
     for ev in cases:
         marg, pe = net.score([ev, ev])
@@ -125,7 +127,7 @@ def test_case_scores_match_joint_sql(spark, sf001, job, sql):
 def test_joint_slicing_equals_elimination(spark, sf001):
     """Both scoring paths give the same numbers for several signatures."""
     defs = read_table(spark, sf001, "bn_nodes").filter("network = 'incident_net'")
-    net = B.load_networks(defs)["incident_net"]
+    net = _network(defs)
     batches = [[{}], [{"arrest": "yes"}, {"arrest": "no"}],
                [{"weapon": "firearm", "weather": "snow"}, {"weapon": "none", "weather": "rain"}]]
     for pats in batches:
@@ -142,13 +144,22 @@ def test_joint_slicing_equals_elimination(spark, sf001):
             assert np.allclose(a[n], b[n], rtol=1e-12, atol=1e-18)
 
 
-def test_oversized_definitions_are_refused(spark, monkeypatch):
-    """Table sizes are checked in Spark before any definition is collected."""
-    defs = _toy(spark)
-    monkeypatch.setattr(B, "MAX_NETWORK_ENTRIES", 1)
-    with pytest.raises(ValueError, match="over the 1 bound"):
-        B.load_networks(defs)
-    monkeypatch.setattr(B, "MAX_NETWORK_ENTRIES", 10 ** 9)
-    monkeypatch.setattr(B, "MAX_DEFINITION_ENTRIES", 1)
-    with pytest.raises(ValueError, match="definitions hold"):
-        B.load_networks(defs)
+def test_long_chain_beside_another_network(spark):
+    """A chain of 60 two-state nodes, every second one observed, against matrix products between neighbours."""
+    draw = np.random.default_rng(3)
+    first, steps = np.array([0.3, 0.7]), draw.dirichlet([1, 1], (59, 2))  # steps[i][a] = P(node i+1 | node i = a)
+    rows = [("chain", "n0", 0, ["x", "y"], [], [2], first.tolist())]
+    rows += [("chain", f"n{i + 1}", i + 1, ["x", "y"], [f"n{i}"], [2, 2], m.T.ravel().tolist()) for i, m in enumerate(steps)]
+    defs = spark.createDataFrame(rows, _toy(spark).schema).union(_toy(spark))
+    seen = {i: int(draw.integers(2)) for i in range(0, 60, 2)}
+    pattern = B._ITEM.join(f"n{i}{B._PAIR}{'xy'[s]}" for i, s in seen.items())
+    patterns = spark.createDataFrame([("chain", pattern), ("toy", ""), ("missing", "")], "network string, pattern string")
+    got = {(r.network, r.node, r.state): r for r in B.score_patterns(patterns, defs).collect()}
+    evidence = first[seen[0]]
+    for i in range(1, 60, 2):
+        weights = steps[i - 1][seen[i - 1]] * (steps[i][:, seen[i + 1]] if i < 59 else 1)
+        evidence *= weights.sum()
+        for k, state in enumerate("xy"):
+            assert got["chain", f"n{i}", state].p == pytest.approx(weights[k] / weights.sum(), rel=1e-9)
+    assert got["chain", "n1", "x"].p_evidence == pytest.approx(evidence, rel=1e-9)
+    assert {n for n, _, _ in got} == {"chain", "toy"}

@@ -250,3 +250,15 @@ def test_near_duplicates_with_copy_groups_match_all_pairs(spark, block):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_query_term_at_max_df_leaves_the_norm(spark):
+    """An asked question holding a term in exactly max_df bank documents pushes it over the limit."""
+    bank = {1: "alpha gamma", 2: "alpha beta beta", 3: "alpha delta", 4: "beta gamma delta"}
+    counts = [(i, w, t.split().count(w)) for i, t in bank.items() for w in set(t.split())]
+    got = {r.question_id: r.distance for r in R.cosine_distances(
+        spark.createDataFrame(counts, "question_id long, term string, count long"),
+        spark.createDataFrame([(1, "alpha", 1), (1, "beta", 1)], "ask_id long, term string, count long"),
+        spark.createDataFrame([(4,)], "n long"), min_df=1, max_df=3).collect()}
+    want = _dense(list(bank.items()), "alpha beta", min_df=1, max_df=3)
+    assert set(got) == set(want) and all(abs(got[i] - want[i]) < 1e-9 for i in want)
