@@ -273,8 +273,8 @@ FIT_SCHEMA_COLS = ["series_id", "t", "y", "yhat", "level", "trend", "season"]
 SEARCH_SCHEMA = "series_id string, kind string, alpha double, beta double, gamma double, sse double"
 
 
-def search_constants(series: DataFrame, kinds=KINDS, p: int = 12, grid: int = 11, rounds: int = 6) -> DataFrame:
-    """Per series and kind, the constants with the least one-step SSE found by the narrowing grid."""
+def search_constants(series: DataFrame, kinds=KINDS, p: int = 12) -> DataFrame:
+    """Per series and kind, the constants with the least one-step SSE."""
     kinds = tuple(kinds)
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -284,7 +284,7 @@ def search_constants(series: DataFrame, kinds=KINDS, p: int = 12, grid: int = 11
         for kind in kinds:
             if not _valid(y, kind, p):
                 continue
-            best = search(y, kind, p, grid, rounds)
+            best = search(y, kind, p)
             if best is not None:
                 a, b, g, sse = best
                 rows.append((pdf["series_id"].iloc[0], kind, a, b, g, sse))
@@ -294,6 +294,34 @@ def search_constants(series: DataFrame, kinds=KINDS, p: int = 12, grid: int = 11
         per_series, SEARCH_SCHEMA)
 
 
+BEST_SCHEMA = ("series_id string, kind string, t int, y double, yhat double, level double, trend double, season double, "
+               "alpha double, beta double, gamma double")
+
+
+def best_fit(series: DataFrame, kinds=KINDS, p: int = 12) -> DataFrame:
+    """One-step fits and states of every series and kind with the constants that ``search`` finds for it."""
+    kinds = tuple(kinds)
+
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("t")
+        y, frames = pdf["y"].to_numpy(dtype=float), []
+        for kind in kinds:
+            best = search(y, kind, p) if _valid(y, kind, p) else None
+            if best is None:
+                continue
+            alpha, beta, gamma, _ = best
+            r = run(y, kind, alpha, beta or 0.0, gamma or 0.0, p)
+            frames.append(pd.DataFrame({
+                "series_id": pdf["series_id"].iloc[0], "kind": kind, "t": pdf["t"].to_numpy()[r["start"]:].astype("int32"),
+                "y": y[r["start"]:], "yhat": r["yhat"][:, 0], "level": r["l"][:, 0], "trend": r["b"][:, 0],
+                "season": r["s"][:, 0], "alpha": alpha, "beta": beta, "gamma": np.nan if gamma is None else gamma}))
+        names = [field.split()[0] for field in BEST_SCHEMA.split(", ")]
+        return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=names)
+
+    out = spread(series.select("series_id", "t", "y"), "series_id").groupBy("series_id").applyInPandas(per_series, BEST_SCHEMA)
+    return out.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in ("season", "gamma")})
+
+
 FORECAST_SCHEMA = "series_id string, kind string, h int, fit double, lwr double, upr double"
 
 

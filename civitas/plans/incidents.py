@@ -14,7 +14,7 @@ from civitas.functions.flags import category_flag, text_flag
 from civitas.operators.aggregates import rate_by, share_by
 from civitas.operators.latest import latest_by
 from civitas.session import fresh_dir
-from civitas.sources.tables import read_table
+from civitas.sources.tables import read_table, register_view
 from civitas.sources.versioned import upsert_latest
 
 INCIDENT_KEY = "incident_id"
@@ -81,6 +81,23 @@ def arrest_rate_by_month(spark: SparkSession, base: str) -> DataFrame:
     return rate_by(_facts_from(spark, base), ["month"], "arrest", "crime")
 
 
+def arrest_rate_yearly_change(spark: SparkSession, base: str) -> DataFrame:
+    """Arrest rate of every month and its change against the same month a year earlier, by SQL over the facts."""
+    register_view(_facts_from(spark, base), "crimes")
+    return spark.sql(YEARLY_CHANGE_REPORT)
+
+
+YEARLY_CHANGE_REPORT = """
+WITH months AS (
+  SELECT year, month, sum(crime) AS incidents, sum(arrest) AS arrests, sum(arrest) / CAST(sum(crime) AS DOUBLE) AS rate
+  FROM crimes WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month)
+SELECT now.year, now.month, CAST(now.incidents AS BIGINT) AS incidents, CAST(now.arrests AS BIGINT) AS arrests, now.rate,
+       before.rate AS rate_before, now.rate - before.rate AS change
+FROM months now LEFT JOIN months before
+  ON now.month = before.month AND CAST(now.year AS INT) = CAST(before.year AS INT) + 1
+"""
+
+
 def arrest_share_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Each month's share of all arrests."""
     return share_by(_facts_from(spark, base), ["month"], "arrest")

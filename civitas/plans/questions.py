@@ -18,6 +18,7 @@ from civitas.sources.tables import materialize, read_table
 BANK_ID = "question_id"
 ASK_ID = "ask_id"
 MIN_DF, MAX_DF = 3, 300
+N_TOPICS = 18
 
 
 def _bank(spark: SparkSession, base: str) -> DataFrame:
@@ -33,6 +34,44 @@ def _n(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
+def asked_topics_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Questions asked per month and topic; those without a topic count under a null one.
+
+    A question's topics are those flagged for any of its nearest bank questions.
+    """
+    near = materialize(spark, nearest_questions(spark, base).select(ASK_ID, BANK_ID), "nearest_questions")
+    flags = read_table(spark, base, "bank_answers").select(BANK_ID, "topic_flags")
+    generic = read_table(spark, base, "generic_answers").select("topic_id", "topic")
+    topics = (near.join(flags, BANK_ID).select(ASK_ID, F.posexplode("topic_flags").alias("k", "flag")).where("flag = 1")
+              .select(ASK_ID, (F.col("k") + 1).alias("topic_id")).distinct().join(generic, "topic_id"))
+    asked = read_table(spark, base, "asked_questions").select(ASK_ID, F.trunc("asked_at", "month").alias("month")).distinct()
+    return (asked.join(topics, ASK_ID, "left").groupBy("month", "topic_id", "topic")
+            .agg(F.count("*").alias("questions")))
+
+
+def read_question_bank(spark: SparkSession, questions: str, answers: str, generic: str) -> tuple[DataFrame, DataFrame]:
+    """The question bank and the generic answers from their CSV files, by header.
+
+    Files quote fields that hold commas, quotes or line breaks and double the quotes inside; an empty
+    field is null and ``""`` an empty text.  The answers file has one ``topic_<id>`` column per topic, which
+    become the elements of ``topic_flags`` in order of the id.
+    """
+    empty = "\x00empty\x00"  # stands for "" while reading, which Spark would otherwise take for a null
+
+    def read(path: str, schema: str) -> DataFrame:
+        rows = (spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False, mode="FAILFAST", emptyValue=empty,
+                                   ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).schema(schema).csv(path))
+        return rows.select(*[F.when(F.col(c) == empty, "").otherwise(F.col(c)).alias(c) if kind == "string" else c
+                             for c, kind in rows.dtypes])
+
+    topics = read(generic, "topic_id int, topic string, answer string")
+    flags = [f"topic_{i}" for i in range(1, N_TOPICS + 1)]
+    given = read(answers, f"{BANK_ID} long, answer string, {', '.join(f'{f} int' for f in flags)}, use_generic int")
+    bank = read(questions, f"{BANK_ID} long, section string, text string, note string").join(
+        given.select(BANK_ID, "answer", F.array(*flags).alias("topic_flags"), "use_generic"), BANK_ID, "left")
+    return bank, topics
+
+
 def bank_counts(bank: DataFrame, extra_tokens: DataFrame | None = None) -> DataFrame:
     toks = R.tokenize(bank, BANK_ID)
     vocab = R.stem_vocabulary(toks) if extra_tokens is None else R.stem_vocabulary(toks, extra_tokens)

@@ -130,6 +130,11 @@ def smoothing_parameter_search(spark: SparkSession, base: str) -> DataFrame:
     return SM.search_constants(_smoothing_input(spark, base), SM.KINDS, PERIOD)
 
 
+def best_smoothing_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Fitted path of every route under Holt and both Holt-Winters models with its best constants."""
+    return SM.best_fit(_smoothing_input(spark, base), SM.KINDS, PERIOD)
+
+
 def _given(spark, base, kind, constants):
     a, b, g = constants or DEFAULT_CONSTANTS[kind]
     s = _smoothing_input(spark, base)
