@@ -80,7 +80,8 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) ->
 def clean_documents(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a benchmark passage."""
     dirty = materialize(spark, contaminated(spark, docs, benchmark).select("row_key").distinct(), "contaminated_rows")
-    return (docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(dirty, "row_key", "left_anti").select(docs.columns))
+    return (docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+            .join(dirty, "row_key", "left_anti").select("row.*"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

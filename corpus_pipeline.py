@@ -25,7 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one document of each near-duplicate component, the one with the least id (rows without ids stay)."""
     groups = simhash.near_duplicates(spark, docs.select("doc_id", "text"))
     spare = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    kept = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")).join(spare, "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text_hash"]).select("row.*")  # repeated rows
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

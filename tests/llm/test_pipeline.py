@@ -19,3 +19,14 @@ def test_stages(spark, data_root):
             if stage == "token_files":
                 assert kept.count() == docs.count()
             docs = kept
+
+
+def test_rows_without_ids_and_clashing_names(spark, data_root):
+    """Made-up rows: null ids keep their texts apart, repeated rows become one, and other columns come through."""
+    texts = ["first text about rivers and hills", "second text on trains and stations", "third text of cooks and kitchens"]
+    rows = [(None, t, "kept", 1) for t in texts] + [(7, "a fourth text with nothing in common at all", "kept", 2)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key string, text_hash int")
+    for stage in (P.drop_near_duplicates, P.drop_benchmark_leaks):
+        docs = spark.createDataFrame(stage(spark, docs, f"{data_root}/sf0.001").collect(), docs.schema)
+        assert sorted(r.text for r in docs.collect()) == sorted({r[1] for r in rows})
+        assert {r.row_key for r in docs.collect()} == {"kept"} and docs.columns == ["doc_id", "text", "row_key", "text_hash"]
