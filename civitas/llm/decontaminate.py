@@ -1,7 +1,7 @@
 """Find benchmark passages in training documents with spaced seeds.
 
 Texts become lists of words (runs of letters and digits, lower case).  Every
-window of ``SPAN`` words is hashed once per mask, and a mask reads only some of the
+window of words is hashed once per mask, and a mask reads only some of the
 window's words, so a passage with a replaced word still has seeds that match.
 Documents and benchmark items that share a seed are then aligned at it and the
 words around it are compared, which decides.
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from civitas.sources.tables import materialize, read_table
 
-#: Word positions that each mask reads within its window.
-MASKS = ((0, 1, 2, 4, 7, 9), (0, 2, 3, 5, 6, 9))
+#: Word positions that each mask reads from where its window begins.  In 16 aligned words of which any three
+#: differ, one of the two masks still meets equal words only.
+MASKS = ((0, 3, 6, 7, 8, 9), (0, 1, 2, 3, 7, 10))
+#: Least words of a window; a mask that reads on past the end of a text takes what is there.
 SPAN = 10
 #: An overlap counts from so many aligned words (or the whole item, if shorter), of which so many must be equal.
 OVERLAP_WORDS, OVERLAP_SHARE = 16, 0.8

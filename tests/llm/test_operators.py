@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
@@ -147,6 +148,17 @@ def test_benchmark_leaks(spark, docs, empty):
     assert decontaminate.contaminated(spark, empty, benchmark).count() == 0
 
 
+def test_any_three_replaced_words(spark):
+    """A passage of 16 words is found whichever three of its words are replaced, and not with five replaced."""
+    passage = [f"word{i}" for i in range(16)]
+    def changed(places):
+        return " ".join(["before", "it", *("other" if i in places else w for i, w in enumerate(passage)), "after", "it"])
+    texts = [changed(places) for places in itertools.combinations(range(16), 3)]
+    docs = spark.createDataFrame([*enumerate(texts), (-1, changed((0, 3, 6, 9, 12)))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.contaminated(spark, docs, benchmark).collect()} == set(range(len(texts)))
+
+
 def test_network_gradients():
     """Backpropagation through time against differences of the loss."""
     draw = np.random.default_rng(5)
