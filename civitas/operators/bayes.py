@@ -16,6 +16,8 @@ their size is bounded by the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -184,14 +186,14 @@ class Network:
             self._joint = product([(axes, table[None]) for axes, table in self.tables], everything)[0]
         return self._joint
 
-    def _score_from_joint(self, joint: np.ndarray, observed: list[int], picks: list[np.ndarray], b: int):
+    def _score_from_joint(self, joint: np.ndarray, observed: list[int], picks: list[np.ndarray], b: int, nodes: list[str]):
         moved = np.moveaxis(joint, observed, list(range(len(observed)))) if observed else joint[None]
         sel = moved[tuple(picks)] if observed else moved
         rest = [i for i in range(len(self.names)) if i not in observed]
         pe = sel.reshape(sel.shape[0], -1).sum(axis=1)
         out = {}
-        for yi, y in enumerate(self.names):
-            k = len(self.states[y])
+        for y in nodes:
+            yi, k = self.index[y], len(self.states[y])
             if yi in observed:
                 onehot = np.zeros((b, k))
                 onehot[np.arange(b), picks[observed.index(yi)]] = 1.0
@@ -222,23 +224,25 @@ class Network:
             left.remove(variable)
         return product(factors, [target] if target not in pick else [])
 
-    def score(self, patterns: list[dict[str, str]]):
-        """Unnormalised marginals per node, shape (B, |X|), and P(evidence) (B,) for patterns
-        that all observe the same set of nodes."""
+    def score(self, patterns: list[dict[str, str]], nodes: list[str] | None = None):
+        """Unnormalised marginals of ``nodes`` (all by default), shape (B, |X|), and P(evidence) (B,) for
+        patterns that all observe the same set of nodes."""
+        nodes = nodes or self.names
         b = len(patterns)
         observed = sorted({self.index[n] for n in patterns[0]}) if patterns else []
         picks = [np.array([self.states[self.names[i]].index(p[self.names[i]]) for p in patterns], dtype=np.int64)
                  for i in observed]
         joint = self.joint()
         if joint is not None:
-            return self._score_from_joint(joint, observed, picks, b)
+            return self._score_from_joint(joint, observed, picks, b, nodes)
         out = {}
-        free = [i for i in range(len(self.names)) if i not in observed]
+        free = [self.index[n] for n in nodes if self.index[n] not in observed]
         for i in free:
             out[self.names[i]] = np.broadcast_to(self._eliminated(observed, picks, i), (b, len(self.states[self.names[i]])))
         p_e = out[self.names[free[0]]].sum(axis=1) if free else self._eliminated(observed, picks, observed[0])
         for i, pick in zip(observed, picks):
-            out[self.names[i]] = np.eye(len(self.states[self.names[i]]))[pick] * p_e[:, None]
+            if self.names[i] in nodes:
+                out[self.names[i]] = np.eye(len(self.states[self.names[i]]))[pick] * p_e[:, None]
         return out, p_e
 
 
@@ -262,7 +266,8 @@ def _decode(pattern: str) -> dict[str, str]:
     return dict(item.split(_PAIR, 1) for item in pattern.split(_ITEM))
 
 
-def score_patterns(patterns: DataFrame, defs: DataFrame, partitions: int | None = None) -> DataFrame:
+def score_patterns(patterns: DataFrame, defs: DataFrame, partitions: int | None = None,
+                   nodes: Sequence[str] | None = None) -> DataFrame:
     """Score distinct (network, pattern) rows; a pattern is ``node<2>state`` items joined by ``<1>``.
 
     Patterns are grouped by network and signature (their observed nodes), so
@@ -270,49 +275,52 @@ def score_patterns(patterns: DataFrame, defs: DataFrame, partitions: int | None
     few buckets per core so each Python call handles many of them, and each bucket gets
     its network's definition once.  Patterns of unknown or invalid networks have no rows.  Output:
     one row per pattern, node and state with the normalised posterior ``p``
-    (null when the evidence is impossible) and ``p_evidence``.
+    (null when the evidence is impossible) and ``p_evidence``.  ``nodes`` limits the
+    work and the rows to those nodes; an empty list leaves one node per network, for its ``p_evidence``.
     """
     spark = patterns.sparkSession
+    nodes = None if nodes is None else list(nodes)
     parts = partitions or max(spark.sparkContext.defaultParallelism,
                               int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
     sig = F.array_join(F.transform(F.split("pattern", _ITEM), lambda it: F.split(it, _PAIR)[0]), _ITEM)
-    known = valid_definitions(defs).select("network").distinct()
+    known = valid_definitions(defs).where(F.col("node").isin(nodes) if nodes else F.lit(True)).select("network").distinct()
     keyed = patterns.select("network", "pattern").join(known, "network", "left_semi").withColumn("signature", sig) \
         .withColumn("bucket", F.pmod(F.xxhash64("network", "signature"), F.lit(4 * parts)))
     # The input is small but each group is CPU-bound: spread the buckets over
     # all cores with an explicit partition count (not merged by AQE).
     keyed = keyed.repartition(parts, "network", "bucket")
 
-    def score_signature(net: Network, net_name: str, pats: list[str]):
-        marg, p_e = net.score([_decode(p) for p in pats])
+    def score_signature(net: Network, names: list[str], net_name: str, pats: list[str]):
+        marg, p_e = net.score([_decode(p) for p in pats], names)
         cols = {k: [] for k in ("node", "state", "state_index", "p")}
         n_pat = len(pats)
         with np.errstate(all="ignore"):
-            for n in net.names:
+            for n in names:
                 k = len(net.states[n])
                 p = np.where(p_e[:, None] > 0, marg[n] / p_e[:, None], np.nan)
                 cols["node"].append(np.full(n_pat * k, n, dtype=object))
                 cols["state"].append(np.tile(np.array(net.states[n], dtype=object), n_pat))
                 cols["state_index"].append(np.tile(np.arange(k, dtype="int32"), n_pat))
                 cols["p"].append(p.ravel())
-        width = sum(len(net.states[n]) for n in net.names)
-        pat_col = np.concatenate([np.repeat(np.array(pats, dtype=object), len(net.states[n])) for n in net.names])
-        pe_col = np.concatenate([np.repeat(p_e, len(net.states[n])) for n in net.names])
+        width = sum(len(net.states[n]) for n in names)
+        pat_col = np.concatenate([np.repeat(np.array(pats, dtype=object), len(net.states[n])) for n in names])
+        pe_col = np.concatenate([np.repeat(p_e, len(net.states[n])) for n in names])
         assert len(pat_col) == n_pat * width
         return pd.DataFrame({"network": net_name, "pattern": pat_col,
                              **{k: np.concatenate(v) for k, v in cols.items()}, "p_evidence": pe_col})
 
-    def run(nodes: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(definition: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
         net_name = pdf["network"].iloc[0]
-        net = Network(nodes.to_dict("records"))
-        frames = [score_signature(net, net_name, grp["pattern"].tolist()) for _, grp in pdf.groupby("signature")]
+        net = Network(definition.to_dict("records"))
+        names = [n for n in net.names if nodes is None or n in nodes] if nodes != [] else net.names[:1]
+        frames = [score_signature(net, names, net_name, grp["pattern"].tolist()) for _, grp in pdf.groupby("signature")]
         out = pd.concat(frames, ignore_index=True)
         return out.astype({"state_index": "int32"})
 
     wanted = keyed.select(F.col("network").alias("for_network"), F.col("bucket").alias("for_bucket")).distinct()
-    nodes = (valid_definitions(defs).select("network", "node", "seq", "states", "parents", "shape", "probabilities")
-             .join(wanted, F.col("network") == F.col("for_network")).drop("network"))
-    return (nodes.groupBy("for_network", "for_bucket").cogroup(keyed.groupBy("network", "bucket"))
+    definitions = (valid_definitions(defs).select("network", "node", "seq", "states", "parents", "shape", "probabilities")
+                   .join(wanted, F.col("network") == F.col("for_network")).drop("network"))
+    return (definitions.groupBy("for_network", "for_bucket").cogroup(keyed.groupBy("network", "bucket"))
             .applyInPandas(run, PATTERN_SCHEMA))
 
 

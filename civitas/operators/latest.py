@@ -29,8 +29,3 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: str, where=None) -> Dat
         .agg(F.max_by(F.struct(*rest), F.col(order)).alias("_row"))
     )
     return packed.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*cols)
-
-
-def merge_latest(current: DataFrame, updates: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Merge ``updates`` into ``current`` so that only strictly newer versions win."""
-    return latest_by(current.unionByName(updates), keys, order)

@@ -4,7 +4,7 @@ Documents are ``(doc_id, tokens)``.  Terms are stems of at least three
 characters.  Each incoming query is compared with the bank as if it had been
 appended to it alone: its own terms raise those terms' document frequency by
 one.  That is computed exactly for any batch of queries with two weights per
-term (see :func:`cosine_distances`), so one job answers every query and no
+term (see :func:`query_distances`), so one job answers every query and no
 query's result depends on the others.  Similarity is a join on the term:
 with ``max_df`` bounding document frequency, each query term meets at most
 ``max_df`` bank documents, so the join is bounded per term whatever the bank
@@ -13,6 +13,8 @@ size - very common terms never reach it.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,23 +55,13 @@ def document_frequency(counts: DataFrame, id_col: str) -> DataFrame:
     return counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
-HOT_TERMS_BROADCAST_LIMIT = 2_000_000  # most over-frequent terms broadcast as a filter
-
-
 def drop_hot_terms(postings: DataFrame, dfs: DataFrame, max_df: int) -> DataFrame:
     """Postings of terms whose document frequency is at most ``max_df``.
 
     Terms above it weigh nothing anywhere, and they are exactly the ones that
-    would skew a term-keyed shuffle; every remaining posting list is bounded
-    by ``max_df``.  Their set is counted first and, when it
-    is within the broadcast bound, removed with a map-side anti-join before any
-    shuffle by term; otherwise the anti-join shuffles and AQE splits skewed
-    partitions.
+    would skew a term-keyed join; every remaining posting list is bounded by ``max_df``.
     """
-    hot = dfs.filter(F.col("df") > max_df).select("term")
-    if hot.count() <= HOT_TERMS_BROADCAST_LIMIT:
-        hot = F.broadcast(hot)
-    return postings.join(hot, "term", "left_anti")
+    return postings.join(dfs.filter(F.col("df") > max_df).select("term"), "term", "left_anti")
 
 
 def bounded_vocabulary(counts: DataFrame, id_col: str, min_df: int = 3, max_df: int = 300) -> DataFrame:
@@ -91,42 +83,74 @@ def _w(n: Column, df: Column, min_df: int, max_df: int) -> Column:
     return F.when(df.between(min_df, max_df), F.log2(n / df)).otherwise(F.lit(0.0))
 
 
-def cosine_distances(bank_counts: DataFrame, query_counts: DataFrame, n_bank: DataFrame, bank_id: str = "question_id",
-                     query_id: str = "ask_id", min_df: int = 3, max_df: int = 300) -> DataFrame:
+@dataclass(frozen=True)
+class BankIndex:
+    """What distances read of a bank; written once, it serves any number of batches of queries.
+
+    ``postings`` (id, term, count) holds the terms of at most ``max_df`` documents,
+    ``frequencies`` (term, df) all terms, ``norms`` (id, n0) each document's squared
+    length while no query shares its terms, and ``size`` is one row with the number ``n`` of documents.
+    """
+
+    postings: DataFrame
+    frequencies: DataFrame
+    norms: DataFrame
+    size: DataFrame
+    min_df: int
+    max_df: int
+
+
+def _corpus_size() -> Column:
+    """Documents of the bank (column ``n``) and the query itself."""
+    return (F.col("n") + F.lit(1)).cast("double")
+
+
+def bank_index(bank_counts: DataFrame, n_bank: DataFrame, bank_id: str = "question_id", min_df: int = 3,
+               max_df: int = 300) -> BankIndex:
+    """Index of a bank's term counts; ``n_bank`` is a one-row frame with the bank size ``n``."""
+    dfs = document_frequency(bank_counts, bank_id)
+    postings = drop_hot_terms(bank_counts, dfs, max_df)
+    norms = postings.join(with_scalars(dfs, n_bank), "term").groupBy(bank_id).agg(
+        F.sum(F.pow(F.col("count") * _w(_corpus_size(), F.col("df"), min_df, max_df), 2)).alias("n0"))
+    return BankIndex(postings, dfs, norms, n_bank, min_df, max_df)
+
+
+def query_distances(bank: BankIndex, query_counts: DataFrame, bank_id: str = "question_id",
+                    query_id: str = "ask_id") -> DataFrame:
     """1 - cosine between each query and every bank document sharing a kept term.
 
-    With N = n_bank + 1 and bank frequency d of a term, a term weighs
+    With N = bank size + 1 and bank frequency d of a term, a term weighs
     w0 = log2(N/d) in a document that does not share it with the query and
     w1 = log2(N/(d+1)) when the query holds it (each 0 outside [min_df, max_df]).
-    ``n_bank`` is a one-row frame with the bank size ``n``.  Per-document
-    scaling cancels in the cosine, so with raw counts c:
+    Per-document scaling cancels in the cosine, so with raw counts c:
     dot = sum_shared c_q c_d w1^2, |q|^2 = sum_q c_q^2 w1^2 and
     |d|^2 = sum_d c_d^2 w0^2 + sum_shared c_d^2 (w1^2 - w0^2).
     """
-    n = (F.col("n") + F.lit(1)).cast("double")
-    dfs = document_frequency(bank_counts, bank_id)
-    # Terms in more than max_df bank documents weigh 0 in every norm and dot product.
-    postings = drop_hot_terms(bank_counts, dfs, max_df)
-    dfs = with_scalars(dfs, n_bank)
-    doc_norm0 = postings.join(dfs, "term").groupBy(bank_id).agg(
-        F.sum(F.pow(F.col("count"), 2) * F.pow(_w(n, F.col("df"), min_df, max_df), 2)).alias("n0"))
-    q = with_scalars(query_counts.join(dfs.drop("n"), "term", "left"), n_bank).select(
-        query_id, "term", F.col("count").alias("cq"),
-        _w(n, F.coalesce(F.col("df"), F.lit(0)) + 1, min_df, max_df).alias("w1"),
-        _w(n, F.coalesce(F.col("df"), F.lit(0)), min_df, max_df).alias("w0"))
+    def weight(df: Column) -> Column:
+        return _w(_corpus_size(), df, bank.min_df, bank.max_df)
+
+    in_bank = F.coalesce(F.col("df"), F.lit(0))
+    q = with_scalars(query_counts.join(bank.frequencies, "term", "left"), bank.size).select(
+        query_id, "term", F.col("count").alias("cq"), weight(in_bank + 1).alias("w1"), weight(in_bank).alias("w0"))
     # A term at the upper limit weighs 0 once the query counts too, but still has to leave the document's norm.
     q = q.filter((F.col("w1") != 0) | (F.col("w0") != 0))
     q_norm = q.groupBy(query_id).agg(F.sum(F.pow(F.col("cq") * F.col("w1"), 2)).alias("nq"))
-    pairs = q.join(postings.select(bank_id, "term", F.col("count").alias("cd")), "term")
+    pairs = q.join(bank.postings.select(bank_id, "term", F.col("count").alias("cd")), "term")
     sums = pairs.groupBy(query_id, bank_id).agg(
         F.sum(F.col("cq") * F.col("cd") * F.col("w1") * F.col("w1")).alias("dot"),
         F.sum(F.pow(F.col("cd"), 2) * (F.pow(F.col("w1"), 2) - F.pow(F.col("w0"), 2))).alias("corr"),
         F.max(F.abs("w1")).alias("_shared")).filter(F.col("_shared") > 0)
-    j = sums.join(q_norm, query_id).join(doc_norm0, bank_id)
+    j = sums.join(q_norm, query_id).join(bank.norms, bank_id)
     dist = F.lit(1.0) - F.col("dot") / F.sqrt(F.col("nq") * (F.col("n0") + F.col("corr")))
     return j.select(query_id, bank_id, dist.alias("distance"))
 
 
+def cosine_distances(bank_counts: DataFrame, query_counts: DataFrame, n_bank: DataFrame, bank_id: str = "question_id",
+                     query_id: str = "ask_id", min_df: int = 3, max_df: int = 300) -> DataFrame:
+    """Distances of one batch of queries from a bank's term counts (see :func:`query_distances`)."""
+    return query_distances(bank_index(bank_counts, n_bank, bank_id, min_df, max_df), query_counts, bank_id, query_id)
+
+
 def nearest(distances: DataFrame, query_id: str = "ask_id", bank_id: str = "question_id", digits: int = 9) -> DataFrame:
     """Every bank document at the least distance (rounded to ``digits`` places) for each query; ties kept."""
     r = distances.withColumn("_r", F.round("distance", digits))

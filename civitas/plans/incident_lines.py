@@ -11,7 +11,7 @@ from civitas.operators.aggregates import rate_by, share_by
 from civitas.session import fresh_dir
 from civitas.sources.lines import csv_fields, drop_header, field
 from civitas.sources.sinks import write_json_lines
-from civitas.sources.tables import read_table, write_table
+from civitas.sources.tables import materialize, read_table, write_table
 
 N_FIELDS = 22
 REPORT_SCHEMA = "report string, grp string, value double"
@@ -99,8 +99,11 @@ def incident_reports(spark: SparkSession, base: str, out_dir: str | None = None)
     """
     out_dir = out_dir or fresh_dir(spark, "incident_reports")
     facts = line_facts(read_table(spark, base, "incident_lines").select("line_id", "line"))
+    # The lines are parsed once; all reports add up this table of one row per month and weekday.
+    counts = materialize(spark, facts.groupBy("month", "day").agg(F.sum("arrest").alias("arrest"), F.sum("crime").alias("crime")),
+                         "incident_line_counts")
     out = None
-    for name, df in reports(facts).items():
+    for name, df in reports(counts).items():
         path = write_json_lines(df.select("grp", "value"), f"{out_dir}/{name}")
         back = spark.read.schema("grp string, value double").json(path) \
             .select(F.lit(name).alias("report"), "grp", "value")

@@ -8,6 +8,8 @@ case (scoring each distinct evidence pattern once).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def case_evidence(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, base: str, cases: DataFrame | None = None,
-            evidence_now: DataFrame | None = None):
+            evidence_now: DataFrame | None = None, nodes: Sequence[str] | None = None):
     """(per-case patterns, per-pattern scores); pattern scores are written once and reused."""
     defs, all_cases, ev = _inputs(spark, base)
     cases = all_cases if cases is None else cases
@@ -57,7 +59,7 @@ def _scored(spark: SparkSession, base: str, cases: DataFrame | None = None,
     per_case = B.case_patterns(cases.join(B.valid_definitions(defs).select("network").distinct(), "network", "left_semi"), current)
     per_case = materialize(spark, per_case, "case_patterns")
     distinct = per_case.select("network", "pattern").distinct()
-    scores = materialize(spark, B.score_patterns(distinct, defs), "pattern_scores")
+    scores = materialize(spark, B.score_patterns(distinct, defs, nodes=nodes), "pattern_scores")
     return per_case, scores, current
 
 
@@ -70,8 +72,8 @@ def case_marginals(spark: SparkSession, base: str) -> DataFrame:
 
 def posterior_marginal(spark: SparkSession, base: str, node: str = "arrest") -> DataFrame:
     """For each case, the distribution of ``node`` given the case's evidence."""
-    per_case, scores, _ = _scored(spark, base)
-    return per_case.join(scores.filter(F.col("node") == node), ["network", "pattern"]).select("case_id", "state", "p")
+    per_case, scores, _ = _scored(spark, base, nodes=[node])
+    return per_case.join(scores, ["network", "pattern"]).select("case_id", "state", "p")
 
 
 def prior_marginals(spark: SparkSession, base: str, network: str = DEFAULT_NETWORK) -> DataFrame:
@@ -85,7 +87,7 @@ def prior_marginals(spark: SparkSession, base: str, network: str = DEFAULT_NETWO
 
 def evidence_probability(spark: SparkSession, base: str) -> DataFrame:
     """Probability of each case's current evidence under its network."""
-    per_case, scores, _ = _scored(spark, base)
+    per_case, scores, _ = _scored(spark, base, nodes=[])
     pe = scores.groupBy("network", "pattern").agg(F.first("p_evidence").alias("p_evidence"))
     j = per_case.join(pe, ["network", "pattern"])
     # With nothing observed the probability is 1 by definition (the stored

@@ -8,6 +8,8 @@ incoming questions is answered in one job.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,39 +74,32 @@ def read_question_bank(spark: SparkSession, questions: str, answers: str, generi
     return bank, topics
 
 
-def bank_counts(bank: DataFrame, extra_tokens: DataFrame | None = None) -> DataFrame:
-    toks = R.tokenize(bank, BANK_ID)
-    vocab = R.stem_vocabulary(toks) if extra_tokens is None else R.stem_vocabulary(toks, extra_tokens)
-    return R.term_counts(toks, BANK_ID, vocab)
-
+def counted_terms(docs: DataFrame, id_col: str) -> DataFrame:
+    """Stemmed terms counted per question; each distinct token is stemmed once."""
+    toks = R.tokenize(docs, id_col)
+    return R.term_counts(toks, id_col, R.stem_vocabulary(toks))
 
-def term_index(bank: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Written term counts of the bank and of the incoming questions.
 
-    Each distinct token is stemmed once (the only Python step) and the bank
-    postings are written as a table, so the several joins that read them do
-    not re-run the tokenizer or the stemmer.
-    """
+def bank_index(bank: DataFrame) -> R.BankIndex:
+    """The bank's index, written as tables so that every batch of questions reads it as it is."""
     spark = bank.sparkSession
-    bank_toks = R.tokenize(bank, BANK_ID)
-    ask_toks = R.tokenize(asked, ASK_ID)
-    vocab = materialize(spark, R.stem_vocabulary(bank_toks, ask_toks), "stem_vocabulary")
-    bc = materialize(spark, R.term_counts(bank_toks, BANK_ID, vocab), "bank_term_counts")
-    qc = materialize(spark, R.term_counts(ask_toks, ASK_ID, vocab), "asked_term_counts")
-    return bc, qc
+    counts = materialize(spark, counted_terms(bank, BANK_ID), "bank_term_counts")
+    index = R.bank_index(counts, materialize(spark, _n(bank), "bank_size"), BANK_ID, MIN_DF, MAX_DF)
+    index = replace(index, frequencies=materialize(spark, index.frequencies, "bank_frequencies"))
+    return replace(index, postings=materialize(spark, index.postings, "bank_postings"),
+                   norms=materialize(spark, index.norms, "bank_norms"))
 
 
-def distances(bank: DataFrame, asked: DataFrame) -> DataFrame:
-    bc, qc = term_index(bank, asked)
-    return R.cosine_distances(bc, qc, _n(bank), BANK_ID, ASK_ID, MIN_DF, MAX_DF)
+def distances(index: R.BankIndex, asked: DataFrame) -> DataFrame:
+    counts = materialize(asked.sparkSession, counted_terms(asked, ASK_ID), "asked_term_counts")
+    return R.query_distances(index, counts, BANK_ID, ASK_ID)
 
 
-def answer_batch(bank: DataFrame, bank_answers: DataFrame, generic: DataFrame, asked: DataFrame) -> DataFrame:
+def answer_batch(index: R.BankIndex, bank_answers: DataFrame, generic: DataFrame, asked: DataFrame) -> DataFrame:
     """Answer sets (ask_id, position, source, answer) for every row of ``asked`` (ask_id, text)."""
-    dist = distances(bank, asked)
     # The nearest table feeds four branches of the answer assembly: write it
     # once so the distance join (and the stemming UDF) runs a single time.
-    near = materialize(bank.sparkSession, R.nearest(dist, ASK_ID, BANK_ID), "nearest_questions")
+    near = materialize(asked.sparkSession, R.nearest(distances(index, asked), ASK_ID, BANK_ID), "nearest_questions")
     return R.answers(asked, near, bank_answers, generic, ASK_ID, BANK_ID)
 
 
@@ -123,24 +118,24 @@ def stem_vocabulary(spark: SparkSession, base: str) -> DataFrame:
 
 def question_term_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stemmed terms of at least three characters counted per bank question."""
-    return bank_counts(_bank(spark, base))
+    return counted_terms(_bank(spark, base), BANK_ID)
 
 
 def question_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     """Terms in 3 to 300 bank questions, with their document frequency."""
-    return R.bounded_vocabulary(bank_counts(_bank(spark, base)), BANK_ID, MIN_DF, MAX_DF)
+    return R.bounded_vocabulary(counted_terms(_bank(spark, base), BANK_ID), BANK_ID, MIN_DF, MAX_DF)
 
 
 def question_tfidf(spark: SparkSession, base: str) -> DataFrame:
     """TF-IDF weight of each kept term in each bank question."""
     bank = _bank(spark, base)
-    counts = bank_counts(bank)
+    counts = counted_terms(bank, BANK_ID)
     return R.tfidf(counts, R.bounded_vocabulary(counts, BANK_ID, MIN_DF, MAX_DF), BANK_ID, _n(bank))
 
 
 def question_cosine_distances(spark: SparkSession, base: str) -> DataFrame:
     """Distance from each incoming question to every bank question sharing a kept term."""
-    return distances(_bank(spark, base), _asked(spark, base))
+    return distances(bank_index(_bank(spark, base)), _asked(spark, base))
 
 
 def nearest_questions(spark: SparkSession, base: str) -> DataFrame:
@@ -150,7 +145,7 @@ def nearest_questions(spark: SparkSession, base: str) -> DataFrame:
 
 def answer_questions(spark: SparkSession, base: str) -> DataFrame:
     """Answer every incoming question and write the answer sets as a table."""
-    out = answer_batch(_bank(spark, base), read_table(spark, base, "bank_answers"),
+    out = answer_batch(bank_index(_bank(spark, base)), read_table(spark, base, "bank_answers"),
                        read_table(spark, base, "generic_answers"), _asked(spark, base))
     return materialize(spark, out, "answers")
 
@@ -175,7 +170,7 @@ def qa_holdout_accuracy(spark: SparkSession, base: str, cutoff: int = 1149) -> D
     train = bank.filter(F.col(BANK_ID) <= cutoff)
     test = bank.filter(F.col(BANK_ID) > cutoff).select(F.col(BANK_ID).alias(ASK_ID), "text")
     ans = read_table(spark, base, "bank_answers")
-    got = answer_batch(train, ans.filter(F.col(BANK_ID) <= cutoff), read_table(spark, base, "generic_answers"), test)
+    got = answer_batch(bank_index(train), ans.filter(F.col(BANK_ID) <= cutoff), read_table(spark, base, "generic_answers"), test)
     own = ans.select(F.col(BANK_ID).alias(ASK_ID), F.col("answer").alias("own"))
     per = got.join(own, ASK_ID, "left").groupBy(ASK_ID).agg(
         F.max(F.col("answer").isNotNull().cast("int")).alias("answered"),

@@ -16,7 +16,7 @@ from civitas.operators import smoothing as SM
 from civitas.operators.latest import latest_by
 from civitas.session import fresh_dir
 from civitas.sources.tables import materialize, read_table, write_table
-from civitas.sources.versioned import upsert_latest
+from civitas.sources.changelog import upsert_latest
 
 POINT_KEYS = ["series_id", "period"]
 PERIOD = 12
@@ -161,10 +161,8 @@ def series_forecast_suite(spark: SparkSession, base: str, out_dir: str | None =
     """
     out_dir = out_dir or fresh_dir(spark, "series_forecast_suite")
     s = _smoothing_input(spark, base)
-    add = S.decompose(s, "additive", PERIOD)
-    mul = S.decompose(s, "multiplicative", PERIOD)
-    write_table(add, f"{out_dir}/decompose_additive")
-    write_table(mul, f"{out_dir}/decompose_multiplicative")
+    add, mul = (spark.read.parquet(write_table(S.decompose(s, kind, PERIOD), f"{out_dir}/decompose_{kind}"))
+                for kind in ("additive", "multiplicative"))
     write_table(S.seasonality_choice(S.decomposition_fit(add, mul)), f"{out_dir}/seasonality_choice")
 
     flat = []

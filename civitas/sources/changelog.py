@@ -6,7 +6,8 @@ Here a batch writes only the rows it changes, to ``changes/batch=<id>``.  The
 readable table is the newest snapshot ``snapshots/v=<id>`` overlaid with the
 change folders written after it:
 
-* ``mode="last"`` - per key, the row from the highest batch wins (upserts);
+* ``mode="last"`` - per key, the row from the highest batch wins (upserts), or the
+  one with the greatest value of an ``order`` column, whichever batch brought it;
 * ``mode="sum"``  - per key, the numeric columns add up (count deltas).
 
 Every ``compact_every`` batches the overlay is written as a new snapshot, so a
@@ -55,7 +56,7 @@ def snapshot_path(table_dir: str, version: int) -> str:
 
 
 def write_changes(df: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
-    """Write the rows changed by batch ``batch_id`` (replacing a replayed attempt) and return them as stored."""
+    """Write the rows changed by batch ``batch_id``, one per key (replacing a replayed attempt), and return them as stored."""
     path = change_path(table_dir, batch_id)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -69,9 +70,9 @@ def is_empty(spark: SparkSession, table_dir: str, upto: int | None = None) -> bo
         not below(_committed(spark, f"{table_dir}/{CHANGES}", _BATCH))
 
 
-def _combine(rows: DataFrame, keys: Sequence[str], mode: str) -> DataFrame:
+def _combine(rows: DataFrame, keys: Sequence[str], mode: str, order: str) -> DataFrame:
     if mode == "last":
-        return latest_by(rows, list(keys), "_batch").drop("_batch")
+        return latest_by(rows, list(keys), order).drop("_batch")
     if mode == "sum":
         values = [c for c in rows.columns if c not in keys and c != "_batch"]
         return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
@@ -79,7 +80,7 @@ def _combine(rows: DataFrame, keys: Sequence[str], mode: str) -> DataFrame:
 
 
 def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str], mode: str = "last",
-                 upto: int | None = None) -> DataFrame | None:
+                 upto: int | None = None, order: str = "_batch") -> DataFrame | None:
     """The table as of batch ``upto`` (the newest when None), or None when nothing is committed yet.
 
     Reads the newest snapshot at or below ``upto`` and the change folders after
@@ -100,18 +101,32 @@ def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str], mode:
     if not parts:
         return None
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    if base >= 0 and not batches:
+    if len(batches) + (base >= 0) == 1:  # every folder has one row per key
         return rows.drop("_batch")
-    return _combine(rows, keys, mode)
+    return _combine(rows, keys, mode, order)
 
 
 def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], batch_id: int, mode: str = "last",
-            every: int = 10) -> bool:
+            every: int = 10, order: str = "_batch") -> bool:
     """After every ``every``-th batch, write the table as of ``batch_id`` as a snapshot; True when written."""
     if every <= 0 or (batch_id + 1) % every:
         return False
-    current = read_current(spark, table_dir, keys, mode, upto=batch_id)
+    current = read_current(spark, table_dir, keys, mode, upto=batch_id, order=order)
     if current is None:
         return False
     current.write.mode("overwrite").parquet(snapshot_path(table_dir, batch_id))
     return True
+
+
+def upsert_latest(spark: SparkSession, table_dir: str, updates: DataFrame, keys: Sequence[str], order: str,
+                  batch_id: int | None = None, compact_every: int = 10) -> DataFrame:
+    """Merge ``updates`` into the table so that a key's row gives way only to one with a greater ``order``; return the table.
+
+    A merge writes the newest rows of ``updates`` and nothing else, except that every
+    ``compact_every``-th one also writes a snapshot.  It takes the next batch number unless given one.
+    """
+    if batch_id is None:
+        batch_id = max(_committed(spark, f"{table_dir}/{CHANGES}", _BATCH), default=-1) + 1
+    write_changes(latest_by(updates, keys, order), table_dir, batch_id)
+    compact(spark, table_dir, keys, batch_id, "last", compact_every, order)
+    return read_current(spark, table_dir, keys, order=order)

@@ -1,7 +1,6 @@
-"""Keyed current-state tables kept as numbered parquet versions.
+"""Small tables kept as numbered parquet versions.
 
-Without a transactional table format on the classpath, a keyed upsert is done
-copy-on-write: each commit writes a complete new version folder
+Each commit writes a complete new version folder
 ``v=<number>`` and the readable state is the highest version whose write
 finished (Spark's ``_SUCCESS`` marker).  A failed or repeated commit with the
 same number simply rewrites that folder, which makes commits idempotent - the
@@ -12,12 +11,8 @@ can live on any storage the cluster mounts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from civitas.operators.latest import latest_by, merge_latest
-
 _PREFIX = "v="
 
 
@@ -59,20 +54,3 @@ def commit_version(df: DataFrame, table_dir: str, version: int) -> str:
     path = version_path(table_dir, version)
     df.write.mode("overwrite").parquet(path)
     return path
-
-
-def upsert_latest(spark: SparkSession, table_dir: str, updates: DataFrame, keys: Sequence[str],
-                  order: str, version: int | None = None) -> DataFrame:
-    """Merge ``updates`` into the keyed table so a row is replaced only by a strictly newer one.
-
-    Commits a new version (the next number unless ``version`` is given, as a
-    streaming batch id would be) and returns it as read back from storage.
-    """
-    previous = read_version(spark, table_dir, before=version)
-    merged = merge_latest(previous, updates, keys, order) if previous is not None else \
-        latest_by(updates, keys, order)
-    if version is None:
-        existing = committed_versions(spark, table_dir)
-        version = (existing[-1] + 1) if existing else 0
-    commit_version(merged, table_dir, version)
-    return spark.read.parquet(version_path(table_dir, version))

@@ -206,16 +206,19 @@ def stream_weekly_beat_panel(spark: SparkSession, base: str, out_dir: str | None
 
 def stream_answer_questions(spark: SparkSession, base: str, out_dir: str | None = None,
                             max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None) -> DataFrame:
-    """Answer incoming questions as they arrive, each ask_id once however often it is repeated."""
+    """Answer incoming questions as they arrive, each ask_id once however often it is repeated.
+
+    The bank is indexed once per run; a batch only reads the index.
+    """
     out_dir, ck = _dirs(spark, "stream_answer_questions", out_dir)
-    bank = QS._bank(spark, base)
+    index = QS.bank_index(QS._bank(spark, base))
     answers = read_table(spark, base, "bank_answers")
     generic = read_table(spark, base, "generic_answers")
     asked = read_stream(spark, base, "asked_questions", max_files_per_trigger).select("ask_id", "text") \
         .dropDuplicates(["ask_id"])
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        QS.answer_batch(bank, answers, generic, df).write.mode("overwrite").parquet(f"{out_dir}/answers/batch={batch_id}")
+        QS.answer_batch(index, answers, generic, df).write.mode("overwrite").parquet(f"{out_dir}/answers/batch={batch_id}")
 
     _run(asked, handle, ck, "append", on_batch)
     return spark.read.schema("ask_id long, position int, source string, answer string, batch long") \

@@ -95,3 +95,14 @@ def test_empty_batches_keep_the_schema(spark, tmp_path):
     CL.compact(spark, table, ["k", "g"], 1, "last", 2)
     CL.write_changes(spark.createDataFrame([], SCHEMA), table, 2)
     assert _rows(CL.read_current(spark, table, ["k", "g"])) == [(1, "a", 1.0)]
+
+
+@pytest.mark.parametrize("every", [0, 2])
+def test_merges_write_changed_keys_only(spark, tmp_path, every):
+    """Newer rows win in any order of the merges, and a merge stores only its own newest rows."""
+    table = str(tmp_path / "t")
+    merges = [[(k, "a", 5.0) for k in range(50)], [(1, "a", 7.0), (1, "a", 6.0), (2, "a", 4.0)], [(3, "a", 9.0)]]
+    for number, rows in enumerate(merges):
+        got = CL.upsert_latest(spark, table, spark.createDataFrame(rows, SCHEMA), ["k"], "v", compact_every=every)
+        assert spark.read.parquet(CL.change_path(table, number)).count() == len({k for k, _, _ in rows})
+    assert {r.k: r.v for r in got.collect()} == {k: 5.0 for k in range(50)} | {1: 7.0, 3: 9.0}

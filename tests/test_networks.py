@@ -163,3 +163,21 @@ def test_long_chain_beside_another_network(spark):
             assert got["chain", f"n{i}", state].p == pytest.approx(weights[k] / weights.sum(), rel=1e-9)
     assert got["chain", "n1", "x"].p_evidence == pytest.approx(evidence, rel=1e-9)
     assert {n for n, _, _ in got} == {"chain", "toy"}
+
+
+def test_scoring_chosen_nodes(spark, sf001):
+    """Limiting the nodes changes neither their values nor the evidence's probability."""
+    defs = spark.read.parquet(f"{sf001}/bn_nodes.parquet")
+    cases = spark.read.parquet(f"{sf001}/bn_cases.parquet")
+    patterns = B.case_patterns(cases, B.current_evidence(spark.read.parquet(f"{sf001}/bn_evidence.parquet"), cases, defs))
+    patterns = patterns.select("network", "pattern").distinct()
+    every = {(r.network, r.pattern, r.node, r.state): (r.p, r.p_evidence) for r in B.score_patterns(patterns, defs).collect()}
+    for nodes in (["arrest"], [], ["no such node"]):
+        got = {(r.network, r.pattern, r.node, r.state): (r.p, r.p_evidence)
+               for r in B.score_patterns(patterns, defs, nodes=nodes).collect()}
+        assert all(every[key] == pytest.approx(value, abs=1e-12, nan_ok=True) if value[0] is not None else every[key][0] is None
+                   for key, value in got.items())
+        if nodes == []:
+            assert {key[:2] for key in got} == {key[:2] for key in every}
+        else:
+            assert set(got) == {key for key in every if key[2] in nodes}

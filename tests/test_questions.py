@@ -115,7 +115,7 @@ def test_distances_match_dense(spark, small):
 
 def test_answers_small_bank(spark, small):
     bank, ans, gen, asked = small
-    out = qs.answer_batch(bank, ans, gen, asked)
+    out = qs.answer_batch(qs.bank_index(bank), ans, gen, asked)
     got = sorted((r.ask_id, r.position, r.source, r.answer) for r in out.collect())
     assert got == [(10, 1, "generic", "g1"), (10, 2, "generic", "g3"), (11, 1, "bank", "a5"),
                    (12, 1, None, None), (13, 1, None, None)]
@@ -126,8 +126,8 @@ def test_answers_small_bank(spark, small):
 def test_batch_independence(spark, small):
     """A query's answers do not depend on which other queries are in the batch."""
     bank, ans, gen, asked = small
-    both = {(r.ask_id, r.position, r.answer) for r in qs.answer_batch(bank, ans, gen, asked).collect()}
-    alone = {(r.ask_id, r.position, r.answer) for r in qs.answer_batch(bank, ans, gen, asked.filter("ask_id = 11")).collect()}
+    both = {(r.ask_id, r.position, r.answer) for r in qs.answer_batch(qs.bank_index(bank), ans, gen, asked).collect()}
+    alone = {(r.ask_id, r.position, r.answer) for r in qs.answer_batch(qs.bank_index(bank), ans, gen, asked.filter("ask_id = 11")).collect()}
     assert alone == {x for x in both if x[0] == 11}
 
 
@@ -169,7 +169,7 @@ def test_near_duplicates_match_brute_force(spark, sf001):
 def test_batched_distances_match_per_query_rebuild(spark, sf001):
     """On the real tables: rebuild the corpus for each asked question alone and compare every distance."""
     bank, asked = qs._bank(spark, sf001), qs._asked(spark, sf001)
-    bc, qc = qs.term_index(bank, asked)
+    bc, qc = qs.counted_terms(bank, "question_id"), qs.counted_terms(asked, "ask_id")
     n_bank = bank.count()
     docs = {}
     for r in bc.collect():
@@ -262,3 +262,43 @@ def test_query_term_at_max_df_leaves_the_norm(spark):
         spark.createDataFrame([(4,)], "n long"), min_df=1, max_df=3).collect()}
     want = _dense(list(bank.items()), "alpha beta", min_df=1, max_df=3)
     assert set(got) == set(want) and all(abs(got[i] - want[i]) < 1e-9 for i in want)
+
+
+def test_vocabulary_and_weights(spark, sf001, odd):
+    """Kept terms and their weights against a direct calculation from the term counts."""
+    for base in (sf001, odd):
+        counts = {(r.question_id, r.term): r["count"] for r in qs.question_term_counts(spark, base).collect()}
+        df = Counter(term for _, term in counts)
+        kept = {t: n for t, n in df.items() if 3 <= n <= 300}
+        assert {r.term: r.df for r in qs.question_vocabulary(spark, base).collect()} == kept
+        totals = Counter()
+        for (doc, term), n in counts.items():
+            totals[doc] += n if term in kept else 0
+        size = spark.read.parquet(f"{base}/bank_questions.parquet").count()
+        want = {(d, t): n / totals[d] * math.log2(size / kept[t]) for (d, t), n in counts.items() if t in kept}
+        got = {(r.question_id, r.term): r.weight for r in qs.question_tfidf(spark, base).collect()}
+        assert set(got) == set(want) and all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)
+
+
+def test_holdout_accuracy(spark, sf001):
+    """Every held-out question answered one at a time from the earlier ones."""
+    terms = {}
+    for r in qs.question_term_counts(spark, sf001).collect():
+        terms.setdefault(r.question_id, []).extend([r.term] * r["count"])
+    ids = sorted(r.question_id for r in spark.read.parquet(f"{sf001}/bank_questions.parquet").collect())
+    cutoff = ids[len(ids) * 4 // 5]
+    bank = [(i, " ".join(terms.get(i, []))) for i in ids if i <= cutoff]
+    stored = {r.question_id: r for r in spark.read.parquet(f"{sf001}/bank_answers.parquet").collect()}
+    generic = {r.topic_id: r.answer for r in spark.read.parquet(f"{sf001}/generic_answers.parquet").collect()}
+    answered = hits = 0
+    for i in (i for i in ids if i > cutoff):
+        far = {q: round(d, 9) for q, d in _dense(bank, " ".join(terms.get(i, []))).items()}
+        near = [stored[q] for q in far if far[q] == min(far.values()) and q in stored]
+        if any(r.use_generic for r in near):
+            found = [generic.get(k + 1) for r in near for k, flag in enumerate(r.topic_flags) if flag]
+        else:
+            found = [r.answer for r in near]
+        answered += any(a is not None for a in found)
+        hits += i in stored and stored[i].answer is not None and stored[i].answer in found
+    got = qs.qa_holdout_accuracy(spark, sf001, cutoff).collect()[0]
+    assert (got.n_test, got.n_answered, got.hits) == (len([i for i in ids if i > cutoff]), answered, hits)
