@@ -23,6 +23,8 @@ UNKNOWN = "und"
 #: Labelled documents to learn from, for each language, and characters read of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 400, 2000
 HIDDEN, WINDOW, BATCH_WINDOWS = 8, 128, 2048
+#: Texts read at once, so that a task holds few copies of them.
+BATCH_TEXTS = 1024
 TRAIN_STEPS, TRAIN_WINDOWS, TRAIN_BYTES, RATE = 300, 128, 48, 0.02
 
 
@@ -212,7 +214,8 @@ def predict_languages(docs: DataFrame, net: ByteNetwork) -> DataFrame:
         import pandas as pd
         if not net.languages:
             return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0})
-        chances = text_chances(net, [t or b"" for t in texts])
+        parts = [texts.iloc[at:at + BATCH_TEXTS] for at in range(0, max(1, len(texts)), BATCH_TEXTS)]
+        chances = np.concatenate([text_chances(net, [t or b"" for t in part]) for part in parts])
         return pd.DataFrame({"lang_pred": np.array(net.languages, object)[chances.argmax(axis=1)],
                              "score": np.clip(chances.max(axis=1), 0, 1)})
 

@@ -27,6 +27,8 @@ from civitas.sources.tables import materialize, read_table
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
+#: Texts whose shingle hashes are held at once.
+HASHED_TEXTS = 256
 #: First bit and width of the three segments.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 GOLAY_GENERATOR = 0b110001110101
@@ -63,15 +65,19 @@ def majority_bits(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return out
 
 
+def text_fingerprints(texts: list[bytes | None], shingle_words: int) -> np.ndarray:
+    """SimHash of each text as a signed long."""
+    runs = [np.fromiter(shingle_hashes(t or b"", shingle_words), np.uint64) for t in texts]
+    return majority_bits(np.concatenate([np.zeros(0, np.uint64), *runs]), np.array([len(r) for r in runs], np.int64)).view(np.int64)
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and ``fp`` (the SimHash as a signed long) of every row of ``docs``."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = [shingle_hashes(t or b"", shingle_words) for t in batch.column("text").to_pylist()]
-            lengths = np.array([len(r) for r in runs], np.int64)
-            every = np.fromiter((h for r in runs for h in r), np.uint64, lengths.sum())
-            fp = majority_bits(every, lengths).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fp)], ["doc_id", "fp"])
+            for part in (batch.slice(at, HASHED_TEXTS) for at in range(0, batch.num_rows, HASHED_TEXTS)):
+                fp = text_fingerprints(part.column("text").to_pylist(), shingle_words)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(fp)], ["doc_id", "fp"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
             .mapInArrow(hashed, "doc_id long, fp long"))
