@@ -9,7 +9,7 @@ falls into pieces: runs of starts with one anchor.  Then
 2. among equal pieces the earliest one stays, all starts of the others repeat it;
 3. different pieces with one anchor may still share strings: their texts are dealt
    to shards by anchor, and each shard sorts its suffixes (Larsson-Sadakane
-   refinement) and compares neighbours (Kasai) to find equal strings;
+   refinement) and compares neighbours to find equal strings;
 4. pieces of a very frequent anchor are spread over several shards, whose sorted
    strings are then merged: range partitioning looks up each one's place among the
    bounds by binary search, which brings equal strings of all shards together.
@@ -91,16 +91,21 @@ def find_pieces(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(found, PIECES)
 
 
+def eight_bytes(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number that sorts like them; zeros follow the end."""
+    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
+    key = np.zeros(len(text), np.uint64)
+    for i in range(8):
+        key = key << np.uint64(8) | padded[i:len(text) + i]
+    return key
+
+
 def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """(suffixes in order of their first ``depth`` bytes or more, rank of each suffix).
 
     Sorts by eight bytes, then doubles the length; suffixes whose place is settled are not touched again.
     """
-    n = len(text)
-    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
-    key = np.zeros(n, np.uint64)
-    for i in range(8):
-        key = key << np.uint64(8) | padded[i:n + i]
+    n, key = len(text), eight_bytes(text)
     order = np.argsort(key, kind="stable")
     key = key[order]
     new = np.ones(n, bool)
@@ -125,30 +130,19 @@ def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return order, slot
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, slot: np.ndarray, most: int, lanes: int = 4096) -> np.ndarray:
-    """Bytes (``most`` at most) that each suffix shares with the one before it in ``order``.
+def same_as_before(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+    """Whether each suffix begins with the same ``length`` bytes (8 or more) as the one before it in ``order``.
 
-    Kasai's walk through the text: the next suffix shares at least one byte less.  The text
-    is walked in many stretches at once.
+    The bytes themselves are compared, eight at a time: what neighbours share cannot be carried
+    over from one suffix to the next where the order is settled by the first bytes only.
     """
-    n = len(text)
-    shared = np.zeros(n, np.int64)
-    step = -(-n // lanes)
-    at = np.arange(0, n, step)
-    end, known = np.minimum(at + step, n), np.zeros(len(at), np.int64)
-    while len(at):
-        mine, before = slot[at], order[slot[at] - 1]
-        far = np.maximum(at, before) + known
-        same = (mine > 0) & (known < most) & (far < n)
-        same[same] = text[(at + known)[same]] == text[(before + known)[same]]
-        known[same] += 1
-        done = ~same
-        shared[mine[done]] = np.where(mine[done] > 0, known[done], 0)
-        known[done] = np.maximum(known[done] - 1, 0)
-        at = at + done
-        left = at < end
-        at, end, known = at[left], end[left], known[left]
-    return shared
+    words = eight_bytes(text)
+    slots = 1 + np.flatnonzero(np.maximum(order[1:], order[:-1]) + length <= len(text))
+    for at in (*range(0, length - 8, 8), length - 8):
+        slots = slots[words[order[slots] + at] == words[order[slots - 1] + at]]
+    same = np.zeros(len(text), bool)
+    same[slots] = True
+    return same
 
 
 def repeated_starts(texts: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,7 +150,7 @@ def repeated_starts(texts: list[bytes], doc: np.ndarray, start: np.ndarray) -> t
     sizes = np.array([len(t) for t in texts], np.int64)
     text = np.frombuffer(b"".join(texts), np.uint8)
     order, slot = suffix_array(text, SPAN)
-    equal = np.cumsum(common_prefixes(text, order, slot, SPAN) < SPAN)  # class of each slot
+    equal = np.cumsum(~same_as_before(text, order, SPAN))  # class of each slot
     piece = np.repeat(np.arange(len(texts)), sizes)
     place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     whole = np.flatnonzero(place + SPAN <= sizes[piece])

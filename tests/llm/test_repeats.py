@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from civitas.llm import repeats as R
 
 
@@ -55,3 +57,19 @@ def test_spread_anchors(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert R.remove_repeats(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_shared_beginnings():
+    """Made-up variants of one passage that go on differently after 128 to 160 shared bytes, sorted in one batch."""
+    draw = random.Random(3)
+    letters = lambda n: bytes(draw.choice(b"ab") for _ in range(n))
+    passage = letters(160)
+    texts = [letters(draw.randint(0, 20)) + passage[:draw.randint(128, 160)] + letters(500) for _ in range(150)]
+    first = {}
+    for i, text in enumerate(texts):
+        for at in range(len(text) - R.SPAN + 1):
+            first.setdefault(text[at:at + R.SPAN], (i, at))
+    numbers = np.arange(len(texts))
+    piece, place, later = R.repeated_starts(texts, numbers, 0 * numbers)
+    assert sum(map(len, texts)) > 8 * 4096 and len(piece) == sum(len(t) - R.SPAN + 1 for t in texts)
+    assert [first[texts[i][at:at + R.SPAN]] != (i, at) for i, at in zip(piece, place)] == later.tolist()
