@@ -159,6 +159,22 @@ def test_any_three_replaced_words(spark):
     assert {r.doc_id for r in decontaminate.contaminated(spark, docs, benchmark).collect()} == set(range(len(texts)))
 
 
+def test_short_benchmark_items(spark):
+    """Items of 10 to 15 words are found whichever fifth of their words is replaced, shorter ones where they occur unchanged."""
+    items = {n: [f"item{n}word{i}" for i in range(n)] for n in range(1, 16)}
+    texts, want = [], set()
+    for n, item in items.items():
+        for places in itertools.combinations(range(n), n // 5 if n >= 10 else 0):
+            want.add((len(texts), n))
+            texts.append(" ".join(["before", "it", *("other" if i in places else w for i, w in enumerate(item)), "after"]))
+    want |= {(len(texts) + n, n) for n in items}
+    texts += ["", *(" ".join(item) for item in items.values())]
+    texts += [" ".join(["other", *item[1:]]) for n, item in items.items() if n < 10]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, "?"), *((n, " ".join(item)) for n, item in items.items())], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated(spark, docs, benchmark).collect()} == want
+
+
 def test_network_gradients():
     """Backpropagation through time against differences of the loss."""
     draw = np.random.default_rng(5)
