@@ -188,18 +188,26 @@ def text_chances(net: ByteNetwork, texts: list[bytes]) -> np.ndarray:
     return out / np.maximum(sizes, 1)[:, None]
 
 
+def labelled_sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
+    """``lang`` and ``text`` (its first ``SAMPLE_CHARS``): about so many different texts of each ``lang`` value.
+
+    Texts are chosen by their hash.  Copies count once, so that they neither fill the sample nor make it longer.
+    """
+    known = labelled.where("lang is not null and text <> ''").select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    texts = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()
+    if not texts:
+        return known
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
+    share = F.create_map(*[F.lit(x) for r in texts for x in (r["lang"], min(1.0, docs_per_language / r["n"]))])
+    return known.where(draw < F.element_at(share, F.col("lang"))).distinct()
+
+
 def learn_languages(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS) -> ByteNetwork:
-    """Train on about ``docs_per_language`` rows of each ``lang`` value, chosen by a hash of the text.
+    """Train on about ``docs_per_language`` different texts of each ``lang`` value.
 
     The rows that reach the driver are bounded by the number of languages, not by the table.
     """
-    known = labelled.where("lang is not null and text <> ''")
-    share = {r["lang"]: min(1.0, docs_per_language / r["n"]) for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not share:
-        return train([], [])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    least = F.element_at(F.create_map(*[F.lit(x) for pair in share.items() for x in pair]), F.col("lang"))
-    rows = known.where(draw < least).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()
+    rows = labelled_sample(labelled, docs_per_language).collect()
     rows.sort(key=lambda r: (r["lang"], r["text"]))
     return train([r["text"].encode() for r in rows], [r["lang"] for r in rows])
 

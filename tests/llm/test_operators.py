@@ -205,6 +205,14 @@ def test_languages(spark, data_root, docs, empty):
     assert {r.lang_pred for r in language.predict_languages(docs, unlabelled).collect()} == {"und"}
 
 
+def test_language_sample_counts_copies_once(spark):
+    """Made-up texts of one language, most rows being copies of a few of them."""
+    rows = [("p", f"text {i}") for i in range(1000)] + [("p", f"text {i % 50}") for i in range(20_000)] + [("q", "other")] * 500
+    sample = language.labelled_sample(spark.createDataFrame(rows, "lang string, text string"), 200).collect()
+    assert len(sample) == len(set(sample)) and [r.text for r in sample if r.lang == "q"] == ["other"]
+    assert 150 < sum(r.lang == "p" for r in sample) < 250
+
+
 def test_quality(spark, data_root, docs, empty):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
