@@ -11,7 +11,7 @@ bits; fingerprints are joined on keys and verified by their distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import combinations
 
@@ -71,16 +71,16 @@ def text_fingerprints(texts: list[bytes | None], shingle_words: int) -> np.ndarr
     return majority_bits(np.concatenate([np.zeros(0, np.uint64), *runs]), np.array([len(r) for r in runs], np.int64)).view(np.int64)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp`` (the SimHash as a signed long) of every row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``fp`` (the SimHash as a signed long) and the long columns ``keep`` of every row of ``docs``."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, HASHED_TEXTS) for at in range(0, batch.num_rows, HASHED_TEXTS)):
                 fp = text_fingerprints(part.column("text").to_pylist(), shingle_words)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(fp)], ["doc_id", "fp"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(fp), *map(part.column, keep)], ["doc_id", "fp", *keep])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
-            .mapInArrow(hashed, "doc_id long, fp long"))
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"), *keep)
+            .mapInArrow(hashed, ", ".join(f"{name} long" for name in ("doc_id", "fp", *keep))))
 
 
 @lru_cache(maxsize=1)
@@ -160,22 +160,22 @@ def near_fingerprints(spark: SparkSession, distinct: DataFrame, max_bits: int =
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                    max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (hex) and ``component_id`` of every row of ``docs``.
+                    max_bits: int = MAX_BITS, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (hex), ``component_id`` and the long columns ``keep`` of every row of ``docs``.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     ``component_id`` is the least id that links lead to.  Null and blank texts have
     fingerprint zero and are linked with each other.  A component of rows without
     ids has none.
     """
-    prints = materialize(spark, fingerprints(docs, shingle_words), "simhash_fingerprints")
+    prints = materialize(spark, fingerprints(docs, shingle_words, keep), "simhash_fingerprints")
     distinct = materialize(spark, prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "simhash_distinct")
     roots = connected_components(spark, near_fingerprints(spark, distinct, max_bits))
     rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     ends = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = rooted.join(ends, "root").select("fp", "component_id")
     return prints.join(named, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", *keep)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

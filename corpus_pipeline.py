@@ -22,10 +22,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate component, the one with the least id (rows without ids stay)."""
-    groups = simhash.near_duplicates(spark, docs.select("doc_id", "text"))
-    spare = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")).join(spare, "doc_id", "left_anti")
+    """Keep one document of each near-duplicate component, the one with the least id (rows without ids stay).
+
+    Rows are told apart by id and text, so that a spare copy takes no other text of its id along.
+    """
+    text_hash = F.xxhash64("text").alias("text_hash")
+    groups = simhash.near_duplicates(spark, docs.select("doc_id", "text", text_hash), keep=["text_hash"])
+    spare = groups.where("doc_id <> component_id").select("doc_id", "text_hash").distinct()
+    kept = docs.select(F.struct("*").alias("row"), "doc_id", text_hash).join(spare, ["doc_id", "text_hash"], "left_anti")
     return kept.dropDuplicates(["doc_id", "text_hash"]).select("row.*")  # repeated rows
 
 

@@ -30,3 +30,10 @@ def test_rows_without_ids_and_clashing_names(spark, data_root):
         docs = spark.createDataFrame(stage(spark, docs, f"{data_root}/sf0.001").collect(), docs.schema)
         assert sorted(r.text for r in docs.collect()) == sorted({r[1] for r in rows})
         assert {r.row_key for r in docs.collect()} == {"kept"} and docs.columns == ["doc_id", "text", "row_key", "text_hash"]
+
+
+def test_one_id_with_different_texts(spark):
+    """Made-up rows: a spare copy goes, another text with its id stays."""
+    copied, other = "one text about rivers and hills that is there twice", "quite another text of cooks and their kitchens"
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, other)], "doc_id long, text string")
+    assert sorted(P.drop_near_duplicates(spark, docs, "").collect()) == [(1, copied), (2, other)]
