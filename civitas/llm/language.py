@@ -212,6 +212,10 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS) -
     return train([r["text"].encode() for r in rows], [r["lang"] for r in rows])
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike("\\p{L}"), F.lit(False))
+
+
 def predict_languages(docs: DataFrame, net: ByteNetwork) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the predicted language's mean probability.
 
@@ -227,7 +231,7 @@ def predict_languages(docs: DataFrame, net: ByteNetwork) -> DataFrame:
         return pd.DataFrame({"lang_pred": np.array(net.languages, object)[chances.argmax(axis=1)],
                              "score": np.clip(chances.max(axis=1), 0, 1)})
 
-    readable = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False))
+    readable = has_letter(F.col("text"))
     return (docs.withColumns({"_readable": readable, "_found": predict(F.when(readable, F.col("text").cast("binary")))})
             .withColumns({"lang_pred": F.when(F.col("_readable"), F.col("_found.lang_pred")).otherwise(UNKNOWN),
                           "score": F.when(F.col("_readable"), F.col("_found.score")).otherwise(0.0)})

@@ -15,8 +15,13 @@ from civitas.sources.tables import materialize, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language the network can tell; null texts and texts without letters go."""
+    """Keep documents whose language the network can tell; null texts and texts without letters go.
+
+    Without labels to learn from, all texts with letters stay.
+    """
     net = language.learn_languages(docs.where(~language.held_out(F.col("doc_id"))))
+    if not net.languages:
+        return docs.where(language.has_letter(F.col("text")))
     own = docs.select(F.struct("*").alias("row"), "text")
     return language.predict_languages(own, net).where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 

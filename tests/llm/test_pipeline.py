@@ -37,3 +37,8 @@ def test_one_id_with_different_texts(spark):
     copied, other = "one text about rivers and hills that is there twice", "quite another text of cooks and their kitchens"
     docs = spark.createDataFrame([(1, copied), (2, copied), (2, other)], "doc_id long, text string")
     assert sorted(P.drop_near_duplicates(spark, docs, "").collect()) == [(1, copied), (2, other)]
+
+
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in P.keep_known_languages(spark, docs, "").collect()] == [1]
