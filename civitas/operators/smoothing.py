@@ -1,4 +1,4 @@
-"""Holt and Holt-Winters smoothing of many series: fits, constant search, forecasts, bounds.
+"""Holt and Holt-Winters smoothing of many series: fits, forecasts, bounds.
 
 The level/trend/season recurrences read their own previous output, which no
 window function can express, so each series is handed to a vectorized NumPy
@@ -134,60 +134,6 @@ def run(y: np.ndarray, kind: str, alpha, beta, gamma=0.0, p: int = 12, paths: bo
     return res
 
 
-def search(y: np.ndarray, kind: str, p: int = 12, grid: int = 11, starts: int = 8, near: int = 5, rounds: int = 20,
-           shrink: float = 0.4):
-    """Constants minimising one-step SSE: a grid over [0, 1] per constant, then finer grids around its best points.
-
-    The error often has several valleys, so the ``starts`` best grid points that
-    lie over two steps apart are all narrowed down, in one run of the recurrence per round.
-    Returns (alpha, beta, gamma or None, sse).  alpha stays above 0.  Ties go
-    to the smallest (sse, alpha, beta, gamma).
-    """
-    seasonal = kind in ("additive", "multiplicative")
-    n_axes = 1 if kind == "level" else (3 if seasonal else 2)
-
-    def ordered(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Points (rows of alpha, beta, gamma) and their errors, best first."""
-        points = np.clip(points, 0.0, 1.0)
-        points[:, 0] = np.maximum(points[:, 0], 1e-4)
-        points[:, n_axes:] = 0.0
-        sse = run(y, kind, *points.T, p, paths=False)["sse"]
-        sse = np.where(np.isfinite(sse), sse, np.inf)
-        order = np.lexsort((points[:, 2], points[:, 1], points[:, 0], sse))
-        return points[order], sse[order]
-
-    def offsets(n: int) -> np.ndarray:
-        """All points of a grid over [-1, 1] in the axes that the model has."""
-        axes = [np.linspace(-1, 1, n)] * n_axes + [np.zeros(1)] * (3 - n_axes)
-        return np.stack(np.meshgrid(*axes, indexing="ij"), axis=-1).reshape(-1, 3)
-
-    points, sse = ordered(0.5 + 0.5 * offsets(grid))
-    step = 1 / (grid - 1)
-    centres: list[np.ndarray] = []
-    for point, error in zip(points, sse):
-        if len(centres) < starts and math.isfinite(error) and all(np.abs(point - c).max() > 2 * step for c in centres):
-            centres.append(point)
-    if not centres:
-        return None
-    best = (float(sse[0]), *map(float, points[0]))
-    around, found = offsets(near), np.array(centres)
-    width = np.full((len(found), 1, 1), 1.5 * step)
-    for _ in range(rounds):
-        cloud = np.clip(found[:, None] + width * around, 0.0, 1.0)
-        cloud[..., 0] = np.maximum(cloud[..., 0], 1e-4)
-        errors = run(y, kind, *cloud.reshape(-1, 3).T, p, paths=False)["sse"].reshape(len(found), -1)
-        errors = np.where(np.isfinite(errors), errors, np.inf)
-        moved = cloud[np.arange(len(found)), errors.argmin(axis=1)]
-        # A valley is followed at one width; only around a point that stays the best is the grid made finer.
-        width[np.abs(moved - found).max(axis=1) < 0.6 * width[:, 0, 0]] *= shrink
-        found = moved
-        if width.max() < 3e-4:
-            break
-    points, sse = ordered(found)
-    best = min(best, (float(sse[0]), *map(float, points[0])))
-    return best[1], (best[2] if n_axes > 1 else None), (best[3] if seasonal else None), best[0]
-
-
 def forecast(state: dict, kind: str, k: int, p: int = 12) -> np.ndarray:
     """fit[h] for h = 1..k from the final state of a single-candidate run."""
     h = np.arange(1, k + 1, dtype=float)
@@ -239,7 +185,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def _valid(y: np.ndarray, kind: str, p: int) -> bool:
+def usable(y: np.ndarray, kind: str, p: int) -> bool:
+    """Whether a series is long and positive enough for a fit of this kind."""
     if len(y) < min_points(kind, p) or np.isnan(y).any():
         return False
     return not (kind == "multiplicative" and (y <= 0).any())
@@ -255,7 +202,7 @@ def fit(series: DataFrame, kind: str, alpha: float, beta: float, gamma: float |
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("t")
         y = pdf["y"].to_numpy(dtype=float)
-        if not _valid(y, kind, p):
+        if not usable(y, kind, p):
             return pd.DataFrame(columns=FIT_SCHEMA_COLS)
         r = run(y, kind, alpha, beta, g, p)
         st = r["start"]
@@ -270,58 +217,6 @@ def fit(series: DataFrame, kind: str, alpha: float, beta: float, gamma: float |
 
 FIT_SCHEMA_COLS = ["series_id", "t", "y", "yhat", "level", "trend", "season"]
 
-SEARCH_SCHEMA = "series_id string, kind string, alpha double, beta double, gamma double, sse double"
-
-
-def search_constants(series: DataFrame, kinds=KINDS, p: int = 12) -> DataFrame:
-    """Per series and kind, the constants with the least one-step SSE."""
-    kinds = tuple(kinds)
-
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        y = pdf["y"].to_numpy(dtype=float)
-        rows = []
-        for kind in kinds:
-            if not _valid(y, kind, p):
-                continue
-            best = search(y, kind, p)
-            if best is not None:
-                a, b, g, sse = best
-                rows.append((pdf["series_id"].iloc[0], kind, a, b, g, sse))
-        return pd.DataFrame(rows, columns=["series_id", "kind", "alpha", "beta", "gamma", "sse"])
-
-    return spread(series.select("series_id", "t", "y"), "series_id").groupBy("series_id").applyInPandas(
-        per_series, SEARCH_SCHEMA)
-
-
-BEST_SCHEMA = ("series_id string, kind string, t int, y double, yhat double, level double, trend double, season double, "
-               "alpha double, beta double, gamma double")
-
-
-def best_fit(series: DataFrame, kinds=KINDS, p: int = 12) -> DataFrame:
-    """One-step fits and states of every series and kind with the constants that ``search`` finds for it."""
-    kinds = tuple(kinds)
-
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        y, frames = pdf["y"].to_numpy(dtype=float), []
-        for kind in kinds:
-            best = search(y, kind, p) if _valid(y, kind, p) else None
-            if best is None:
-                continue
-            alpha, beta, gamma, _ = best
-            r = run(y, kind, alpha, beta or 0.0, gamma or 0.0, p)
-            frames.append(pd.DataFrame({
-                "series_id": pdf["series_id"].iloc[0], "kind": kind, "t": pdf["t"].to_numpy()[r["start"]:].astype("int32"),
-                "y": y[r["start"]:], "yhat": r["yhat"][:, 0], "level": r["l"][:, 0], "trend": r["b"][:, 0],
-                "season": r["s"][:, 0], "alpha": alpha, "beta": beta, "gamma": np.nan if gamma is None else gamma}))
-        names = [field.split()[0] for field in BEST_SCHEMA.split(", ")]
-        return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=names)
-
-    out = spread(series.select("series_id", "t", "y"), "series_id").groupBy("series_id").applyInPandas(per_series, BEST_SCHEMA)
-    return out.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in ("season", "gamma")})
-
-
 FORECAST_SCHEMA = "series_id string, kind string, h int, fit double, lwr double, upr double"
 
 
@@ -341,7 +236,7 @@ def forecast_with_bounds(series: DataFrame, constants: DataFrame, k: int = 24, p
         def num(v):
             return 0.0 if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
         a, b, g = float(pdf["alpha"].iloc[0]), num(pdf["beta"].iloc[0]), num(pdf["gamma"].iloc[0])
-        if not _valid(y, kind, p):
+        if not usable(y, kind, p):
             return pd.DataFrame(columns=["series_id", "kind", "h", "fit", "lwr", "upr"])
         r = run(y, kind, a, b, g, p)
         fc = forecast(r, kind, k, p)

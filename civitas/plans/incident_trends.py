@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civitas.functions.dates import leading_date
 from civitas.operators import series as S
 from civitas.operators import smoothing as SM
+from civitas.operators import smoothing_search as SE
 from civitas.plans.incidents import CURRENT_INCIDENTS_SQL, current_versions
 from civitas.plans.routes import _seasonality_choice_sql
 from civitas.sources.tables import materialize, read_table
@@ -64,7 +65,7 @@ def incident_seasonality_choice(spark: SparkSession, base: str) -> DataFrame:
 def incident_type_forecast(spark: SparkSession, base: str, k: int = 12) -> DataFrame:
     """Next ``k`` months per type from a multiplicative Holt-Winters fit with searched constants."""
     s = materialize(spark, _shifted(spark, base), "incident_monthly_series")
-    consts = SM.search_constants(s, ["multiplicative"], PERIOD)
+    consts = SE.search_constants(s, ["multiplicative"], PERIOD)
     return SM.forecast_with_bounds(s, consts, k, PERIOD).select("series_id", "h", "fit")
 
 

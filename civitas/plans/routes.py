@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from civitas.operators import series as S
 from civitas.operators import smoothing as SM
+from civitas.operators import smoothing_search as SE
 from civitas.operators.latest import latest_by
 from civitas.session import fresh_dir
 from civitas.sources.tables import materialize, read_table, write_table
@@ -127,12 +128,12 @@ def holt_winters_multiplicative_fit(spark: SparkSession, base: str, alpha: float
 
 def smoothing_parameter_search(spark: SparkSession, base: str) -> DataFrame:
     """Per route and kind, constants minimising the one-step squared error."""
-    return SM.search_constants(_smoothing_input(spark, base), SM.KINDS, PERIOD)
+    return SE.search_constants(_smoothing_input(spark, base), SM.KINDS, PERIOD)
 
 
 def best_smoothing_fit(spark: SparkSession, base: str) -> DataFrame:
     """Fitted path of every route under Holt and both Holt-Winters models with its best constants."""
-    return SM.best_fit(_smoothing_input(spark, base), SM.KINDS, PERIOD)
+    return SE.best_fit(_smoothing_input(spark, base), SM.KINDS, PERIOD)
 
 
 def _given(spark, base, kind, constants):
@@ -171,7 +172,7 @@ def series_forecast_suite(spark: SparkSession, base: str, out_dir: str | None =
         flat.append(fc.join(n, "series_id").filter(F.col("t") > F.col("n")).select(
             "series_id", F.lit(model).alias("model"), (F.col("t") - F.col("n")).cast("int").alias("h"),
             F.col("yhat").alias("fit"), F.lit(None).cast("double").alias("lwr"), F.lit(None).cast("double").alias("upr")))
-    consts = SM.search_constants(s, SM.KINDS, PERIOD)
+    consts = SE.search_constants(s, SM.KINDS, PERIOD)
     smooth = SM.forecast_with_bounds(s, consts, 24, PERIOD).withColumnRenamed("kind", "model") \
         .select("series_id", "model", "h", "fit", "lwr", "upr")
     out = flat[0].unionByName(flat[1]).unionByName(smooth)

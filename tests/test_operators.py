@@ -7,6 +7,7 @@ import pytest
 
 from civitas.operators import bayes as B
 from civitas.operators import smoothing as SM
+from civitas.operators import smoothing_search as SE
 from civitas.operators.aggregates import distinct_keys
 from civitas.operators.regression import fit_with_intercept, ordinal_split, time_split
 from civitas.sources.lines import read_lines, split_fields
@@ -64,7 +65,7 @@ def test_set_and_clear_evidence(spark):
 
 
 def test_level_only_search_prefers_alpha_one():
-    a, b, g, sse = SM.search(np.array(AIRLINE, dtype=float), "level", 12)
+    a, b, g, sse = SE.search([np.array(AIRLINE, dtype=float)], "level", 12)[0]
     assert b is None and g is None
     assert a == pytest.approx(1.0, abs=0.01) and sse <= 162504 * 1.001
 

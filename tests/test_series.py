@@ -7,6 +7,7 @@ import pytest
 
 from civitas.operators import series as S
 from civitas.operators import smoothing as SM
+from civitas.operators import smoothing_search as SE
 from civitas.plans import routes as rt
 from tests.compare import assert_same
 
@@ -129,7 +130,7 @@ def test_vectorized_matches_scalar_loop():
 
 @pytest.mark.parametrize("kind,sse", [("holt", 163636.0), ("additive", 21860.2), ("multiplicative", 16570.8)])
 def test_search_reaches_recorded_optimum(kind, sse):
-    a, b, g, got = SM.search(np.array(AIRLINE, dtype=float), kind, 12)
+    a, b, g, got = SE.search([np.array(AIRLINE, dtype=float)], kind, 12)[0]
     assert got <= sse * 1.001
 
 
