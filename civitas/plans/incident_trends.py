@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from civitas.functions.dates import leading_date
 from civitas.operators import series as S
 from civitas.operators import smoothing as SM
 from civitas.operators import smoothing_search as SE
 from civitas.plans.incidents import CURRENT_INCIDENTS_SQL, current_versions
-from civitas.plans.routes import _seasonality_choice_sql
+from civitas.plans.routes import MULTIPLICATIVE_CONSTANTS, _hw_fit_select, _holt_winters_sql, _seasonality_choice_sql
 from civitas.sources.tables import materialize, read_table
 from civitas.functions.scalars import with_scalars
 
@@ -69,6 +70,22 @@ def incident_type_forecast(spark: SparkSession, base: str, k: int = 12) -> DataF
     return SM.forecast_with_bounds(s, consts, k, PERIOD).select("series_id", "h", "fit")
 
 
+def unusual_incident_months(spark: SparkSession, base: str) -> DataFrame:
+    """Months with more or fewer incidents of a type than trend and season led one to expect.
+
+    The bounds hold 95% of a normal distribution around the one-step fit.  All
+    figures are numbers of incidents; ``unusual`` is ``high``, ``low`` or null.
+    """
+    counts = materialize(spark, _counts(spark, base), "incident_monthly_counts")
+    fitted = SM.fit(counts.withColumn("y", F.col("y") + 1), "multiplicative", *MULTIPLICATIVE_CONSTANTS, PERIOD)
+    width = SM.Z95 * F.stddev_samp(F.col("y") - F.col("yhat")).over(Window.partitionBy("series_id"))
+    bounds = fitted.select("series_id", "t", *((F.col(c) - 1).alias(c) for c in ("y", "yhat")), width.alias("width"))
+    lwr, upr = F.col("yhat") - F.col("width"), F.col("yhat") + F.col("width")
+    return bounds.join(counts.select("series_id", "t", "month"), ["series_id", "t"]).select(
+        "series_id", "month", "y", "yhat", lwr.alias("lwr"), upr.alias("upr"),
+        F.when(F.col("y") > upr, "high").when(F.col("y") < lwr, "low").alias("unusual"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 INCIDENT_MONTHLY_COUNTS_SQL = f"""
@@ -90,3 +107,13 @@ FROM cal LEFT JOIN n ON cal.series_id = n.series_id AND cal.month = n.month
 
 INCIDENT_SEASONALITY_CHOICE_SQL = _seasonality_choice_sql(
     f"SELECT series_id, t, y + 1 AS y FROM ({INCIDENT_MONTHLY_COUNTS_SQL})")
+
+UNUSUAL_INCIDENT_MONTHS_SQL = f"""
+WITH c AS ({INCIDENT_MONTHLY_COUNTS_SQL}),
+f AS ({_holt_winters_sql("multiplicative", *MULTIPLICATIVE_CONSTANTS, f"SELECT series_id, t, y + 1 AS y FROM ({INCIDENT_MONTHLY_COUNTS_SQL})")
+       + _hw_fit_select()}),
+b AS (SELECT series_id, t, y, yhat, 1.959964 * stddev_samp(y - yhat) OVER (PARTITION BY series_id) AS width FROM f)
+SELECT b.series_id, c.month, b.y - 1 AS y, b.yhat - 1 AS yhat, b.yhat - b.width - 1 AS lwr, b.yhat + b.width - 1 AS upr,
+       CASE WHEN b.y > b.yhat + b.width THEN 'high' WHEN b.y < b.yhat - b.width THEN 'low' END AS unusual
+FROM b JOIN c ON c.series_id = b.series_id AND c.t = b.t
+"""

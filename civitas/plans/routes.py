@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from civitas.operators import series as S
 from civitas.operators import smoothing as SM
@@ -180,6 +181,33 @@ def series_forecast_suite(spark: SparkSession, base: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
+def series_forecast_backtest(spark: SparkSession, base: str, held_out: int = 24, least: int = 48) -> DataFrame:
+    """How far each model's forecasts are from the last ``held_out`` months of every route, and which model is nearest.
+
+    Everything a model uses, searched constants included, comes from the months before.
+    """
+    s = _smoothing_input(spark, base)
+    length = s.groupBy("series_id").agg((F.max("t") - held_out).alias("seen")).where(F.col("seen") + held_out >= least)
+    s = materialize(spark, s.join(length, "series_id"), "backtest_series")
+    train = s.where("t <= seen")
+    constants = materialize(spark, SE.search_constants(train, SM.KINDS, PERIOD), "backtest_constants")
+    smooth = SM.forecast_with_bounds(train, constants, held_out, PERIOD).select(
+        "series_id", F.col("kind").alias("model"), "h", "fit")
+    flat = [fits.join(length, "series_id").where("t > seen").select(
+        "series_id", F.lit(model).alias("model"), (F.col("t") - F.col("seen")).cast("int").alias("h"), F.col("yhat").alias("fit"))
+        for model, fits in (("moving_average", S.moving_average_forecast(train.select("series_id", "t", "y"), 10, held_out)),
+                            ("ewma", S.ewma_forecast(train.select("series_id", "t", "y"), 0.25, held_out)))]
+    actual = s.where("t > seen").select("series_id", (F.col("t") - F.col("seen")).cast("int").alias("h"), "y")
+    errors = (smooth.unionByName(flat[0]).unionByName(flat[1]).join(actual, ["series_id", "h"])
+              .groupBy("series_id", "model").agg(F.sqrt(F.avg((F.col("y") - F.col("fit")) ** 2)).alias("rmse")))
+    used = constants.select("series_id", F.col("kind").alias("model"), "alpha", "beta", "gamma")
+    alpha = F.when(F.col("model") == "ewma", 0.25).otherwise(F.col("alpha"))
+    nine_digits = F.format_string("%.8e", "rmse").cast("double")
+    return errors.join(used, ["series_id", "model"], "left").select(
+        "series_id", "model", alpha.alias("alpha"), "beta", "gamma", "rmse",
+        (nine_digits == F.min(nine_digits).over(Window.partitionBy("series_id"))).alias("is_best"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 LATEST_SERIES_POINTS_SQL = """
