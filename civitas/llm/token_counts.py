@@ -34,11 +34,10 @@ CACHED = 400_000
 
 
 @lru_cache(maxsize=1)
-def new_letters() -> regex.Pattern:
+def new_letters() -> frozenset[str]:
     """Letters and digits of recent Unicode versions, which a tokenizer may still take for signs."""
     letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
-    new = [c for c in letters if unicodedata.category(c) == "Cn"]
-    return regex.compile(f"[{''.join(new)}]" if new else r"(?!)")
+    return frozenset(c for c in letters if unicodedata.category(c) == "Cn")
 
 
 class PreTokens(dict):
@@ -64,7 +63,7 @@ class PreTokens(dict):
 
     def count(self, text: str, frequent: dict[str, int]) -> int:
         """Tokens of ``text``; a special token's string counts as that token."""
-        if not text.isascii() and new_letters().search(text):
+        if not text.isascii() and not new_letters().isdisjoint(text):
             return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) > CACHED:
             self.clear()

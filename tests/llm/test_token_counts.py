@@ -32,7 +32,7 @@ def test_counts(spark, tokenizer):
 def test_every_character_is_cut_alike(tokenizer):
     """The pattern cuts as the tokenizer does around every character that is not left to the tokenizer."""
     plain, table = Tokenizer.from_file(tokenizer), T.PreTokens(tokenizer)
-    characters = [c for c in map(chr, [*range(1, 0xD800), *range(0xE000, 0x110000)]) if not T.new_letters().match(c)]
+    characters = [c for c in map(chr, [*range(1, 0xD800), *range(0xE000, 0x110000)]) if c not in T.new_letters()]
     for at in range(0, len(characters), 20_000):
         text = "".join(f"a{c}x1 z " for c in characters[at:at + 20_000])
         spans = [m.span() for m in T.PRE_TOKEN.finditer(text)]
