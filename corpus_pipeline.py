@@ -14,16 +14,26 @@ from civitas.llm import decontaminate, language, mixing, simhash, token_records
 from civitas.sources.tables import materialize, read_table
 
 
+#: A document stays if its language is this many times as likely as by chance.  In labelled documents kept from the
+#: network, fewer than one in a thousand is below.
+LEAST_LIKELY = 1.6
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language the network can tell; null texts and texts without letters go.
+    """Keep documents whose language the network can tell.
 
-    Without labels to learn from, all texts with letters stay.
+    Null texts and texts without letters go, and so do texts in which no language
+    stands out.  Without labels to learn from, all texts with letters stay.
     """
     net = language.learn_languages(docs.where(~language.held_out(F.col("doc_id"))))
     if not net.languages:
         return docs.where(language.has_letter(F.col("text")))
-    own = docs.select(F.struct("*").alias("row"), "text")
-    return language.predict_languages(own, net).where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    # Only the decision comes out of the prediction; the documents themselves don't wait for it in memory.
+    row = F.xxhash64("doc_id", "text").alias("row_hash")
+    told = language.predict_languages(docs.select(row, "text"), net)
+    unclear = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < min(1, LEAST_LIKELY / len(net.languages)))
+    rejected = materialize(spark, told.where(unclear).select("row_hash").distinct(), "unclear_language")
+    return docs.select(F.struct("*").alias("row"), row).join(rejected, "row_hash", "left_anti").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,3 +42,17 @@ def test_one_id_with_different_texts(spark):
 def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "12", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in P.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_text_without_a_clear_language_goes(spark, data_root):
+    """Made-up rows: one text changes its language every 60 characters, the others are documents of one language each."""
+    folder = f"{data_root}/sf0.01"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    known = docs.where("lang is not null and length(text) between 300 and 3000").orderBy("doc_id").collect()
+    first = {r.lang: r.text[:240] for r in reversed(known)}
+    mixed = " ".join(text[at:at + 60] for at in range(0, 240, 60) for text in first.values())
+    more = [(-1, mixed, None), (None, mixed, None), (-2, "1234 5678", None), (-3, None, None)]
+    more += [(-10 - i, text, None) for i, text in enumerate(first.values())]
+    kept = P.keep_known_languages(spark, docs.unionByName(spark.createDataFrame(more, docs.schema)), folder).collect()
+    assert {r.doc_id for r in kept if r.doc_id is None or r.doc_id < 0} == {-10 - i for i in range(len(first))}
+    assert len(kept) > 0.995 * docs.count()
