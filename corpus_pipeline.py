@@ -28,11 +28,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     net = language.learn_languages(docs.where(~language.held_out(F.col("doc_id"))))
     if not net.languages:
         return docs.where(language.has_letter(F.col("text")))
-    # Only the decision comes out of the prediction; the documents themselves don't wait for it in memory.
+    # Only the prediction is written and joined back; the documents themselves don't wait for it in memory.
     row = F.xxhash64("doc_id", "text").alias("row_hash")
-    told = language.predict_languages(docs.select(row, "text"), net)
+    told = materialize(spark, language.predict_languages(docs.select(row, "text"), net).drop("text"), "languages")
     unclear = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < min(1, LEAST_LIKELY / len(net.languages)))
-    rejected = materialize(spark, told.where(unclear).select("row_hash").distinct(), "unclear_language")
+    rejected = told.where(unclear).select("row_hash").distinct()
     return docs.select(F.struct("*").alias("row"), row).join(rejected, "row_hash", "left_anti").select("row.*")
 
 
