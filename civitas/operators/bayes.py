@@ -9,7 +9,7 @@ to the sorted list of its fixed ``node=state`` pairs, the distinct patterns are
 scored once each, and the results are joined back to the cases.  Patterns are
 grouped by *signature* (the set of observed nodes).  Small networks build their
 joint table once per task and slice it; for larger ones the observed states
-are picked out of every table first and the other variables are then summed out one at a time.
+are picked out of every table first and one calibration of a clique tree gives the marginals of all other nodes.
 Definitions travel to the patterns by a join on the network, so neither the number of networks nor
 their size is bounded by the driver.
 """
@@ -20,9 +20,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civitas.operators.clique_tree import CliqueTree, clique_tree, product, summed
+
 JOINT_TABLE_LIMIT = 4_000_000  # networks whose full joint has at most this many entries score by slicing it
 
 
@@ -160,8 +162,8 @@ class Network:
 
     Patterns that observe the same nodes are scored together.  When the whole
     joint table is small (``JOINT_TABLE_LIMIT`` entries) it is built once and
-    sliced; otherwise variables are eliminated one by one, which needs memory for the
-    largest table met on the way, not for the joint.  Both give the same result.
+    sliced; otherwise messages over a tree of cliques give every node's marginal at once, which needs memory
+    for the largest clique, not for the joint.  Both give the same result.
     """
 
     def __init__(self, nodes: list[dict]):
@@ -204,68 +206,61 @@ class Network:
                 out[y] = np.broadcast_to(m, (b, k)).copy()
         return out, np.broadcast_to(pe, (b,)).copy()
 
-    def _eliminated(self, observed: list[int], picks: list[np.ndarray], target: int) -> np.ndarray:
-        """Weight of each state of ``target`` per pattern: the observed states picked, all other variables summed out."""
-        pick = dict(zip(observed, picks))
-        factors = []
+    def observed(self, patterns: list[dict[str, str]]) -> tuple[list[int], list[np.ndarray]]:
+        """Nodes that ``patterns`` (all of the same nodes) fix, and per node the states' numbers."""
+        nodes = sorted({self.index[n] for n in patterns[0]}) if patterns else []
+        return nodes, [np.array([self.states[self.names[i]].index(p[self.names[i]]) for p in patterns], dtype=np.int64)
+                       for i in nodes]
+
+    def calibrated(self, observed: list[int], picks: list[np.ndarray]) -> tuple[CliqueTree, list[np.ndarray]]:
+        """Clique tree of the unobserved nodes and its beliefs, one case per pattern; the root's belief is P(evidence)."""
+        pick, factors = dict(zip(observed, picks)), []
         for axes, table in self.tables:
             fixed = [i for i, axis in enumerate(axes) if axis in pick]
             table = np.moveaxis(table, fixed, range(len(fixed)))
             table = table[tuple(pick[axes[i]] for i in fixed)] if fixed else table[None]
             factors.append(([axis for axis in axes if axis not in pick], table))
-        left = {i for i in range(len(self.names)) if i not in pick and i != target}
-        while left:
-            # The variable whose product has the fewest axes goes first.
-            reach = {v: set().union(*(axes for axes, _ in factors if v in axes)) for v in left}
-            variable = min(left, key=lambda v: (len(reach[v]), v))
-            axes = sorted(reach[variable] - {variable})
-            table = product([f for f in factors if variable in f[0]], [*axes, variable]).sum(axis=-1)
-            factors = [f for f in factors if variable not in f[0]] + [(axes, table)]
-            left.remove(variable)
-        return product(factors, [target] if target not in pick else [])
+        tree = clique_tree(tuple(tuple(axes) for axes, _ in factors),
+                           tuple((i, len(self.states[n])) for i, n in enumerate(self.names)))
+        return tree, tree.calibrate(factors)
 
     def score(self, patterns: list[dict[str, str]], nodes: list[str] | None = None):
         """Unnormalised marginals of ``nodes`` (all by default), shape (B, |X|), and P(evidence) (B,) for
         patterns that all observe the same set of nodes."""
         nodes = nodes or self.names
         b = len(patterns)
-        observed = sorted({self.index[n] for n in patterns[0]}) if patterns else []
-        picks = [np.array([self.states[self.names[i]].index(p[self.names[i]]) for p in patterns], dtype=np.int64)
-                 for i in observed]
+        observed, picks = self.observed(patterns)
         joint = self.joint()
         if joint is not None:
             return self._score_from_joint(joint, observed, picks, b, nodes)
+        tree, beliefs = self.calibrated(observed, picks)
+        p_e = np.broadcast_to(beliefs[-1], (b,)).copy()
         out = {}
-        free = [self.index[n] for n in nodes if self.index[n] not in observed]
-        for i in free:
-            out[self.names[i]] = np.broadcast_to(self._eliminated(observed, picks, i), (b, len(self.states[self.names[i]])))
-        p_e = out[self.names[free[0]]].sum(axis=1) if free else self._eliminated(observed, picks, observed[0])
-        for i, pick in zip(observed, picks):
-            if self.names[i] in nodes:
-                out[self.names[i]] = np.eye(len(self.states[self.names[i]]))[pick] * p_e[:, None]
+        for n in nodes:
+            i, k = self.index[n], len(self.states[n])
+            if i in observed:
+                out[n] = np.eye(k)[picks[observed.index(i)]] * p_e[:, None]
+            else:
+                home = tree.place[i]
+                out[n] = np.broadcast_to(summed(tree.cliques[home], beliefs[home], [i]), (b, k)).copy()
         return out, p_e
 
 
-def product(factors: list[tuple[list[int], np.ndarray]], axes: list[int]) -> np.ndarray:
-    """Product of tables over named ``axes``; the first axis of every table is the pattern."""
-    out = np.ones([1] * (len(axes) + 1))
-    for own, table in factors:
-        order = sorted(range(len(own)), key=lambda i: axes.index(own[i]))
-        shape = [table.shape[1 + own.index(a)] if a in own else 1 for a in axes]
-        out = out * table.transpose([0, *(i + 1 for i in order)]).reshape([len(table), *shape])
-    return out
-
-
 PATTERN_SCHEMA = "network string, pattern string, node string, state string, state_index int, p double, p_evidence double"
 _PAIR, _ITEM = "\u0002", "\u0001"
 
 
-def _decode(pattern: str) -> dict[str, str]:
+def decode_pattern(pattern: str) -> dict[str, str]:
     if not pattern:
         return {}
     return dict(item.split(_PAIR, 1) for item in pattern.split(_ITEM))
 
 
+def pattern_signature(pattern: Column) -> Column:
+    """The observed nodes of a pattern."""
+    return F.array_join(F.transform(F.split(pattern, _ITEM), lambda it: F.split(it, _PAIR)[0]), _ITEM)
+
+
 def score_patterns(patterns: DataFrame, defs: DataFrame, partitions: int | None = None,
                    nodes: Sequence[str] | None = None) -> DataFrame:
     """Score distinct (network, pattern) rows; a pattern is ``node<2>state`` items joined by ``<1>``.
@@ -282,7 +277,7 @@ def score_patterns(patterns: DataFrame, defs: DataFrame, partitions: int | None
     nodes = None if nodes is None else list(nodes)
     parts = partitions or max(spark.sparkContext.defaultParallelism,
                               int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
-    sig = F.array_join(F.transform(F.split("pattern", _ITEM), lambda it: F.split(it, _PAIR)[0]), _ITEM)
+    sig = pattern_signature(F.col("pattern"))
     known = valid_definitions(defs).where(F.col("node").isin(nodes) if nodes else F.lit(True)).select("network").distinct()
     keyed = patterns.select("network", "pattern").join(known, "network", "left_semi").withColumn("signature", sig) \
         .withColumn("bucket", F.pmod(F.xxhash64("network", "signature"), F.lit(4 * parts)))
@@ -291,7 +286,7 @@ def score_patterns(patterns: DataFrame, defs: DataFrame, partitions: int | None
     keyed = keyed.repartition(parts, "network", "bucket")
 
     def score_signature(net: Network, names: list[str], net_name: str, pats: list[str]):
-        marg, p_e = net.score([_decode(p) for p in pats], names)
+        marg, p_e = net.score([decode_pattern(p) for p in pats], names)
         cols = {k: [] for k in ("node", "state", "state_index", "p")}
         n_pat = len(pats)
         with np.errstate(all="ignore"):

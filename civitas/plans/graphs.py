@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.operators import graph as G
+from civitas.operators.paths import distances
 from civitas.session import fresh_dir
 from civitas.sources.tables import read_table, write_table
 
@@ -99,6 +100,11 @@ def graph_tables(spark: SparkSession, base: str, out_dir: str | None = None) ->
     return out
 
 
+def vertex_distances(spark: SparkSession, base: str, source: str = "ST-HUB-01") -> DataFrame:
+    """Least total edge weight from ``source`` to every vertex along the directed edges; null where no path leads."""
+    return distances(spark, _vertices(spark, base), G.directed_edges(_edges(spark, base)), source)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 ALL_VERTICES_SQL = """

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.operators import bayes as B
+from civitas.operators import network_learning as L
 from civitas.sources.tables import materialize, read_table
 
 DEFAULT_NETWORK = "incident_net"
@@ -103,6 +104,27 @@ def case_most_likely_states(spark: SparkSession, base: str) -> DataFrame:
     return B.most_likely(marg, current)
 
 
+def learn_network_tables(spark: SparkSession, base: str, network: str = DEFAULT_NETWORK, rounds: int = 10) -> DataFrame:
+    """Conditional tables of ``network`` learned from the evidence of all its cases, next to the stored ones.
+
+    Cases without evidence and those whose evidence is impossible are left out.  The
+    learned tables are written as a table of their own.
+    """
+    defs, cases, ev = _inputs(spark, base)
+    defs = B.valid_definitions(defs.distinct()).where(F.col("network") == network)
+    known = B.case_patterns(cases.where(F.col("network") == network), B.current_evidence(ev, cases, _defs(spark, base)))
+    signature = B.pattern_signature(F.col("pattern"))
+    # Few rows, but each costs real work: one network's patterns are spread over all cores.
+    patterns = (known.where("n_evidence > 0").groupBy("pattern").agg(F.count("*").alias("cases"))
+                .withColumn("signature", signature).repartition(spark.sparkContext.defaultParallelism, "signature")
+                .sortWithinPartitions("signature", "pattern"))
+    rows = L.learn_tables(defs, materialize(spark, patterns, "evidence_patterns"), rounds)
+    learned = B.network_factors(spark.createDataFrame(rows, defs.schema))
+    key = ["network", "node", "state", "parent_states"]
+    both = B.network_factors(defs).withColumnRenamed("p", "p_stored").join(learned, key)
+    return materialize(spark, both.select(*key, "p_stored", "p"), "learned_network_tables")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 VALIDATE_EVIDENCE_SQL = """

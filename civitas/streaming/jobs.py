@@ -86,6 +86,50 @@ def stream_directed_edges(spark: SparkSession, base: str, out_dir: str | None =
     return out if out is not None else spark.createDataFrame([], "src string, dst string, weight double, first_seq long")
 
 
+MEMBER_SCHEMA = "vertex string, list string, other string, seq long, batch long, part int"
+LIST_SCHEMA = "vertex string, parents array<string>, neighbors array<string>, batch long"
+
+
+def stream_graph_tables(spark: SparkSession, base: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+                        on_batch: BatchHook | None = None, parts: int = 64) -> DataFrame:
+    """Keep every vertex's parents and neighbours, by first insertion, current as edge insertions arrive.
+
+    The state store holds the first insertion of each list member, so one that arrives
+    late moves forward.  A batch appends its changed members to ``members`` and
+    the new lists of the vertices they belong to to ``lists``; it reads only the parts of
+    ``members`` that hold those vertices.  Of several lists of a vertex the one of the
+    latest batch counts.  A batch repeated after a failure appends the same rows again, which changes nothing.
+    """
+    out_dir, ck = _dirs(spark, "stream_graph_tables", out_dir)
+    members, lists = f"{out_dir}/members", f"{out_dir}/lists"
+
+    def member(vertex: str, kind: str, other: str):
+        return F.struct(F.col(vertex).alias("vertex"), F.lit(kind).alias("list"), F.col(other).alias("other"), F.col("edge_seq").alias("seq"))
+
+    edges = read_stream(spark, base, "graph_edges", max_files_per_trigger)
+    first = (edges.select(F.inline(F.array(member("dst", "parents", "src"), member("dst", "neighbors", "src"), member("src", "neighbors", "dst"))))
+             .groupBy("vertex", "list", "other").agg(F.min("seq").alias("seq")))
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        (changed.select("*", F.lit(batch_id).cast("long").alias("batch"), F.pmod(F.xxhash64("vertex"), F.lit(parts)).cast("int").alias("part"))
+         .write.mode("append").partitionBy("part").parquet(members))
+        written = spark.read.schema(MEMBER_SCHEMA).parquet(members).where(F.col("batch") <= batch_id)
+        new = written.where(F.col("batch") == batch_id)
+        touched = [r.part for r in new.select("part").distinct().collect()]  # at most ``parts`` numbers
+        own = (written.where(F.col("part").isin(touched)).join(new.select("vertex").distinct(), "vertex", "left_semi")
+               .groupBy("vertex", "list", "other").agg(F.min("seq").alias("seq")))
+        ordered = [F.transform(F.array_sort(F.collect_list(F.when(F.col("list") == kind, F.struct("seq", "other")))), lambda m: m["other"]).alias(kind)
+                   for kind in ("parents", "neighbors")]
+        own.groupBy("vertex").agg(*ordered).withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(lists)
+
+    _run(first, update, ck, "update", on_batch)
+    declared = read_table(spark, base, "graph_vertices").select("vertex").distinct()
+    empty = F.array().cast("array<string>")
+    latest = latest_by(spark.read.schema(LIST_SCHEMA).parquet(lists), ["vertex"], "batch")
+    return declared.join(latest, "vertex", "full").select(
+        "vertex", F.coalesce("parents", empty).alias("parents"), F.coalesce("neighbors", empty).alias("neighbors"))
+
+
 # ---------------------------------------------------------------- routes
 
 
