@@ -25,7 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -41,6 +41,8 @@ HEAD, WORD = "<Bq", "<I"
 MARK = "\x01"
 CACHED_WORDS = 400_000
 JOINED_WORDS = 200
+#: Texts whose words are held at once.
+SPLIT_TEXTS = 512
 PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
 CONTROLS = "\x1c\x1d\x1e\x1f"
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -162,9 +164,9 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         end = np.array([end_id], encoder.type)
-        for batch in batches:
+        flags = WIDE if encoder.type.itemsize == 4 else 0
+        for batch in (whole.slice(at, SPLIT_TEXTS) for whole in batches for at in range(0, whole.num_rows, SPLIT_TEXTS)):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            flags = WIDE if encoder.type.itemsize == 4 else 0
             rows = [frame(struct.pack(HEAD, flags | (HAS_ID if i is not None else 0), i or 0) + ids.tobytes() + end.tobytes())[:-1]
                     for i, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts))]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["record"])
@@ -199,12 +201,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(parsed, "file string, offset long, length long, doc_id long, n_tokens long, ids_crc32 long, before long")
 
 
+def part_number(file: Column) -> Column:
+    """The number in ``part-00012-...``; names alone would put part 100000 before part 99999."""
+    return F.regexp_extract(file, r"part-(\d+)[^/]*$", 1).cast("long")
+
+
 def write_index(spark: SparkSession, path: str) -> DataFrame:
     """Read the records below ``path`` once and write their index, with each record's place among all ids."""
     index = materialize(spark, read_records(spark, path), "token_index")
-    # One row per file; file names ascend as their documents do.
+    # One row per file; the part numbers in their names ascend as their documents do.
     totals = index.groupBy("file").agg(F.sum("n_tokens").alias("ids"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(part_number(F.col("file"))).rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("file", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("file_start"))
     return index.join(starts, "file").withColumn("start", F.col("file_start") + F.col("before")).drop("file_start", "before")
 

@@ -52,3 +52,9 @@ def test_damage_is_found():
 
 def test_empty_table(spark):
     assert T.encode_documents(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_files_ascend_by_number(spark):
+    names = [f"file:/a/part-1/part-{n:05d}-3f-c000.txt" for n in (99_999, 100_000, 7)]
+    files = spark.createDataFrame([(n,) for n in names], "file string")
+    assert [r.file for r in files.orderBy(T.part_number(files.file)).collect()] == [names[2], names[0], names[1]]
