@@ -212,8 +212,11 @@ class Network:
         return nodes, [np.array([self.states[self.names[i]].index(p[self.names[i]]) for p in patterns], dtype=np.int64)
                        for i in nodes]
 
-    def calibrated(self, observed: list[int], picks: list[np.ndarray]) -> tuple[CliqueTree, list[np.ndarray]]:
-        """Clique tree of the unobserved nodes and its beliefs, one case per pattern; the root's belief is P(evidence)."""
+    def calibrated(self, observed: list[int], picks: list[np.ndarray], most: bool = False) -> tuple[CliqueTree, list[np.ndarray]]:
+        """Clique tree of the unobserved nodes and its beliefs, one case per pattern; the root's belief is P(evidence).
+
+        With ``most``, beliefs are the greatest joint probabilities instead of sums.
+        """
         pick, factors = dict(zip(observed, picks)), []
         for axes, table in self.tables:
             fixed = [i for i, axis in enumerate(axes) if axis in pick]
@@ -222,7 +225,7 @@ class Network:
             factors.append(([axis for axis in axes if axis not in pick], table))
         tree = clique_tree(tuple(tuple(axes) for axes, _ in factors),
                            tuple((i, len(self.states[n])) for i, n in enumerate(self.names)))
-        return tree, tree.calibrate(factors)
+        return tree, tree.calibrate(factors, np.max if most else np.sum)
 
     def score(self, patterns: list[dict[str, str]], nodes: list[str] | None = None):
         """Unnormalised marginals of ``nodes`` (all by default), shape (B, |X|), and P(evidence) (B,) for
@@ -266,27 +269,16 @@ def score_patterns(patterns: DataFrame, defs: DataFrame, partitions: int | None
     """Score distinct (network, pattern) rows; a pattern is ``node<2>state`` items joined by ``<1>``.
 
     Patterns are grouped by network and signature (their observed nodes), so
-    each signature's tables are computed once; signatures are hashed into a
-    few buckets per core so each Python call handles many of them, and each bucket gets
-    its network's definition once.  Patterns of unknown or invalid networks have no rows.  Output:
+    each signature's tables are computed once.  Patterns of unknown or invalid networks have no rows.  Output:
     one row per pattern, node and state with the normalised posterior ``p``
     (null when the evidence is impossible) and ``p_evidence``.  ``nodes`` limits the
     work and the rows to those nodes; an empty list leaves one node per network, for its ``p_evidence``.
     """
-    spark = patterns.sparkSession
     nodes = None if nodes is None else list(nodes)
-    parts = partitions or max(spark.sparkContext.defaultParallelism,
-                              int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
-    sig = pattern_signature(F.col("pattern"))
-    known = valid_definitions(defs).where(F.col("node").isin(nodes) if nodes else F.lit(True)).select("network").distinct()
-    keyed = patterns.select("network", "pattern").join(known, "network", "left_semi").withColumn("signature", sig) \
-        .withColumn("bucket", F.pmod(F.xxhash64("network", "signature"), F.lit(4 * parts)))
-    # The input is small but each group is CPU-bound: spread the buckets over
-    # all cores with an explicit partition count (not merged by AQE).
-    keyed = keyed.repartition(parts, "network", "bucket")
 
-    def score_signature(net: Network, names: list[str], net_name: str, pats: list[str]):
-        marg, p_e = net.score([decode_pattern(p) for p in pats], names)
+    def score_signature(net: Network, net_name: str, pats: list[str], decoded: list[dict[str, str]]) -> pd.DataFrame:
+        names = [n for n in net.names if nodes is None or n in nodes] if nodes != [] else net.names[:1]
+        marg, p_e = net.score(decoded, names)
         cols = {k: [] for k in ("node", "state", "state_index", "p")}
         n_pat = len(pats)
         with np.errstate(all="ignore"):
@@ -304,19 +296,37 @@ def score_patterns(patterns: DataFrame, defs: DataFrame, partitions: int | None
         return pd.DataFrame({"network": net_name, "pattern": pat_col,
                              **{k: np.concatenate(v) for k, v in cols.items()}, "p_evidence": pe_col})
 
+    return by_signature(patterns, defs, score_signature, PATTERN_SCHEMA, partitions, nodes)
+
+
+def by_signature(patterns: DataFrame, defs: DataFrame, work, schema: str, partitions: int | None = None,
+                 nodes: Sequence[str] | None = None) -> DataFrame:
+    """Rows of ``work(network, its name, patterns, decoded patterns)`` for all patterns that observe the same nodes.
+
+    Signatures are hashed into a few buckets per core, so each Python call handles many of them, and each bucket gets
+    its network's definition once.  Networks that are unknown, invalid or without any of the ``nodes`` have no rows.
+    """
+    spark = patterns.sparkSession
+    parts = partitions or max(spark.sparkContext.defaultParallelism,
+                              int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    known = valid_definitions(defs).where(F.col("node").isin(nodes) if nodes else F.lit(True)).select("network").distinct()
+    keyed = patterns.select("network", "pattern").join(known, "network", "left_semi").withColumn("signature", pattern_signature(F.col("pattern"))) \
+        .withColumn("bucket", F.pmod(F.xxhash64("network", "signature"), F.lit(4 * parts)))
+    # The input is small but each group is CPU-bound: spread the buckets over
+    # all cores with an explicit partition count (not merged by AQE).
+    keyed = keyed.repartition(parts, "network", "bucket")
+
     def run(definition: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
-        net_name = pdf["network"].iloc[0]
         net = Network(definition.to_dict("records"))
-        names = [n for n in net.names if nodes is None or n in nodes] if nodes != [] else net.names[:1]
-        frames = [score_signature(net, names, net_name, grp["pattern"].tolist()) for _, grp in pdf.groupby("signature")]
-        out = pd.concat(frames, ignore_index=True)
-        return out.astype({"state_index": "int32"})
+        frames = [work(net, pdf["network"].iloc[0], grp["pattern"].tolist(), [decode_pattern(p) for p in grp["pattern"]])
+                  for _, grp in pdf.groupby("signature")]
+        return pd.concat(frames, ignore_index=True)
 
     wanted = keyed.select(F.col("network").alias("for_network"), F.col("bucket").alias("for_bucket")).distinct()
     definitions = (valid_definitions(defs).select("network", "node", "seq", "states", "parents", "shape", "probabilities")
                    .join(wanted, F.col("network") == F.col("for_network")).drop("network"))
     return (definitions.groupBy("for_network", "for_bucket").cogroup(keyed.groupBy("network", "bucket"))
-            .applyInPandas(run, PATTERN_SCHEMA))
+            .applyInPandas(run, schema))
 
 
 def case_patterns(cases: DataFrame, evidence: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def product(factors: list[Table], axes: list[int]) -> np.ndarray:
     return out
 
 
-def summed(axes: list[int], table: np.ndarray, wanted: list[int]) -> np.ndarray:
-    """``table`` over ``axes`` with all but the ``wanted`` ones summed out, in the wanted order."""
-    table = table.sum(axis=tuple(1 + i for i, a in enumerate(axes) if a not in wanted))
+def summed(axes: list[int], table: np.ndarray, wanted: list[int], reduce=np.sum) -> np.ndarray:
+    """``table`` over ``axes`` with all but the ``wanted`` ones summed out (or their maximum taken), in the wanted order."""
+    table = reduce(table, axis=tuple(1 + i for i, a in enumerate(axes) if a not in wanted))
     left = [a for a in axes if a in wanted]
     return table.transpose([0, *(1 + left.index(a) for a in wanted)])
 
@@ -59,19 +59,15 @@ class CliqueTree:
         self.home = [min((place[v] for v in scope), default=root) for scope in scopes]
         self.place = place
 
-    def calibrate(self, tables: list[Table]) -> list[np.ndarray]:
-        """For each clique, the product of all ``tables`` summed over the variables outside it.
-
-        States that are absent (a variable without a table in some case) don't occur: every
-        variable has the states of its tables.
-        """
+    def calibrate(self, tables: list[Table], reduce=np.sum) -> list[np.ndarray]:
+        """For each clique, the product of all ``tables`` summed over the variables outside it (or its maximum over them)."""
         own: list[list[Table]] = [[] for _ in self.cliques]
         for home, table in zip(self.home, tables):
             own[home].append(table)
         below: list[dict[int, Table]] = [{} for _ in self.cliques]
         for i, above in enumerate(self.above):
             clique = self.cliques[i]
-            message = product(own[i] + list(below[i].values()), clique).sum(axis=1)
+            message = reduce(product(own[i] + list(below[i].values()), clique), axis=1)
             below[above][i] = (clique[1:], message)
         beliefs: list[np.ndarray] = [np.empty(0)] * len(self.cliques)
         for i in reversed(range(len(self.cliques))):
@@ -80,7 +76,7 @@ class CliqueTree:
             for child in below[i]:
                 rest = own[i] + [message for other, message in below[i].items() if other != child]
                 shared = self.cliques[child][1:]
-                own[child].append((shared, summed(clique, product(rest, clique), shared)))
+                own[child].append((shared, summed(clique, product(rest, clique), shared, reduce)))
         return beliefs
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from civitas.operators import bayes as B
 from civitas.operators import network_learning as L
+from civitas.operators.explanations import best_explanations
 from civitas.sources.tables import materialize, read_table
 
 DEFAULT_NETWORK = "incident_net"
@@ -104,6 +105,14 @@ def case_most_likely_states(spark: SparkSession, base: str) -> DataFrame:
     return B.most_likely(marg, current)
 
 
+def case_best_explanation(spark: SparkSession, base: str) -> DataFrame:
+    """For each case the one most probable joint state of all nodes given its evidence."""
+    defs, cases, ev = _inputs(spark, base)
+    per_case = materialize(spark, B.case_patterns(cases, B.current_evidence(ev, cases, defs)), "case_patterns")
+    best = materialize(spark, best_explanations(per_case.select("network", "pattern").distinct(), defs), "best_explanations")
+    return per_case.join(best, ["network", "pattern"]).select("case_id", "node", "state", "p")
+
+
 def learn_network_tables(spark: SparkSession, base: str, network: str = DEFAULT_NETWORK, rounds: int = 10) -> DataFrame:
     """Conditional tables of ``network`` learned from the evidence of all its cases, next to the stored ones.
 
