@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -55,6 +56,35 @@ def test_spread_anchors(spark, monkeypatch):
     check(spark, corpus(2))
 
 
+def test_common_line(spark, monkeypatch):
+    """A line in every document, each time between other words, is cut into blocks."""
+    monkeypatch.setattr(R, "SHARD_PIECES", 20)
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(5))
+    line = " ".join(word() for _ in range(30))
+    check(spark, [(i, " ".join([*(word() for _ in range(20)), line, *(word() for _ in range(20))])) for i in range(300)])
+
+
+def test_suffix_order_and_common_prefixes():
+    draw = random.Random(5)
+    for text in (b"", b"a", b"\0" * 40, b"ab" * 50, bytes(draw.choice(b"\0ab") for _ in range(3000)), b"\0a\0\0a\0\0"):
+        order, rank = R.suffix_array(np.frombuffer(text, np.uint8))
+        assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+        assert rank[order].tolist() == list(range(len(text)))
+        shared = R.common_prefixes(np.frombuffer(text, np.uint8), order, rank, 30, lanes=7)
+        pairs = zip(order[1:], order)
+        assert shared.tolist() == [0] * min(1, len(text)) + [len(os.path.commonprefix([text[a:], text[b:]])[:30]) for a, b in pairs]
+
+
+def test_merge_by_binary_search():
+    strings = lambda *s: np.array(s, "S100")
+    one = strings(b"b", b"d"), np.array([[1, 5], [2, 0]])
+    other = strings(b"a", b"b", b"d", b"e"), np.array([[9, 1], [1, 4], [3, 7], [0, 0]])
+    (merged, places), later = R.merge_sorted(one, other)
+    assert merged.tolist() == [b"a", b"b", b"d", b"e"] and places.tolist() == [[9, 1], [1, 4], [2, 0], [0, 0]]
+    assert later.tolist() == [[1, 5], [3, 7]]
+
+
 def test_empty_table(spark):
     assert R.remove_repeats(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
