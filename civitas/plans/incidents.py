@@ -14,8 +14,7 @@ from civitas.functions.flags import category_flag, text_flag
 from civitas.operators.aggregates import rate_by, share_by
 from civitas.operators.latest import latest_by
 from civitas.session import fresh_dir
-from civitas.sources.changelog import upsert_latest
-from civitas.sources.tables import read_table, register_view
+from civitas.sources.tables import read_table, register_view, upsert_latest
 
 INCIDENT_KEY = "incident_id"
 INCIDENT_ORDER = "updated_on"

@@ -17,8 +17,7 @@ from civitas.operators import smoothing as SM
 from civitas.operators import smoothing_search as SE
 from civitas.operators.latest import latest_by
 from civitas.session import fresh_dir
-from civitas.sources.tables import materialize, read_table, write_table
-from civitas.sources.changelog import upsert_latest
+from civitas.sources.tables import materialize, read_table, upsert_latest, write_table
 
 POINT_KEYS = ["series_id", "period"]
 PERIOD = 12

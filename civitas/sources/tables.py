@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from civitas.operators.latest import latest_by
 from civitas.session import fresh_dir
 
 
@@ -52,6 +55,15 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     return path
 
 
+def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Append the newest row per key of ``updates`` to the table at ``path``; return each key's row of greatest ``order``.
+
+    Older rows that arrive late, and updates repeated after a failure, change nothing.
+    """
+    write_table(latest_by(updates, keys, order), path, "append")
+    return latest_by(spark.read.parquet(path), keys, order)
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint root and read it back.
 

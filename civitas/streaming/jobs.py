@@ -12,10 +12,8 @@ from two pieces:
   ``batch=<id>`` holding the rows the batch appends or changes - so a batch
   replayed after a failure overwrites its own output instead of adding to it.
 
-Keyed tables are merge-on-read (``civitas.sources.changelog``): a batch writes
-only the keys it changes and every ``compact_every`` batches the table is
-compacted into a snapshot, so the cost of a batch follows the batch, not the
-size of the table.
+Keyed tables are plain Parquet (``civitas.sources.batches``): a batch adds only the
+rows of the keys it changes, and readers take each key's latest row or sum.
 
 Every job runs with ``trigger(availableNow=True)``: it processes what has
 arrived, commits, and stops; running it again resumes from the checkpoint.
@@ -35,11 +33,10 @@ from civitas.operators.latest import latest_by
 from civitas.plans import incident_lines as IL
 from civitas.plans import questions as QS
 from civitas.session import fresh_dir
-from civitas.sources import changelog as CL
+from civitas.sources.batches import read_batches, start_table, write_batch, write_keyed_batch
 from civitas.sources.lines import first_line
 from civitas.sources.streams import read_stream
 from civitas.sources.tables import read_table
-from civitas.sources.versioned import commit_version, read_version
 
 BatchHook = Callable[[int], None]
 
@@ -55,12 +52,11 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append", on_b
     query.awaitTermination()
 
 
-def upsert_changes(spark: SparkSession, table_dir: str, changes: DataFrame, keys: list[str], batch_id: int,
-                   compact_every: int) -> DataFrame:
-    """Record batch ``batch_id``'s changed rows of a keyed table; return them as stored."""
-    stored = CL.write_changes(changes, table_dir, batch_id)
-    CL.compact(spark, table_dir, keys, batch_id, "last", compact_every)
-    return stored
+def _keep_latest(stream: DataFrame, table: str, keys: list[str], checkpoint: str, on_batch: BatchHook | None) -> DataFrame:
+    """Add the changed rows of ``stream`` to ``table`` batch by batch; return the latest row of each key."""
+    start_table(stream.sparkSession, table, stream.schema)
+    _run(stream, lambda df, b: write_batch(df, table, b), checkpoint, "update", on_batch)
+    return latest_by(read_batches(stream.sparkSession, table, stream.schema), keys, "batch").drop("batch")
 
 
 def _dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
@@ -72,18 +68,14 @@ def _dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str
 
 
 def stream_directed_edges(spark: SparkSession, base: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None,
-                          compact_every: int = 10) -> DataFrame:
+                          max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None) -> DataFrame:
     """Keep the deduplicated directed edge table current; the smallest edge_seq's weight wins."""
     out_dir, ck = _dirs(spark, "stream_directed_edges", out_dir)
-    table = f"{out_dir}/edges"
     edges = read_stream(spark, base, "graph_edges", max_files_per_trigger)
     agg = edges.groupBy("src", "dst").agg(
         F.min_by(F.coalesce(F.col("weight"), F.lit(1.0)), "edge_seq").alias("weight"),
         F.min("edge_seq").alias("first_seq"))
-    _run(agg, lambda df, b: upsert_changes(spark, table, df, ["src", "dst"], b, compact_every), ck, "update", on_batch)
-    out = CL.read_current(spark, table, ["src", "dst"])
-    return out if out is not None else spark.createDataFrame([], "src string, dst string, weight double, first_seq long")
+    return _keep_latest(agg, f"{out_dir}/edges", ["src", "dst"], ck, on_batch)
 
 
 MEMBER_SCHEMA = "vertex string, list string, other string, seq long, batch long, part int"
@@ -135,19 +127,14 @@ def stream_graph_tables(spark: SparkSession, base: str, out_dir: str | None = No
 
 def stream_latest_series_points(spark: SparkSession, base: str, out_dir: str | None = None,
                                 max_files_per_trigger: int | None = None,
-                                on_batch: BatchHook | None = None, compact_every: int = 10) -> DataFrame:
+                                on_batch: BatchHook | None = None) -> DataFrame:
     """Keep current route figures: the latest recorded non-null count per route and month."""
     out_dir, ck = _dirs(spark, "stream_latest_series_points", out_dir)
-    table = f"{out_dir}/figures"
     pts = read_stream(spark, base, "series_points", max_files_per_trigger).filter(F.col("passengers").isNotNull())
     agg = pts.groupBy("series_id", "period").agg(
         F.max_by(F.struct("passengers", "recorded_at"), "recorded_at").alias("r"))
     flat = agg.select("series_id", "period", "r.passengers", "r.recorded_at")
-    keys = ["series_id", "period"]
-    _run(flat, lambda df, b: upsert_changes(spark, table, df, keys, b, compact_every), ck, "update", on_batch)
-    out = CL.read_current(spark, table, keys)
-    return out if out is not None else spark.createDataFrame(
-        [], "series_id string, period date, passengers long, recorded_at timestamp_ntz")
+    return _keep_latest(flat, f"{out_dir}/figures", ["series_id", "period"], ck, on_batch)
 
 
 # ---------------------------------------------------------------- incident lines
@@ -165,11 +152,9 @@ def stream_incident_ingest(spark: SparkSession, base: str, out_dir: str | None =
     header_dir = f"{out_dir}/header"
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        header = read_version(spark, header_dir, before=batch_id + 1)
-        if header is None:
-            commit_version(first_line(df), header_dir, batch_id)
-            header = read_version(spark, header_dir)
-        p = IL.parsed(df.select("line_id", "line"), header)
+        if batch_id == 0:
+            first_line(df).write.mode("overwrite").parquet(header_dir)
+        p = IL.parsed(df.select("line_id", "line"), spark.read.parquet(header_dir))
         p.persist()
         IL.valid_records(p).write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
         IL.quarantined(p).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
@@ -184,65 +169,43 @@ def stream_incident_ingest(spark: SparkSession, base: str, out_dir: str | None =
 # ---------------------------------------------------------------- incidents panel
 
 
-def _panel_rows(cur: DataFrame, sign: int, year: int) -> DataFrame:
+def _panel_changes(versions: DataFrame, year: int) -> DataFrame:
+    """What incident versions add to the panel (``sign`` 1) or take from it (-1)."""
     day = leading_date(F.col("date_text"))
-    return cur.select(F.col("beat").alias("key"), iso_week(day).alias("week"), year_text(day).alias("_y"),
-                      F.lit(sign).alias("d"), (category_flag(F.col("primary_type")) * sign).alias("df")) \
-        .filter(F.col("key").isNotNull() & (F.col("_y") == f"{year:04d}"))
+    return (versions.select(F.col("beat").alias("key"), iso_week(day).alias("week"), year_text(day).alias("year"), "sign",
+                            (category_flag(F.col("primary_type")) * F.col("sign")).alias("flagged"))
+            .where(F.col("key").isNotNull() & (F.col("year") == f"{year:04d}"))
+            .groupBy("key", "week").agg(F.sum("sign").cast("long").alias("total"), F.sum("flagged").cast("long").alias("n_flagged")))
 
 
 def stream_weekly_beat_panel(spark: SparkSession, base: str, out_dir: str | None = None, year: int = 2015,
-                             max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None,
-                             compact_every: int = 10) -> DataFrame:
+                             max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None) -> DataFrame:
     """Keep the weekly beat panel current while incident versions stream in.
 
-    Per batch: the newest version of each incident in the batch is compared
-    with the current version of the same incidents (a semi-join of the batch's
-    ids against the current-versions table); only strictly newer versions
-    count.  Each replaced version withdraws its panel contribution and each new
-    version adds one, and the batch records just these count deltas, so the
-    panel is the sum of its deltas and never rewritten as a whole.
+    Per batch, the newest version of each incident in it is compared with the newest one
+    before; only the key ranges of the batch's incidents are read.  A strictly newer version
+    adds to the panel and takes back what the replaced one had added.  The batch
+    writes just these changes of counts, and the panel is their sum.
     """
     out_dir, ck = _dirs(spark, "stream_weekly_beat_panel", out_dir)
-    cur_dir, panel_dir = f"{out_dir}/current", f"{out_dir}/panel"
-    cols = ["incident_id", "updated_on", "beat", "date_text", "primary_type"]
-    panel_keys = ["key", "week"]
+    versions_dir, panel_dir = f"{out_dir}/versions", f"{out_dir}/panel"
+    fields = ["beat", "date_text", "primary_type"]
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        batch = latest_by(df.select(*cols), ["incident_id"], "updated_on")
-        prev = CL.read_current(spark, cur_dir, ["incident_id"], upto=batch_id - 1)
-        if prev is None:
-            newer, replaced = batch, None
-        else:
-            old = prev.join(batch.select("incident_id"), "incident_id", "left_semi") \
-                .select(*[F.col(c).alias(f"o_{c}") for c in cols])
-            j = batch.join(old, batch["incident_id"] == old["o_incident_id"], "left")
-            changed = j.filter(F.col("o_updated_on").isNull() | (F.col("updated_on") > F.col("o_updated_on")))
-            # Stage the comparison once (replaced on a replay); both outputs read it.
-            staged = f"{out_dir}/_staging/batch={batch_id}"
-            changed.write.mode("overwrite").parquet(staged)
-            changed = spark.read.parquet(staged)
-            newer = changed.select(*cols)
-            replaced = changed.filter(F.col("o_incident_id").isNotNull()).select(
-                *[F.col(f"o_{c}").alias(c) for c in cols])
-        newer = CL.write_changes(newer, cur_dir, batch_id)
-        contrib = _panel_rows(newer, 1, year)
-        if replaced is not None:
-            contrib = contrib.unionByName(_panel_rows(replaced, -1, year))
-        delta = contrib.groupBy(*panel_keys).agg(F.sum("d").cast("long").alias("total"),
-                                                 F.sum("df").cast("long").alias("n_flagged"))
-        CL.write_changes(delta, panel_dir, batch_id)
-        CL.compact(spark, cur_dir, ["incident_id"], batch_id, "last", compact_every)
-        CL.compact(spark, panel_dir, panel_keys, batch_id, "sum", compact_every)
-
+        newest = latest_by(df.select("incident_id", "updated_on", *fields), ["incident_id"], "updated_on")
+        known = write_keyed_batch(newest, versions_dir, batch_id, "incident_id")
+        new = known.where(F.col("batch") == batch_id)
+        old = latest_by(known.where(F.col("batch") < batch_id), ["incident_id"], "updated_on").select(
+            "incident_id", F.col("updated_on").alias("replaced_on"), F.struct(*fields, F.lit(-1).alias("sign")).alias("replaced"))
+        changed = new.join(old, "incident_id", "left").where(F.col("replaced_on").isNull() | (F.col("updated_on") > F.col("replaced_on")))
+        both = changed.select(F.inline(F.array(F.struct(*fields, F.lit(1).alias("sign")), F.col("replaced"))))
+        write_batch(_panel_changes(both, year), panel_dir, batch_id)
+
+    panel = spark.createDataFrame([], "key string, week int, total long, n_flagged long").schema
+    start_table(spark, panel_dir, panel)
     _run(read_stream(spark, base, "incidents", max_files_per_trigger), handle, ck, "append", on_batch)
-    panel = CL.read_current(spark, panel_dir, panel_keys, "sum")
-    if panel is None:
-        return spark.createDataFrame([], "key string, week int, total long, n_other long, n_flagged long")
-    return panel.filter(F.col("total") > 0).select(
-        "key", "week", F.col("total").cast("long").alias("total"),
-        (F.col("total") - F.col("n_flagged")).cast("long").alias("n_other"),
-        F.col("n_flagged").cast("long").alias("n_flagged"))
+    sums = read_batches(spark, panel_dir, panel).groupBy("key", "week").agg(F.sum("total").alias("total"), F.sum("n_flagged").alias("n_flagged"))
+    return sums.where("total > 0").select("key", "week", "total", (F.col("total") - F.col("n_flagged")).alias("n_other"), "n_flagged")
 
 
 # ---------------------------------------------------------------- questions
@@ -273,19 +236,16 @@ def stream_answer_questions(spark: SparkSession, base: str, out_dir: str | None
 
 
 def stream_case_marginals(spark: SparkSession, base: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None,
-                          compact_every: int = 10) -> DataFrame:
+                          max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None) -> DataFrame:
     """Keep every case's marginals current as evidence operations stream in.
 
     Valid operations are folded per (case, node) by the largest evidence_id in
     the state store, so late or out-of-order rows land in log order.  Each
-    batch records the evidence rows it touched, rescores only the cases it
-    touched and records their marginals as changed keys; the first batch
-    scores every case.
+    batch writes the evidence it changed, reads the key ranges of the cases it
+    touched and writes their new marginals; the first batch scores every case.
     """
     out_dir, ck = _dirs(spark, "stream_case_marginals", out_dir)
     ev_dir, marg_dir = f"{out_dir}/evidence", f"{out_dir}/marginals"
-    ev_keys, marg_keys = ["case_id", "node"], ["case_id", "node", "state"]
     defs = read_table(spark, base, "bn_nodes")
     cases = read_table(spark, base, "bn_cases").select("case_id", "network")
     known = B.valid_definitions(defs).select("network").distinct()
@@ -302,24 +262,16 @@ def stream_case_marginals(spark: SparkSession, base: str, out_dir: str | None =
         return pats.join(scores, ["network", "pattern"]).select("case_id", "node", "state", "p")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        first = CL.is_empty(spark, marg_dir, upto=batch_id - 1)
-        staged = CL.write_changes(df, ev_dir, batch_id)
-        evidence = CL.read_current(spark, ev_dir, ev_keys, upto=batch_id)
-        current = evidence.filter(F.col("action") == "set").select("case_id", "node", "state")
-        if first:
-            marg = score(cases, current)
-        else:
-            # Every case's marginals cover all nodes and states of its network,
-            # so rescored rows replace the previous ones key for key.
-            touched = staged.select("case_id").distinct()
-            marg = score(cases.join(touched, "case_id", "left_semi"), current.join(touched, "case_id", "left_semi"))
-        CL.write_changes(marg, marg_dir, batch_id)
-        CL.compact(spark, ev_dir, ev_keys, batch_id, "last", compact_every)
-        CL.compact(spark, marg_dir, marg_keys, batch_id, "last", compact_every)
-
+        evidence = latest_by(write_keyed_batch(df, ev_dir, batch_id, "case_id"), ["case_id", "node"], "batch")
+        current = evidence.where("action = 'set'").select("case_id", "node", "state")
+        # A case's marginals cover all nodes and states of its network, so new rows replace the earlier ones key for key.
+        touched = cases if batch_id == 0 else cases.join(df.select("case_id").distinct(), "case_id", "left_semi")
+        write_batch(score(touched, current), marg_dir, batch_id)
+
+    marginals = spark.createDataFrame([], "case_id long, node string, state string, p double").schema
+    start_table(spark, marg_dir, marginals)
     _run(last, handle, ck, "update", on_batch)
-    out = CL.read_current(spark, marg_dir, marg_keys)
-    if out is None:
-        empty = spark.createDataFrame([], "case_id long, node string, state string")
-        out = score(cases, empty)
-    return out
+    written = read_batches(spark, marg_dir, marginals)
+    if written.isEmpty():  # no evidence has arrived
+        return score(cases, spark.createDataFrame([], "case_id long, node string, state string"))
+    return latest_by(written, ["case_id", "node", "state"], "batch").drop("batch")

@@ -32,8 +32,7 @@ def test_current_incidents_table(spark, sf001):
 
 def test_current_incidents_merge_in_batches(spark, sf001, tmp_path):
     """Merging the export in two batches, newest first, gives the same table."""
-    from civitas.sources.changelog import upsert_latest
-    from civitas.sources.tables import read_table
+    from civitas.sources.tables import read_table, upsert_latest
     df = read_table(spark, sf001, "incidents")
     late = df.filter("updated_on >= timestamp'2015-06-01'")
     early = df.filter("updated_on < timestamp'2015-06-01'")
