@@ -24,6 +24,7 @@ yhat[t] and states l, b, s:
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,30 +38,20 @@ Z95 = 1.959964  # standard normal quantile for a two-sided 95% interval
 # ---------------------------------------------------------------- kernels (one series)
 
 
-def _centered_trend(y: np.ndarray, p: int) -> np.ndarray:
-    n = len(y)
-    out = np.full(n, np.nan)
-    half = p // 2
-    if p % 2 == 0:
-        w = np.r_[0.5, np.ones(p - 1), 0.5] / p
-    else:
-        w = np.ones(p) / p
-    for i in range(half, n - half):
-        out[i] = float(np.dot(w, y[i - half:i + half + 1]))
-    return out
-
-
 def decomposition_start(y: np.ndarray, p: int, kind: str) -> tuple[float, float, np.ndarray]:
     """Starting level, trend and p seasons from the decomposition of the first 2p points."""
-    head = y[:2 * p]
-    trend = _centered_trend(head, p)
-    detr = head / trend if kind == "multiplicative" else head - trend
-    fig = np.array([np.nanmean(detr[i::p]) for i in range(p)])
-    fig = fig / fig.mean() if kind == "multiplicative" else fig - fig.mean()
-    tv = trend[~np.isnan(trend)]
-    x = np.arange(1, len(tv) + 1, dtype=float)
-    slope, intercept = np.polyfit(x, tv, 1)
-    return float(intercept), float(slope), fig
+    head, half = y[:2 * p], p // 2
+    weights = np.r_[0.5, np.ones(p - 1), 0.5] / p if p % 2 == 0 else np.ones(p) / p
+    values = np.convolve(head, weights, "valid")
+    trend = np.full(2 * p, np.nan)
+    trend[half:half + len(values)] = values
+    detrended = head / trend if kind == "multiplicative" else head - trend
+    figure = np.nanmean(detrended.reshape(2, p), axis=0)
+    figure = figure / figure.mean() if kind == "multiplicative" else figure - figure.mean()
+    x = np.arange(1, len(values) + 1, dtype=float)
+    x -= (middle := x.mean())
+    slope = float(x @ values / (x @ x))
+    return float(values.mean()) - slope * float(middle), slope, figure
 
 
 def min_points(kind: str, p: int) -> int:
@@ -134,6 +125,40 @@ def run(y: np.ndarray, kind: str, alpha, beta, gamma=0.0, p: int = 12, paths: bo
     return res
 
 
+def run_one(y: np.ndarray, kind: str, alpha: float, beta: float, gamma: float = 0.0, p: int = 12) -> dict:
+    """What :func:`run` returns for a single set of constants, many times sooner: plain numbers need no vectors."""
+    seasonal, times = kind in ("additive", "multiplicative"), kind == "multiplicative"
+    if kind == "level":
+        return run(y, kind, alpha, beta, gamma, p)
+    start = p if seasonal else 2
+    level, trend, ring = decomposition_start(y, p, kind) if seasonal else (y[1], y[1] - y[0], np.zeros(0))
+    level, trend, ring = float(level), float(trend), ring.tolist()
+    sse, season, steps = 0.0, math.nan, []
+    try:
+        for i, value in enumerate(y[start:].tolist()):
+            ahead = level + trend
+            if times:
+                old = ring[i % p]
+                guess, new = ahead * old, alpha * (value / old) + (1 - alpha) * ahead
+                ring[i % p] = season = gamma * (value / new) + (1 - gamma) * old
+            elif seasonal:
+                old = ring[i % p]
+                guess, new = ahead + old, alpha * (value - old) + (1 - alpha) * ahead
+                ring[i % p] = season = gamma * (value - new) + (1 - gamma) * old
+            else:
+                guess, new = ahead, alpha * value + (1 - alpha) * ahead
+            trend = beta * (new - level) + (1 - beta) * trend
+            level = new
+            sse += (value - guess) * (value - guess)
+            steps.append((guess, level, trend, season))
+    except ZeroDivisionError:  # vectors carry on with infinite values
+        return run(y, kind, alpha, beta, gamma, p)
+    paths = np.array(steps, dtype=float).reshape(-1, 4, 1)
+    out = {"sse": np.array([sse]), "level": np.array([level]), "trend": np.array([trend]), "start": start,
+           **{name: paths[:, i] for i, name in enumerate(("yhat", "l", "b", "s"))}}
+    return out | {"seasons": np.roll(np.array(ring)[:, None], -(len(steps) % p), axis=0)} if seasonal else out
+
+
 def forecast(state: dict, kind: str, k: int, p: int = 12) -> np.ndarray:
     """fit[h] for h = 1..k from the final state of a single-candidate run."""
     h = np.arange(1, k + 1, dtype=float)
@@ -152,17 +177,12 @@ def interval_halfwidth(state: dict, kind: str, resid: np.ndarray, alpha: float,
     beta = 0.0 if kind == "level" else beta
     j = np.arange(1, k, dtype=float)
     psi = alpha * (1 + j * beta) + np.where(j % p == 0, g * (1 - alpha), 0.0)
-    out = np.empty(k)
     if kind == "multiplicative":
         s = state["seasons"][:, 0]
-
-        def season_at(hh):
-            return s[(hh - 1) % p]
-        for hi in range(1, k + 1):
-            jj = np.arange(1, hi)
-            ratio = np.array([season_at(hi) / season_at(hi - x) for x in jj]) if hi > 1 else np.array([])
-            v = 1.0 + float(np.sum((psi[: hi - 1] * ratio) ** 2))
-            out[hi - 1] = z * math.sqrt(sigma2 * v)
+        h, back = np.arange(k)[:, None], np.arange(1, k)
+        with np.errstate(all="ignore"):
+            spread_by = np.where(back <= h, psi * (s[h % p] / s[(h - back) % p]), 0.0)
+            out = z * np.sqrt(sigma2 * (1.0 + (spread_by ** 2).sum(axis=1)))
     else:
         cum = np.concatenate([[0.0], np.cumsum(psi ** 2)])
         out = z * np.sqrt(sigma2 * (1.0 + cum[:k]))
@@ -185,6 +205,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+def whole_series(series: DataFrame) -> DataFrame:
+    """One row per series with its times ``t`` and values ``y`` in order, spread over all cores."""
+    points = (spread(series.select("series_id", "t", "y"), "series_id").groupBy("series_id")
+              .agg(F.array_sort(F.collect_list(F.struct("t", "y"))).alias("points")))
+    return points.select("series_id", F.col("points.t").alias("t"), F.col("points.y").alias("y"))
+
+
 def usable(y: np.ndarray, kind: str, p: int) -> bool:
     """Whether a series is long and positive enough for a fit of this kind."""
     if len(y) < min_points(kind, p) or np.isnan(y).any():
@@ -223,29 +250,32 @@ FORECAST_SCHEMA = "series_id string, kind string, h int, fit double, lwr double,
 def forecast_with_bounds(series: DataFrame, constants: DataFrame, k: int = 24, p: int = 12, z: float = Z95) -> DataFrame:
     """Forecasts h = 1..k with normal bounds for each (series, kind) row of ``constants``.
 
-    ``constants`` holds series_id, kind, alpha, beta, gamma; it is joined to the
-    points so each series and its constants arrive in the same group.
+    ``constants`` holds series_id, kind, alpha, beta, gamma, once for each series and kind; it is joined to the
+    whole series, and a task goes through its series in batches.
     """
-    joined = series.select("series_id", "t", "y").join(
-        constants.select("series_id", "kind", "alpha", "beta", "gamma"), "series_id")
-
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        y = pdf["y"].to_numpy(dtype=float)
-        kind = pdf["kind"].iloc[0]
-        def num(v):
-            return 0.0 if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
-        a, b, g = float(pdf["alpha"].iloc[0]), num(pdf["beta"].iloc[0]), num(pdf["gamma"].iloc[0])
-        if not usable(y, kind, p):
-            return pd.DataFrame(columns=["series_id", "kind", "h", "fit", "lwr", "upr"])
-        r = run(y, kind, a, b, g, p)
-        fc = forecast(r, kind, k, p)
-        resid = y[r["start"]:] - r["yhat"][:, 0]
-        hw = interval_halfwidth(r, kind, resid, a, b, g, k, p, z)
-        return pd.DataFrame({"series_id": pdf["series_id"].iloc[0], "kind": kind,
-                             "h": np.arange(1, k + 1, dtype="int32"), "fit": fc, "lwr": fc - hw, "upr": fc + hw})
-
-    return spread(joined, "series_id", "kind").groupBy("series_id", "kind").applyInPandas(per_group, FORECAST_SCHEMA)
+    given = constants.groupBy("series_id").agg(F.collect_list(F.struct(
+        "kind", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("alpha", "beta", "gamma")])).alias("models"))
+    joined = whole_series(series).select("series_id", "y").join(given, "series_id")
+
+    def ahead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            names, kinds, fits, widths = [], [], [np.empty(0)], [np.empty(0)]
+            for name, values, models in zip(batch["series_id"], batch["y"], batch["models"]):
+                y = np.asarray(values, dtype=float)
+                for model in models:
+                    kind, a, b, g = (model[c] for c in ("kind", "alpha", "beta", "gamma"))
+                    if usable(y, kind, p):
+                        r = run_one(y, kind, a, b, g, p)
+                        names.append(name)
+                        kinds.append(kind)
+                        fits.append(forecast(r, kind, k, p))
+                        widths.append(interval_halfwidth(r, kind, y[r["start"]:] - r["yhat"][:, 0], a, b, g, k, p, z))
+            fit, width = np.concatenate(fits), np.concatenate(widths)
+            yield pd.DataFrame({"series_id": np.repeat(np.array(names, object), k), "kind": np.repeat(np.array(kinds, object), k),
+                                "h": np.tile(np.arange(1, k + 1, dtype="int32"), len(names)), "fit": fit,
+                                "lwr": fit - width, "upr": fit + width})
+
+    return spread(joined, "series_id").mapInPandas(ahead, FORECAST_SCHEMA)
 
 
 def constants_frame(series: DataFrame, kind: str, alpha: float, beta: float, gamma: float | None) -> DataFrame:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitas.operators.smoothing import KINDS, decomposition_start, run, spread, usable
+from civitas.operators.smoothing import KINDS, decomposition_start, run_one, usable, whole_series
 
 #: Grid of the level, trend and season constant.
 LEVELS = np.concatenate([[1e-6, 0.001, 0.004, 0.012, 0.03], np.linspace(0.05, 0.25, 11), np.linspace(0.3, 1, 15)])
@@ -33,7 +33,10 @@ ROUNDS = 100
 #: A start has arrived when ``CALM_STEPS`` steps lowered its error by less than this share, or no step of any size does.
 SMALL, CALM_STEPS = 1e-7, 3
 LEAST_DAMPING, MOST_DAMPING = 1e-7, 1e9
-SERIES_AT_ONCE = 40
+#: Rounds that every start walks, then the share of the way at which two starts count as next to each other.
+FREE_ROUNDS, NEXT_TO = 2, 0.004
+STEPS_LEFT = 30
+SERIES_AT_ONCE, POINTS_AT_ONCE = 500, 2048
 
 
 class Errors:
@@ -57,73 +60,140 @@ class Errors:
 
     def __call__(self, owner: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Error of series ``owner[k]`` under the constants ``points[k]``, infinite where the fit breaks down."""
-        return self.slopes(owner, points, with_slopes=False)[0]
+        return self.slopes(owner, points)[0]
 
-    def slopes(self, owner: np.ndarray, points: np.ndarray, with_slopes: bool = True):
-        """Errors, half their gradient (constants, k) and the Gauss-Newton half of their curvature.
+    def on_grid(self, grid: np.ndarray) -> np.ndarray:
+        """Error of every series (first axis) under each constants of ``grid``, infinite where the fit breaks down.
 
-        Each ``d_`` array holds the derivatives of its namesake by the constants (first axis).
+        One series at a time meets the whole grid, so that the states stay in the processor's cache.
         """
-        alpha, beta, gamma = points.T
+        alpha, beta, gamma = np.ascontiguousarray(grid.T)
+        times, rise = self.kind == "multiplicative", alpha * beta
+        turn = gamma if times else gamma * (1 - alpha)
+        scores = np.zeros((len(self.lengths), len(grid)))
+        ahead, error, surprise, change = np.empty((4, len(grid)))
+        with np.errstate(all="ignore"):
+            for i, total in enumerate(scores):
+                level, trend = np.full(len(grid), self.level[i]), np.full(len(grid), self.trend[i])
+                ring = np.repeat(self.season[:, i, None], len(grid), axis=1)
+                for t, y in enumerate(self.y[self.first:self.lengths[i], i].tolist()):
+                    season = ring[t % self.p]
+                    np.add(level, trend, out=ahead)
+                    if times:
+                        np.subtract(y, np.multiply(ahead, season, out=error), out=error)
+                        np.divide(error, season, out=surprise)
+                    else:
+                        np.subtract(y, ahead, out=error)
+                        if self.seasonal:
+                            error -= season
+                        surprise = error
+                    np.add(ahead, np.multiply(alpha, surprise, out=change), out=level)
+                    trend += np.multiply(rise, surprise, out=change)
+                    if times:
+                        np.subtract(np.divide(y, level, out=change), season, out=change)
+                        season += np.multiply(turn, change, out=change)
+                    elif self.seasonal:
+                        season += np.multiply(turn, surprise, out=change)
+                    total += np.multiply(error, error, out=change)
+        return np.where(np.isfinite(scores), scores, np.inf)
+
+    def slopes(self, owner: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Errors, half their gradient (constants, k) and the Gauss-Newton half of their curvature."""
+        parts = [self._slopes(owner[at:at + POINTS_AT_ONCE], points[at:at + POINTS_AT_ONCE])
+                 for at in range(0, len(owner), POINTS_AT_ONCE)]
+        return tuple(np.concatenate(part, axis=-1) for part in zip(*parts))
+
+    def _slopes(self, owner: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As :meth:`slopes`, for few enough points to stay in the processor's cache.
+
+        A surprise moves the level by ``alpha``, the trend by ``rise`` and the season by ``turn`` times its size.
+        Each ``d_`` array holds the derivatives of its namesake by these three (first axis); the chain rule
+        then gives those by the constants.
+        """
+        alpha, beta, gamma = np.ascontiguousarray(points.T)
         m, size, times = self.constants, len(owner), self.kind == "multiplicative"
+        rise, turn = alpha * beta, gamma if times else gamma * (1 - alpha)
+        values, lengths = self.y[:, owner], self.lengths[owner]
         level, trend, ring = self.level[owner], self.trend[owner], self.season[:, owner]
         d_level, d_trend, d_ring = np.zeros((m, size)), np.zeros((m, size)), np.zeros((self.p, m, size))
-        total, gradient, curvature = np.zeros(size), np.zeros((m, size)), np.zeros((m, m, size))
-        lengths = self.lengths[owner]
+        row = np.zeros((m + 1, size))
+        d_error, error = row[:m], row[m]
+        sums, products = np.zeros((m + 1, m + 1, size)), np.empty((m + 1, m + 1, size))
+        shortest, longest = lengths.min(), lengths.max()
         with np.errstate(all="ignore"):
-            for t in range(self.first, len(self.y)):
-                y, place = self.y[t][owner], (t - self.first) % self.p
-                ahead, season = level + trend, ring[place].copy()
+            for t in range(self.first, longest):
+                y, place = values[t], (t - self.first) % self.p
+                season, d_season = ring[place], d_ring[place]
+                level += trend
+                d_level += d_trend
                 if times:
-                    error, surprise = y - ahead * season, y / season - ahead
+                    np.subtract(y, level * season, out=error)
+                    surprise = error / season
+                    np.negative(d_level * season + level * d_season, out=d_error)
+                    d_surprise = (d_error - surprise * d_season) / season
                 else:
-                    error = surprise = y - ahead - season
-                new = ahead + alpha * surprise
-                turn = new - level - trend
-                if self.seasonal:
-                    shift = (y / new if times else y - new) - season
-                    ring[place] = season + gamma * shift
-                inside = t < lengths
-                error = np.where(inside, error, 0.0)
-                total += error * error
-                if with_slopes:
-                    d_ahead, d_season = d_level + d_trend, d_ring[place]
-                    if times:
-                        d_error = -(d_ahead * season + ahead * d_season)
-                        d_surprise = -(y / season ** 2) * d_season - d_ahead
-                    else:
-                        d_error = d_surprise = -(d_ahead + d_season)
-                    d_new = d_ahead + alpha * d_surprise
-                    d_new[0] += surprise
+                    np.subtract(y, level, out=error)
+                    np.negative(d_level, out=d_error)
                     if self.seasonal:
-                        d_shift = (-(y / new ** 2) if times else -1) * d_new - d_season
-                        d_ring[place] = d_season + gamma * d_shift
-                        d_ring[place][2] += shift
-                    if m > 1:
-                        d_trend = d_trend + beta * (d_new - d_ahead)
-                        d_trend[1] += turn
-                    d_level = d_new
-                    d_error = np.where(inside, d_error, 0.0)
-                    gradient += d_error * error
-                    curvature += d_error[:, None] * d_error
+                        error -= season
+                        d_error -= d_season
+                    surprise, d_surprise = error, d_error
+                level += alpha * surprise
+                d_level += alpha * d_surprise
+                d_level[0] += surprise
                 if m > 1:
-                    trend = trend + beta * turn
-                level = new
-        return np.where(np.isfinite(total), total, np.inf), gradient, curvature
+                    trend += rise * surprise
+                    d_trend += rise * d_surprise
+                    d_trend[1] += surprise
+                if times:
+                    aim = y / level
+                    shift = aim - season
+                    d_season -= turn * (aim / level * d_level + d_season)
+                    season += turn * shift
+                    d_season[2] += shift
+                elif self.seasonal:
+                    season += turn * surprise
+                    d_season += turn * d_surprise
+                    d_season[2] += surprise
+                if t >= shortest:
+                    row[:, t >= lengths] = 0
+                sums += np.multiply(row[:, None], row, out=products)
+            chain = np.zeros((size, m, m))  # derivatives of alpha, rise and turn (last axis) by the constants
+            chain[:, 0, 0] = 1
+            if m > 1:
+                chain[:, 0, 1], chain[:, 1, 1] = beta, alpha
+            if m > 2:
+                chain[:, 0, 2], chain[:, 2, 2] = (0, 1) if times else (-gamma, 1 - alpha)
+            gradient = np.einsum("kij,jk->ik", chain, sums[:m, m])
+            curvature = np.einsum("kia,abk,kjb->ijk", chain, sums[:m, :m], chain, optimize=["einsum_path", (0, 1), (0, 1)])
+        return np.where(np.isfinite(sums[m, m]), sums[m, m], np.inf), gradient, curvature
+
+
+def _leading(owner: np.ndarray, points: np.ndarray, reached: np.ndarray, shift: float) -> np.ndarray:
+    """Whether each start has the least error of those of its series that are next to it."""
+    cells = np.floor(points / NEXT_TO + shift).astype(np.int64)
+    key = ((owner * 1024 + cells[:, 0]) * 1024 + cells[:, 1]) * 1024 + cells[:, 2]
+    order = np.lexsort((reached, key))
+    leads = np.zeros(len(owner), bool)
+    leads[order] = np.diff(key[order], prepend=-1) != 0
+    return leads
 
 
 def downhill(errors: Errors, owner: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Walk from each start to the bottom of its valley; returns the constants reached and their errors.
+    """Walk from each start towards the bottom of its valley; returns the constants reached and their errors.
 
     Constants stay within their bounds: one that a step would push out is held there for the step.
+    A start ends early once a better one of its series walks next to it, or once its steps have become
+    so small that ``STEPS_LEFT`` more of them would not bring it down to the best start of its series.
     """
     m = errors.constants
     least, axes = LEAST[:m], np.arange(m)
     points, reached = points.copy(), np.full(len(owner), np.inf)
     at, live = points.copy(), np.arange(len(owner))
     error, gradient, curvature = errors.slopes(owner, at)
-    damping, calm = np.full(len(owner), 0.01), np.zeros(len(owner), int)
-    for _ in range(ROUNDS):
+    damping, calm, gain = np.full(len(owner), 0.01), np.zeros(len(owner), int), np.full(len(owner), np.inf)
+    lowest = np.full(len(errors.lengths), np.inf)
+    for turn in range(ROUNDS):
         held = ((at[:, :m].T <= least[:, None]) & (gradient > 0)) | ((at[:, :m].T >= 1) & (gradient < 0))
         # Each constant is measured by its own curvature, so that the damping suits all of them.
         scale = np.sqrt(curvature[axes, axes])
@@ -139,14 +209,19 @@ def downhill(errors: Errors, owner: np.ndarray, points: np.ndarray) -> tuple[np.
         new_error, new_gradient, new_curvature = errors.slopes(owner[live], new)
         better = new_error < error
         calm = np.where(better, np.where(error - new_error > SMALL * error, 0, calm + 1), calm)
+        gain = np.where(better, error - new_error, gain)
         damping = np.maximum(damping * np.where(better, 0.2, 8), LEAST_DAMPING)
         at, error = np.where(better[:, None], new, at), np.where(better, new_error, error)
         gradient, curvature = np.where(better, new_gradient, gradient), np.where(better, new_curvature, curvature)
         points[live], reached[live] = at, error
+        np.minimum.at(lowest, owner[live], error)
         go = (calm < CALM_STEPS) & (damping < MOST_DAMPING)
+        if turn >= FREE_ROUNDS:
+            go &= (error <= lowest[owner[live]]) | ~better | (error - STEPS_LEFT * gain < lowest[owner[live]])
+            go &= _leading(owner, points, reached, turn % 2 / 2)[live]
         if not go.any():
             break
-        live, at, error, damping, calm = live[go], at[go], error[go], damping[go], calm[go]
+        live, at, error, damping, calm, gain = live[go], at[go], error[go], damping[go], calm[go], gain[go]
         gradient, curvature = gradient[..., go], curvature[..., go]
     return points, reached
 
@@ -162,10 +237,11 @@ def search(series: list[np.ndarray], kind: str, p: int = 12) -> list[tuple | Non
     m = errors.constants
     axes = [LEVELS, TRENDS if m > 1 else np.zeros(1), SEASONS if m > 2 else np.zeros(1)]
     grid = np.stack(np.meshgrid(*axes, indexing="ij"), axis=-1).reshape(-1, 3)
-    score = errors(np.repeat(np.arange(n), len(grid)), np.tile(grid, (n, 1))).reshape(n, *map(len, axes))
-    # Valleys along the level constant: no grid neighbour on either side is lower.
-    edge = np.pad(score, ((0, 0), (1, 1), (0, 0), (0, 0)), constant_values=np.inf)
-    valley = np.where((score <= edge[:, :-2]) & (score <= edge[:, 2:]), score, np.inf)
+    score = errors.on_grid(grid).reshape(n, *map(len, axes))
+    # Valleys: no grid neighbour with another level or season constant is lower.
+    edge = np.pad(score, ((0, 0), (1, 1), (0, 0), (1, 1)), constant_values=np.inf)
+    beside = [edge[:, :-2, :, 1:-1], edge[:, 2:, :, 1:-1], edge[:, 1:-1, :, :-2], edge[:, 1:-1, :, 2:]]
+    valley = np.where((score <= np.minimum.reduce(beside)), score, np.inf)
     by_trend = np.moveaxis(valley, 2, 1).reshape(n, len(axes[1]), -1)
     place = np.moveaxis(np.arange(len(grid)).reshape(score.shape[1:]), 1, 0).reshape(len(axes[1]), -1)
     lowest = np.argsort(by_trend, axis=2, kind="stable")[:, :, :STARTS]
@@ -184,24 +260,16 @@ def search(series: list[np.ndarray], kind: str, p: int = 12) -> list[tuple | Non
 # ---------------------------------------------------------------- Spark wrappers
 
 
-def _points(series: DataFrame) -> DataFrame:
-    """One row per series with its points in order, spread over all cores."""
-    points = (spread(series.select("series_id", "t", "y"), "series_id").groupBy("series_id")
-              .agg(F.array_sort(F.collect_list(F.struct("t", "y"))).alias("points")))
-    return points.select("series_id", F.col("points.t").alias("t"), F.col("points.y").alias("y"))
-
-
-def _searched(batches: Iterator[pd.DataFrame], kinds: tuple[str, ...], p: int) -> Iterator[tuple]:
-    """(series_id, kind, t, y, best constants with their error) of each series and kind that has a fit."""
+def _searched(batches: Iterator[pd.DataFrame], kinds: tuple[str, ...], p: int) -> Iterator[tuple[str, list[tuple]]]:
+    """By kind, (series_id, t, y, best constants with their error) of the series that have a fit, some at a time."""
     for batch in batches:
         for at in range(0, len(batch), SERIES_AT_ONCE):
             names, times, values = (batch[c].iloc[at:at + SERIES_AT_ONCE].tolist() for c in ("series_id", "t", "y"))
             values = [np.asarray(y, dtype=float) for y in values]
             for kind in kinds:
                 fitting = [i for i, y in enumerate(values) if usable(y, kind, p)]
-                for i, best in zip(fitting, search([values[i] for i in fitting], kind, p)):
-                    if best:
-                        yield names[i], kind, times[i], values[i], best
+                found = zip(fitting, search([values[i] for i in fitting], kind, p))
+                yield kind, [(names[i], times[i], values[i], best) for i, best in found if best]
 
 
 def search_constants(series: DataFrame, kinds=KINDS, p: int = 12) -> DataFrame:
@@ -209,11 +277,11 @@ def search_constants(series: DataFrame, kinds=KINDS, p: int = 12) -> DataFrame:
     kinds = tuple(kinds)
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [(name, kind, *best) for name, kind, _, _, best in _searched(batches, kinds, p)]
+        rows = [(name, kind, *best) for kind, some in _searched(batches, kinds, p) for name, _, _, best in some]
         yield pd.DataFrame(rows, columns=["series_id", "kind", "alpha", "beta", "gamma", "sse"]).astype(
             {c: float for c in ("alpha", "beta", "gamma", "sse")})
 
-    out = _points(series).mapInPandas(found, "series_id string, kind string, alpha double, beta double, gamma double, sse double")
+    out = whole_series(series).mapInPandas(found, "series_id string, kind string, alpha double, beta double, gamma double, sse double")
     return out.withColumns({c: F.nanvl(c, F.lit(None).cast("double")) for c in ("beta", "gamma")})
 
 
@@ -226,12 +294,19 @@ def best_fit(series: DataFrame, kinds=KINDS, p: int = 12) -> DataFrame:
     kinds = tuple(kinds)
 
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for name, kind, t, y, (alpha, beta, gamma, _) in _searched(batches, kinds, p):
-            r = run(y, kind, alpha, beta or 0.0, gamma or 0.0, p)
+        for kind, some in _searched(batches, kinds, p):
+            if not some:
+                continue
+            names, times, values, best = zip(*some)
+            runs = [run_one(y, kind, alpha, beta or 0.0, gamma or 0.0, p) for y, (alpha, beta, gamma, _) in zip(values, best)]
+            start, steps = runs[0]["start"], [len(r["yhat"]) for r in runs]
+            constants = np.repeat(np.array(best, dtype=float), steps, axis=0)
             yield pd.DataFrame({
-                "series_id": name, "kind": kind, "t": np.asarray(t, "int32")[r["start"]:], "y": y[r["start"]:],
-                "yhat": r["yhat"][:, 0], "level": r["l"][:, 0], "trend": r["b"][:, 0], "season": r["s"][:, 0],
-                "alpha": alpha, "beta": np.nan if beta is None else beta, "gamma": np.nan if gamma is None else gamma})
+                "series_id": np.repeat(np.array(names, object), steps), "kind": kind,
+                "t": np.concatenate([t[start:] for t in times]).astype("int32"), "y": np.concatenate([y[start:] for y in values]),
+                **{name: np.concatenate([r[path][:, 0] for r in runs])
+                   for name, path in (("yhat", "yhat"), ("level", "l"), ("trend", "b"), ("season", "s"))},
+                "alpha": constants[:, 0], "beta": constants[:, 1], "gamma": constants[:, 2]})
 
-    out = _points(series).mapInPandas(fitted, BEST_SCHEMA)
+    out = whole_series(series).mapInPandas(fitted, BEST_SCHEMA)
     return out.withColumns({c: F.nanvl(c, F.lit(None).cast("double")) for c in ("season", "beta", "gamma")})

@@ -100,3 +100,37 @@ def test_odd_series(spark):
     assert {r.series_id for r in got} == {"flat"} and len(got) == 3
     assert all(r.sse == pytest.approx(0, abs=1e-18) for r in got)
     assert SE.search_constants(spark.createDataFrame([], "series_id string, t int, y double")).count() == 0
+
+
+def wavy(count: int, length: int = 60) -> list[np.ndarray]:
+    draw = np.random.default_rng(8)
+    return [90 + 25 * np.sin((np.arange(length) + i) / 1.9) + draw.normal(size=length) * 6 for i in range(count)]
+
+
+@pytest.mark.parametrize("kind", SM.KINDS)
+def test_few_steps_for_each_series(kind, monkeypatch):
+    """Starts that walk side by side or end in a higher valley are given up, so the work for a series stays small."""
+    steps, slopes = [], SE.Errors.slopes
+
+    def counted(self, owner, *rest, **more):
+        steps.append(len(owner))
+        return slopes(self, owner, *rest, **more)
+
+    monkeypatch.setattr(SE.Errors, "slopes", counted)
+    assert all(SE.search(wavy(20), kind))
+    assert sum(steps) < 20 * (200 if kind == "holt" else 700)
+
+
+@pytest.mark.parametrize("kind", ["level", *SM.KINDS])
+def test_grid_and_single_fits_agree(kind):
+    """The grid's errors and the path of single constants are those of the plain recurrence."""
+    series, grid = [wavy(1, 31)[0], wavy(2, 50)[1]], np.random.default_rng(3).random((9, 3))
+    if kind == "level":
+        grid[:, 1] = 0
+    scores = SE.Errors(series, kind, 12).on_grid(grid)
+    for y, row in zip(series, scores):
+        assert row.tolist() == pytest.approx(SM.run(y, kind, *grid.T)["sse"].tolist(), rel=1e-9)
+        want, got = SM.run(y, kind, *grid[0]), SM.run_one(y, kind, *grid[0])
+        assert want.keys() == got.keys()
+        for name, values in want.items():
+            np.testing.assert_allclose(got[name], values, rtol=1e-9)
