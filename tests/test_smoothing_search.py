@@ -134,3 +134,22 @@ def test_grid_and_single_fits_agree(kind):
         assert want.keys() == got.keys()
         for name, values in want.items():
             np.testing.assert_allclose(got[name], values, rtol=1e-9)
+
+
+def test_forecasts_of_many_series_at_once(spark):
+    """Series and their models arrive in batches, not as one Python call for each pair."""
+    series = {f"s{i}": y for i, y in enumerate(wavy(5))}
+    points = spark.createDataFrame([(n, t + 1, float(v)) for n, y in series.items() for t, v in enumerate(y)],
+                                   "series_id string, t int, y double")
+    models = [(n, k, 0.3, 0.1, None if k == "holt" else 0.2) for n in series for k in SM.KINDS]
+    out = SM.forecast_with_bounds(points, spark.createDataFrame(
+        models, "series_id string, kind string, alpha double, beta double, gamma double"), 6)
+    assert "FlatMapGroups" not in out._jdf.queryExecution().toString()
+    rows = defaultdict(dict)
+    for r in out.collect():
+        rows[r.series_id, r.kind][r.h] = r
+    assert rows.keys() == {m[:2] for m in models}
+    for (name, kind), ahead in rows.items():
+        want = SM.forecast(SM.run(series[name], kind, 0.3, 0.1, 0.2), kind, 6)
+        assert [ahead[h].fit for h in range(1, 7)] == pytest.approx(want.tolist())
+        assert all(r.lwr < r.fit < r.upr for r in ahead.values())
