@@ -83,6 +83,10 @@ def _w(n: Column, df: Column, min_df: int, max_df: int) -> Column:
     return F.when(df.between(min_df, max_df), F.log2(n / df)).otherwise(F.lit(0.0))
 
 
+#: Postings that one task compares with its queries.
+PAIRS_AT_ONCE = 2_000_000
+
+
 @dataclass(frozen=True)
 class BankIndex:
     """What distances read of a bank; written once, it serves any number of batches of queries.
@@ -134,15 +138,23 @@ def query_distances(bank: BankIndex, query_counts: DataFrame, bank_id: str = "qu
         query_id, "term", F.col("count").alias("cq"), weight(in_bank + 1).alias("w1"), weight(in_bank).alias("w0"))
     # A term at the upper limit weighs 0 once the query counts too, but still has to leave the document's norm.
     q = q.filter((F.col("w1") != 0) | (F.col("w0") != 0))
-    q_norm = q.groupBy(query_id).agg(F.sum(F.pow(F.col("cq") * F.col("w1"), 2)).alias("nq"))
+    # A query's rows stay together: a bank small enough for every task then meets them without moving a pair.
+    q = q.repartition(_parts(bank, query_counts), query_id).withColumn(
+        "nq", F.sum(F.pow(F.col("cq") * F.col("w1"), 2)).over(Window.partitionBy(query_id)))
     pairs = q.join(bank.postings.select(bank_id, "term", F.col("count").alias("cd")), "term")
     sums = pairs.groupBy(query_id, bank_id).agg(
         F.sum(F.col("cq") * F.col("cd") * F.col("w1") * F.col("w1")).alias("dot"),
         F.sum(F.pow(F.col("cd"), 2) * (F.pow(F.col("w1"), 2) - F.pow(F.col("w0"), 2))).alias("corr"),
-        F.max(F.abs("w1")).alias("_shared")).filter(F.col("_shared") > 0)
-    j = sums.join(q_norm, query_id).join(bank.norms, bank_id)
+        F.max("nq").alias("nq"), F.max(F.abs("w1")).alias("_shared")).filter(F.col("_shared") > 0)
     dist = F.lit(1.0) - F.col("dot") / F.sqrt(F.col("nq") * (F.col("n0") + F.col("corr")))
-    return j.select(query_id, bank_id, dist.alias("distance"))
+    return sums.join(bank.norms, bank_id).select(query_id, bank_id, dist.alias("distance"))
+
+
+def _parts(bank: BankIndex, query_counts: DataFrame) -> int:
+    """Partitions for the queries, so that a task meets about ``PAIRS_AT_ONCE`` postings."""
+    spark = query_counts.sparkSession
+    met = query_counts.join(bank.frequencies.where(F.col("df") <= bank.max_df), "term").agg(F.sum("df")).first()[0] or 0
+    return max(spark.sparkContext.defaultParallelism, -(-met // PAIRS_AT_ONCE))
 
 
 def cosine_distances(bank_counts: DataFrame, query_counts: DataFrame, n_bank: DataFrame, bank_id: str = "question_id",
@@ -154,8 +166,8 @@ def cosine_distances(bank_counts: DataFrame, query_counts: DataFrame, n_bank: Da
 def nearest(distances: DataFrame, query_id: str = "ask_id", bank_id: str = "question_id", digits: int = 9) -> DataFrame:
     """Every bank document at the least distance (rounded to ``digits`` places) for each query; ties kept."""
     r = distances.withColumn("_r", F.round("distance", digits))
-    best = r.groupBy(query_id).agg(F.min("_r").alias("_best"))
-    return r.join(best, query_id).filter(F.col("_r") == F.col("_best")).select(query_id, bank_id, "distance")
+    best = F.min("_r").over(Window.partitionBy(query_id))
+    return r.withColumn("_best", best).filter(F.col("_r") == F.col("_best")).select(query_id, bank_id, "distance")
 
 
 def answers(queries: DataFrame, near: DataFrame, bank_answers: DataFrame, generic: DataFrame,

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from civitas.functions.stem import stem
 from civitas.functions.text import SNOWBALL_ENGLISH_STOPWORDS
@@ -252,6 +253,19 @@ def test_near_duplicates_with_copy_groups_match_all_pairs(spark, block):
         assert got[k] == pytest.approx(v, abs=1e-9)
 
 
+def test_small_bank_meets_queries_in_place(spark):
+    """With a small bank no pair of a query and a bank question is moved: all shuffles come before they meet."""
+    bank = spark.createDataFrame([(i, f"t{i % 5}", 1) for i in range(20)], "question_id long, term string, count long")
+    asked = spark.createDataFrame([(i, f"t{i % 5}", 1) for i in range(30)], "ask_id long, term string, count long")
+    index = R.bank_index(bank, spark.createDataFrame([(20,)], "n long"))
+    index = R.BankIndex(*(F.broadcast(t) for t in (index.postings, index.frequencies, index.norms)), index.size, 3, 300)
+    near = R.nearest(R.query_distances(index, asked))
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    ahead = plan[:plan.index("BroadcastHashJoin [term")]
+    assert "Exchange hashpartitioning(ask_id" not in ahead
+    assert near.count() == 30 * 4
+
+
 def test_query_term_at_max_df_leaves_the_norm(spark):
     """An asked question holding a term in exactly max_df bank documents pushes it over the limit."""
     bank = {1: "alpha gamma", 2: "alpha beta beta", 3: "alpha delta", 4: "beta gamma delta"}
