@@ -14,6 +14,7 @@ size - very common terms never reach it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from civitas.functions.stem import stem_column
 from civitas.functions.text import tokens as token_expr
 from civitas.functions.scalars import with_scalars
+from civitas.sources.tables import materialize
 
 
 def tokenize(df: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
@@ -216,29 +218,55 @@ def unit_tfidf(counts: DataFrame, id_col: str, n_docs: DataFrame) -> DataFrame:
     return raw.select(id_col, "term", "df", (F.col("w") / norm).alias("w"))
 
 
-def _prefix_pairs(vectors: DataFrame, id_col: str, threshold: float) -> DataFrame:
-    """(a, b, s), a < b: every pair of unit vectors with cosine s >= threshold, by exact prefix filtering.
+#: Documents that may meet under one key before the key takes a further term, and the most terms that a key takes.
+MEETING, KEY_TERMS = 24, 4
 
-    Terms are ordered globally rarest first, and a document's prefix is its
-    leading terms up to the point where the remaining squared weight falls
-    below threshold^2.  All terms that two vectors share lie at or after their
-    rarest shared one, so by Cauchy-Schwarz their cosine is at most the length of
-    either vector from that term on.  A pair at the threshold therefore has its rarest
-    shared term in both prefixes, and joining prefixes on the term finds it;
-    rare terms keep those posting lists short.  Candidates are then
-    scored exactly.
+
+def _close_pairs(vectors: DataFrame, id_col: str, threshold: float) -> DataFrame:
+    """(a, b, s), a < b: every pair of unit vectors with cosine s >= threshold.
+
+    By Cauchy-Schwarz the terms that such a pair shares hold at least threshold^2 of either
+    vector's squared length, so each vector may lack at most the rest of its own.  With the terms in one
+    order for all (rarest first), every document lists the terms that may come first among
+    the shared ones: those before them are given up, as long as that rest allows.  A pair
+    meets under its first shared term.  Where more than ``MEETING`` documents meet, each of them lists what may
+    come next, and so on, until few are left, the shared terms are at an end or a key has ``KEY_TERMS`` terms; then
+    all of them meet.  So common terms lead to longer keys, not to more pairs, and only pairs at the threshold
+    leave the join.
     """
-    bound = threshold ** 2
-    order = Window.partitionBy(id_col).orderBy("df", "term").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    prefix = vectors.withColumn("_rest", F.sum(F.col("w") * F.col("w")).over(order)) \
-        .filter(F.col("_rest") >= bound - 1e-12).select(id_col, "term")
-    a = prefix.select(F.col(id_col).alias("a"), "term")
-    b = prefix.select(F.col(id_col).alias("b"), "term")
-    cand = a.join(b, "term").filter(F.col("a") < F.col("b")).select("a", "b").distinct()
-    va = vectors.select(F.col(id_col).alias("a"), "term", F.col("w").alias("wa"))
-    vb = vectors.select(F.col(id_col).alias("b"), "term", F.col("w").alias("wb"))
-    scored = cand.join(va, "a").join(vb, ["b", "term"]).groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("s"))
-    return scored.filter(F.col("s") >= threshold - 1e-12).select("a", "b", F.least(F.col("s"), F.lit(1.0)).alias("s"))
+    spark = vectors.sparkSession
+    order = Window.partitionBy(id_col).orderBy("df", "term")
+    # A term is known by its hash; "before" is the squared length of the terms ahead of it.
+    terms = vectors.select(F.col(id_col).alias("id"), F.xxhash64("term").alias("term"), "w", (
+        F.sum(F.col("w") * F.col("w")).over(order) - F.col("w") * F.col("w")).alias("before"), F.row_number().over(order).alias("place"))
+    documents = materialize(spark, terms.groupBy("id").agg(F.array_sort(F.collect_list(
+        F.struct("place", "term", "w", "before"))).alias("terms")), "document_terms")
+    keys = documents.select("id", F.lit(0).cast("long").alias("key"), F.lit(0).alias("place"),
+                            F.lit(1 - threshold ** 2 + 1e-9).alias("spare"))
+    settled = []
+    for _ in range(KEY_TERMS):
+        crowded = materialize(spark, keys.where("place >= 0").groupBy("key").count().where(F.col("count") > MEETING).select("key"),
+                              "crowded_keys")
+        settled.append(keys.join(crowded, "key", "left_anti"))
+        if crowded.isEmpty():
+            keys = keys.limit(0)
+            break
+        # The end of the terms (place -1) is a key of its own, for pairs that share no more.
+        ahead = keys.where("place >= 0").join(crowded, "key", "left_semi").join(documents, "id").select(
+            "id", "key", "spare", F.expr("slice(terms, place + 1, size(terms))").alias("rest")).select(
+            "id", "key", "spare", F.coalesce(F.get("rest", F.lit(0))["before"], F.lit(1.0)).alias("start"), F.explode(F.concat(
+                F.transform("rest", lambda x: F.struct(x["place"].alias("place"), x["term"].alias("term"), x["before"].alias("before"))),
+                F.array(F.struct(F.lit(-1).alias("place"), F.lit(0).cast("long").alias("term"), F.lit(1.0).alias("before"))))).alias("next"))
+        left = F.col("spare") - (F.col("next.before") - F.col("start"))
+        keys = materialize(spark, ahead.where(left >= 0).select(
+            "id", F.xxhash64("key", F.col("next.place") < 0, "next.term").alias("key"),
+            F.col("next.place").alias("place"), left.alias("spare")), "document_keys")
+    met = reduce(DataFrame.unionByName, settled, keys).select("id", "key").join(documents.select("id", F.map_from_arrays(
+        "terms.term", "terms.w").alias("vector")), "id")
+    a, b = (met.select(F.col("id").alias(side), "key", F.col("vector").alias(f"v{side}")) for side in "ab")
+    pairs = a.join(b, "key").where("a < b").select("key", "a", "b", "vb", F.explode("va").alias("term", "w")).groupBy(
+        "key", "a", "b").agg(F.sum(F.col("w") * F.try_element_at("vb", F.col("term"))).alias("s")).where(F.col("s") >= threshold - 1e-12)
+    return materialize(spark, pairs.groupBy("a", "b").agg(F.least(F.max("s"), F.lit(1.0)).alias("s")), "close_pairs")
 
 
 def near_duplicates(vectors: DataFrame, id_col: str, threshold: float = 0.9, block: int = 1024) -> DataFrame:
@@ -264,7 +292,7 @@ def near_duplicates(vectors: DataFrame, id_col: str, threshold: float = 0.9, blo
         "rep", F.col(id_col).alias("id"), F.pmod(F.xxhash64(id_col), F.col("nblk")).cast("int").alias("blk"))
     sizes = groups.select("rep", "m", "nblk")
     reps = vectors.join(sizes.select(F.col("rep").alias(id_col)), id_col, "left_semi")
-    pairs = _prefix_pairs(reps, id_col, threshold).select(F.col("a").alias("r1"), F.col("b").alias("r2"), "s")
+    pairs = _close_pairs(reps, id_col, threshold).select(F.col("a").alias("r1"), F.col("b").alias("r2"), "s")
     within = sizes.filter(F.col("m") > 1).select(F.col("rep").alias("r1"), F.col("rep").alias("r2"), F.lit(1.0).alias("s"))
     rep_pairs = pairs.unionByName(within)
     nb = sizes.select("rep", "nblk")

@@ -253,6 +253,22 @@ def test_near_duplicates_with_copy_groups_match_all_pairs(spark, block):
         assert got[k] == pytest.approx(v, abs=1e-9)
 
 
+@pytest.mark.parametrize("meeting", [1, 5])
+def test_common_terms_lead_to_longer_keys(spark, monkeypatch, meeting):
+    """However few documents may meet under a key, every close pair is found."""
+    import numpy as np
+    monkeypatch.setattr(R, "MEETING", meeting)
+    draw = np.random.default_rng(3)
+    u = np.where(draw.random((60, 7)) < 0.6, draw.integers(1, 4, (60, 7)), 0).astype(float) + np.eye(60, 7)
+    u /= np.linalg.norm(u, axis=1, keepdims=True)
+    df = (u > 0).sum(axis=0)
+    rows = [(i, f"t{j}", int(df[j]), float(u[i, j])) for i in range(60) for j in range(7) if u[i, j] > 0]
+    got = {(r.a, r.b): r.s for r in R._close_pairs(spark.createDataFrame(rows, "id long, term string, df long, w double"),
+                                                   "id", 0.9).collect()}
+    want = {(i, j): min((u @ u.T)[i, j], 1) for i in range(60) for j in range(i + 1, 60) if (u @ u.T)[i, j] >= 0.9}
+    assert len(want) > 30 and got == pytest.approx(want)
+
+
 def test_small_bank_meets_queries_in_place(spark):
     """With a small bank no pair of a query and a bank question is moved: all shuffles come before they meet."""
     bank = spark.createDataFrame([(i, f"t{i % 5}", 1) for i in range(20)], "question_id long, term string, count long")
