@@ -7,8 +7,8 @@ the level constant and denser towards 0, where the best constants of smooth seri
 lie.  From the best valleys of that grid the constants go downhill with damped
 Gauss-Newton steps, whose exact derivatives are carried along with the recurrence.
 
-One pass over time serves all series, grid points and starts of a batch (a
-vector axis); Spark spreads the series over the cluster.
+One pass over time serves the whole grid of a series, or many starts of many series
+(a vector axis); Spark spreads the series over the cluster.
 """
 
 from __future__ import annotations
