@@ -6,14 +6,17 @@ to swing along with the data.  So every series is first scored on a grid, fine i
 the level constant and denser towards 0, where the best constants of smooth series
 lie.  From the best valleys of that grid the constants go downhill with damped
 Gauss-Newton steps, whose exact derivatives are carried along with the recurrence.
+Grid and walk are in single precision; the lowest few starts of each series then go on
+in double precision until they arrive.
 
-One pass over time serves the whole grid of a series, or many starts of many series
+One pass over time serves the whole grid of a few series, or many starts of many series
 (a vector axis); Spark spreads the series over the cluster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pandas as pd
@@ -36,7 +39,10 @@ LEAST_DAMPING, MOST_DAMPING = 1e-7, 1e9
 #: Rounds that every start walks, then the share of the way at which two starts count as next to each other.
 FREE_ROUNDS, NEXT_TO = 2, 0.004
 STEPS_LEFT = 30
-SERIES_AT_ONCE, POINTS_AT_ONCE = 500, 2048
+#: ``SMALL`` and ``CALM_STEPS`` of the walk in single precision; its lowest starts of each series are then finished in double.
+ROUGH, ROUGH_STEPS = 1e-3, 2
+FINISHERS, WITHIN = 4, 1.1
+SERIES_AT_ONCE, GRIDS_AT_ONCE, POINTS_AT_ONCE = 1000, 8, 4096
 
 
 class Errors:
@@ -58,6 +64,17 @@ class Errors:
                 self.level[i] = y[self.first - 1]
                 self.trend[i] = y[1] - y[0] if kind == "holt" else 0
 
+    def rough(self) -> Errors:
+        """The same errors in single precision, in units of each series' size: enough to tell valleys apart, in half the time."""
+        out, ratio = copy(self), self.kind == "multiplicative"
+        within = np.arange(len(self.y))[:, None] < self.lengths
+        middle = 0 if ratio else self.y.sum(axis=0, where=within) / self.lengths
+        size = np.abs(self.y - middle).max(axis=0, where=within, initial=0)
+        size = np.where(size > 0, size, 1)
+        out.y, out.level, out.trend, out.season = (a.astype(np.float32) for a in (
+            (self.y - middle) / size, (self.level - middle) / size, self.trend / size, self.season / (1 if ratio else size)))
+        return out
+
     def __call__(self, owner: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Error of series ``owner[k]`` under the constants ``points[k]``, infinite where the fit breaks down."""
         return self.slopes(owner, points)[0]
@@ -65,99 +82,113 @@ class Errors:
     def on_grid(self, grid: np.ndarray) -> np.ndarray:
         """Error of every series (first axis) under each constants of ``grid``, infinite where the fit breaks down.
 
-        One series at a time meets the whole grid, so that the states stay in the processor's cache.
+        A few series of similar length at a time meet the whole grid, so that the states stay in the processor's cache.
         """
-        alpha, beta, gamma = np.ascontiguousarray(grid.T)
-        times, rise = self.kind == "multiplicative", alpha * beta
-        turn = gamma if times else gamma * (1 - alpha)
-        scores = np.zeros((len(self.lengths), len(grid)))
-        ahead, error, surprise, change = np.empty((4, len(grid)))
-        with np.errstate(all="ignore"):
-            for i, total in enumerate(scores):
-                level, trend = np.full(len(grid), self.level[i]), np.full(len(grid), self.trend[i])
-                ring = np.repeat(self.season[:, i, None], len(grid), axis=1)
-                for t, y in enumerate(self.y[self.first:self.lengths[i], i].tolist()):
-                    season = ring[t % self.p]
-                    np.add(level, trend, out=ahead)
-                    if times:
-                        np.subtract(y, np.multiply(ahead, season, out=error), out=error)
-                        np.divide(error, season, out=surprise)
-                    else:
-                        np.subtract(y, ahead, out=error)
-                        if self.seasonal:
-                            error -= season
-                        surprise = error
-                    np.add(ahead, np.multiply(alpha, surprise, out=change), out=level)
-                    trend += np.multiply(rise, surprise, out=change)
-                    if times:
-                        np.subtract(np.divide(y, level, out=change), season, out=change)
-                        season += np.multiply(turn, change, out=change)
-                    elif self.seasonal:
-                        season += np.multiply(turn, surprise, out=change)
-                    total += np.multiply(error, error, out=change)
+        scores = np.zeros((len(self.lengths), len(grid)), self.y.dtype)
+        order = np.argsort(self.lengths, kind="stable")
+        for at in range(0, len(order), GRIDS_AT_ONCE):
+            some = order[at:at + GRIDS_AT_ONCE]
+            scores[some] = self._on_grid(some, grid)
         return np.where(np.isfinite(scores), scores, np.inf)
 
+    def _on_grid(self, some: np.ndarray, grid: np.ndarray) -> np.ndarray:
+        shape, times = (len(some), len(grid)), self.kind == "multiplicative"
+        alpha, beta, gamma = (np.tile(c.astype(self.y.dtype), (len(some), 1)) for c in grid.T)
+        rise, turn = alpha * beta, gamma if times else gamma * (1 - alpha)
+        scores, total = np.empty(shape, self.y.dtype), np.zeros(shape, self.y.dtype)
+        ahead, error, surprise, change = np.empty((4, *shape), self.y.dtype)
+        level, trend = (np.repeat(start[some, None], len(grid), axis=1) for start in (self.level, self.trend))
+        ring = np.repeat(self.season[:, some, None], len(grid), axis=2)
+        values, lengths = self.y[:, some, None], self.lengths[some]
+        with np.errstate(all="ignore"):
+            for t in range(self.first, lengths.max()):
+                season = ring[(t - self.first) % self.p]
+                np.add(level, trend, out=ahead)
+                if times:
+                    np.subtract(values[t], np.multiply(ahead, season, out=error), out=error)
+                    np.divide(error, season, out=surprise)
+                else:
+                    np.subtract(values[t], ahead, out=error)
+                    if self.seasonal:
+                        error -= season
+                    surprise = error
+                np.add(ahead, np.multiply(alpha, surprise, out=change), out=level)
+                trend += np.multiply(rise, surprise, out=change)
+                if times:
+                    np.subtract(np.divide(values[t], level, out=change), season, out=change)
+                    season += np.multiply(turn, change, out=change)
+                elif self.seasonal:
+                    season += np.multiply(turn, surprise, out=change)
+                total += np.multiply(error, error, out=change)
+                for i in np.flatnonzero(lengths == t + 1):
+                    scores[i] = total[i]
+        return scores
+
     def slopes(self, owner: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Errors, half their gradient (constants, k) and the Gauss-Newton half of their curvature."""
-        parts = [self._slopes(owner[at:at + POINTS_AT_ONCE], points[at:at + POINTS_AT_ONCE])
-                 for at in range(0, len(owner), POINTS_AT_ONCE)]
-        return tuple(np.concatenate(part, axis=-1) for part in zip(*parts))
+        order = np.argsort(-self.lengths[owner], kind="stable")
+        parts = [self._slopes(owner[some], points[some])
+                 for some in (order[at:at + POINTS_AT_ONCE] for at in range(0, len(order), POINTS_AT_ONCE))]
+        back = np.argsort(order)
+        return tuple(np.concatenate(part, axis=-1)[..., back] for part in zip(*parts))
 
     def _slopes(self, owner: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """As :meth:`slopes`, for few enough points to stay in the processor's cache.
+        """As :meth:`slopes`, for few enough points to stay in the processor's cache, those of long series first.
 
         A surprise moves the level by ``alpha``, the trend by ``rise`` and the season by ``turn`` times its size.
-        Each ``d_`` array holds the derivatives of its namesake by these three (first axis); the chain rule
-        then gives those by the constants.
+        Each state holds its derivatives by these three (first axis) and then its value, which mostly follow the
+        same rule; the chain rule then gives the derivatives by the constants.
         """
-        alpha, beta, gamma = np.ascontiguousarray(points.T)
+        alpha, beta, gamma = np.ascontiguousarray(points.T, self.y.dtype)
         m, size, times = self.constants, len(owner), self.kind == "multiplicative"
         rise, turn = alpha * beta, gamma if times else gamma * (1 - alpha)
         values, lengths = self.y[:, owner], self.lengths[owner]
-        level, trend, ring = self.level[owner], self.trend[owner], self.season[:, owner]
-        d_level, d_trend, d_ring = np.zeros((m, size)), np.zeros((m, size)), np.zeros((self.p, m, size))
-        row = np.zeros((m + 1, size))
-        d_error, error = row[:m], row[m]
-        sums, products = np.zeros((m + 1, m + 1, size)), np.empty((m + 1, m + 1, size))
-        shortest, longest = lengths.min(), lengths.max()
+        level, trend, ring = (np.zeros((*shape, m + 1, size), self.y.dtype) for shape in ((), (), (self.p,)))
+        level[m], trend[m], ring[:, m] = self.level[owner], self.trend[owner], self.season[:, owner]
+        sums, over = np.zeros((m + 1, m + 1, size), self.y.dtype), np.zeros((self.p, m + 1, size), self.y.dtype)
+        change, longest = np.empty_like(level), lengths[0]
+        going = np.searchsorted(-lengths, -np.arange(longest))  # points whose series has a value at each time
         with np.errstate(all="ignore"):
             for t in range(self.first, longest):
-                y, place = values[t], (t - self.first) % self.p
-                season, d_season = ring[place], d_ring[place]
+                place = (t - self.first) % self.p
+                season, ahead = ring[place], over[place]  # ``ahead`` becomes the forecast less the value
                 level += trend
-                d_level += d_trend
                 if times:
-                    np.subtract(y, level * season, out=error)
-                    surprise = error / season
-                    np.negative(d_level * season + level * d_season, out=d_error)
-                    d_surprise = (d_error - surprise * d_season) / season
+                    np.multiply(level, season[m], out=ahead)
+                    ahead[:m] += np.multiply(level[m], season[:m], out=change[:m])
+                    ahead[m] -= values[t]
+                    excess = ahead / season[m]
+                    excess[:m] -= np.multiply(excess[m] / season[m], season[:m], out=change[:m])
                 else:
-                    np.subtract(y, level, out=error)
-                    np.negative(d_level, out=d_error)
                     if self.seasonal:
-                        error -= season
-                        d_error -= d_season
-                    surprise, d_surprise = error, d_error
-                level += alpha * surprise
-                d_level += alpha * d_surprise
-                d_level[0] += surprise
+                        np.add(level, season, out=ahead)
+                    else:
+                        ahead[:] = level
+                    ahead[m] -= values[t]
+                    excess = ahead
+                level -= np.multiply(alpha, excess, out=change)
+                level[0] -= excess[m]
                 if m > 1:
-                    trend += rise * surprise
-                    d_trend += rise * d_surprise
-                    d_trend[1] += surprise
+                    trend -= np.multiply(rise, excess, out=change)
+                    trend[1] -= excess[m]
                 if times:
-                    aim = y / level
-                    shift = aim - season
-                    d_season -= turn * (aim / level * d_level + d_season)
-                    season += turn * shift
-                    d_season[2] += shift
+                    aim = values[t] / level[m]
+                    np.multiply(aim / level[m], level[:m], out=change[:m])
+                    change[:m] += season[:m]
+                    np.subtract(season[m], aim, out=change[m])
+                    season[2] -= change[m]
+                    season -= np.multiply(turn, change, out=change)
                 elif self.seasonal:
-                    season += turn * surprise
-                    d_season += turn * d_surprise
-                    d_season[2] += surprise
-                if t >= shortest:
-                    row[:, t >= lengths] = 0
-                sums += np.multiply(row[:, None], row, out=products)
+                    season -= np.multiply(turn, excess, out=change)
+                    season[2] -= excess[m]
+                ahead[:, going[t]:] = 0
+                if place == self.p - 1 or t == longest - 1:
+                    for i in range(m + 1):
+                        for j in range(i + 1):
+                            sums[i, j] += np.einsum("tk,tk->k", over[:place + 1, i], over[:place + 1, j])
+            for i in range(m + 1):
+                sums[:i, i] = sums[i, :i]
+            sums = sums.astype(float)
             chain = np.zeros((size, m, m))  # derivatives of alpha, rise and turn (last axis) by the constants
             chain[:, 0, 0] = 1
             if m > 1:
@@ -165,7 +196,8 @@ class Errors:
             if m > 2:
                 chain[:, 0, 2], chain[:, 2, 2] = (0, 1) if times else (-gamma, 1 - alpha)
             gradient = np.einsum("kij,jk->ik", chain, sums[:m, m])
-            curvature = np.einsum("kia,abk,kjb->ijk", chain, sums[:m, :m], chain, optimize=["einsum_path", (0, 1), (0, 1)])
+            half = np.einsum("kia,abk->ibk", chain, sums[:m, :m])
+            curvature = np.einsum("ibk,kjb->ijk", half, chain)
         return np.where(np.isfinite(sums[m, m]), sums[m, m], np.inf), gradient, curvature
 
 
@@ -179,7 +211,8 @@ def _leading(owner: np.ndarray, points: np.ndarray, reached: np.ndarray, shift:
     return leads
 
 
-def downhill(errors: Errors, owner: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def downhill(errors: Errors, owner: np.ndarray, points: np.ndarray, small: float = SMALL,
+             calm_steps: int = CALM_STEPS) -> tuple[np.ndarray, np.ndarray]:
     """Walk from each start towards the bottom of its valley; returns the constants reached and their errors.
 
     Constants stay within their bounds: one that a step would push out is held there for the step.
@@ -208,14 +241,14 @@ def downhill(errors: Errors, owner: np.ndarray, points: np.ndarray) -> tuple[np.
         new[:, :m] = np.clip(at[:, :m] - np.where(np.isfinite(step), step, 0), least, 1)
         new_error, new_gradient, new_curvature = errors.slopes(owner[live], new)
         better = new_error < error
-        calm = np.where(better, np.where(error - new_error > SMALL * error, 0, calm + 1), calm)
+        calm = np.where(better, np.where(error - new_error > small * error, 0, calm + 1), calm)
         gain = np.where(better, error - new_error, gain)
         damping = np.maximum(damping * np.where(better, 0.2, 8), LEAST_DAMPING)
         at, error = np.where(better[:, None], new, at), np.where(better, new_error, error)
         gradient, curvature = np.where(better, new_gradient, gradient), np.where(better, new_curvature, curvature)
         points[live], reached[live] = at, error
         np.minimum.at(lowest, owner[live], error)
-        go = (calm < CALM_STEPS) & (damping < MOST_DAMPING)
+        go = (calm < calm_steps) & (damping < MOST_DAMPING)
         if turn >= FREE_ROUNDS:
             go &= (error <= lowest[owner[live]]) | ~better | (error - STEPS_LEFT * gain < lowest[owner[live]])
             go &= _leading(owner, points, reached, turn % 2 / 2)[live]
@@ -226,6 +259,15 @@ def downhill(errors: Errors, owner: np.ndarray, points: np.ndarray) -> tuple[np.
     return points, reached
 
 
+def _lowest(owner: np.ndarray, points: np.ndarray, reached: np.ndarray) -> np.ndarray:
+    """The ``FINISHERS`` lowest starts of each series, of those next to each other only the lower."""
+    leads = np.flatnonzero(_leading(owner, points, reached, 0))
+    leads = leads[np.lexsort((reached[leads], owner[leads]))]
+    first = np.searchsorted(owner[leads], owner[leads])
+    lowest = reached[leads[first]]
+    return leads[(np.arange(len(leads)) - first < FINISHERS) & (reached[leads] <= lowest * WITHIN + 1e-9)]
+
+
 def search(series: list[np.ndarray], kind: str, p: int = 12) -> list[tuple | None]:
     """(alpha, beta, gamma, sse) of least error for each series; constants that the kind lacks are None.
 
@@ -234,10 +276,11 @@ def search(series: list[np.ndarray], kind: str, p: int = 12) -> list[tuple | Non
     if not series:
         return []
     errors, n = Errors(series, kind, p), len(series)
+    rough = errors.rough()
     m = errors.constants
     axes = [LEVELS, TRENDS if m > 1 else np.zeros(1), SEASONS if m > 2 else np.zeros(1)]
     grid = np.stack(np.meshgrid(*axes, indexing="ij"), axis=-1).reshape(-1, 3)
-    score = errors.on_grid(grid).reshape(n, *map(len, axes))
+    score = rough.on_grid(grid).reshape(n, *map(len, axes))
     # Valleys: no grid neighbour with another level or season constant is lower.
     edge = np.pad(score, ((0, 0), (1, 1), (0, 0), (1, 1)), constant_values=np.inf)
     beside = [edge[:, :-2, :, 1:-1], edge[:, 2:, :, 1:-1], edge[:, 1:-1, :, :-2], edge[:, 1:-1, :, 2:]]
@@ -251,8 +294,12 @@ def search(series: list[np.ndarray], kind: str, p: int = 12) -> list[tuple | Non
     owner, starts = owner[open_], starts.ravel()[open_]
     best: list[tuple | None] = [None] * n
     if len(owner):
-        points, reached = downhill(errors, owner, grid[starts])
-        for k in np.lexsort((*points.T[::-1], reached))[::-1]:  # the best comes last
+        points, reached = downhill(rough, owner, grid[starts], ROUGH, ROUGH_STEPS)
+        last = _lowest(owner, points, reached)
+        owner = owner[last]
+        points, reached = downhill(errors, owner, points[last])
+        order = np.lexsort((*points.T[::-1], reached))[::-1]  # the best comes last
+        for k in order[np.isfinite(reached[order])]:
             best[owner[k]] = (*(float(points[k, i]) if i < m else None for i in range(3)), float(reached[k]))
     return best
 

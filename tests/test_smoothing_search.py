@@ -121,6 +121,33 @@ def test_few_steps_for_each_series(kind, monkeypatch):
     assert sum(steps) < 20 * (200 if kind == "holt" else 700)
 
 
+@pytest.mark.parametrize("kind", SM.KINDS)
+def test_few_steps_in_double_precision(kind, monkeypatch):
+    """Only the last steps of a series' lowest starts need double precision, which takes twice the time."""
+    steps, slopes = [], SE.Errors.slopes
+
+    def counted(self, owner, *rest):
+        steps.append(len(owner) if self.y.dtype == np.float64 else 0)
+        return slopes(self, owner, *rest)
+
+    monkeypatch.setattr(SE.Errors, "slopes", counted)
+    assert all(SE.search(wavy(20), kind))
+    assert sum(steps) < 20 * 60
+
+
+@pytest.mark.parametrize("kind", SM.KINDS)
+def test_size_of_the_values_changes_nothing(kind):
+    """Very large and very small values, and small waves on a high level, have the constants that plain ones have."""
+    series = wavy(4)
+    for size in (1e-30, 1e30):
+        for plain, other in zip(SE.search(series, kind), SE.search([y * size for y in series], kind)):
+            assert other[3] == pytest.approx(plain[3] * size ** 2, rel=1e-5)
+    if kind != "multiplicative":
+        for plain, other in zip(SE.search(series, kind), SE.search([y + 1e7 for y in series], kind)):
+            assert other[3] == pytest.approx(plain[3], rel=1e-5)
+    assert SE.search([series[0] * 1e200], kind) == [None]  # its squared error has no finite value
+
+
 @pytest.mark.parametrize("kind", ["level", *SM.KINDS])
 def test_grid_and_single_fits_agree(kind):
     """The grid's errors and the path of single constants are those of the plain recurrence."""
