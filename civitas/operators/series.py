@@ -3,18 +3,23 @@
 Everything here is a window or aggregate plan partitioned by ``series_id``, so
 series are processed in parallel and each series stays in one task.  Series are
 short by construction (one point per period), so a series never outgrows a task.
-The one true recurrence (the EWMA) is folded over the series' sorted array with
-the JVM ``aggregate`` function instead of a Python UDF.
+The one true recurrence (the EWMA) runs over whole series that arrive in Arrow
+batches: growing an array inside ``aggregate`` copies it at every step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 KEY = "series_id"
+#: Series whose values a Python task holds at once.
+SERIES_AT_ONCE = 1000
 
 
 def _w(key: str = KEY):
@@ -79,19 +84,21 @@ def _sorted_values(series: DataFrame, key: str) -> DataFrame:
         F.min("t").alias("t0"))
 
 
-def _ewma_path(ys: Column, alpha: Column) -> Column:
-    """s[1] = y[1]; s[t] = alpha*y[t] + (1-alpha)*s[t-1], as an array fold."""
-    first = F.array(F.element_at(ys, 1))
-    return F.aggregate(
-        F.slice(ys, 2, F.greatest(F.size(ys) - 1, F.lit(0))), first,
-        lambda acc, y: F.concat(acc, F.array(alpha * y + (1 - alpha) * F.element_at(acc, -1))))
+def ewma(series: DataFrame, alpha: float = 0.25, key: str = KEY) -> DataFrame:
+    """Exponentially weighted moving average of every series: s[1] = y[1]; s[t] = alpha*y[t] + (1-alpha)*s[t-1]."""
+    rest = 1 - alpha
 
+    def step(level: float | None, y: float | None) -> float | None:
+        return None if level is None or y is None else alpha * y + rest * level
+
+    def smoothed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(at, SERIES_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, SERIES_AT_ONCE)):
+            paths = [list(accumulate(ys, step)) for ys in batch.column("ys").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(paths, pa.list_(pa.float64()))], [*batch.schema.names, "path"])
 
-def ewma(series: DataFrame, alpha: float = 0.25, key: str = KEY) -> DataFrame:
-    """Exponentially weighted moving average of every series."""
     arr = _sorted_values(series, key)
-    path = arr.select(key, "t0", F.arrays_zip(F.col("ys").alias("y"), _ewma_path(F.col("ys"), F.lit(float(alpha))).alias("ewma")).alias("z"))
-    return path.select(key, "t0", F.posexplode("z").alias("i", "r")).select(
+    path = arr.mapInArrow(smoothed, StructType([*arr.schema, StructField("path", ArrayType(DoubleType()))]))
+    return path.select(key, "t0", F.posexplode(F.arrays_zip(F.col("ys").alias("y"), F.col("path").alias("ewma"))).alias("i", "r")).select(
         key, (F.col("t0") + F.col("i")).cast("int").alias("t"), "r.y", "r.ewma")
 
 

@@ -79,6 +79,19 @@ def test_ewma_alpha_one_is_identity(spark, airline):
     assert all(r.y == r.ewma for r in S.ewma(airline, 1.0).collect())
 
 
+def test_ewma_copies_no_growing_arrays(spark):
+    """Long series are smoothed in one pass each; a missing value leaves the rest of its series empty."""
+    rows = [("long", t, float(t % 7)) for t in range(1, 3001)] + [("gap", 1, 2.0), ("gap", 2, None), ("gap", 3, 4.0)]
+    out = S.ewma(spark.createDataFrame(rows, "series_id string, t int, y double"), 0.25)
+    assert "aggregate(" not in out._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.series_id, r.t): r.ewma for r in out.collect()}
+    assert len(got) == len(rows) and [got["gap", t] for t in (1, 2, 3)] == [2.0, None, None]
+    level = 1.0
+    for t in range(1, 3001):
+        level = 0.25 * (t % 7) + 0.75 * level
+        assert got["long", t] == pytest.approx(level, rel=1e-12)
+
+
 @pytest.mark.parametrize("kind,l0,b0,first,sse,lvl,trd,f1,f24,hw1,hw24", [
     ("holt", 118, 6, 124, 337837.829113, 475.548361, 0.652666, 476.201027, 491.212342, None, None),
     ("additive", 124.316919, 1.145688, 110.643162, 135466.207181, 489.904042, 2.451542, 474.209502, 522.207562,
