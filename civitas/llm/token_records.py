@@ -15,13 +15,14 @@ lets a loader read any record by itself for shuffled training.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,11 @@ CACHED_WORDS = 400_000
 JOINED_WORDS = 200
 #: Texts whose words are held at once.
 SPLIT_TEXTS = 512
-PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
+#: Letters that lower-case one by one and join no mark, then signs that the tokenizer takes as one piece.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+#: The character that stands for each byte in byte-level vocabularies: itself if it can be seen, else one from 256 on.
+BYTE_LETTERS = "".join(chr(b if b in _SHOWN else 256 + b - sum(c < b for c in _SHOWN)) for b in range(256))
 CONTROLS = "\x1c\x1d\x1e\x1f"
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
@@ -80,11 +85,20 @@ def words_of(text: str) -> list[str]:
     return text.split()
 
 
+class Places(dict):
+    """Numbers words from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        return place
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that lower-cases them and treats words and signs one by one.
 
     Each distinct word is encoded once and its ids are kept for later texts, up to a
-    bound on the number of words kept.
+    bound on the number of words kept.  So are those of the letters and the signs of a
+    word, which it shares with others.
     """
 
     def __init__(self, path: str):
@@ -97,7 +111,7 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[str, int] = {}
+        self.slots, self.units = Places(), {"": b""}
         self.pool = np.zeros(0, self.type)
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -106,42 +120,51 @@ class WordEncoder:
         return np.concatenate([np.zeros(0, self.type), *(
             np.array(e.ids, self.type) for e in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False))])
 
-    def unit(self, text: str) -> list[int]:
+    def unit(self, text: str) -> bytes:
         """Ids of a text that the tokenizer would neither clean nor cut."""
-        return [token.id for token in self.tokenizer.model.tokenize(text)]
-
-    def learn(self, words: list[str]) -> None:
-        """Encode ``words`` many at a time, a mark after each, and keep their ids."""
-        # Words of plain letters, with or without a sign after them, need none of the tokenizer's text cleaning.
-        plain = [m for m in map(PLAIN_WORD.fullmatch, words) if m]
-        signs = {"": []} | {sign: self.unit(sign) for sign in {m[2] for m in plain} if sign}
-        parts = [self.unit(m[1].lower()) + signs[m[2]] for m in plain]
-        words = [w for w in words if not PLAIN_WORD.fullmatch(w)]
-        alone = [w for w in words if MARK in w]
-        words = [w for w in words if MARK not in w]
-        ids = self.ids(*("".join(f"{w} {MARK} " for w in words[i:i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)))
+        ids = self.units.get(text)
+        if ids is None:
+            letters, _ = codecs.charmap_decode(text.encode(), "strict", BYTE_LETTERS)
+            ids = self.units[text] = np.array([token.id for token in self.tokenizer.model.tokenize(letters)], self.type).tobytes()
+        return ids
+
+    def whole(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word after all of the tokenizer's steps, many words at a time with a mark after each."""
+        joined = [w for w in words if MARK not in w]
+        ids = self.ids(*("".join(f"{w} {MARK} " for w in joined[i:i + JOINED_WORDS]) for i in range(0, len(joined), JOINED_WORDS)))
         ends = np.flatnonzero(ids == self.mark)
-        if len(ends) != len(words):
+        if len(ends) != len(joined):
             raise ValueError("the tokenizer does not treat words one by one")
-        lengths = np.diff(ends, prepend=-1) - 1
-        pieces = [ids[ids != self.mark], *(self.ids(w) for w in alone), np.fromiter(chain.from_iterable(parts), self.type)]
-        lengths = np.concatenate([lengths, [len(p) for p in pieces[1:-1]], [len(p) for p in parts]]).astype(np.int64)
-        self.slots.update(zip([*words, *alone, *(m[0] for m in plain)], range(len(self.slots), len(self.slots) + len(lengths))))
+        data, size = ids.tobytes(), self.type.itemsize
+        places = zip((np.r_[0, ends[:-1] + 1] * size).tolist(), (ends * size).tolist())
+        for word in words:
+            if MARK in word:
+                yield self.ids(word).tobytes()
+            else:
+                start, end = next(places)
+                yield data[start:end]
+
+    def learn(self, words: list[str]) -> None:
+        """Encode ``words``, the next in ``slots``, and keep their ids."""
+        # Words of plain letters, with or without signs after them, need none of the tokenizer's text cleaning.
+        plain = [*map(PLAIN_WORD.fullmatch, words)]
+        others = self.whole([w for w, m in zip(words, plain) if not m])
+        parts = [self.unit(m[1].lower()) + self.unit(m[2]) if m else next(others) for m in plain]
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // self.type.itemsize
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.pool = np.concatenate([self.pool, *pieces])
+        self.pool = np.concatenate([self.pool, np.frombuffer(b"".join(parts), self.type)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         if len(self.slots) > CACHED_WORDS:
             self.forget()
-        split = [words_of(t) for t in texts]
-        new = {w for words in split for w in words}.difference(self.slots)
-        if new:
-            self.learn(list(new))
         find, out = self.slots.__getitem__, []
-        for words in split:
-            slots = np.fromiter(map(find, words), np.int64, len(words))
+        found = [np.fromiter(map(find, words), np.int64, len(words)) for words in map(words_of, texts)]
+        new = [*islice(self.slots, len(self.starts), None)]
+        if new:
+            self.learn(new)
+        for slots in found:
             lengths = self.lengths[slots]
             ends = np.cumsum(lengths)
             at = np.repeat(self.starts[slots] - ends + lengths, lengths)

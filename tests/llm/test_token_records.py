@@ -28,6 +28,18 @@ def test_encoder_agrees_with_tokenizer(tokenizer):
         assert got.tolist() == plain.encode(text, add_special_tokens=False).ids, text[:40]
 
 
+def test_accented_words_and_signs(tokenizer, monkeypatch):
+    """Words of Latin letters with any signs after them are encoded from their pieces, each piece once."""
+    plain, encoder = Tokenizer.from_file(tokenizer), T.WordEncoder(tokenizer)
+    letters = [chr(c) for c in range(0x41, 0x100) if chr(c).isalpha()]
+    signs = [chr(c) for c in range(0x21, 0x7F) if not chr(c).isalnum()]
+    words = [f"{a}n{b}" for a in letters for b in "aÉß"] + [f"Être{a}{b}" for a in signs for b in signs]
+    for got, word in zip(encoder.encode(words), words):
+        assert got.tolist() == plain.encode(word, add_special_tokens=False).ids, word
+    monkeypatch.setattr(encoder, "ids", lambda *texts: np.zeros(0, encoder.type) if not texts else pytest.fail(texts[0]))
+    assert [len(ids) > 0 for ids in encoder.encode(["Größe&&& señor, ÉTÉ", "größe señor été***"])] == [True, True]
+
+
 def test_files_hold_every_document_in_order(spark, tokenizer):
     rows = [(i * 7 % 10, t) for i, t in enumerate(TEXTS)] + [(None, "no id"), (3, "same id")]
     plain, start = Tokenizer.from_file(tokenizer), 0
