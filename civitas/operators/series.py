@@ -64,11 +64,14 @@ def moving_average(series: DataFrame, m: int = 10, key: str = KEY) -> DataFrame:
 
 
 def _flat_forecast(fitted: DataFrame, level: str, k: int, key: str) -> DataFrame:
-    """Fits shifted by one step plus ``k`` flat future points: key, t (1..n+k), y, yhat."""
-    past = fitted.select(key, "t", "y", F.lag(level, 1).over(_w(key)).alias("yhat"))
+    """Fits shifted by one step plus ``k`` flat future points: key, t (1..n+k), y, yhat, h.
+
+    ``h`` counts the steps after the last point and is null for the fits, so whoever filters by it spares their work.
+    """
+    past = fitted.select(key, "t", "y", F.lag(level, 1).over(_w(key)).alias("yhat"), F.lit(None).cast("int").alias("h"))
     last = fitted.groupBy(key).agg(F.max("t").alias("n"), F.max_by(level, "t").alias("_last"))
-    future = last.select(key, F.explode(F.sequence(F.col("n") + 1, F.col("n") + k)).alias("t"),
-                         F.lit(None).cast("double").alias("y"), F.col("_last").alias("yhat"))
+    future = last.select(key, "n", "_last", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("h")).select(
+        key, (F.col("n") + F.col("h")).alias("t"), F.lit(None).cast("double").alias("y"), F.col("_last").alias("yhat"), "h")
     return past.unionByName(future)
 
 
@@ -142,22 +145,22 @@ def decompose(series: DataFrame, kind: str = "additive", p: int = 12, key: str =
     """Classical decomposition: key, t, y, trend, seasonal, remainder.
 
     Series shorter than 2p (and, for the multiplicative kind, series with any
-    y <= 0) give no rows.
+    y <= 0) give no rows.  Every step is a window within the series, so its points are shuffled once.
     """
     mult = kind == "multiplicative"
-    stats = series.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min("y").alias("_min"))
-    ok = stats.filter(F.col("_n") >= 2 * p)
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = _w(key).rowsBetween(*everything)
+    s = series.select(key, "t", "y", _centered_trend(p, key).alias("trend"), ((F.col("t") - 1) % p).alias("phase"),
+                      F.count(F.lit(1)).over(whole).alias("_n"), F.min("y").over(whole).alias("_min"))
+    s = s.filter(F.col(key).isNotNull() & (F.col("_n") >= 2 * p))
     if mult:
-        ok = ok.filter(F.col("_min") > 0)
-    s = series.join(ok.select(key), key, "left_semi")
-    with_trend = s.select(key, "t", "y", _centered_trend(p, key).alias("trend"),
-                          ((F.col("t") - 1) % p).alias("phase"))
+        s = s.filter(F.col("_min") > 0)
+    phase = Window.partitionBy(key, "phase").orderBy("t")
     detr = (F.col("y") / F.col("trend")) if mult else (F.col("y") - F.col("trend"))
-    with_trend = with_trend.withColumn("_d", detr)
-    fig = with_trend.groupBy(key, "phase").agg(F.avg("_d").alias("_fig"))
-    norm = F.avg("_fig").over(Window.partitionBy(key))
-    fig = fig.select(key, "phase", ((F.col("_fig") / norm) if mult else (F.col("_fig") - norm)).alias("seasonal"))
-    out = with_trend.join(fig, [key, "phase"])
+    s = s.withColumn("_d", detr).select(key, "t", "y", "trend", F.avg("_d").over(phase.rowsBetween(*everything)).alias("_fig"),
+                                        F.row_number().over(phase).alias("_year"))
+    norm = F.avg(F.when(F.col("_year") == 1, F.col("_fig"))).over(Window.partitionBy(key))  # each phase counts once
+    out = s.withColumn("seasonal", (F.col("_fig") / norm) if mult else (F.col("_fig") - norm))
     rem = (F.col("y") / (F.col("trend") * F.col("seasonal"))) if mult else (F.col("y") - F.col("trend") - F.col("seasonal"))
     return out.select(key, "t", "y", "trend", "seasonal", rem.alias("remainder"))
 

@@ -24,6 +24,7 @@ yhat[t] and states l, b, s:
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,25 +34,30 @@ from pyspark.sql import functions as F
 
 KINDS = ("holt", "additive", "multiplicative")
 Z95 = 1.959964  # standard normal quantile for a two-sided 95% interval
+#: Series whose forecasts a task makes in one pass.
+SERIES_AT_ONCE = 1000
 
 
 # ---------------------------------------------------------------- kernels (one series)
 
 
 def decomposition_start(y: np.ndarray, p: int, kind: str) -> tuple[float, float, np.ndarray]:
-    """Starting level, trend and p seasons from the decomposition of the first 2p points."""
+    """Starting level, trend and p seasons from the decomposition of the first 2p points.
+
+    ``y`` may hold one series per column; each result then has a last axis for them.
+    """
     head, half = y[:2 * p], p // 2
     weights = np.r_[0.5, np.ones(p - 1), 0.5] / p if p % 2 == 0 else np.ones(p) / p
-    values = np.convolve(head, weights, "valid")
-    trend = np.full(2 * p, np.nan)
+    values = np.stack([weights @ head[i:i + len(weights)] for i in range(2 * p - len(weights) + 1)])
+    trend = np.full(head.shape, np.nan)
     trend[half:half + len(values)] = values
     detrended = head / trend if kind == "multiplicative" else head - trend
-    figure = np.nanmean(detrended.reshape(2, p), axis=0)
-    figure = figure / figure.mean() if kind == "multiplicative" else figure - figure.mean()
+    figure = np.nanmean(detrended.reshape(2, p, *head.shape[1:]), axis=0)
+    figure = figure / figure.mean(axis=0) if kind == "multiplicative" else figure - figure.mean(axis=0)
     x = np.arange(1, len(values) + 1, dtype=float)
     x -= (middle := x.mean())
-    slope = float(x @ values / (x @ x))
-    return float(values.mean()) - slope * float(middle), slope, figure
+    slope = x @ values / (x @ x)
+    return values.mean(axis=0) - slope * middle, slope, figure
 
 
 def min_points(kind: str, p: int) -> int:
@@ -159,34 +165,80 @@ def run_one(y: np.ndarray, kind: str, alpha: float, beta: float, gamma: float =
     return out | {"seasons": np.roll(np.array(ring)[:, None], -(len(steps) % p), axis=0)} if seasonal else out
 
 
-def forecast(state: dict, kind: str, k: int, p: int = 12) -> np.ndarray:
-    """fit[h] for h = 1..k from the final state of a single-candidate run."""
-    h = np.arange(1, k + 1, dtype=float)
-    base = state["level"][0] + h * state["trend"][0]
+def run_many(series: list[np.ndarray], kind: str, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray, p: int = 12) -> dict:
+    """Final states of many series, each with its own constants, in one pass over time.
+
+    Returns ``level``, ``trend`` and ``seasons`` as :func:`run` does, and ``variance``, that of the one-step errors.
+    """
+    lengths = np.array([len(y) for y in series])
+    order = np.argsort(-lengths, kind="stable")  # those still going at any time come first
+    lengths, alpha, beta, gamma = (np.asarray(v)[order] for v in (lengths, alpha, beta, gamma))
+    values = np.ones((lengths[0], len(series)))
+    for column, i in enumerate(order):
+        values[:lengths[column], column] = series[i]
+    seasonal, times = kind in ("additive", "multiplicative"), kind == "multiplicative"
+    start = p if seasonal else min_points(kind, p) - 1
+    with np.errstate(all="ignore"):
+        if seasonal:
+            level, trend, ring = decomposition_start(values, p, kind)
+        else:
+            level, ring = values[start - 1].copy(), np.zeros((p, len(series)))
+            trend = values[1] - values[0] if kind == "holt" else np.zeros(len(series))
+        errors = np.zeros((lengths[0] - start, len(series)))
+        for i, going in enumerate(np.searchsorted(-lengths, -np.arange(start, lengths[0]))):
+            now, a, b, old = values[start + i, :going], alpha[:going], beta[:going], ring[i % p, :going]
+            ahead = level[:going] + trend[:going]
+            errors[i, :going] = now - (ahead * old if times else ahead + old)
+            new = a * (now / old if times else now - old) + (1 - a) * ahead
+            if seasonal:
+                ring[i % p, :going] = gamma[:going] * (now / new if times else now - new) + (1 - gamma[:going]) * old
+            if kind != "level":
+                trend[:going] = b * (new - level[:going]) + (1 - b) * trend[:going]
+            level[:going] = new
+        steps = lengths - start
+        apart = np.where(np.arange(len(errors))[:, None] < steps, errors - errors.sum(axis=0) / steps, 0)
+        variance = np.where(steps > 1, (apart ** 2).sum(axis=0) / (steps - 1), np.nan)
+    seasons = np.take_along_axis(ring, (np.arange(p)[:, None] + steps) % p, axis=0)
+    back = np.argsort(order)
+    return {"level": level[back], "trend": trend[back], "seasons": seasons[:, back], "variance": variance[back]}
+
+
+def forecasts(state: dict, kind: str, k: int, p: int = 12) -> np.ndarray:
+    """fit[h] for h = 1..k (first axis) from each final state."""
+    base = state["level"] + np.arange(1, k + 1, dtype=float)[:, None] * state["trend"]
     if kind in ("level", "holt"):
         return base
-    s = state["seasons"][:, 0][(np.arange(k)) % p]
+    s = state["seasons"][np.arange(k) % p]
     return base * s if kind == "multiplicative" else base + s
 
 
+def forecast(state: dict, kind: str, k: int, p: int = 12) -> np.ndarray:
+    """fit[h] for h = 1..k from the final state of a single-candidate run."""
+    return forecasts(state, kind, k, p)[:, 0]
+
+
+def halfwidths(state: dict, kind: str, variance: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray,
+               k: int, p: int = 12, z: float = Z95) -> np.ndarray:
+    """z * sqrt(variance V[h]) for h = 1..k (first axis) and each final state with its constants."""
+    j = np.arange(1, k, dtype=float)[:, None]
+    psi = alpha * (1 + j * (0.0 if kind == "level" else beta))
+    if kind in ("additive", "multiplicative"):
+        psi = psi + np.where(j % p == 0, gamma * (1 - alpha), 0.0)
+    with np.errstate(all="ignore"):
+        if kind == "multiplicative":
+            s = state["seasons"]
+            total = np.stack([((psi[:h] * (s[h % p] / s[(h - np.arange(1, h + 1)) % p])) ** 2).sum(axis=0) for h in range(k)])
+        else:
+            total = np.concatenate([np.zeros((1, psi.shape[1])), np.cumsum(psi ** 2, axis=0)])
+        return z * np.sqrt(variance * (1.0 + total))
+
+
 def interval_halfwidth(state: dict, kind: str, resid: np.ndarray, alpha: float, beta: float, gamma: float,
                        k: int, p: int = 12, z: float = Z95) -> np.ndarray:
     """z * sqrt(sigma^2 V[h]) for h = 1..k, sigma^2 the sample variance of one-step residuals."""
     sigma2 = float(np.var(resid, ddof=1)) if len(resid) > 1 else float("nan")
-    g = gamma if kind in ("additive", "multiplicative") else 0.0
-    beta = 0.0 if kind == "level" else beta
-    j = np.arange(1, k, dtype=float)
-    psi = alpha * (1 + j * beta) + np.where(j % p == 0, g * (1 - alpha), 0.0)
-    if kind == "multiplicative":
-        s = state["seasons"][:, 0]
-        h, back = np.arange(k)[:, None], np.arange(1, k)
-        with np.errstate(all="ignore"):
-            spread_by = np.where(back <= h, psi * (s[h % p] / s[(h - back) % p]), 0.0)
-            out = z * np.sqrt(sigma2 * (1.0 + (spread_by ** 2).sum(axis=1)))
-    else:
-        cum = np.concatenate([[0.0], np.cumsum(psi ** 2)])
-        out = z * np.sqrt(sigma2 * (1.0 + cum[:k]))
-    return out
+    constants = (np.array([float(c)]) for c in (alpha, beta, gamma))
+    return halfwidths(state, kind, np.array([sigma2]), *constants, k, p, z)[:, 0]
 
 
 # ---------------------------------------------------------------- Spark wrappers
@@ -258,22 +310,22 @@ def forecast_with_bounds(series: DataFrame, constants: DataFrame, k: int = 24, p
     joined = whole_series(series).select("series_id", "y").join(given, "series_id")
 
     def ahead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            names, kinds, fits, widths = [], [], [np.empty(0)], [np.empty(0)]
+        for batch in (whole.iloc[at:at + SERIES_AT_ONCE] for whole in batches for at in range(0, len(whole), SERIES_AT_ONCE)):
+            fitting = defaultdict(list)
             for name, values, models in zip(batch["series_id"], batch["y"], batch["models"]):
                 y = np.asarray(values, dtype=float)
                 for model in models:
-                    kind, a, b, g = (model[c] for c in ("kind", "alpha", "beta", "gamma"))
-                    if usable(y, kind, p):
-                        r = run_one(y, kind, a, b, g, p)
-                        names.append(name)
-                        kinds.append(kind)
-                        fits.append(forecast(r, kind, k, p))
-                        widths.append(interval_halfwidth(r, kind, y[r["start"]:] - r["yhat"][:, 0], a, b, g, k, p, z))
-            fit, width = np.concatenate(fits), np.concatenate(widths)
-            yield pd.DataFrame({"series_id": np.repeat(np.array(names, object), k), "kind": np.repeat(np.array(kinds, object), k),
-                                "h": np.tile(np.arange(1, k + 1, dtype="int32"), len(names)), "fit": fit,
-                                "lwr": fit - width, "upr": fit + width})
+                    if usable(y, model["kind"], p):
+                        fitting[model["kind"]].append((name, y, model["alpha"], model["beta"], model["gamma"]))
+            for kind, some in fitting.items():
+                names, series, *constants = zip(*some)
+                constants = [np.array(c, dtype=float) for c in constants]
+                state = run_many(series, kind, *constants, p)
+                fit, width = (v.T.ravel() for v in (
+                    forecasts(state, kind, k, p), halfwidths(state, kind, state["variance"], *constants, k, p, z)))
+                yield pd.DataFrame({"series_id": np.repeat(np.array(names, object), k), "kind": kind,
+                                    "h": np.tile(np.arange(1, k + 1, dtype="int32"), len(names)), "fit": fit,
+                                    "lwr": fit - width, "upr": fit + width})
 
     return spread(joined, "series_id").mapInPandas(ahead, FORECAST_SCHEMA)
 

@@ -42,7 +42,7 @@ STEPS_LEFT = 30
 #: ``SMALL`` and ``CALM_STEPS`` of the walk in single precision; its lowest starts of each series are then finished in double.
 ROUGH, ROUGH_STEPS = 1e-3, 2
 FINISHERS, WITHIN = 4, 1.1
-SERIES_AT_ONCE, GRIDS_AT_ONCE, POINTS_AT_ONCE = 1000, 8, 4096
+SERIES_AT_ONCE, FITS_AT_ONCE, POINTS_AT_ONCE = 1000, 40_000, 4096
 
 
 class Errors:
@@ -55,14 +55,13 @@ class Errors:
         self.first = {"level": 1, "holt": 2}.get(kind, p)
         self.lengths = np.array([len(y) for y in series])
         self.y = np.ones((self.lengths.max(), len(series)))
-        self.level, self.trend, self.season = np.zeros(len(series)), np.zeros(len(series)), np.zeros((p, len(series)))
         for i, y in enumerate(series):
             self.y[:len(y), i] = y
-            if self.seasonal:
-                self.level[i], self.trend[i], self.season[:, i] = decomposition_start(y, p, kind)
-            else:
-                self.level[i] = y[self.first - 1]
-                self.trend[i] = y[1] - y[0] if kind == "holt" else 0
+        if self.seasonal:
+            self.level, self.trend, self.season = decomposition_start(self.y, p, kind)
+        else:
+            self.level, self.season = self.y[self.first - 1], np.zeros((p, len(series)))
+            self.trend = self.y[1] - self.y[0] if kind == "holt" else np.zeros(len(series))
 
     def rough(self) -> Errors:
         """The same errors in single precision, in units of each series' size: enough to tell valleys apart, in half the time."""
@@ -85,9 +84,9 @@ class Errors:
         A few series of similar length at a time meet the whole grid, so that the states stay in the processor's cache.
         """
         scores = np.zeros((len(self.lengths), len(grid)), self.y.dtype)
-        order = np.argsort(self.lengths, kind="stable")
-        for at in range(0, len(order), GRIDS_AT_ONCE):
-            some = order[at:at + GRIDS_AT_ONCE]
+        order, many = np.argsort(self.lengths, kind="stable"), max(1, FITS_AT_ONCE // len(grid))
+        for at in range(0, len(order), many):
+            some = order[at:at + many]
             scores[some] = self._on_grid(some, grid)
         return np.where(np.isfinite(scores), scores, np.inf)
 
@@ -142,7 +141,7 @@ class Errors:
         alpha, beta, gamma = np.ascontiguousarray(points.T, self.y.dtype)
         m, size, times = self.constants, len(owner), self.kind == "multiplicative"
         rise, turn = alpha * beta, gamma if times else gamma * (1 - alpha)
-        values, lengths = self.y[:, owner], self.lengths[owner]
+        values, lengths = self.y.take(owner, axis=1), self.lengths[owner]
         level, trend, ring = (np.zeros((*shape, m + 1, size), self.y.dtype) for shape in ((), (), (self.p,)))
         level[m], trend[m], ring[:, m] = self.level[owner], self.trend[owner], self.season[:, owner]
         sums, over = np.zeros((m + 1, m + 1, size), self.y.dtype), np.zeros((self.p, m + 1, size), self.y.dtype)
@@ -189,15 +188,17 @@ class Errors:
             for i in range(m + 1):
                 sums[:i, i] = sums[i, :i]
             sums = sums.astype(float)
-            chain = np.zeros((size, m, m))  # derivatives of alpha, rise and turn (last axis) by the constants
-            chain[:, 0, 0] = 1
-            if m > 1:
-                chain[:, 0, 1], chain[:, 1, 1] = beta, alpha
-            if m > 2:
-                chain[:, 0, 2], chain[:, 2, 2] = (0, 1) if times else (-gamma, 1 - alpha)
-            gradient = np.einsum("kij,jk->ik", chain, sums[:m, m])
-            half = np.einsum("kia,abk->ibk", chain, sums[:m, :m])
-            curvature = np.einsum("ibk,kjb->ijk", half, chain)
+            # Derivatives of alpha, rise and turn by the constant of each, and of all three by the level constant.
+            own, cross = (np.ones(size), alpha, 1 if times else 1 - alpha), (0, beta, 0 if times else -gamma)
+
+            def by_constants(slopes: np.ndarray) -> np.ndarray:
+                out = np.stack([own[i] * slopes[i] for i in range(m)])
+                for i in range(1, m):
+                    out[0] += cross[i] * slopes[i]
+                return out
+
+            gradient = by_constants(sums[:m, m])
+            curvature = by_constants(by_constants(sums[:m, :m]).swapaxes(0, 1))
         return np.where(np.isfinite(sums[m, m]), sums[m, m], np.inf), gradient, curvature
 
 

@@ -78,7 +78,7 @@ def moving_average(spark: SparkSession, base: str, m: int = 10) -> DataFrame:
 
 
 def moving_average_forecast(spark: SparkSession, base: str, m: int = 10, k: int = 20) -> DataFrame:
-    return S.moving_average_forecast(_sty(spark, base), m, k)
+    return S.moving_average_forecast(_sty(spark, base), m, k).drop("h")
 
 
 def ewma(spark: SparkSession, base: str, alpha: float = 0.25) -> DataFrame:
@@ -86,7 +86,7 @@ def ewma(spark: SparkSession, base: str, alpha: float = 0.25) -> DataFrame:
 
 
 def ewma_forecast(spark: SparkSession, base: str, alpha: float = 0.25, k: int = 20) -> DataFrame:
-    return S.ewma_forecast(_sty(spark, base), alpha, k)
+    return S.ewma_forecast(_sty(spark, base), alpha, k).drop("h")
 
 
 def ewma_alpha_sweep(spark: SparkSession, base: str, alphas=(0.25, 1.0, 0.2, 0.05)) -> DataFrame:
@@ -168,9 +168,8 @@ def series_forecast_suite(spark: SparkSession, base: str, out_dir: str | None =
 
     flat = []
     for model, fc in (("moving_average", S.moving_average_forecast(s, 10, 20)), ("ewma", S.ewma_forecast(s, 0.25, 20))):
-        n = s.groupBy("series_id").agg(F.max("t").alias("n"))
-        flat.append(fc.join(n, "series_id").filter(F.col("t") > F.col("n")).select(
-            "series_id", F.lit(model).alias("model"), (F.col("t") - F.col("n")).cast("int").alias("h"),
+        flat.append(fc.where("h IS NOT NULL AND series_id IS NOT NULL").select(
+            "series_id", F.lit(model).alias("model"), "h",
             F.col("yhat").alias("fit"), F.lit(None).cast("double").alias("lwr"), F.lit(None).cast("double").alias("upr")))
     consts = SE.search_constants(s, SM.KINDS, PERIOD)
     smooth = SM.forecast_with_bounds(s, consts, 24, PERIOD).withColumnRenamed("kind", "model") \
@@ -192,8 +191,7 @@ def series_forecast_backtest(spark: SparkSession, base: str, held_out: int = 24,
     constants = materialize(spark, SE.search_constants(train, SM.KINDS, PERIOD), "backtest_constants")
     smooth = SM.forecast_with_bounds(train, constants, held_out, PERIOD).select(
         "series_id", F.col("kind").alias("model"), "h", "fit")
-    flat = [fits.join(length, "series_id").where("t > seen").select(
-        "series_id", F.lit(model).alias("model"), (F.col("t") - F.col("seen")).cast("int").alias("h"), F.col("yhat").alias("fit"))
+    flat = [fits.where("h IS NOT NULL").select("series_id", F.lit(model).alias("model"), "h", F.col("yhat").alias("fit"))
         for model, fits in (("moving_average", S.moving_average_forecast(train.select("series_id", "t", "y"), 10, held_out)),
                             ("ewma", S.ewma_forecast(train.select("series_id", "t", "y"), 0.25, held_out)))]
     actual = s.where("t > seen").select("series_id", (F.col("t") - F.col("seen")).cast("int").alias("h"), "y")

@@ -181,3 +181,22 @@ def test_incident_type_forecast_shape(spark, sf001):
 def test_smoothing_matches_recursive_sql(spark, sf001, odd, job, sql):
     for base in (sf001, odd):
         assert_same(job(spark, base), base, sql, digits=4)
+
+
+@pytest.mark.parametrize("kind", ["additive", "multiplicative"])
+def test_decomposition_shuffles_once(spark, kind):
+    """All steps stay within a series, so its points cross the network once, however many steps there are."""
+    points = spark.createDataFrame([("a", t, 5.0 + t % 12) for t in range(1, 40)] + [(None, 1, 1.0)], "series_id string, t int, y double")
+    out = S.decompose(points, kind)
+    assert out._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r.series_id for r in out.collect()} == {"a"}
+
+
+@pytest.mark.parametrize("forecast", [S.moving_average_forecast, S.ewma_forecast])
+def test_future_points_spare_the_fits(spark, forecast):
+    """Whoever asks for the steps ahead only does not pay for the fits of all past points."""
+    points = spark.createDataFrame([("a", t, float(t)) for t in range(1, 31)], "series_id string, t int, y double")
+    ahead = forecast(points, k=3).where("h IS NOT NULL")
+    assert "lag(" not in ahead._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.t, r.h) for r in ahead.orderBy("t").collect()] == [(31, 1), (32, 2), (33, 3)]

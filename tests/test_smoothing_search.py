@@ -180,3 +180,18 @@ def test_forecasts_of_many_series_at_once(spark):
         want = SM.forecast(SM.run(series[name], kind, 0.3, 0.1, 0.2), kind, 6)
         assert [ahead[h].fit for h in range(1, 7)] == pytest.approx(want.tolist())
         assert all(r.lwr < r.fit < r.upr for r in ahead.values())
+
+
+@pytest.mark.parametrize("kind", ["level", *SM.KINDS])
+def test_states_of_many_series(kind):
+    """One pass over series of different lengths ends in the states, forecasts and bounds of each series by itself."""
+    series = [wavy(1, n)[0] for n in (31, 60, 24, 47, 60)]
+    constants = np.random.default_rng(4).random((3, len(series)))
+    states = SM.run_many(series, kind, *constants)
+    fits = SM.forecasts(states, kind, 15)
+    widths = SM.halfwidths(states, kind, states["variance"], *constants, 15)
+    for i, y in enumerate(series):
+        own = SM.run(y, kind, *constants[:, i])
+        assert fits[:, i] == pytest.approx(SM.forecast(own, kind, 15))
+        errors = y[own["start"]:] - own["yhat"][:, 0]
+        assert widths[:, i] == pytest.approx(SM.interval_halfwidth(own, kind, errors, *constants[:, i], 15))
