stream_case_marginals: find current marginals case by case

Symptom: The job spilled while it picked the latest row of every case, node and state from the written marginals.
Evidence: With 2 million cases in a 3 GB heap, Spark's event log shows 2,967 MB spilled, all in the two sorts around the shuffle of the 70 million marginals. 200,000 cases are too few to spill.
Fix: A batch rewrites all marginals of the cases it scores, so the last batch of each case decides. Only cases scored again after the first batch are looked up; as long as they are few, the marginals are neither sorted nor shuffled. Ids that the case table repeats are reduced to one result when a batch is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1319 -> 1076 s, shuffle 2.20 -> 0.50 GB, spill 0.12 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 1074 -> 147 MB; at 6 GB of input CPU 4308 -> 3049 s, shuffle 12.84 -> 2.64 GB, spill 7.14 -> 0.00 GB, read 1.14 -> 1.17 GB, longest task 208 -> 78 s, peak JVM execution memory of a task 839 -> 344 MB; with hot keys, at 1 GB of input CPU 1326 -> 1071 s, shuffle 2.10 -> 0.43 GB, spill 0.23 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 839 -> 252 MB.

@@ -36,7 +36,7 @@ from civitas.session import fresh_dir
 from civitas.sources.batches import read_batches, start_table, write_batch, write_keyed_batch
 from civitas.sources.lines import first_line
 from civitas.sources.streams import read_stream
-from civitas.sources.tables import read_table
+from civitas.sources.tables import materialize, read_table
 
 BatchHook = Callable[[int], None]
 
@@ -243,11 +243,13 @@ def stream_case_marginals(spark: SparkSession, base: str, out_dir: str | None =
     the state store, so late or out-of-order rows land in log order.  Each
     batch writes the evidence it changed, reads the key ranges of the cases it
     touched and writes their new marginals; the first batch scores every case.
+    What counts is found case by case: of each case, all rows of the last batch that scored it.
     """
     out_dir, ck = _dirs(spark, "stream_case_marginals", out_dir)
     ev_dir, marg_dir = f"{out_dir}/evidence", f"{out_dir}/marginals"
     defs = read_table(spark, base, "bn_nodes")
     cases = read_table(spark, base, "bn_cases").select("case_id", "network")
+    repeated = not cases.groupBy("case_id").count().where("count > 1").isEmpty()
     known = B.valid_definitions(defs).select("network").distinct()
     states = B.node_lookup(B.valid_definitions(defs))
     ev = read_stream(spark, base, "bn_evidence", max_files_per_trigger)
@@ -264,9 +266,10 @@ def stream_case_marginals(spark: SparkSession, base: str, out_dir: str | None =
     def handle(df: DataFrame, batch_id: int) -> None:
         evidence = latest_by(write_keyed_batch(df, ev_dir, batch_id, "case_id"), ["case_id", "node"], "batch")
         current = evidence.where("action = 'set'").select("case_id", "node", "state")
-        # A case's marginals cover all nodes and states of its network, so new rows replace the earlier ones key for key.
+        # A case's marginals cover all nodes and states of its network, so new rows replace all earlier ones of the case.
         touched = cases if batch_id == 0 else cases.join(df.select("case_id").distinct(), "case_id", "left_semi")
-        write_batch(score(touched, current), marg_dir, batch_id)
+        scored = score(touched, current)
+        write_batch(scored.dropDuplicates(["case_id", "node", "state"]) if repeated else scored, marg_dir, batch_id)
 
     marginals = spark.createDataFrame([], "case_id long, node string, state string, p double").schema
     start_table(spark, marg_dir, marginals)
@@ -274,4 +277,7 @@ def stream_case_marginals(spark: SparkSession, base: str, out_dir: str | None =
     written = read_batches(spark, marg_dir, marginals)
     if written.isEmpty():  # no evidence has arrived
         return score(cases, spark.createDataFrame([], "case_id long, node string, state string"))
-    return latest_by(written, ["case_id", "node", "state"], "batch").drop("batch")
+    # Written first, so that Spark knows its size: while few cases were scored again, the marginals need no shuffle.
+    again = materialize(spark, written.where("batch > 0").groupBy("case_id").agg(F.max("batch").alias("last")), "rescored_cases")
+    return (written.join(again, "case_id", "left").where(F.col("batch") == F.coalesce("last", F.lit(0)))
+            .select("case_id", "node", "state", "p"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -99,3 +100,26 @@ def test_late_failure_equals_batch(spark, data_root, tmp_path, table, stream_job
     got = stream_job(spark, base, out, max_files_per_trigger=1)
     want = batch_job(spark, src)
     assert _rows(got) == _rows(want)
+
+
+def test_current_marginals_need_no_shuffle_while_no_case_was_scored_again(spark, sf001, tmp_path):
+    plan = jobs.stream_case_marginals(spark, sf001, str(tmp_path / "out"))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Sort" not in plan
+
+
+def test_repeated_cases_have_one_result_after_every_batch(spark, sf001, tmp_path):
+    """Case 1 is listed twice, case 2 in two networks, case 3 has no evidence and case 4 takes its evidence back."""
+    base = tmp_path / "in"
+    (base / "bn_evidence.parquet").mkdir(parents=True)
+    nodes = pq.read_table(os.path.join(sf001, "bn_nodes.parquet")).to_pandas().query("network == 'incident_net'")
+    pd.concat([nodes, nodes.assign(network="other_net")]).to_parquet(base / "bn_nodes.parquet")
+    cases = pd.DataFrame({"case_id": [1, 1, 2, 2, 3, 4], "network": ["incident_net"] * 3 + ["other_net"] + ["incident_net"] * 2})
+    cases.to_parquet(base / "bn_cases.parquet")
+    log = pd.DataFrame([(1, 1, "arrest", "yes", "set"), (2, 2, "arrest", "no", "set"), (3, 4, "weekend", "yes", "set"),
+                        (4, 1, "weekend", "no", "set"), (5, 2, "arrest", "yes", "set"), (6, 4, "weekend", None, "clear")],
+                       columns=["evidence_id", "case_id", "node", "state", "action"])
+    for i in range(2):
+        log[3 * i:3 * i + 3].to_parquet(base / "bn_evidence.parquet" / f"part-{i}.parquet")
+    got = _rows(jobs.stream_case_marginals(spark, str(base), str(tmp_path / "out"), max_files_per_trigger=1))
+    assert len({r[:3] for r in got}) == len(got)
+    assert got == sorted(set(_rows(networks.case_marginals(spark, str(base)))), key=lambda r: tuple((x is None, str(x)) for x in r))
