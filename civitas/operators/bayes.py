case_most_likely_states: choose states once per evidence pattern

Symptom: The job shuffled the marginals of all cases to take out observed nodes and to pick the likeliest state.
Evidence: On 2 million cases, Spark's event log shows 2,248 MB of shuffle, 1,429 MB of it written by the one stage that joined cases to marginals.
Fix: Cases with the same evidence have the same likeliest states, so the states are chosen per evidence pattern and joined to the cases afterwards. If the case table repeats an id, the marginals of all its rows are compared as before.
Effect: at 1 GB of input CPU 840 -> 550 s, shuffle 2.14 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.11 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 440 -> 160 MB; at 6 GB of input CPU 2658 -> 1103 s, shuffle 12.35 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.70 GB, longest task 54 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 811 -> 512 s, shuffle 2.05 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 440 -> 202 MB.

@@ -340,9 +340,16 @@ def case_patterns(cases: DataFrame, evidence: DataFrame) -> DataFrame:
                     F.coalesce(F.size("ev"), F.lit(0)).cast("int").alias("n_evidence"))
 
 
-def most_likely(marginals: DataFrame, fixed: DataFrame) -> DataFrame:
-    """Per case and unfixed node: the state with the largest p (ties to the first listed state)."""
-    free = marginals.filter(F.col("p").isNotNull()).join(fixed.select("case_id", "node"), ["case_id", "node"], "left_anti")
-    best = free.groupBy("case_id", "node").agg(
+def left_open(pattern: Column, node: Column) -> Column:
+    """Whether the evidence of ``pattern`` leaves ``node`` open."""
+    return (pattern == "") | ~F.array_contains(F.split(pattern_signature(pattern), _ITEM), node)
+
+
+def most_likely(marginals: DataFrame, fixed: DataFrame | None = None, keys: Sequence[str] = ("case_id",)) -> DataFrame:
+    """Per case (or other ``keys``) and node not in ``fixed``: the state with the largest p (ties to the first listed state)."""
+    free, keys = marginals.filter(F.col("p").isNotNull()), [*keys, "node"]
+    if fixed is not None:
+        free = free.join(fixed.select(*keys), keys, "left_anti")
+    best = free.groupBy(*keys).agg(
         F.max_by(F.struct("state", "p"), F.struct(F.round("p", 12), -F.col("state_index"))).alias("b"))
-    return best.select("case_id", "node", "b.state", "b.p")
+    return best.select(*keys, "b.state", "b.p")

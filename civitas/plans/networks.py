@@ -99,10 +99,18 @@ def evidence_probability(spark: SparkSession, base: str) -> DataFrame:
 
 
 def case_most_likely_states(spark: SparkSession, base: str) -> DataFrame:
-    """Most probable state of every node not fixed by evidence, for cases with possible evidence."""
+    """Most probable state of every node not fixed by evidence, for cases with possible evidence.
+
+    Cases with the same evidence share their states, so these are chosen once per evidence pattern.  Only if
+    the case table repeats an id, the marginals of all its rows are compared.
+    """
     per_case, scores, current = _scored(spark, base)
-    marg = per_case.join(scores, ["network", "pattern"]).select("case_id", "node", "state", "state_index", "p")
-    return B.most_likely(marg, current)
+    pattern = ["network", "pattern"]
+    if not per_case.groupBy("case_id").count().where("count > 1").isEmpty():
+        marg = per_case.join(scores, pattern).select("case_id", "node", "state", "state_index", "p")
+        return B.most_likely(marg, current)
+    best = B.most_likely(scores.where(B.left_open(F.col("pattern"), F.col("node"))), keys=pattern)
+    return per_case.join(best, pattern).select("case_id", "node", "state", "p")
 
 
 def case_best_explanation(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from civitas.operators import bayes as B
@@ -181,3 +182,30 @@ def test_scoring_chosen_nodes(spark, sf001):
             assert {key[:2] for key in got} == {key[:2] for key in every}
         else:
             assert set(got) == {key for key in every if key[2] in nodes}
+
+
+@pytest.mark.parametrize("repeat", [False, True])
+def test_most_likely_states_are_those_of_the_marginals(spark, sf001, tmp_path, repeat):
+    """One state per case and open node, also where the case table repeats an id."""
+    tables = {t: read_table(spark, sf001, t).toPandas() for t in ("bn_nodes", "bn_cases", "bn_evidence")}
+    tables["bn_cases"] = tables["bn_cases"].head(200)
+    if repeat:
+        tables["bn_cases"] = pd.concat([tables["bn_cases"], tables["bn_cases"].head(5)])
+    for name, table in tables.items():
+        spark.createDataFrame(table, read_table(spark, sf001, name).schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    base = str(tmp_path)
+    order = {(r.node, s): i for r in read_table(spark, base, "bn_nodes").where("network = 'incident_net'").collect() for i, s in enumerate(r.states)}
+    fixed = {(r.case_id, r.node) for r in nw.case_evidence(spark, base).collect()}
+    want = {}
+    for r in nw.case_marginals(spark, base).where("p IS NOT NULL").collect():
+        key, rank = (r.case_id, r.node), (round(r.p, 12), -order[r.node, r.state])
+        if key not in fixed and (key not in want or rank > want[key][0]):
+            want[key] = rank, r.state, r.p
+    found = nw.case_most_likely_states(spark, base)
+    assert repeat or "hashpartitioning(case_id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == sorted((*key, state, p) for key, (_, state, p) in want.items())
+
+
+def test_left_open(spark):
+    rows = spark.createDataFrame([("", "a"), ("", ""), ("a\u0002x\u0001b\u0002y", "b"), ("a\u0002x\u0001b\u0002y", "x")], "pattern string, node string")
+    assert [r[0] for r in rows.select(B.left_open(rows["pattern"], rows["node"])).collect()] == [True, True, False, True]
