holt_winters_additive_fit: fit many series in one pass over time

Symptom: Nearly all task time went into the fits, although each is a short recurrence over a few hundred points.
Evidence: On 60,000 routes, Spark's event log shows 667 of 853 task seconds in the stage that called Python once for each route, with a data frame and a loop over the months each time.
Fix: Whole series now reach Python in batches, and one loop over the months fits up to 200 of them. Every digit of the fits stays the same. The Holt and multiplicative fits and the search for unusual months share the step.
Effect: at 1 GB of input CPU 747 -> 392 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3280 -> 1074 s, shuffle 3.00 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 275 -> 30 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 797 -> 380 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -36,6 +36,8 @@ KINDS = ("holt", "additive", "multiplicative")
 Z95 = 1.959964  # standard normal quantile for a two-sided 95% interval
 #: Series whose forecasts a task makes in one pass.
 SERIES_AT_ONCE = 1000
+#: Series of similar length whose fitted paths a task holds at once.
+FITS_AT_ONCE = 200
 
 
 # ---------------------------------------------------------------- kernels (one series)
@@ -67,13 +69,14 @@ def min_points(kind: str, p: int) -> int:
 def run(y: np.ndarray, kind: str, alpha, beta, gamma=0.0, p: int = 12, paths: bool = True):
     """Run the recurrence for K candidate constant sets at once.
 
-    ``alpha``, ``beta``, ``gamma`` broadcast to shape (K,).  Returns a dict with
+    ``alpha``, ``beta``, ``gamma`` broadcast to shape (K,).  ``y`` is one series for all sets, or holds a series
+    per column for each of K sets or for a single one.  Returns a dict with
     ``sse`` (K,), the final ``level``/``trend`` (K,), the last p ``seasons`` (p, K)
     and, when ``paths`` is set, per-step ``yhat``/``l``/``b``/``s`` arrays (T, K)
     for t = first fitted point .. n.
     """
     alpha, beta, gamma = (np.atleast_1d(np.asarray(v, dtype=float)) for v in (alpha, beta, gamma))
-    k = max(alpha.size, beta.size, gamma.size)
+    k = max(alpha.size, beta.size, gamma.size, np.size(y[0]))
     alpha, beta, gamma = (np.broadcast_to(v, (k,)) for v in (alpha, beta, gamma))
     n = len(y)
     mult = kind == "multiplicative"
@@ -89,9 +92,11 @@ def run(y: np.ndarray, kind: str, alpha, beta, gamma=0.0, p: int = 12, paths: bo
         start = 2
         season = None
     else:
-        l0, b0, fig = decomposition_start(y, p, kind)
+        # One by one, so that no digit of a series' fit depends on how many others are fitted with it.
+        starts = [decomposition_start(one, p, kind) for one in np.ascontiguousarray(np.atleast_2d(y.T))]
+        l0, b0, fig = (np.stack(part, axis=-1) for part in zip(*starts))
         lvl, trd = np.full(k, l0), np.full(k, b0)
-        season = np.repeat(fig[:, None], k, axis=1)  # s[t-p] for the next p steps, ring order
+        season = np.broadcast_to(fig, (p, k)).copy()  # s[t-p] for the next p steps, ring order
         start = p
     steps = n - start
     sse = np.zeros(k)
@@ -278,24 +283,26 @@ def fit(series: DataFrame, kind: str, alpha: float, beta: float, gamma: float |
     """One-step fits and states of every series with given constants (rows from the first fitted t)."""
     g = 0.0 if gamma is None else float(gamma)
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        y = pdf["y"].to_numpy(dtype=float)
-        if not usable(y, kind, p):
-            return pd.DataFrame(columns=FIT_SCHEMA_COLS)
-        r = run(y, kind, alpha, beta, g, p)
-        st = r["start"]
-        return pd.DataFrame({
-            "series_id": pdf["series_id"].iloc[0], "t": pdf["t"].to_numpy()[st:].astype("int32"), "y": y[st:],
-            "yhat": r["yhat"][:, 0], "level": r["l"][:, 0], "trend": r["b"][:, 0], "season": r["s"][:, 0]})
-
-    out = spread(series.select("series_id", "t", "y"), "series_id").groupBy("series_id").applyInPandas(
-        per_series, FIT_SCHEMA)
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(name, np.asarray(t, dtype="int32"), np.asarray(y, dtype=float)) for name, t, y in zip(batch["series_id"], batch["t"], batch["y"])]
+            rows = sorted((row for row in rows if usable(row[2], kind, p)), key=lambda row: len(row[2]))
+            for some in (rows[at:at + FITS_AT_ONCE] for at in range(0, len(rows), FITS_AT_ONCE)):
+                names, times, series = zip(*some)
+                values = np.ones((len(series[-1]), len(series)))  # what follows a shorter series changes none of its steps
+                for column, y in enumerate(series):
+                    values[:len(y), column] = y
+                r = run(values, kind, alpha, beta, g, p)
+                start, steps = r["start"], np.array([len(y) for y in series]) - r["start"]
+                own = np.arange(len(r["yhat"])) < steps[:, None]
+                yield pd.DataFrame({
+                    "series_id": np.repeat(np.array(names, object), steps), "t": np.concatenate([t[start:] for t in times]),
+                    "y": values[start:].T[own], **{name: r[path].T[own] for name, path in (("yhat", "yhat"), ("level", "l"), ("trend", "b"), ("season", "s"))}})
+
+    out = whole_series(series).mapInPandas(fitted, FIT_SCHEMA)
     return out if kind in ("additive", "multiplicative") else out.drop("season")
 
 
-FIT_SCHEMA_COLS = ["series_id", "t", "y", "yhat", "level", "trend", "season"]
-
 FORECAST_SCHEMA = "series_id string, kind string, h int, fit double, lwr double, upr double"
 
 

@@ -200,3 +200,31 @@ def test_future_points_spare_the_fits(spark, forecast):
     ahead = forecast(points, k=3).where("h IS NOT NULL")
     assert "lag(" not in ahead._jdf.queryExecution().optimizedPlan().toString()
     assert [(r.t, r.h) for r in ahead.orderBy("t").collect()] == [(31, 1), (32, 2), (33, 3)]
+
+
+@pytest.mark.parametrize("kind", ["level", "holt", "additive", "multiplicative"])
+def test_run_takes_a_series_per_column(kind):
+    y = np.random.default_rng(3).uniform(50, 150, (40, 5))
+    together = SM.run(y, kind, 0.3, 0.1, 0.5)
+    for column in range(5):
+        alone = SM.run(y[:, column], kind, 0.3, 0.1, 0.5)
+        for name in ("sse", "level", "trend", "yhat", "l", "b", "s"):
+            np.testing.assert_array_equal(together[name][..., column], alone[name][..., 0])
+
+
+@pytest.mark.parametrize("kind", ["holt", "additive", "multiplicative"])
+def test_fit_of_odd_series(spark, kind):
+    """Series of many lengths, one without a name, one with a gap, one with a 0 and one that is too short."""
+    rng = np.random.default_rng(4)
+    series = {name: rng.uniform(50, 150, n).tolist() for name, n in (("a", 24), ("b", 61), (None, 30), ("gap", 40), ("zero", 40), ("short", 2))}
+    series["gap"][7], series["zero"][9] = None, 0.0
+    rows = [(name, t, v) for name, y in series.items() for t, v in enumerate(y, 1)]
+    found = SM.fit(spark.createDataFrame(rows[::-1], "series_id string, t int, y double"), kind, 0.3, 0.1, 0.5)
+    want = {}
+    for name, y in series.items():
+        if name not in ("gap", "short") and not (name == "zero" and kind == "multiplicative"):
+            r = SM.run(np.array(y), kind, 0.3, 0.1, 0.5)
+            want |= {(name, r["start"] + i + 1): (y[r["start"] + i], r["yhat"][i, 0], r["l"][i, 0], r["b"][i, 0]) for i in range(len(r["yhat"]))}
+    got = {(r.series_id, r.t): (r.y, r.yhat, r.level, r.trend) for r in found.collect()}
+    assert got.keys() == want.keys() and found.count() == len(want)
+    assert all(got[k] == pytest.approx(want[k], rel=1e-12) for k in want)
